@@ -1,3 +1,11 @@
 """Explain and predict product returns from retail order lines with Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few helpers that run inside tasks travel with them, so executors need only NumPy,
+# pandas and PyArrow and not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

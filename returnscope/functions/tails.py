@@ -6,17 +6,12 @@ of the NIST Digital Library of Mathematical Functions.
 """
 
 import math
-import sys
 from collections.abc import Callable, Iterable
 from itertools import count
 
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Send this module along with its functions, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 SMALLEST_P_VALUE = 1e-300
 _PRECISION = 1e-15
 _NEAR_ZERO = 1e-300

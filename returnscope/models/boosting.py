@@ -1,0 +1,265 @@
+"""Gradient-boosted trees for log loss, with many models fitted in the same passes.
+
+MLlib makes one pass over the data for every level of every tree of every model, which comes
+to about 450,000 passes for a search of 50 draws on 5 folds. This job makes one pass for each
+boosting round, and all folds and draws of a batch share it:
+
+* The binned rows are cached in blocks, together with each model's margin for each row.
+* A pass sums the residuals by model, tree, node and bin in every partition, shuffles those
+  sums by model and tree, and chooses the splits there. Only the splits are collected.
+* A pass starts one tree, deepens those under way by a level and finishes the oldest. Upper
+  splits are thus chosen on residuals a few trees old; leaf values always use current ones.
+
+The loop runs on an RDD because its state is arrays that pass from task to task hundreds of
+times, and planning a query for each pass would cost more than many of the passes do.
+"""
+
+import math
+import operator
+import pickle
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
+from itertools import count
+from typing import NamedTuple, Self
+
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from returnscope.functions.points import coordinates
+from returnscope.models.trees import (
+    BLOCK_ROWS,
+    Bins,
+    BoostingSettings,
+    Tree,
+    add_trees,
+    choose_splits,
+    leaf_values,
+    probabilities,
+    sum_residuals,
+)
+from returnscope.operators.matrix import Matrix, MatrixEncoder
+from returnscope.schema import LABEL, PROBABILITY
+from returnscope.sources import outputs
+from returnscope.sources.scratch import shared_folder
+
+# Finished trees are added to the cached margins every few passes, and now and then those
+# are checkpointed, which bounds the work that a lost executor costs.
+_PASSES_PER_UPDATE = 5
+_PASSES_PER_CHECKPOINT = 50
+# Less work than this, in rows times tree levels, is not worth a task of its own.
+_MIN_TASK_WORK = 300_000
+_NO_FOLD = -1
+
+
+class Fit(NamedTuple):
+    """One model to fit: on all rows, or on those outside one value of the column ``fold``."""
+
+    settings: BoostingSettings
+    held_out_fold: int | None = None
+
+
+@dataclass(frozen=True)
+class BoostedTrees:
+    """A fitted model: the log-odds of a return are ``intercept`` plus one leaf of each tree."""
+
+    bins: Bins
+    intercept: float
+    trees: list[Tree]
+    gains: np.ndarray
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read a model that ``save`` published."""
+        saved = outputs.read_json(spark, path)
+        grown = [
+            Tree(number, tuple(map(np.array, tree["levels"])), np.float32(tree["values"]))
+            for number, tree in enumerate(saved["trees"])
+        ]
+        return cls(Bins(**saved["bins"]), saved["intercept"], grown, np.array(saved["gains"]))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Publish the model as JSON."""
+        saved = {
+            "bins": {"categories": self.bins.categories, "edges": self.bins.edges},
+            "intercept": self.intercept,
+            "gains": self.gains.tolist(),
+            "trees": [
+                {"levels": [level.tolist() for level in tree.levels], "values": tree.values.tolist()}
+                for tree in self.trees
+            ],
+        }
+        outputs.write_json(spark, saved, path)
+
+    def importances(self) -> list[float]:
+        """Each matrix column's share of what all splits gained; zeros if there are none."""
+        return (self.gains / (self.gains.sum() or 1)).tolist()
+
+    def with_probability(self, rows: DataFrame, encoder: MatrixEncoder) -> DataFrame:
+        """Add ``return_probability`` to encoded rows."""
+        bins, intercept, grown = self.bins, self.intercept, self.trees
+
+        @F.arrow_udf("double")
+        def probability(points: pa.Array) -> pa.Array:
+            codes, margins = bins.encode(coordinates(points)), np.full(len(points), intercept)
+            return pa.array(probabilities(add_trees(margins, grown, bins, codes)))
+
+        return rows.withColumn(PROBABILITY, probability(encoder.point()))
+
+
+class _Progress(NamedTuple):
+    """What tasks know of a model: the finished trees that its margins lack, and those growing."""
+
+    fit: Fit
+    pending: tuple[Tree, ...] = ()
+    growing: tuple[Tree, ...] = (Tree(0),)
+
+
+def boost(matrix: Matrix, fits: Sequence[Fit]) -> list[BoostedTrees]:
+    """Fit models, which must agree in their number of ``bins``, in shared passes."""
+    (bin_count,) = {fit.settings.bins for fit in fits}
+    fold = F.col("fold") if "fold" in matrix.rows.columns else F.lit(_NO_FOLD)
+    rows = matrix.rows.select(
+        matrix.encoder.point().alias("point"), LABEL, fold.alias("fold"), F.hash("id").alias("lot")
+    )
+    sizes = rows.groupBy("fold", LABEL).count().collect()
+    bins = _find_bins(matrix, bin_count)
+    width = len(matrix.encoder.column_names)
+    models = [BoostedTrees(bins, _log_odds(sizes, fit), [], np.zeros(width)) for fit in fits]
+
+    shared_folder(rows.sparkSession)
+    blocks = _blocks(rows, bins)
+    work = sum(size for *_, size in sizes) * sum(fit.settings.max_depth for fit in fits)
+    state = _with_margins(blocks, models, work).persist(StorageLevel.MEMORY_AND_DISK)
+    active = dict(enumerate(map(_Progress, fits)))
+    try:
+        for number in count(1):
+            earlier = state
+            if number % _PASSES_PER_UPDATE == 0:
+                state = state.map(partial(_update_margins, active, bins))
+                state.persist(StorageLevel.MEMORY_AND_DISK)
+                active = {index: progress._replace(pending=()) for index, progress in active.items()}
+            if number % _PASSES_PER_CHECKPOINT == 0:
+                state.checkpoint()
+            sums = state.mapPartitions(partial(_sum_partition, active, bins))
+            if blocks.getNumPartitions() > 1:
+                growing = sum(len(progress.growing) for progress in active.values())
+                sums = sums.reduceByKey(operator.add, min(growing, state.getNumPartitions()))
+            steps = sums.map(partial(_decide, active, bins)).collectAsMap()
+            if earlier is not state:
+                earlier.unpersist()
+            advanced = {index: _advance(index, active[index], steps, models[index]) for index in active}
+            active = {index: progress for index, progress in advanced.items() if progress.growing}
+            if not active:
+                return models
+    finally:
+        state.unpersist()
+
+
+def _find_bins(matrix: Matrix, most: int) -> Bins:
+    """Bins that hold about equally many rows of each number."""
+    shares = [step / most for step in range(1, most)]
+    quantiles = matrix.rows.approxQuantile(matrix.encoder.scaled_columns, shares, 0.1 / most)
+    categories = [len(values) for values in matrix.encoder.onehot.categories.values()]
+    return Bins(categories, [sorted(set(edges)) for edges in quantiles])
+
+
+def _log_odds(sizes: Sequence[tuple[int, int, int]], fit: Fit) -> float:
+    """Of a return among the fitted rows. Half a row on each side keeps them finite."""
+    fitted = [(label, size) for fold, label, size in sizes if fold != fit.held_out_fold]
+    if not fitted:
+        raise ValueError("There are no labelled rows to fit on")
+    kept, returned = (0.5 + sum(n for label, n in fitted if label == side) for side in (0, 1))
+    return math.log(returned / kept)
+
+
+def _blocks(rows: DataFrame, bins: Bins) -> RDD:
+    """The rows as blocks of arrays. They cross into Python as Arrow batches, not one by one."""
+
+    def serialize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"batch": [pickle.dumps(batch)]})
+
+    def to_blocks(serialized: Iterable) -> Iterator[dict[str, np.ndarray]]:
+        batches = [pickle.loads(row.batch) for row in serialized]
+        whole = pa.Table.from_batches(batches).combine_chunks() if batches else pa.table({})
+        for batch in whole.to_batches(BLOCK_ROWS):
+            codes = bins.encode(coordinates(batch["point"]))
+            yield {
+                "codes": codes.astype(np.min_scalar_type(bins.starts[-1])),
+                "labels": batch[LABEL].to_numpy().astype(np.int8),
+                "folds": batch["fold"].to_numpy().astype(np.int16),
+                "lots": batch["lot"].to_numpy().astype(np.uint32),
+            }
+
+    return rows.mapInArrow(serialize, "batch binary").rdd.mapPartitions(to_blocks)
+
+
+def _with_margins(blocks: RDD, models: Sequence[BoostedTrees], work: int) -> RDD:
+    """Pair the blocks with each model's first margins.
+
+    Where there are fewer partitions than cores, the models are divided among copies of them.
+    """
+    tasks = min(blocks.context.defaultParallelism, work // _MIN_TASK_WORK)
+    copies = max(1, min(len(models), tasks // blocks.getNumPartitions()))
+    intercepts = list(enumerate(model.intercept for model in models))
+
+    def start(share: list[tuple[int, float]], block: dict) -> tuple[dict, dict]:
+        return block, {i: np.full(len(block["labels"]), value, np.float32) for i, value in share}
+
+    shares = [intercepts[copy::copies] for copy in range(copies)]
+    return blocks.context.union([blocks.map(partial(start, share)) for share in shares])
+
+
+def _update_margins(active: Mapping[int, _Progress], bins: Bins, entry: tuple[dict, dict]):
+    block, margins = entry
+    codes = block["codes"].astype(np.intp)
+    return block, {
+        index: add_trees(margins[index], active[index].pending, bins, codes)
+        for index in margins.keys() & active.keys()
+    }
+
+
+def _sum_partition(active: Mapping[int, _Progress], bins: Bins, entries: Iterable[tuple]):
+    """The sums of one partition, keyed by model and position among its growing trees."""
+    totals = {}
+    for entry in entries:
+        block, current = _update_margins(active, bins, entry)
+        block = block | {"codes": block["codes"].astype(np.intp)}
+        for index, margins in current.items():
+            (settings, held_out), _, growing = active[index]
+            is_fitted = block["folds"] != held_out
+            added = sum_residuals(growing, settings, bins, block, margins, is_fitted)
+            for position, sums in enumerate(added):
+                key = index, position
+                totals[key] = totals[key] + sums if key in totals else sums
+    return totals.items()
+
+
+def _decide(active: Mapping[int, _Progress], bins: Bins, keyed_sums: tuple):
+    """A tree's next level with its gains, or its leaf values if it has all its levels."""
+    (index, position), sums = keyed_sums
+    settings, tree = active[index].fit.settings, active[index].growing[position]
+    if len(tree.levels) == settings.max_depth:
+        return (index, position), leaf_values(sums, settings)
+    return (index, position), choose_splits(sums, tree.number, settings, bins)
+
+
+def _advance(index: int, progress: _Progress, steps: Mapping, model: BoostedTrees) -> _Progress:
+    """Apply a pass's decisions to one model, and start its next tree."""
+    settings, pending, growing = progress.fit.settings, progress.pending, []
+    for position, tree in enumerate(progress.growing):
+        if len(tree.levels) == settings.max_depth:
+            model.trees.append(tree._replace(values=steps[index, position]))
+            pending += (model.trees[-1],)
+        else:
+            splits, gains = steps[index, position]
+            np.add.at(model.gains, model.bins.column[splits], gains)
+            growing.append(tree._replace(levels=(*tree.levels, splits)))
+    started = progress.growing[-1].number + 1
+    if started < settings.rounds:
+        growing.append(Tree(started))
+    return _Progress(progress.fit, pending, tuple(growing))

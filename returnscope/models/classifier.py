@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from returnscope.functions.columns import predicted_class
+from returnscope.models.boosting import BoostedTrees
 from returnscope.operators.frames import local_frame
 from returnscope.operators.matrix import MatrixEncoder
 from returnscope.schema import PREDICTION, PROBABILITY
@@ -19,30 +20,62 @@ VECTOR = "_vector"
 CLASS_PROBABILITIES = "_class_probabilities"
 
 
+@dataclass(frozen=True)
+class MllibClassifier:
+    """A fitted MLlib model that reads ``VECTOR`` and writes ``CLASS_PROBABILITIES``."""
+
+    model: ProbabilisticClassificationModel
+
+    @classmethod
+    def load(cls, _spark: SparkSession, path: str) -> Self:
+        """Read a model that ``save`` wrote."""
+        return cls(PipelineModel.load(path).stages[0])
+
+    def save(self, _spark: SparkSession, path: str) -> None:
+        """Write the model as the only stage of a ``PipelineModel``, which records its class."""
+        PipelineModel([self.model]).save(path)
+
+    def importances(self) -> list[float] | None:
+        """Each matrix column's share of the impurity decrease, if the model has trees."""
+        shares = getattr(self.model, "featureImportances", None)
+        return None if shares is None else shares.toArray().tolist()
+
+    def with_probability(self, rows: DataFrame, encoder: MatrixEncoder) -> DataFrame:
+        """Add ``return_probability`` to encoded rows."""
+        scored = self.model.transform(rows.withColumn(VECTOR, encoder.vector()))
+        probability = vector_to_array(CLASS_PROBABILITIES)[1]
+        return scored.withColumn(PROBABILITY, probability).drop(VECTOR, CLASS_PROBABILITIES)
+
+
+_KINDS = {kind.__name__: kind for kind in (MllibClassifier, BoostedTrees)}
+
+
 @dataclass(frozen=True)
 class ReturnModel:
     """Everything that scoring needs. Its parts are saved together, so they always match."""
 
     name: str
     encoder: MatrixEncoder
-    classifier: ProbabilisticClassificationModel
+    classifier: MllibClassifier | BoostedTrees
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read the newest model that ``save`` published at ``path``."""
         folder = outputs.resolve(spark, path)
+        about = outputs.read_json(spark, f"{folder}/about")
         return cls(
-            outputs.read_json(spark, f"{folder}/about")["name"],
+            about["name"],
             MatrixEncoder.load(spark, f"{folder}/encoder"),
-            PipelineModel.load(f"{folder}/classifier").stages[0],
+            _KINDS[about["kind"]].load(spark, f"{folder}/classifier"),
         )
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Publish the classifier, the categories, the scaling and the column order."""
+        about = {"name": self.name, "kind": type(self.classifier).__name__}
         with outputs.new_version(spark, path) as folder:
-            outputs.write_json(spark, {"name": self.name}, f"{folder}/about")
+            outputs.write_json(spark, about, f"{folder}/about")
             self.encoder.save(spark, f"{folder}/encoder")
-            PipelineModel([self.classifier]).save(f"{folder}/classifier")
+            self.classifier.save(spark, f"{folder}/classifier")
 
     def score(self, featured_lines: DataFrame) -> DataFrame:
         """Encode lines that have the model's features, and ``predict`` them."""
@@ -50,22 +83,17 @@ class ReturnModel:
 
     def predict(self, encoded_rows: DataFrame) -> DataFrame:
         """Add ``return_probability`` and ``prediction`` to rows that are encoded already."""
-        scored = self.classifier.transform(encoded_rows.withColumn(VECTOR, self.encoder.vector()))
-        return (
-            scored.withColumn(PROBABILITY, vector_to_array(CLASS_PROBABILITIES)[1])
-            .withColumn(PREDICTION, predicted_class(F.col(PROBABILITY)))
-            .drop(VECTOR, CLASS_PROBABILITIES)
-        )
+        scored = self.classifier.with_probability(encoded_rows, self.encoder)
+        return scored.withColumn(PREDICTION, predicted_class(F.col(PROBABILITY)))
 
     def importances(self, spark: SparkSession) -> DataFrame | None:
         """Each matrix column's share of the impurity decrease, highest first.
 
         A model without trees has no importances and gives ``None``.
         """
-        shares = getattr(self.classifier, "featureImportances", None)
+        names, shares = self.encoder.column_names, self.classifier.importances()
         if shares is None:
             return None
-        names, shares = self.encoder.column_names, shares.toArray().tolist()
         slots = sorted(range(len(names)), key=lambda slot: -shares[slot])
         rows = [(slot, names[slot], shares[slot], place) for place, slot in enumerate(slots, 1)]
         return local_frame(spark, rows, "slot int, feature string, importance double, place int")

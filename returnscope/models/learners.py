@@ -14,7 +14,9 @@ from pyspark.ml.classification import (
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from returnscope.models.classifier import CLASS_PROBABILITIES, VECTOR, ReturnModel
+from returnscope.models.boosting import Fit, boost
+from returnscope.models.classifier import CLASS_PROBABILITIES, VECTOR, MllibClassifier, ReturnModel
+from returnscope.models.trees import BoostingSettings
 from returnscope.operators.matrix import Matrix
 from returnscope.operators.neighbours import vote
 from returnscope.operators.skew import join_lookup
@@ -35,7 +37,6 @@ _PARAMETERS = {
 }
 # Declaring both classes spares MLlib a pass, and works when only one of them occurs.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-_SEED = 42
 _MIN_TASK_ROWS = 25_000
 _MAX_TASK_ROWS = 1_000_000
 
@@ -53,7 +54,26 @@ def arrange_for_fitting(matrix: Matrix) -> Matrix:
 
 
 @dataclass(frozen=True)
-class Learner:
+class BoostingLearner:
+    """Gradient-boosted trees, whose folds and draws can be fitted in shared passes."""
+
+    name: str
+    settings: BoostingSettings = field(default_factory=BoostingSettings)
+
+    def with_settings(self, **settings: Any) -> Self:
+        """The same learner with some settings changed."""
+        if unknown := settings.keys() - vars(self.settings).keys():
+            raise ValueError(f"{self.name} has no setting {min(unknown)!r}")
+        return replace(self, settings=replace(self.settings, **settings))
+
+    def fit(self, matrix: Matrix) -> ReturnModel:
+        """Fit on all rows of ``matrix``."""
+        (trees,) = boost(matrix, [Fit(self.settings)])
+        return ReturnModel(self.name, matrix.encoder, trees)
+
+
+@dataclass(frozen=True)
+class MllibLearner:
     """Any probabilistic MLlib classifier, with a name and settings."""
 
     name: str
@@ -69,16 +89,12 @@ class Learner:
         rows = matrix.rows.select(
             matrix.encoder.vector().alias(VECTOR), F.col(LABEL).alias(LABEL, metadata=_TWO_CLASSES)
         )
-        return ReturnModel(self.name, matrix.encoder, self._configured(matrix).fit(rows))
+        fitted = MllibClassifier(self._configured(matrix).fit(rows))
+        return ReturnModel(self.name, matrix.encoder, fitted)
 
     def _configured(self, matrix: Matrix) -> ProbabilisticClassifier:
-        estimator = self.estimator(
-            featuresCol=VECTOR,
-            labelCol=LABEL,
-            probabilityCol=CLASS_PROBABILITIES,
-            predictionCol="",
-            rawPredictionCol="",
-        )
+        estimator = self.estimator(featuresCol=VECTOR, labelCol=LABEL, predictionCol="")
+        estimator.setProbabilityCol(CLASS_PROBABILITIES).setRawPredictionCol("")
         for setting, value in self.settings.items():
             parameter = _PARAMETERS.get(setting, setting)
             if not estimator.hasParam(parameter):
@@ -89,7 +105,7 @@ class Learner:
 
 
 @dataclass(frozen=True)
-class LogisticLearner(Learner):
+class LogisticLearner(MllibLearner):
     """Minimises half the squared length of the weights plus ``cost`` times the summed loss."""
 
     cost: float = 1.0
@@ -125,20 +141,20 @@ class NeighbourModel:
         return join_lookup(encoded_rows, checkpoint(votes.drop("farthest_distance")), "id")
 
 
-_FOREST = {"trees": 100, "features_per_split": "sqrt", "max_depth": 7, "seed": _SEED}
-_BOOSTING = {"rounds": 100, "max_depth": 3, "learning_rate": 0.1, "seed": _SEED}
+# A learner that can be tuned and whose model can be saved.
+Learner = BoostingLearner | MllibLearner
+
+_FOREST = {"trees": 100, "features_per_split": "sqrt", "max_depth": 7, "seed": 42}
 
 LOGISTIC_REGRESSION = LogisticLearner(
     "logistic_regression", LogisticRegression, {"maxIter": 500, "tol": 1e-10}
 )
-RANDOM_FOREST = Learner("random_forest", RandomForestClassifier, _FOREST)
-GRADIENT_BOOSTING = Learner("gradient_boosting", GBTClassifier, _BOOSTING)
-EXTRA_TREES = Learner("extra_trees", RandomForestClassifier, {**_FOREST, "bootstrap": False})
-BOOSTED_DEEP = Learner(
-    "boosted_deep", GBTClassifier, {**_BOOSTING, "max_depth": 6, "learning_rate": 0.3}
-)
-BOOSTED_HISTOGRAM = Learner(
-    "boosted_histogram", GBTClassifier, {**_BOOSTING, "max_depth": 5, "bins": 255, "min_leaf": 20}
+RANDOM_FOREST = MllibLearner("random_forest", RandomForestClassifier, _FOREST)
+EXTRA_TREES = MllibLearner("extra_trees", RandomForestClassifier, {**_FOREST, "bootstrap": False})
+GRADIENT_BOOSTING = BoostingLearner("gradient_boosting")
+BOOSTED_DEEP = BoostingLearner("boosted_deep", BoostingSettings(max_depth=6, learning_rate=0.3))
+BOOSTED_HISTOGRAM = BoostingLearner(
+    "boosted_histogram", BoostingSettings(max_depth=5, min_leaf=20, bins=255)
 )
 KNN = NeighbourLearner("knn")
 

@@ -106,6 +106,11 @@ class MatrixEncoder:
         require_columns(rows, self.features.columns)
         return self.scaler.transform(self.onehot.with_slots(rows.fillna(0, self.features.columns)))
 
+    def point(self) -> Column:
+        """A transformed row as one short array: its slots, -1 for none, and its numbers."""
+        slots = [f"double(coalesce({quoted(name)}, -1))" for name in self.slot_columns]
+        return F.expr(f"array({', '.join([*slots, *map(quoted, self.scaled_columns)])})")
+
     def vector(self) -> Column:
         """All matrix columns of a transformed row as an MLlib vector."""
         return array_to_vector(F.expr(f"array({', '.join(self._expressions().values())})"))

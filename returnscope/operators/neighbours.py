@@ -15,16 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from returnscope.functions.columns import predicted_class, quoted
+from returnscope.functions.columns import predicted_class
+from returnscope.functions.points import coordinates
 from returnscope.operators.frames import first_rows, local_frame, with_place
-from returnscope.operators.matrix import Matrix, MatrixEncoder
-from returnscope.operators.regions import (
-    DISTANCE_DECIMALS,
-    Region,
-    coordinates,
-    divide,
-    nearest_rows,
-)
+from returnscope.operators.matrix import Matrix
+from returnscope.operators.regions import DISTANCE_DECIMALS, Region, divide, nearest_rows
 from returnscope.schema import LABEL, PREDICTION, PROBABILITY
 from returnscope.sources.scratch import checkpoint
 
@@ -51,7 +46,8 @@ def nearest_lines(
     cells = _Cells.of(history, neighbours)
     if cells is None:
         return local_frame(new_rows.sparkSession, [], f"id string, {_FOUND}")
-    first_visits = checkpoint(cells.first_visits(_points(new_rows, history.encoder)))
+    points = new_rows.select("id", history.encoder.point().alias("point"))
+    first_visits = checkpoint(cells.first_visits(points))
     found = checkpoint(cells.search(first_visits))
     further_visits = checkpoint(cells.further_visits(found))
     unsettled = further_visits.select("id").distinct()
@@ -76,12 +72,6 @@ def vote(history: Matrix, new_rows: DataFrame, neighbours: int = 5) -> DataFrame
     )
 
 
-def _points(rows: DataFrame, encoder: MatrixEncoder, *keep: str) -> DataFrame:
-    slots = [f"double(coalesce({quoted(name)}, -1))" for name in encoder.slot_columns]
-    coordinates = ", ".join([*slots, *map(quoted, encoder.scaled_columns)])
-    return rows.selectExpr("id", *keep, f"array({coordinates}) AS point")
-
-
 @dataclass(frozen=True)
 class _Cells:
     """History rows with their ``cell``, and the regions that those cells cover."""
@@ -95,7 +85,7 @@ class _Cells:
     def of(cls, history: Matrix, neighbours: int) -> Self | None:
         # Of the rows at one point, only those with the least ids can ever be chosen. This
         # keeps a cell small even if a third of the history has equal features.
-        points = _points(history.rows, history.encoder, LABEL)
+        points = history.rows.select("id", LABEL, history.encoder.point().alias("point"))
         points = checkpoint(first_rows(points, ["point"], ["id"], neighbours))
         total = points.count()
         if total == 0:
@@ -104,11 +94,11 @@ class _Cells:
         cell_rows = min(total, max(wanted, math.ceil(total / _MAX_CELLS)))
         per_cell = max(_SAMPLES_PER_CELL, 2 * neighbours)
         sample = points.select("point").sample(min(1.0, per_cell / cell_rows), seed=0).toArrow()
-        root = divide(coordinates(sample), len(history.encoder.slot_columns), per_cell, neighbours)
+        root = divide(coordinates(sample["point"]), len(history.encoder.slot_columns), per_cell, neighbours)
 
         def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield batch.append_column("cell", pa.array(root.assign(coordinates(batch))))
+                yield batch.append_column("cell", pa.array(root.assign(coordinates(batch["point"]))))
 
         rows = checkpoint(
             points.mapInArrow(assign, f"id string, {LABEL} int, point array<double>, cell int")
@@ -126,7 +116,7 @@ class _Cells:
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                cells = root.assign(coordinates(batch), nearest=True)
+                cells = root.assign(coordinates(batch["point"]), nearest=True)
                 yield batch.append_column("cell", pa.array(cells))
 
         routed = points.mapInArrow(route, "id string, point array<double>, cell int")
@@ -139,7 +129,7 @@ class _Cells:
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 visited, radii = batch["cell"].to_numpy(), batch["radius"].to_numpy()
-                for cell, rows in root.within(coordinates(batch), radii, np.arange(len(batch))):
+                for cell, rows in root.within(coordinates(batch["point"]), radii, np.arange(len(batch))):
                     visits = batch.take(rows[visited[rows] != cell])
                     cells = pa.array(np.full(len(visits), cell, np.int32))
                     yield visits.set_column(visits.schema.get_field_index("cell"), "cell", cells)
@@ -154,8 +144,8 @@ class _Cells:
         def search_cell(visitors: pa.Table, residents: pa.Table) -> pa.Table:
             residents = residents.sort_by("id")
             rows, distances = nearest_rows(
-                coordinates(residents),
-                coordinates(visitors),
+                coordinates(residents["point"]),
+                coordinates(visitors["point"]),
                 visitors["radius"].to_numpy(),
                 slots,
                 neighbours,

@@ -4,18 +4,11 @@ A point holds category slots (-1 for none) in its first ``slots`` coordinates an
 in the rest. Distances equal the Euclidean ones between the widened, one-hot rows.
 """
 
-import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import count
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
-
-# Send this module along with its functions, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Distances are compared after rounding, so a search must reach a little beyond its radius.
 DISTANCE_DECIMALS = 9
@@ -23,12 +16,6 @@ _SLACK = 2e-9
 _BLOCK_POINTS = 128
 
 
-def coordinates(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    """The array column ``point`` as a matrix with one row for each point."""
-    values = pc.list_flatten(rows["point"]).to_numpy()
-    return values.reshape(len(rows), len(values) // max(len(rows), 1))
-
-
 def distance_to_box(points: np.ndarray, low: np.ndarray, high: np.ndarray, slots: int):
     """The least distance from ``points`` to a box. A box with equal corners is a point."""
     squared = 0.0

@@ -24,7 +24,7 @@ from returnscope.models.selection import (
     best_of,
     cross_validate,
     leaderboard,
-    validate,
+    measure,
 )
 from returnscope.operators.conversion import convert_types, drop_repeats
 from returnscope.operators.features import derive_exploration_features, with_price_features
@@ -64,8 +64,9 @@ def compare_on_holdout(
 ) -> DataFrame:
     """The leaderboard of one split. Publishes it and the trees' ``feature_importances``."""
     spark, split = matrix.rows.sparkSession, arrange_for_fitting(hold_out(matrix))
-    fits = [partial(validate, learner, split, F.col("held_out")) for learner in learners]
-    models, metrics = zip(*run_concurrently(spark, fits), strict=True)
+    fits = [partial(learner.fit, split.where("NOT held_out")) for learner in learners]
+    models = run_concurrently(spark, fits)
+    metrics = measure(split, [(model, F.col("held_out")) for model in models])
     board = leaderboard(spark, list(map(Trial, learners, metrics)))
     outputs.write_report(board, f"{output}/leaderboard")
     importances = {

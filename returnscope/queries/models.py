@@ -21,7 +21,7 @@ from returnscope.sources.scratch import new_folder
 
 # One draw costs thousands of passes over the matrix, so these queries try only a few unless
 # asked for more. The jobs in ``returnscope.plans`` default to thorough searches.
-QUICK_DRAWS = 2
+QUICK_DRAWS = 3
 BACKTEST_CUTOFF = date(2022, 7, 1)
 
 

@@ -115,7 +115,7 @@ def pick_columns(frame: DataFrame, schema: str) -> DataFrame:
 def write_json(spark: SparkSession, document: Any, path: str) -> None:
     """Publish a small JSON document."""
     with new_version(spark, path) as folder:
-        files.write_text(spark, f"{folder}/document.json", json.dumps(document, indent=2))
+        files.write_text(spark, f"{folder}/document.json", json.dumps(document))
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

@@ -3,7 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from returnscope.functions.columns import finite
+from returnscope.functions.columns import finite, quoted
+
+# The spellings of a missing value in the exports.
+NULL_MARKERS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan")
 
 # Spark's casts trim their input and accept fragments such as "2020" or "1d", so each
 # cast is guarded by a pattern for the whole text.
@@ -16,6 +19,11 @@ _CSV_FIELD = r'(?>"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _CSV_RECORD = rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z"
 
 
+def unless_missing(column: str) -> Column:
+    """The text of a column, or null where it is one of the ``NULL_MARKERS``."""
+    return F.expr(f"IF({quoted(column)} IN {NULL_MARKERS}, NULL, {quoted(column)})")
+
+
 def parse_date(text: Column) -> Column:
     """The real day that the whole text names as ``yyyy-MM-dd`` or ``M/d/yyyy``."""
     dashed = F.when(text.rlike(_ISO_DAY), text).when(

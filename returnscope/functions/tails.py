@@ -1,7 +1,7 @@
 """Tail probabilities of the chi-square and Student distributions.
 
 Spark SQL has no incomplete gamma or beta function. These run once for each tested
-feature, after all aggregation. The expansions are 8.7.1, 8.9.2 (contracted) and 8.17.22
+feature, after all aggregation. The series and continued fractions are those of chapter 8
 of the NIST Digital Library of Mathematical Functions.
 """
 

@@ -53,6 +53,7 @@ _PASSES_PER_CHECKPOINT = 50
 # Less work than this, in rows times tree levels, is not worth a task of its own.
 _MIN_TASK_WORK = 300_000
 _NO_FOLD = -1
+_CACHED = StorageLevel.MEMORY_AND_DISK
 
 
 class Fit(NamedTuple):
@@ -88,8 +89,8 @@ class BoostedTrees:
             "intercept": self.intercept,
             "gains": self.gains.tolist(),
             "trees": [
-                {"levels": [level.tolist() for level in tree.levels], "values": tree.values.tolist()}
-                for tree in self.trees
+                {"levels": [splits.tolist() for splits in levels], "values": values.tolist()}
+                for _, levels, values in self.trees
             ],
         }
         outputs.write_json(spark, saved, path)
@@ -133,32 +134,35 @@ def boost(matrix: Matrix, fits: Sequence[Fit]) -> list[BoostedTrees]:
     shared_folder(rows.sparkSession)
     blocks = _blocks(rows, bins)
     work = sum(size for *_, size in sizes) * sum(fit.settings.max_depth for fit in fits)
-    state = _with_margins(blocks, models, work).persist(StorageLevel.MEMORY_AND_DISK)
+    state = _with_margins(blocks, models, work).persist(_CACHED)
     active = dict(enumerate(map(_Progress, fits)))
     try:
         for number in count(1):
             earlier = state
             if number % _PASSES_PER_UPDATE == 0:
-                state = state.map(partial(_update_margins, active, bins))
-                state.persist(StorageLevel.MEMORY_AND_DISK)
-                active = {index: progress._replace(pending=()) for index, progress in active.items()}
+                state = state.map(partial(_update_margins, active, bins)).persist(_CACHED)
+                active = {index: now._replace(pending=()) for index, now in active.items()}
             if number % _PASSES_PER_CHECKPOINT == 0:
                 state.checkpoint()
-            sums = state.mapPartitions(partial(_sum_partition, active, bins))
-            if blocks.getNumPartitions() > 1:
-                growing = sum(len(progress.growing) for progress in active.values())
-                sums = sums.reduceByKey(operator.add, min(growing, state.getNumPartitions()))
-            steps = sums.map(partial(_decide, active, bins)).collectAsMap()
+            steps = _run_pass(state, active, bins, blocks.getNumPartitions())
             if earlier is not state:
                 earlier.unpersist()
-            advanced = {index: _advance(index, active[index], steps, models[index]) for index in active}
-            active = {index: progress for index, progress in advanced.items() if progress.growing}
+            active = dict(_advance(active, steps, models))
             if not active:
                 return models
     finally:
         state.unpersist()
 
 
+def _run_pass(state: RDD, active: Mapping[int, _Progress], bins: Bins, row_partitions: int) -> dict:
+    """The next step of every growing tree, keyed by its model and its position there."""
+    sums = state.mapPartitions(partial(_sum_partition, active, bins))
+    if row_partitions > 1:
+        growing = sum(len(progress.growing) for progress in active.values())
+        sums = sums.reduceByKey(operator.add, min(growing, state.getNumPartitions()))
+    return sums.map(partial(_decide, active, bins)).collectAsMap()
+
+
 def _find_bins(matrix: Matrix, most: int) -> Bins:
     """Bins that hold about equally many rows of each number."""
     shares = [step / most for step in range(1, most)]
@@ -189,7 +193,7 @@ def _blocks(rows: DataFrame, bins: Bins) -> RDD:
         for batch in whole.to_batches(BLOCK_ROWS):
             codes = bins.encode(coordinates(batch["point"]))
             yield {
-                "codes": codes.astype(np.min_scalar_type(bins.starts[-1])),
+                "codes": codes.astype(np.min_scalar_type(bins.count)),
                 "labels": batch[LABEL].to_numpy().astype(np.int8),
                 "folds": batch["fold"].to_numpy().astype(np.int16),
                 "lots": batch["lot"].to_numpy().astype(np.uint32),
@@ -248,18 +252,21 @@ def _decide(active: Mapping[int, _Progress], bins: Bins, keyed_sums: tuple):
     return (index, position), choose_splits(sums, tree.number, settings, bins)
 
 
-def _advance(index: int, progress: _Progress, steps: Mapping, model: BoostedTrees) -> _Progress:
-    """Apply a pass's decisions to one model, and start its next tree."""
-    settings, pending, growing = progress.fit.settings, progress.pending, []
-    for position, tree in enumerate(progress.growing):
-        if len(tree.levels) == settings.max_depth:
-            model.trees.append(tree._replace(values=steps[index, position]))
-            pending += (model.trees[-1],)
-        else:
-            splits, gains = steps[index, position]
-            np.add.at(model.gains, model.bins.column[splits], gains)
-            growing.append(tree._replace(levels=(*tree.levels, splits)))
-    started = progress.growing[-1].number + 1
-    if started < settings.rounds:
-        growing.append(Tree(started))
-    return _Progress(progress.fit, pending, tuple(growing))
+def _advance(
+    active: Mapping[int, _Progress], steps: Mapping, models: Sequence[BoostedTrees]
+) -> Iterator[tuple[int, _Progress]]:
+    """Apply the steps of a pass and start each model's next tree. Yields the unfinished models."""
+    for index, (fit, pending, were_growing) in active.items():
+        model, growing = models[index], []
+        for position, tree in enumerate(were_growing):
+            if len(tree.levels) == fit.settings.max_depth:
+                model.trees.append(tree._replace(values=steps[index, position]))
+                pending += (model.trees[-1],)
+            else:
+                splits, gains = steps[index, position]
+                np.add.at(model.gains, model.bins.column[splits], gains)
+                growing.append(tree._replace(levels=(*tree.levels, splits)))
+        if (started := were_growing[-1].number + 1) < fit.settings.rounds:
+            growing.append(Tree(started))
+        if growing:
+            yield index, _Progress(fit, pending, tuple(growing))

@@ -6,7 +6,6 @@ from dataclasses import dataclass, field, replace
 from typing import Any, Self
 
 from pyspark.ml.classification import (
-    GBTClassifier,
     LogisticRegression,
     ProbabilisticClassifier,
     RandomForestClassifier,
@@ -50,7 +49,7 @@ def arrange_for_fitting(matrix: Matrix) -> Matrix:
     cores = matrix.rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(1, min(cores, rows // _MIN_TASK_ROWS), math.ceil(rows / _MAX_TASK_ROWS))
     arranged = matrix.rows.repartition(tasks, "id").sortWithinPartitions("id")
-    return Matrix(checkpoint(arranged.drop(*matrix.encoder.features.columns)), matrix.encoder)
+    return Matrix(checkpoint(arranged), matrix.encoder)
 
 
 @dataclass(frozen=True)
@@ -160,3 +159,11 @@ KNN = NeighbourLearner("knn")
 
 TREE_LEARNERS = (RANDOM_FOREST, GRADIENT_BOOSTING, EXTRA_TREES, BOOSTED_DEEP, BOOSTED_HISTOGRAM)
 ALL_LEARNERS = (LOGISTIC_REGRESSION, *TREE_LEARNERS, KNN)
+
+
+def learner_named(name: str) -> Learner:
+    """The untuned learner of that name, among those that can be tuned and saved."""
+    known = {learner.name: learner for learner in ALL_LEARNERS if isinstance(learner, Learner)}
+    if name not in known:
+        raise ValueError(f"Unknown learner {name!r}; choose from {', '.join(known)}")
+    return known[name]

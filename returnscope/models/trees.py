@@ -49,19 +49,24 @@ class Bins:
         self.categories, self.edges = list(categories), list(edges)
         sizes = [*categories, *(len(bounds) + 1 for bounds in edges)]
         self.starts = np.cumsum([0, *sizes])
-        splits = np.arange(self.starts[-1])
+        self.count = int(self.starts[-1]) + 1
+        splits = np.arange(self.count - 1)
         # For each split: the feature and the matrix column that it tests, and its first bin.
         self.feature = np.repeat(np.arange(len(sizes)), sizes)
         is_indicator = self.feature < len(categories)
-        self.column = np.where(is_indicator, splits, self.feature - len(categories) + sum(categories))
+        number_column = sum(categories) + self.feature - len(categories)
+        self.column = np.where(is_indicator, splits, number_column)
         self.lowest = np.where(is_indicator, splits, self.starts[self.feature])
 
     def encode(self, points: np.ndarray) -> np.ndarray:
         """The bins of some points, with one row for each feature."""
         slots, numbers = np.split(points.T, [len(self.categories)])
-        starts = self.starts[len(self.categories) :]
-        ranges = [start + np.searchsorted(*pair) for start, *pair in zip(starts, self.edges, numbers)]
-        return np.vstack([np.where(slots < 0, self.starts[-1], slots), *ranges]).astype(np.intp)
+        starts = self.starts[len(self.categories) : -1]
+        ranges = [
+            start + np.searchsorted(edges, values)
+            for start, edges, values in zip(starts, self.edges, numbers, strict=True)
+        ]
+        return np.array([*np.where(slots < 0, self.count - 1, slots), *ranges], np.intp)
 
 
 class Tree(NamedTuple):
@@ -76,12 +81,13 @@ class Tree(NamedTuple):
 
     def leaves(self, bins: Bins, codes: np.ndarray) -> np.ndarray:
         """The leaf that each row reaches. A node without a split has itself as only child."""
-        rows = np.arange(codes.shape[1])
+        rows, every_bin = np.arange(codes.shape[1]), np.arange(bins.count)
         node = np.zeros(1, np.intp)
         for splits in self.levels:
-            last_child = np.cumsum(1 + (splits != NO_SPLIT)) - 1
-            code = codes.take((bins.feature[splits] * len(rows))[node] + rows)
-            node = last_child[node] - ((bins.lowest[splits][node] <= code) & (code <= splits[node]))
+            is_inside = (bins.lowest[splits, None] <= every_bin) & (every_bin <= splits[:, None])
+            children = np.cumsum(1 + (splits != NO_SPLIT))[:, None] - 1 - is_inside
+            code = codes.take((bins.feature[splits] * len(rows)).take(node) + rows)
+            node = children.take(node * bins.count + code)
         return node
 
 
@@ -118,13 +124,15 @@ def sum_residuals(
         leaf, leaves = tree.leaves(bins, codes), tree.leaf_count()
         if len(tree.levels) == settings.max_depth:
             curvatures = np.rint(chance * (1 - chance) * _SCALE)
-            yield np.stack([np.bincount(leaf, x * is_used, leaves) for x in (residuals, curvatures)])
+            weights = np.stack([residuals, curvatures]) * is_used
+            yield np.stack([np.bincount(leaf, row, leaves) for row in weights])
         else:
-            width = bins.starts[-1] + 1
-            weights = np.tile((residuals + _ROW) * is_used, len(codes))
-            packed = np.bincount((leaf * width + codes).ravel(), weights, leaves * width)
+            packed, weights = np.zeros(leaves * bins.count), (residuals + _ROW) * is_used
+            first_cell = leaf * bins.count
+            for feature in codes:
+                np.add.at(packed, first_cell + feature, weights)
             counts = np.rint(packed / _ROW)
-            yield np.stack([packed - counts * _ROW, counts]).reshape(2, leaves, width)
+            yield np.stack([packed - counts * _ROW, counts]).reshape(2, leaves, bins.count)
 
 
 def choose_splits(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from returnscope.functions.columns import finite, quoted
 from returnscope.functions.parsing import as_label, parse_date, parse_number
 from returnscope.schema import AMOUNT_COLUMNS, DATE_COLUMNS, LABEL, LINE_COLUMNS, require_columns
+from returnscope.sources.scratch import stage
 
 
 def convert_types(lines: DataFrame, strict: bool = False) -> DataFrame:
@@ -54,3 +55,9 @@ def drop_repeats(lines: DataFrame, *columns: str) -> DataFrame:
     Rows with the same ``id`` are copies, so naming columns changes only how much is shuffled.
     """
     return (lines.select("id", *columns) if columns else lines).distinct()
+
+
+def distinct_history(history: DataFrame, *columns: str) -> DataFrame:
+    """The typed history after ``drop_repeats``, stored for the many steps that read it."""
+    require_columns(history, [*LINE_COLUMNS, LABEL])
+    return stage(drop_repeats(convert_types(history).select(*LINE_COLUMNS, LABEL), *columns))

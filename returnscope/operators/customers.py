@@ -45,14 +45,14 @@ def with_recent_return_rate(lines: DataFrame) -> DataFrame:
 
     An unlabelled line takes one of the ten places but is not averaged.
     """
-    return timelines(lines).look_back(_recent_return_rate).rows.drop(DAY)
+    return timelines(lines).look_back(_recent_return_rate, [LABEL]).rows.drop(DAY)
 
 
 def with_timeline(lines: DataFrame) -> DataFrame:
     """The lines that have a customer, with their ``place``, previous date and gap in days."""
     placed = (
         timelines(lines.where("customer_id IS NOT NULL"))
-        .look_back(_previous_order_date)
+        .look_back(_previous_order_date, ["order_date"])
         .accumulate(running={"place": row_count()})
     )
     return placed.rows.withColumn("days_between_orders", or_zero(_gap())).drop(DAY)
@@ -74,11 +74,8 @@ def with_customer_features(lines: DataFrame, skip_unknown_gaps: bool = False) ->
         "_first": min_of(day),
         "_last": max_of(day),
     }
-    history = (
-        timelines(lines)
-        .look_back(lambda window: _recent_return_rate(window) | _previous_order_date(window))
-        .accumulate(totals=totals)
-    )
+    history = timelines(lines).look_back(_from_earlier_lines, [LABEL, "order_date"])
+    rows = history.accumulate(totals=totals).rows
     span = F.datediff("_last", "_first")
     if skip_unknown_gaps:
         gap, mean_gap = _gap(), _mean_known_gap(span, F.col("_dated"))
@@ -93,7 +90,7 @@ def with_customer_features(lines: DataFrame, skip_unknown_gaps: bool = False) ->
         "days_between_orders": gap,
         "avg_days_between_orders": mean_gap,
     }
-    return history.rows.withColumns(for_known_customers(features)).drop(DAY, *totals)
+    return rows.withColumns(for_known_customers(features)).drop(DAY, *totals)
 
 
 def summarize_value(lines: DataFrame) -> DataFrame:
@@ -145,6 +142,10 @@ def _previous_order_date(timeline: WindowSpec) -> dict[str, Column]:
     return for_known_customers({"previous_order_date": F.lag("order_date").over(timeline)})
 
 
+def _from_earlier_lines(timeline: WindowSpec) -> dict[str, Column]:
+    return _recent_return_rate(timeline) | _previous_order_date(timeline)
+
+
 def _gap() -> Column:
     return F.datediff("order_date", "previous_order_date").cast("double")
 

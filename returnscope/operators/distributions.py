@@ -9,9 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from returnscope.functions.columns import finite, or_zero, quoted
-from returnscope.operators.frames import COLUMN_NAME, for_every_column, local_frame
+from returnscope.operators.frames import COLUMN_NAME, aggregate_to_rows, local_frame, localize
 from returnscope.operators.ordered import OrderedGroups, sum_of
-from returnscope.operators.skew import join_lookup
 from returnscope.schema import require_columns
 from returnscope.sources.scratch import checkpoint
 
@@ -32,7 +31,8 @@ _KERNEL_REACH = 10
 class Distribution:
     """Weighted values in groups: rows of the ``keys``, a finite ``value`` and its ``weight``.
 
-    A row without a value has weight 0 and only records that its group exists.
+    A row without a value has weight 0 and only records that its group exists. A group may
+    have any number of values, but the groups are few: one for each column and class.
     """
 
     values: DataFrame
@@ -75,13 +75,11 @@ class Distribution:
         The last bin is closed, empty bins are listed, and a constant spans half a unit each way.
         """
         margin = "IF(min(value) = max(value), 0.5D, 0D)"
-        ranges = self._present().groupBy(*self.keys)
-        ranges = ranges.agg(
-            F.expr(f"min(value) - {margin} AS low"), F.expr(f"max(value) + {margin} AS high")
-        )
+        ends = F.expr(f"min(value) - {margin} AS low"), F.expr(f"max(value) + {margin} AS high")
+        ranges = self._present().groupBy(*self.keys).agg(*ends)
         own_bin = F.expr(f"int(least({bins - 1}, floor({bins} * (value - low) / (high - low))))")
         counts = (
-            join_lookup(self._present(), ranges, *self.keys, how="inner")
+            self._present_with(ranges)
             .groupBy(*self.keys, "low", "high", own_bin.alias("bin"))
             .agg(F.sum("weight").alias("weight"))
             .groupBy(*self.keys, "low", "high")
@@ -100,7 +98,7 @@ class Distribution:
 
         A curve has ``points`` equal steps and runs ``margin`` bandwidths past the extremes.
         """
-        grids = (
+        grids = localize(
             self.values.groupBy(*self.keys)
             .agg(*_moments())
             .where("minimum < maximum AND std > 0")
@@ -116,7 +114,7 @@ class Distribution:
         # From here on, positions are measured in bandwidths from the start of the curve. A bin
         # acts as one kernel at the mean of its values, widened by their variance.
         kernels = (
-            join_lookup(self._present(), grids, *self.keys, how="inner")
+            self._present_with(grids)
             .withColumn("value", F.expr("(value - start) / bandwidth"))
             .groupBy(*grids.columns, F.expr(f"floor(value * {_BINS_PER_BANDWIDTH})"))
             .agg(
@@ -159,7 +157,7 @@ class Distribution:
         side = _outlier_side()
         usual = F.when(side.isNull(), F.col("value"))
         return (
-            join_lookup(self._present(), self.fences(), *self.keys, how="inner")
+            self._present_with(self.fences())
             .groupBy(*self.keys, "value_count", *QUARTILES)
             .agg(
                 F.least(F.min(usual), "q25").alias("whisker_low"),
@@ -172,13 +170,16 @@ class Distribution:
     def _present(self) -> DataFrame:
         return self.values.where("value IS NOT NULL")
 
+    def _present_with(self, per_group: DataFrame) -> DataFrame:
+        return self._present().join(F.broadcast(per_group), list(self.keys))
+
 
 def find_outliers(frame: DataFrame, columns: Sequence[str], key: str = "id") -> DataFrame:
     """Every value beyond its column's box-plot fences, with its row's ``key`` and its side."""
     fences = Distribution.tally(frame, columns).fences()
     values = Distribution.of(frame, columns, by=[key]).values
     return (
-        join_lookup(values, fences, COLUMN_NAME, how="inner")
+        values.join(F.broadcast(fences), COLUMN_NAME)
         .select(key, COLUMN_NAME, F.col("value").alias("amount"), _outlier_side().alias("side"))
         .where("side IS NOT NULL")
     )
@@ -186,21 +187,24 @@ def find_outliers(frame: DataFrame, columns: Sequence[str], key: str = "id") ->
 
 def estimate_summary(frame: DataFrame, columns: Sequence[str], accuracy: int = 2_500) -> DataFrame:
     """``Distribution.summary`` in one pass, with quartiles off by ``1 / accuracy`` in rank."""
-    quartiles = F.percentile_approx("value", list(QUARTILES.values()), accuracy)
-    report = (
-        _cells(frame, columns, by=())
-        .groupBy("pos")
-        .agg(
-            F.count("value").alias("value_count"),
-            F.avg("value").alias("mean"),
-            F.stddev_samp("value").alias("std"),
-            F.min("value").alias("minimum"),
-            *[quartiles[index].alias(name) for index, name in enumerate(QUARTILES)],
-            F.max("value").alias("maximum"),
-        )
-    )
-    named = report.withColumn(COLUMN_NAME, _name_at_position(columns)).drop("pos")
-    return for_every_column(named, columns).fillna(0, ["value_count"])
+    require_columns(frame, columns)
+    shares = ", ".join(f"{share}D" for share in QUARTILES.values())
+
+    def summary(name: str) -> Column:
+        value = quoted(name)
+        quartiles = f"percentile_approx({value}, array({shares}), {accuracy})"
+        fields = [
+            f"count({value}) AS value_count",
+            f"avg({value}) AS mean",
+            f"stddev_samp({value}) AS std",
+            f"min({value}) AS minimum",
+            *[f"{quartiles}[{index}] AS {quartile}" for index, quartile in enumerate(QUARTILES)],
+            f"max({value}) AS maximum",
+        ]
+        return F.struct(F.lit(name).alias(COLUMN_NAME), *map(F.expr, fields))
+
+    values = frame.select([finite(F.col(quoted(name))).alias(name) for name in columns])
+    return aggregate_to_rows(values, map(summary, columns))
 
 
 def _cells(frame: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:

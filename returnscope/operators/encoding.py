@@ -64,7 +64,8 @@ class LookupEncoder:
         for column in self.columns:
             codes = self.codes.where(F.col(COLUMN_NAME) == column)
             keyed = lines.withColumn("_value", F.col(quoted(column)).cast("string"))
-            joined = join_lookup(keyed, codes.selectExpr("value AS _value", "code AS _code"), "_value")
+            lookup = codes.selectExpr("value AS _value", "code AS _code")
+            joined = join_lookup(keyed, lookup, "_value")
             fallback = F.when(F.isnull("_value"), self.if_null).otherwise(self.if_unseen)
             code = F.coalesce("_code", fallback).alias(f"{column}_{self.suffix}")
             lines = joined.select("*", code).drop("_value", "_code")

@@ -8,7 +8,7 @@ does not end up in one task.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from returnscope.functions.parsing import split_csv_record
+from returnscope.functions.parsing import split_csv_record, unless_missing
 from returnscope.operators.conversion import convert_types
 from returnscope.operators.frames import COLUMN_NAME
 from returnscope.operators.quality import QualityRules, count_violations
@@ -16,9 +16,6 @@ from returnscope.operators.skew import join_lookup
 from returnscope.schema import CSV_NAMES, LINE_COLUMNS, require_columns
 from returnscope.sources.scratch import checkpoint
 
-# The spellings of a missing value in the exports.
-NULL_MARKERS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan")
-
 
 class CsvExports:
     """A set of CSV files, given line by line. Records never span lines.
@@ -45,8 +42,7 @@ class CsvExports:
             *self._origin,
             *[F.try_element_at("fields", F.col("positions")[n]).alias(n) for n in CSV_NAMES],
         )
-        present = {name: F.when(~F.col(name).isin(*NULL_MARKERS), F.col(name)) for name in CSV_NAMES}
-        return convert_types(text.withColumns(present))
+        return convert_types(text.withColumns({name: unless_missing(name) for name in CSV_NAMES}))
 
     def malformed_records(self) -> DataFrame:
         """The input rows of the records that cannot be read."""

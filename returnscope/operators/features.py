@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 
 from returnscope.functions import dates, pricing
 from returnscope.operators import customers
-from returnscope.operators.conversion import drop_repeats
 from returnscope.operators.frames import local_frame
 from returnscope.operators.lookups import Lookups, department_lookup
 from returnscope.operators.skew import SALT, join_lookup, with_salt
 from returnscope.schema import LABEL, LINE_COLUMNS, require_columns
-from returnscope.sources.scratch import stage
+from returnscope.sources.scratch import checkpoint
 
 PRICE_FEATURES = ("msrp", "price_sensitivity")
 CALENDAR_FEATURES = ("season", "day_of_week", "holiday", "customer_age")
@@ -80,6 +79,11 @@ def with_multi_item_flag(lines: DataFrame) -> DataFrame:
     return with_salt(lines, ["order_id"]).withColumn("multi_item_order", flag).drop(SALT)
 
 
+def with_department_rate(lines: DataFrame, history: DataFrame) -> DataFrame:
+    """Add ``product_return_rate``, the mean label of the line's department in ``history``."""
+    return join_lookup(lines, checkpoint(department_lookup(history)), "product_department")
+
+
 def with_basket_features(lines: DataFrame, skip_unknown_gaps: bool = False) -> DataFrame:
     """Add the features that come from the line itself, its order and its customer.
 
@@ -93,14 +97,13 @@ def with_basket_features(lines: DataFrame, skip_unknown_gaps: bool = False) -> D
 
 def derive_features(lines: DataFrame) -> DataFrame:
     """Add the fifteen ``FEATURES`` to every line. Repeated lines all count."""
-    features = _with_department_rate(with_basket_features(lines), lines)
+    features = with_department_rate(with_basket_features(lines), lines)
     return features.select(*lines.columns, *FEATURES)
 
 
 def derive_exploration_features(lines: DataFrame) -> DataFrame:
-    """Add ``EXPLORATION_FEATURES`` to one copy of each line. Unknown gaps are null, not 0."""
-    distinct = stage(drop_repeats(lines))
-    features = _with_department_rate(with_basket_features(distinct, True), distinct)
+    """Add ``EXPLORATION_FEATURES`` to distinct lines. Unknown gaps are null here, not 0."""
+    features = with_department_rate(with_basket_features(lines, skip_unknown_gaps=True), lines)
     return features.select(*lines.columns, *EXPLORATION_FEATURES)
 
 
@@ -109,7 +112,7 @@ def derive_scoring_features(history: DataFrame, new_lines: DataFrame) -> DataFra
     require_columns(history, [*LINE_COLUMNS, LABEL])
     require_columns(new_lines, LINE_COLUMNS)
     together = with_basket_features(customers.history_and_new(history, new_lines))
-    features = _with_department_rate(together.where(customers.IS_NEW), history)
+    features = with_department_rate(together.where(customers.IS_NEW), history)
     return features.select(*LINE_COLUMNS, *FEATURES).fillna(0, FEATURES)
 
 
@@ -131,7 +134,3 @@ def count_lines_on_holidays(
         F.count("*").alias("line_count")
     )
     return calendar.join(counts, "holiday_date", "left").fillna(0, ["line_count"])
-
-
-def _with_department_rate(lines: DataFrame, history: DataFrame) -> DataFrame:
-    return join_lookup(lines, department_lookup(history), "product_department")

@@ -43,6 +43,11 @@ def stack_as_text(frame: DataFrame, columns: Sequence[str], keep: Sequence[str]
     return frame.select(*keep, F.inline(F.array(cells))).where("value IS NOT NULL")
 
 
+def aggregate_to_rows(frame: DataFrame, structs: Iterable[Column]) -> DataFrame:
+    """One row for each struct of aggregates, from a single pass over ``frame``."""
+    return frame.agg(F.array(*structs).alias("rows")).select(F.inline("rows"))
+
+
 def for_every_column(report: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``report``, with a row of nulls for each of ``columns`` that it has no row for."""
     names = local_frame(report.sparkSession, zip(columns), f"{COLUMN_NAME} string")
@@ -60,7 +65,7 @@ def with_place(report: DataFrame, *order: Column | str, within: Sequence[str] =
 
 
 def first_rows(
-    frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
+    frame: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], count: int
 ) -> DataFrame:
     """The first ``count`` rows of each group.
 

@@ -15,10 +15,10 @@ from returnscope.operators.customers import (
 from returnscope.operators.lookups import repeat_flag
 from returnscope.operators.ordered import max_of, sum_of
 from returnscope.operators.skew import join_lookup
-from returnscope.schema import LABEL, require_columns
+from returnscope.schema import LABEL, RETURN_HISTORY_COLUMNS, require_columns
+from returnscope.sources.scratch import checkpoint
 
 LEAK_FREE_FEATURES = ("repeat_return_flag", "product_return_rate", "recent_return_rate")
-LEAK_FREE_INPUTS = ("customer_id", "order_date", "product_department", LABEL)
 
 
 def with_leak_free_features(lines: DataFrame) -> DataFrame:
@@ -26,9 +26,10 @@ def with_leak_free_features(lines: DataFrame) -> DataFrame:
 
     Undated lines are never earlier than another line, and their features are null.
     """
-    require_columns(lines, ["id", *LEAK_FREE_INPUTS])
-    rates = _earlier_department_rates(lines)
-    return join_lookup(_with_earlier_customer_days(lines), rates, "product_department", "order_date")
+    require_columns(lines, ["id", *RETURN_HISTORY_COLUMNS])
+    rates = checkpoint(_earlier_department_rates(lines))
+    featured = _with_earlier_customer_days(lines)
+    return join_lookup(featured, rates, "product_department", "order_date")
 
 
 def rates_for_next_line(history: DataFrame) -> DataFrame:
@@ -38,7 +39,7 @@ def rates_for_next_line(history: DataFrame) -> DataFrame:
         before_next = timeline.rowsBetween(2 - RECENT_LINES, Window.currentRow)
         return {"next_rate": F.avg(LABEL).over(before_next)}
 
-    rated = timelines(history.where("customer_id IS NOT NULL")).look_back(next_rate)
+    rated = timelines(history.where("customer_id IS NOT NULL")).look_back(next_rate, [LABEL])
     return rated.rows.select("customer_id", "order_date", "id", "next_rate")
 
 
@@ -71,7 +72,7 @@ def _with_earlier_customer_days(lines: DataFrame) -> DataFrame:
     known = F.struct(DAY, (F.col("_returns") - own_return).alias("returns"), "_rate")
     mornings = (
         timelines(lines)
-        .look_back(before_line)
+        .look_back(before_line, [LABEL])
         .accumulate(running={"_returns": sum_of(own_return)})
         .accumulate(running={"_morning": max_of(F.when(F.col("_opens_day"), known))})
     )

@@ -113,15 +113,19 @@ class MatrixEncoder:
 
     def vector(self) -> Column:
         """All matrix columns of a transformed row as an MLlib vector."""
-        return array_to_vector(F.expr(f"array({', '.join(self._expressions().values())})"))
+        numbers = f"array({', '.join(map(quoted, self.scaled_columns))})"
+        parts = ", ".join([*self.onehot.indicator_arrays(), numbers])
+        return array_to_vector(F.expr(f"concat({parts})"))
 
-    def wide_columns(self) -> list[Column]:
-        """All matrix columns of a transformed row, each under a name of its own."""
-        return [F.expr(f"{sql} AS {quoted(name)}") for name, sql in self._expressions().items()]
+    def wide_columns(self) -> list[str]:
+        """SQL for all matrix columns of a transformed row, each under a name of its own.
 
-    def _expressions(self) -> dict[str, str]:
-        scaled = {name: quoted(name) for name in self.scaled_columns}
-        return self.onehot.indicator_expressions() | scaled
+        Select them from stored rows. Fused with ``transform`` they make a method too long
+        for the JVM to compile, which runs several times slower.
+        """
+        indicators = self.onehot.indicator_expressions().items()
+        named = [f"{sql} AS {quoted(name)}" for name, sql in indicators]
+        return [*named, *map(quoted, self.scaled_columns)]
 
 
 @dataclass(frozen=True)
@@ -138,7 +142,7 @@ class Matrix:
         labelled = featured_lines.where(is_labelled()).select("id", LABEL, *features.columns)
         rows = checkpoint(labelled)
         encoder = MatrixEncoder.fit(rows, features)
-        return cls(encoder.transform(rows), encoder)
+        return cls(encoder.transform(rows).drop(*features.columns), encoder)
 
     def where(self, condition: Column | str) -> Self:
         """The rows that meet ``condition``, with the same columns."""

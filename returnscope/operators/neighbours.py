@@ -86,7 +86,8 @@ class _Cells:
         # Of the rows at one point, only those with the least ids can ever be chosen. This
         # keeps a cell small even if a third of the history has equal features.
         points = history.rows.select("id", LABEL, history.encoder.point().alias("point"))
-        points = checkpoint(first_rows(points, ["point"], ["id"], neighbours))
+        # The hash only makes sorting faster than it is on arrays.
+        points = checkpoint(first_rows(points, [F.xxhash64("point"), "point"], ["id"], neighbours))
         total = points.count()
         if total == 0:
             return None
@@ -94,11 +95,13 @@ class _Cells:
         cell_rows = min(total, max(wanted, math.ceil(total / _MAX_CELLS)))
         per_cell = max(_SAMPLES_PER_CELL, 2 * neighbours)
         sample = points.select("point").sample(min(1.0, per_cell / cell_rows), seed=0).toArrow()
-        root = divide(coordinates(sample["point"]), len(history.encoder.slot_columns), per_cell, neighbours)
+        slots = len(history.encoder.slot_columns)
+        root = divide(coordinates(sample["point"]), slots, per_cell, neighbours)
 
         def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield batch.append_column("cell", pa.array(root.assign(coordinates(batch["point"]))))
+                cells = root.assign(coordinates(batch["point"]))
+                yield batch.append_column("cell", pa.array(cells))
 
         rows = checkpoint(
             points.mapInArrow(assign, f"id string, {LABEL} int, point array<double>, cell int")
@@ -129,13 +132,15 @@ class _Cells:
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 visited, radii = batch["cell"].to_numpy(), batch["radius"].to_numpy()
-                for cell, rows in root.within(coordinates(batch["point"]), radii, np.arange(len(batch))):
+                points = coordinates(batch["point"])
+                for cell, rows in root.within(points, radii, np.arange(len(batch))):
                     visits = batch.take(rows[visited[rows] != cell])
                     cells = pa.array(np.full(len(visits), cell, np.int32))
                     yield visits.set_column(visits.schema.get_field_index("cell"), "cell", cells)
 
         last = found.where(F.col("place") == self.neighbours)
-        return last.selectExpr("id", "point", "cell", "distance AS radius").mapInArrow(route, _VISIT)
+        reaches = last.selectExpr("id", "point", "cell", "distance AS radius")
+        return reaches.mapInArrow(route, _VISIT)
 
     def search(self, visits: DataFrame) -> DataFrame:
         """The nearest rows of the visited cell for each visit."""

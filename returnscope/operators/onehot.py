@@ -107,6 +107,20 @@ class OneHotEncoder:
             expressions[name] = f"double({quoted(slot_column(indicator.column))} <=> {slot})"
         return expressions
 
+    def indicator_arrays(self) -> list[str]:
+        """For each column, SQL for the array of its indicators: a stretch of 0, ..., 1, ..., 0.
+
+        One expression for each indicator would make more code than the JVM will compile.
+        """
+        arrays, first_slot = [], 0
+        for column, categories in self.categories.items():
+            if size := len(categories):
+                pattern = f"array_insert(array_repeat(0D, {2 * size - 1}), {size}, 1D)"
+                position = f"coalesce({quoted(slot_column(column))} - {first_slot}, -1)"
+                arrays.append(f"slice({pattern}, {size} - {position}, {size})")
+                first_slot += size
+        return arrays
+
     def transform(self, lines: DataFrame) -> DataFrame:
         """Add every indicator as a column of 0.0 and 1.0."""
         added = [f"{sql} AS {quoted(name)}" for name, sql in self.indicator_expressions().items()]

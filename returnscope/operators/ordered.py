@@ -97,17 +97,22 @@ class OrderedGroups:
         """The input rows with the columns that have been added."""
         return self._rows.drop(_SLICE, _IS_CUT, _COPY)
 
-    def look_back(self, columns: Callable[[WindowSpec], Mapping[str, Column]]) -> Self:
-        """Add window expressions that see the current row and up to ``reach`` before it."""
+    def look_back(
+        self, columns: Callable[[WindowSpec], Mapping[str, Column]], reads: Sequence[str]
+    ) -> Self:
+        """Add window expressions that see the current row and up to ``reach`` before it.
+
+        ``reads`` names what they need of earlier rows, apart from the keys and the order.
+        """
         added = dict(columns(self._window().orderBy(*self.order)))
         if not self.is_sliced:
             return replace(self, _rows=self._rows.withColumns(added))
-        # Every slice that another follows holds at least ``reach`` rows.
-        backwards = [F.desc(name) for name in self.order]
-        ends = first_rows(self._rows.where(_IS_CUT), self._slice_keys, backwards, self.reach)
+        # Each slice borrows the end of the one before, which holds at least ``reach`` rows.
+        lenders = self._rows.where(_IS_CUT).select(*self._slice_keys, *self.order, *reads)
+        ends = first_rows(lenders, self._slice_keys, list(map(F.desc, self.order)), self.reach)
         borrowed = ends.withColumns({_SLICE: F.col(_SLICE) + 1, _IS_BORROWED: F.lit(True)})
-        padded = self._rows.withColumn(_IS_BORROWED, F.lit(False)).unionByName(borrowed)
-        own = padded.withColumns(added).where(~F.col(_IS_BORROWED)).drop(_IS_BORROWED)
+        padded = self._rows.unionByName(borrowed, allowMissingColumns=True)
+        own = padded.withColumns(added).where(F.isnull(_IS_BORROWED)).drop(_IS_BORROWED)
         return replace(self, _rows=own)
 
     def accumulate(

@@ -2,12 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from returnscope.functions.columns import quoted
 from returnscope.operators.conversion import nan_as_null
-from returnscope.operators.frames import COLUMN_NAME, for_every_column, stack_as_text, with_place
+from returnscope.operators.frames import (
+    COLUMN_NAME,
+    aggregate_to_rows,
+    for_every_column,
+    stack_as_text,
+    with_place,
+)
+from returnscope.schema import require_columns
 
 # 2**14 registers give distinct counts a standard error of 0.8%.
 _REGISTER_BITS = 14
@@ -28,12 +35,8 @@ def profile_columns(frame: DataFrame) -> DataFrame:
         )
         for position, (name, kind) in enumerate(frame.dtypes, start=1)
     ]
-    return (
-        nan_as_null(frame)
-        .agg(F.array(entries).alias("entries"))
-        .select(F.inline("entries"))
-        .withColumn("null_count", F.expr("row_count - non_null_count"))
-    )
+    counts = aggregate_to_rows(nan_as_null(frame), entries)
+    return counts.withColumn("null_count", F.expr("row_count - non_null_count"))
 
 
 def check_uniqueness(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -76,24 +79,21 @@ def describe_text(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def estimate_text(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``describe_text`` from sketches of fixed size, so that no value is shuffled."""
-    # The distinct-count sketch ignores empty text, so it is fed hashes.
-    distinct = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("value"), _REGISTER_BITS))
-    sketches = (
-        stack_as_text(frame, columns)
-        .groupBy(COLUMN_NAME)
-        .agg(
-            F.count("*").alias("value_count"),
-            distinct.alias("distinct_count"),
-            F.expr(f"get(approx_top_k(value, 1, {_TRACKED_VALUES}), 0)").alias("top"),
-            F.min("value").alias("least"),
-        )
-    )
-    # The sketch names no value when none stands out from its error. Then any value will do.
-    report = sketches.selectExpr(
-        COLUMN_NAME,
-        "value_count",
-        "least(distinct_count, value_count) AS distinct_count",
-        "coalesce(top.item, least) AS top_value",
-        "coalesce(top.count, 1) AS top_count",
-    )
-    return for_every_column(report, columns).fillna(0, _TEXT_COUNTS)
+    require_columns(frame, columns)
+
+    def summary(name: str) -> Column:
+        value = quoted(name)
+        # The distinct-count sketch ignores empty text, so it is fed hashes.
+        sketch = f"hll_sketch_agg(nvl2({value}, xxhash64({value}), NULL), {_REGISTER_BITS})"
+        # The other names no value if none stands out from its error. Then any value will do.
+        top = f"get(approx_top_k(string({value}), 1, {_TRACKED_VALUES})"
+        top += f" FILTER (WHERE {value} IS NOT NULL), 0)"
+        fields = [
+            f"count({value}) AS value_count",
+            f"least(hll_sketch_estimate({sketch}), count({value})) AS distinct_count",
+            f"coalesce({top}.item, min(string({value}))) AS top_value",
+            f"coalesce({top}.count, least(count({value}), 1)) AS top_count",
+        ]
+        return F.struct(F.lit(name).alias(COLUMN_NAME), *map(F.expr, fields))
+
+    return aggregate_to_rows(frame, map(summary, columns))

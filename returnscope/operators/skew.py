@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MIN_SLICE_ROWS_SETTING = "spark.returnscope.minSliceRows"
-MAX_BROADCAST_ROWS_SETTING = "spark.returnscope.maxBroadcastRows"
+MAX_BROADCAST_SETTING = "spark.returnscope.maxBroadcastBytes"
 
 SALT = "_salt"
 SAMPLES_PER_SLICE = 16
 
 _DEFAULT_MIN_SLICE_ROWS = 50_000
-_DEFAULT_MAX_BROADCAST_ROWS = 100_000
-_MAX_BROADCAST_BYTES = 32 * 2**20
+_DEFAULT_MAX_BROADCAST_BYTES = 64 * 2**20
+# What a row of a broadcast table takes besides its values.
+_BYTES_PER_ENTRY = 64
 _SLICES_PER_TASK = 4
 # Bounds every sample and every table of heavy keys, however large the input is.
 _MAX_SLICES = 65_536
@@ -55,13 +56,11 @@ def with_salt(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
 def join_lookup(frame: DataFrame, lookup: DataFrame, *keys: str, how: str = "left") -> DataFrame:
     """Join a lookup with one row for each key; ``how`` is a left or an inner join.
 
-    The lookup is broadcast if it proves small. Otherwise both sides are shuffled, with the
-    heavy keys of ``frame`` salted. Adaptive execution cannot split those keys by itself
-    when the lookup comes straight from an aggregation.
+    The lookup is measured first, so it should be cheap to read. It is broadcast if it proves
+    small. Otherwise both sides are shuffled, with the heavy keys of ``frame`` salted.
     """
-    small = _if_small(lookup)
-    if small is not None:
-        return frame.join(F.broadcast(small), list(keys), how)
+    if _fits_broadcast(lookup):
+        return frame.join(F.broadcast(lookup), list(keys), how)
     heavy = _heavy_keys(frame, keys)
     if heavy is None:
         return frame.join(lookup, list(keys), how)
@@ -79,13 +78,10 @@ def join_bounded(frame: DataFrame, per_slice: DataFrame, keys: Sequence[str]) ->
     return joined.drop(*aliases.values())
 
 
-def _if_small(lookup: DataFrame) -> DataFrame | None:
-    spark = lookup.sparkSession
-    most = int(spark.conf.get(MAX_BROADCAST_ROWS_SETTING, str(_DEFAULT_MAX_BROADCAST_ROWS)))
-    rows = lookup.limit(most + 1).toArrow()
-    if rows.num_rows > most or rows.nbytes > _MAX_BROADCAST_BYTES:
-        return None
-    return spark.createDataFrame(rows, lookup.schema)
+def _fits_broadcast(lookup: DataFrame) -> bool:
+    most = lookup.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(_DEFAULT_MAX_BROADCAST_BYTES))
+    size = lookup.selectExpr(f"sum(octet_length(string(struct(*))) + {_BYTES_PER_ENTRY})")
+    return (size.collect()[0][0] or 0) <= int(most)
 
 
 def _heavy_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame | None:

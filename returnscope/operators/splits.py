@@ -44,7 +44,8 @@ def deal_folds(lines: DataFrame, folds: int = 8, seed: int = 50) -> DataFrame:
 
 def with_folds(lines: DataFrame, folds: int, seed: int) -> DataFrame:
     """The labelled lines with their stratified ``fold``."""
-    return join_lookup(lines, deal_folds(lines, folds, seed).drop(LABEL), "id", how="inner")
+    dealt = checkpoint(deal_folds(lines, folds, seed).drop(LABEL))
+    return join_lookup(lines, dealt, "id", how="inner")
 
 
 def _lot(purpose: str, seed: int) -> Column:

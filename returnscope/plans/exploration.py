@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from returnscope.concurrency import run_concurrently
 from returnscope.functions.dates import completed_years
 from returnscope.operators import breakdowns, profiling, significance
-from returnscope.operators.conversion import convert_types, drop_repeats
+from returnscope.operators.conversion import convert_types, distinct_history, drop_repeats
 from returnscope.operators.customers import lines_by_tenure
 from returnscope.operators.distributions import Distribution, find_outliers
 from returnscope.operators.features import derive_exploration_features
@@ -72,7 +72,7 @@ class Exploration:
         require_columns(history, [*LINE_COLUMNS, LABEL])
         self._history = history
         self._typed = convert_types(history)
-        self._shared = stage(derive_exploration_features(self._typed)) if shared else None
+        self._shared = stage(self._derive_features()) if shared else None
 
     def column_profile(self) -> DataFrame:
         """The type and the present and missing values of every column."""
@@ -200,7 +200,10 @@ class Exploration:
         return self._shared.select("id", *columns)
 
     def _features(self) -> DataFrame:
-        return derive_exploration_features(self._typed) if self._shared is None else self._shared
+        return self._derive_features() if self._shared is None else self._shared
+
+    def _derive_features(self) -> DataFrame:
+        return derive_exploration_features(distinct_history(self._history))
 
     def _amounts(self) -> Distribution:
         return Distribution.tally(self._distinct(*AMOUNT_COLUMNS), AMOUNT_COLUMNS)

@@ -3,14 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from returnscope.operators.conversion import convert_types, drop_repeats
+from returnscope.operators.conversion import convert_types, distinct_history, drop_repeats
 from returnscope.operators.customers import IS_NEW, history_and_new
-from returnscope.operators.features import CUSTOMER_FEATURES, derive_features, with_basket_features
-from returnscope.operators.lookups import department_lookup
+from returnscope.operators.features import (
+    CUSTOMER_FEATURES,
+    derive_features,
+    with_basket_features,
+    with_department_rate,
+)
 from returnscope.operators.skew import join_lookup
-from returnscope.schema import LABEL, LINE_COLUMNS, require_columns
+from returnscope.schema import LABEL, LINE_COLUMNS
 from returnscope.sources.keyed_table import KeyedTable
-from returnscope.sources.scratch import stage
+from returnscope.sources.scratch import checkpoint, stage
 
 # The features that a new, unlabelled line can change on the lines that share a key with it.
 _SHARED_FEATURES = {"customer_id": CUSTOMER_FEATURES, "order_id": ("multi_item_order",)}
@@ -28,9 +32,7 @@ class FeatureStore:
 
     def load_history(self, history: DataFrame) -> None:
         """Replace the table by the distinct lines of a labelled history."""
-        require_columns(history, [*LINE_COLUMNS, LABEL])
-        lines = stage(drop_repeats(convert_types(history).select(*LINE_COLUMNS, LABEL)))
-        self._table.replace(derive_features(lines))
+        self._table.replace(derive_features(distinct_history(history)))
 
     def merge(self, delivery: DataFrame) -> None:
         """Insert the unlabelled lines whose id is new, and update the lines that they affect.
@@ -43,7 +45,7 @@ class FeatureStore:
         arrivals = stage(delivered.join(stored.select("id"), "id", "left_anti"))
         if arrivals.isEmpty():
             return
-        rated = join_lookup(arrivals, department_lookup(stored), "product_department")
+        rated = with_department_rate(arrivals, stored)
         together = history_and_new(stage(_affected_lines(stored, arrivals)), rated)
         # A line that is here for one of its keys lacks the other lines of its other key,
         # and keeps what was stored for that one.
@@ -54,14 +56,15 @@ class FeatureStore:
             for key, names in _SHARED_FEATURES.items()
             for name in names
         }
-        self._table.upsert(with_basket_features(together).withColumns(merged).select(stored.columns))
+        changed = with_basket_features(together).withColumns(merged)
+        self._table.upsert(changed.select(stored.columns))
 
 
 def _affected_lines(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The stored lines that share a key with an arrival, with what may change in ``_stored``."""
     for key in _SHARED_FEATURES:
         arrived = arrivals.select(key, F.lit(True).alias(f"_shares_{key}")).distinct()
-        stored = join_lookup(stored, arrived, key)
+        stored = join_lookup(stored, checkpoint(arrived), key)
     shares = [f"_shares_{key}" for key in _SHARED_FEATURES]
     changeable = F.struct([name for names in _SHARED_FEATURES.values() for name in names])
     return stored.where(F.coalesce(*shares)).select(

@@ -26,15 +26,15 @@ from returnscope.models.selection import (
     leaderboard,
     measure,
 )
-from returnscope.operators.conversion import convert_types, drop_repeats
+from returnscope.operators.conversion import distinct_history
 from returnscope.operators.features import derive_exploration_features, with_price_features
 from returnscope.operators.frames import local_frame, stack_tables
-from returnscope.operators.leak_free import LEAK_FREE_INPUTS, with_leak_free_features
+from returnscope.operators.leak_free import with_leak_free_features
 from returnscope.operators.matrix import COMPACT_FEATURES, FeatureSet, Matrix
 from returnscope.operators.splits import with_holdout
 from returnscope.plans.scoring import features_from_lookups, publish_predictions
 from returnscope.plans.training import tune
-from returnscope.schema import LABEL, PREDICTION, PROBABILITY
+from returnscope.schema import LABEL, PREDICTION, PROBABILITY, RETURN_HISTORY_COLUMNS
 from returnscope.sources import outputs
 from returnscope.sources.order_files import read_order_lines
 from returnscope.sources.scratch import checkpoint
@@ -43,8 +43,8 @@ FAMILY_SEARCH = Search(draws=100, folds=3)
 
 
 def build_compact_matrix(history: DataFrame, features: FeatureSet = COMPACT_FEATURES) -> Matrix:
-    """The matrix of the distinct labelled lines, with the features of the exploration."""
-    return Matrix.build(derive_exploration_features(convert_types(history)), features)
+    """The matrix of the labelled lines of a distinct history, with the exploration's features."""
+    return Matrix.build(derive_exploration_features(history), features)
 
 
 def hold_out(matrix: Matrix) -> Matrix:
@@ -75,9 +75,10 @@ def compare_on_holdout(
         if isinstance(model, ReturnModel) and (table := model.importances(spark)) is not None
     }
     if importances:
-        outputs.write_report(stack_tables(importances, "model_name"), f"{output}/feature_importances")
-    sizes = split.rows.selectExpr("count(*) line_count", "count_if(held_out) held_out_count").first()
-    counts = [F.lit(size).cast("bigint").alias(name) for name, size in sizes.asDict().items()]
+        by_model = stack_tables(importances, "model_name")
+        outputs.write_report(by_model, f"{output}/feature_importances")
+    sizes = split.rows.selectExpr("count(*) AS line_count", "count_if(held_out) AS held_out_count")
+    counts = [F.lit(n).cast("bigint").alias(name) for name, n in sizes.first().asDict().items()]
     return board.select("model_name", *counts, *board.columns[1:])
 
 
@@ -126,7 +127,7 @@ def search_and_score(
     learners: Sequence[Learner] = TREE_LEARNERS,
 ) -> DataFrame:
     """``search_families``, then score new lines with the saved winner and the stored lookups."""
-    history = read_order_lines(spark, history_path)
+    history = distinct_history(read_order_lines(spark, history_path))
     featured = features_from_lookups(history, read_order_lines(spark, new_lines_path), output)
     families = search_families(build_compact_matrix(history), output, search, learners)
     outputs.write_report(families, f"{output}/leaderboard")
@@ -139,10 +140,10 @@ def backtest(history: DataFrame, cutoff: date, learner: Learner = GRADIENT_BOOST
 
     No feature sees a label of its own or a later day, so the scores are honest.
     """
-    needed = (*LEAK_FREE_INPUTS, "product_size", "purchase_price", "discount_pct")
-    lines = checkpoint(drop_repeats(convert_types(history), *needed).dropna(subset=["order_date"]))
+    needed = (*RETURN_HISTORY_COLUMNS, "product_size", "purchase_price", "discount_pct")
+    lines = distinct_history(history, *needed).dropna(subset=["order_date"])
     featured = checkpoint(with_price_features(with_leak_free_features(lines)).where(is_labelled()))
     is_past = F.col("order_date") < cutoff
-    model = learner.fit(arrange_for_fitting(Matrix.build(featured.where(is_past), COMPACT_FEATURES)))
-    scored = model.score(featured.where(~is_past))
+    past = Matrix.build(featured.where(is_past), COMPACT_FEATURES)
+    scored = learner.fit(arrange_for_fitting(past)).score(featured.where(~is_past))
     return scored.select("id", "order_date", LABEL, PROBABILITY, PREDICTION)

@@ -84,7 +84,7 @@ def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smaller matrix of seven features on which single models are compared."""
-    matrix = build_compact_matrix(tables.read(spark, data_dir, tables.HISTORY))
+    matrix = build_compact_matrix(tables.distinct(spark, data_dir))
     return matrix.rows.select("id", LABEL, *narrow_columns(matrix.encoder), _width(matrix.encoder))
 
 

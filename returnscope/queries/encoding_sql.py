@@ -10,7 +10,11 @@ from returnscope.queries.features_sql import (
 from returnscope.queries.tables_sql import ALL_LINES, HISTORY
 from returnscope.schema import AMOUNT_COLUMNS
 
-_CATEGORIES = {"state": "customer_state", "department": "product_department", "size": "product_size"}
+_CATEGORIES = {
+    "state": "customer_state",
+    "department": "product_department",
+    "size": "product_size",
+}
 _WITH_CUSTOMER = {"customer": "customer_id", **_CATEGORIES}
 
 _COMPACT_SLOTS = {
@@ -41,7 +45,8 @@ def _encoded(columns: Mapping[str, str], suffix: str, fitted: str, result: str)
         for name, column in columns.items()
     )
     joins = " ".join(
-        f"LEFT JOIN {name}_codes ON {name}_codes.value = {column}" for name, column in columns.items()
+        f"LEFT JOIN {name}_codes ON {name}_codes.value = {column}"
+        for name, column in columns.items()
     )
     return f"""
         WITH history AS (

@@ -10,9 +10,9 @@ from returnscope.operators.conversion import drop_repeats
 from returnscope.plans.feature_store import FeatureStore
 from returnscope.plans.scoring import features_from_lookups
 from returnscope.queries import tables
-from returnscope.schema import LABEL
+from returnscope.schema import LABEL, RETURN_HISTORY_COLUMNS
 from returnscope.sources import outputs
-from returnscope.sources.scratch import checkpoint, new_folder
+from returnscope.sources.scratch import new_folder
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +22,7 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exploration_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seventeen features of the distinct history lines that the exploration tests."""
-    derived = features.derive_exploration_features(_history(spark, data_dir))
+    derived = features.derive_exploration_features(tables.distinct(spark, data_dir))
     return derived.select("id", *features.EXPLORATION_FEATURES)
 
 
@@ -36,15 +36,14 @@ def scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The compact features of the new lines, by way of the stored lookups."""
     new_lines = tables.read(spark, data_dir, tables.NEW_LINES)
-    derived = features_from_lookups(
-        tables.read(spark, data_dir, tables.HISTORY), new_lines, new_folder(spark, "lookups")
-    )
+    history = tables.distinct(spark, data_dir, *RETURN_HISTORY_COLUMNS)
+    derived = features_from_lookups(history, new_lines, new_folder(spark, "lookups"))
     return derived.select("id", "product_department", "product_size", *features.LOOKUP_FEATURES)
 
 
 def leak_free_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three label-based features of each distinct line, from earlier days only."""
-    lines = checkpoint(drop_repeats(_history(spark, data_dir), *leak_free.LEAK_FREE_INPUTS))
+    lines = tables.distinct(spark, data_dir, *RETURN_HISTORY_COLUMNS)
     return leak_free.with_leak_free_features(lines).select("id", *leak_free.LEAK_FREE_FEATURES)
 
 

@@ -33,7 +33,9 @@ def _number(column: str) -> str:
 
 
 def _violations(select: str, source: str) -> str:
-    counts = [(name, check, f"count(*) FILTER ({name} {test})") for name, check, test in _ROW_CHECKS]
+    counts = [
+        (name, check, f"count(*) FILTER ({name} {test})") for name, check, test in _ROW_CHECKS
+    ]
     counts += [
         (name, "duplicate", f"count(*) - count(DISTINCT [{name}])") for name in IDENTIFIER_COLUMNS
     ]

@@ -10,14 +10,15 @@ from returnscope.models.classifier import ReturnModel
 from returnscope.models.selection import Search, best_of
 from returnscope.operators import neighbours
 from returnscope.operators.conversion import drop_repeats
-from returnscope.operators.features import LOOKUP_FEATURES
+from returnscope.operators.features import LOOKUP_FEATURES, derive_lookup_features
 from returnscope.operators.frames import local_frame
+from returnscope.operators.lookups import Lookups
 from returnscope.operators.matrix import Matrix
 from returnscope.plans import application, modelling, scoring, training
 from returnscope.queries import tables
 from returnscope.queries.encoding import narrow_columns
 from returnscope.schema import PREDICTION, PROBABILITY
-from returnscope.sources.scratch import new_folder
+from returnscope.sources.scratch import checkpoint, new_folder
 
 # One draw costs thousands of passes over the matrix, so these queries try only a few unless
 # asked for more. The jobs in ``returnscope.plans`` default to thorough searches.
@@ -149,7 +150,7 @@ def _line_paths(data_dir: str) -> tuple[str, str]:
 
 
 def _compact(spark: SparkSession, data_dir: str) -> Matrix:
-    return modelling.build_compact_matrix(tables.read(spark, data_dir, tables.HISTORY))
+    return modelling.build_compact_matrix(tables.distinct(spark, data_dir))
 
 
 def _boosted_model(spark: SparkSession, data_dir: str) -> ReturnModel:
@@ -158,8 +159,8 @@ def _boosted_model(spark: SparkSession, data_dir: str) -> ReturnModel:
 
 
 def _history_and_new_rows(spark: SparkSession, data_dir: str) -> tuple[Matrix, DataFrame]:
-    history, new_lines = tables.datasets(spark, data_dir).values()
+    history = tables.distinct(spark, data_dir)
+    new_lines = checkpoint(drop_repeats(tables.typed(spark, data_dir, tables.NEW_LINES)))
     matrix = modelling.build_compact_matrix(history)
-    output = new_folder(spark, "lookups")
-    featured = scoring.features_from_lookups(history, drop_repeats(new_lines), output)
+    featured = derive_lookup_features(history, new_lines, Lookups.of(history))
     return matrix, matrix.encoder.transform(featured)

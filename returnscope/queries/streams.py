@@ -49,7 +49,7 @@ def stream_recent_return_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_score_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a boosted model of the compact features, and score new lines as they arrive."""
-    history, state = tables.read(spark, data_dir, tables.HISTORY), new_folder(spark, "scoring-state")
+    history, state = tables.distinct(spark, data_dir), new_folder(spark, "scoring-state")
     model = GRADIENT_BOOSTING.fit(arrange_for_fitting(build_compact_matrix(history)))
     publish_scoring_state(model, history, state)
     job = LineScoring(spark, new_folder(spark, "line-scoring"), state)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from returnscope.operators.conversion import convert_types
+from returnscope.operators.conversion import convert_types, distinct_history
 from returnscope.operators.frames import stack_tables
 from returnscope.sources import outputs
 
@@ -31,6 +31,11 @@ def typed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return convert_types(read(spark, data_dir, table))
 
 
+def distinct(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The typed history with one copy of each line; only ``id`` and ``columns`` if any."""
+    return distinct_history(read(spark, data_dir, HISTORY), *columns)
+
+
 def datasets(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The stored history as ``train`` and the stored new lines as ``test``."""
     return {"train": read(spark, data_dir, HISTORY), "test": read(spark, data_dir, NEW_LINES)}

@@ -29,6 +29,8 @@ IDENTIFIER_COLUMNS = ("id", "order_id", "customer_id")
 CATEGORY_COLUMNS = ("customer_state", "product_department", "product_size")
 DATE_COLUMNS = ("customer_birth_date", "order_date")
 AMOUNT_COLUMNS = ("product_cost", "discount_pct", "purchase_price")
+# What the label-based features need of a history line, besides its id.
+RETURN_HISTORY_COLUMNS = ("customer_id", "order_date", "product_department", LABEL)
 
 # Order lines as they are stored, with the dates still text.
 NEW_LINES_SCHEMA = (

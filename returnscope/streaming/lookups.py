@@ -68,7 +68,8 @@ class RecentReturnRates(_UpsertingJob):
         if self._table.exists():
             buyers = arrivals.select("customer_id").distinct()
             stored = self._table.read().join(buyers, "customer_id", "left_semi")
-            candidates = arrivals.unionByName(stored.select("customer_id", F.inline("latest_lines")))
+            kept = stored.select("customer_id", F.inline("latest_lines"))
+            candidates = arrivals.unionByName(kept)
         newest_first = [F.desc("day"), F.desc("id")]
         latest = first_rows(candidates.distinct(), ["customer_id"], newest_first, RECENT_LINES)
         changed = latest.groupBy("customer_id").agg(

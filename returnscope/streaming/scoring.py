@@ -8,17 +8,19 @@ from returnscope.operators.conversion import convert_types
 from returnscope.operators.features import LOOKUP_FEATURES, with_price_features
 from returnscope.operators.leak_free import rates_for_next_line, with_rate_from_history
 from returnscope.operators.lookups import Lookups
-from returnscope.plans.scoring import publish_lookups
 from returnscope.schema import PREDICTION, PROBABILITY
 from returnscope.sources import files, outputs
 from returnscope.streaming.base import STATE_ON_DISK, StreamingJob
 
 
 def publish_scoring_state(model: ReturnModel, history: DataFrame, folder: str) -> None:
-    """Publish what ``LineScoring`` loads: ``model``, ``lookups`` and ``history_rates``."""
+    """Publish what ``LineScoring`` loads: ``model``, ``lookups`` and ``history_rates``.
+
+    ``history`` holds distinct, typed lines.
+    """
     model.save(history.sparkSession, f"{folder}/model")
-    distinct = publish_lookups(history, folder)
-    outputs.write_parquet(rates_for_next_line(distinct), f"{folder}/history_rates")
+    Lookups.of(history).save(f"{folder}/lookups")
+    outputs.write_parquet(rates_for_next_line(history), f"{folder}/history_rates")
 
 
 class LineScoring(StreamingJob):

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -17,7 +18,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         for table in TABLES:
             path = Path(data_dir, f"{table}.parquet")
             if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+                files = path / "*.parquet" if path.is_dir() else path
+                connection.read_parquet(str(files)).create_view(table)
         return connection.sql(sql).to_arrow_table()
 
 
@@ -27,6 +29,17 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in arrow.columns), strict=True))
 
 
+def values_by_id(table: DataFrame, column: str) -> list:
+    """The values of one column, in the order of the ids."""
+    return [value for _, value in sorted(rows_of(table.select("id", column)), key=lambda r: r[0])]
+
+
+def area_under_roc(labels, scores) -> float:
+    """The share of all (returned, kept) pairs that the scores order rightly; ties count half."""
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    return (np.sign(scores[labels == 1, None] - scores[labels == 0]).mean() + 1) / 2
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: Iterable[Sequence], tolerance=1e-9):
     """The rows are equal in any order, floats within a relative or absolute ``tolerance``."""
     found = sorted(rows_of(actual), key=_sort_key)

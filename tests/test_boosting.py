@@ -1,0 +1,132 @@
+"""Boosted trees: against brute force, against MLlib, and however the work is divided."""
+
+from dataclasses import replace
+
+import numpy as np
+import pytest
+from pyspark.ml.classification import GBTClassifier
+from pyspark.sql import functions as F
+
+from returnscope.models import boosting
+from returnscope.models.boosting import Fit, boost
+from returnscope.models.learners import GRADIENT_BOOSTING, MllibLearner
+from returnscope.models.selection import measure
+from returnscope.models.trees import BLOCK_ROWS, BoostingSettings
+from returnscope.operators.matrix import FeatureSet, Matrix
+from tests.comparing import values_by_id
+
+FEATURES = FeatureSet(("size", "constant"), ("price", "noise"))
+RANDOMISED = BoostingSettings(rounds=7, max_depth=4, min_leaf=3, subsample=0.8, feature_share=0.8)
+
+
+def make_matrix(spark, rows):
+    """Few distinct numbers, so that every one of them gets a bin."""
+    lines = spark.range(rows, numPartitions=1).selectExpr(
+        "format_string('line-%06d', id) AS id",
+        "array('S', 'M', 'L', NULL)[pmod(hash(id, 1), 4)] AS size",
+        "'same' AS constant",
+        "double(pmod(hash(id, 2), 12)) AS price",
+        "double(pmod(hash(id, 3), 5)) AS noise",
+    )
+    label = F.expr("int(pmod(hash(id, 4), 100) < 5 + 5 * price + IF(size <=> 'L', 30, 0))")
+    matrix = Matrix.build(lines.withColumn("returned", label), FEATURES)
+    return replace(matrix, rows=matrix.rows.withColumn("fold", F.expr("pmod(hash(id, 5), 3)")))
+
+
+@pytest.fixture(scope="module")
+def matrix(spark):
+    return make_matrix(spark, 3_000)
+
+
+def described(model):
+    trees = [([level.tolist() for level in t.levels], t.values.tolist()) for t in model.trees]
+    return model.intercept, trees
+
+
+def test_one_round_equals_an_exhaustive_search_for_splits(spark):
+    matrix = make_matrix(spark, BLOCK_ROWS + 5_000)
+    wide = matrix.rows.orderBy("id").selectExpr("returned", *matrix.encoder.wide_columns())
+    table = wide.toArrow().to_pandas()
+    labels, columns = table.pop("returned").to_numpy(), table.to_numpy().T
+    start = (labels.sum() + 0.5) / (len(labels) + 1)
+    residuals, margins = labels - start, np.full(len(labels), np.log(start / (1 - start)))
+
+    def grow(rows, depth):
+        if depth == 0:
+            margins[rows] += 0.5 * residuals[rows].sum() / (rows.sum() * start * (1 - start) + 1)
+            return
+        partings = [
+            (rows & (column <= value), rows & (column > value))
+            for column in columns
+            for value in np.unique(column[rows])[:-1]
+        ]
+        for half in min(partings, key=lambda two: sum(residuals[h].var() * h.sum() for h in two)):
+            grow(half, depth - 1)
+
+    grow(np.ones(len(labels), bool), 3)
+    model = GRADIENT_BOOSTING.with_settings(rounds=1, learning_rate=0.5).fit(matrix)
+    found = values_by_id(model.predict(matrix.rows), "return_probability")
+    np.testing.assert_allclose(found, 1 / (1 + np.exp(-margins)), atol=1e-5)
+
+
+def test_it_predicts_as_well_as_mllib(matrix):
+    settings = {"rounds": 12, "max_depth": 3, "learning_rate": 0.3}
+    learners = GRADIENT_BOOSTING, MllibLearner("mllib", GBTClassifier)
+    models = [each.with_settings(**settings).fit(matrix.where("fold > 0")) for each in learners]
+    ours, theirs = measure(matrix, [(model, F.col("fold") == 0) for model in models])
+    assert ours["roc_auc"] > max(0.7, theirs["roc_auc"] - 0.01)
+    assert ours["brier"] < theirs["brier"] + 0.005
+
+
+def test_sharing_passes_and_partitioning_rows_change_no_model(matrix, monkeypatch):
+    fits = [Fit(RANDOMISED, 0), Fit(RANDOMISED, 1), Fit(BoostingSettings(rounds=3))]
+    alone = [described(boost(matrix, [fit])[0]) for fit in fits]
+    monkeypatch.setattr(boosting, "_MIN_TASK_WORK", 1)
+    spread = replace(matrix, rows=matrix.rows.repartition(3, "id"))
+    assert list(map(described, boost(spread, fits))) == alone
+    assert alone[0] != alone[1]
+
+
+def test_held_out_labels_are_never_seen(matrix):
+    flipped = matrix.rows.withColumn("returned", F.expr("IF(fold = 1, 1 - returned, returned)"))
+    (model,) = boost(matrix, [Fit(RANDOMISED, 1)])
+    (other,) = boost(replace(matrix, rows=flipped), [Fit(RANDOMISED, 1)])
+    assert described(model) == described(other)
+
+
+def test_losing_the_cached_blocks_changes_nothing(spark, matrix, monkeypatch):
+    fits = [Fit(replace(RANDOMISED, rounds=14))]
+    (undisturbed,) = boost(matrix, fits)
+    run_pass = boosting._run_pass
+
+    def run_without_cache(state, *arguments):
+        state.unpersist(blocking=True)
+        return run_pass(state, *arguments)
+
+    monkeypatch.setattr(boosting, "_PASSES_PER_CHECKPOINT", 10)
+    monkeypatch.setattr(boosting, "_run_pass", run_without_cache)
+    assert described(boost(matrix, fits)[0]) == described(undisturbed)
+
+
+def test_settings_bound_the_trees(matrix):
+    (model,) = boost(matrix, [Fit(BoostingSettings(rounds=4, max_depth=6, min_leaf=700))])
+    assert [len(tree.levels) for tree in model.trees] == [6] * 4
+    assert all(2 <= len(tree.values) <= 3_000 // 700 for tree in model.trees)
+    with pytest.raises(ValueError, match="subsample=1.8"):
+        BoostingSettings(subsample=1.8)
+
+
+def test_importances_go_to_the_columns_that_matter(spark, matrix):
+    ranked = GRADIENT_BOOSTING.with_settings(rounds=5).fit(matrix).importances(spark).toPandas()
+    assert list(ranked.feature[:2]) == ["price", "onehot__size_L"]
+    assert ranked.importance.sum() == pytest.approx(1)
+    assert ranked.set_index("feature").importance["onehot__constant_same"] == 0
+
+
+def test_one_class_or_no_rows(spark, matrix):
+    learner = GRADIENT_BOOSTING.with_settings(rounds=2)
+    model = learner.fit(matrix.where("returned = 0"))
+    assert set(values_by_id(model.predict(matrix.rows), "prediction")) == {0}
+    assert not any(model.classifier.importances())
+    with pytest.raises(ValueError, match="no labelled rows"):
+        learner.fit(matrix.where("false"))

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 SMALLEST_P_VALUE = 1e-300
 _PRECISION = 1e-15
 _NEAR_ZERO = 1e-300
+# From here on the beta fraction loses digits, while a normal approximation has them all.
+_NEARLY_NORMAL_DOF = 1e7
 
 
 def chi_square_p_value(statistic: Column, dof: Column) -> Column:
@@ -49,6 +51,8 @@ def student_tail(statistic: float, dof: float) -> float:
     half, ratio = dof / 2, statistic * statistic / dof
     if ratio == 0:
         return 1.0
+    if dof > _NEARLY_NORMAL_DOF:
+        return math.erfc(math.sqrt((half - 0.25) * math.log1p(ratio)))
     x, rest = 1 / (1 + ratio), 1 / (1 + 1 / ratio)
     scale = math.exp(_log_gamma_step(half) - half * math.log1p(ratio)) * math.sqrt(rest / math.pi)
     if statistic * statistic > 3:

@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of each expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A class loader for each session makes executors compile all generated code again.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

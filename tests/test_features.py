@@ -31,7 +31,8 @@ def test_gaps_between_lines(spark):
 
 
 def test_a_repeat_returner_has_returned_more_than_one_line(spark):
-    lines = typed_lines(spark, customer_id=[*"abbcc", None, None], returned=[None, 1, 0, 1, 1, 1, 1])
+    buyers = [*"abbcc", None, None]
+    lines = typed_lines(spark, customer_id=buyers, returned=[None, 1, 0, 1, 1, 1, 1])
     flags = values_by_id(features.derive_features(lines), "repeat_return_flag")
     assert flags == [0, 0, 0, 1, 1, None, None]
 
@@ -68,6 +69,7 @@ def test_a_merge_can_be_stopped_rerun_and_repeated(spark, tmp_path, monkeypatch)
         patch.setattr(files, "write_text", lambda *_: 1 / 0)
         store.merge(delivery)
     assert stored() == [("line-000", 1, 0), ("line-001", 1, 0), ("line-002", 1, 0)]
+    merged = [("line-000", 2, 0), ("line-001", 1, 1), ("line-002", 1, 0), ("new", 2, 1)]
     for _ in range(2):
         store.merge(delivery)
-        assert stored() == [("line-000", 2, 0), ("line-001", 1, 1), ("line-002", 1, 0), ("new", 2, 1)]
+        assert stored() == merged

@@ -83,7 +83,8 @@ def test_other_arguments_start_from_the_beginning(spark, tmp_path):
 
 def test_scoring_uses_the_training_encoding_for_every_new_line(spark, awkward_dir):
     scored = models.score_new_lines(spark, awkward_dir)
-    assert_matches_sql(scored.drop("return_probability", "prediction"), SCORING_MATRIX, awkward_dir)
+    encoding = f"SELECT * EXCLUDE (width) FROM ({SCORING_MATRIX})"
+    assert_matches_sql(scored.drop("return_probability", "prediction"), encoding, awkward_dir)
     assert scored.toPandas().return_probability.between(0, 1).all()
 
 

@@ -51,7 +51,8 @@ def test_every_check_finds_its_fault_and_warns(spark, tmp_path, caplog):
 
 def test_the_checks_of_absent_columns_are_skipped(spark):
     lines = stored_lines(spark, product_cost=[-1, 2]).select("product_cost", "product_size")
-    assert rows_of(check_datasets({"new": lines}, RULES)) == [("new", "product_cost", "negative", 1)]
+    report = check_datasets({"new": lines}, RULES)
+    assert rows_of(report) == [("new", "product_cost", "negative", 1)]
 
 
 def test_conversion_needs_every_column_but_the_label(spark):
@@ -62,7 +63,8 @@ def test_conversion_needs_every_column_but_the_label(spark):
 
 
 def test_strict_conversion_stops_at_an_unreadable_date(spark):
-    assert convert_types(stored_lines(spark, order_date=["1/2/2020", None]), strict=True).count() == 2
+    readable = stored_lines(spark, order_date=["1/2/2020", None])
+    assert convert_types(readable, strict=True).count() == 2
     with pytest.raises(Exception, match="Unreadable order_date: 2021-02-30"):
         convert_types(stored_lines(spark, order_date=["2021-02-30"]), strict=True).count()
 

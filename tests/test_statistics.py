@@ -46,7 +46,8 @@ def assert_numeric_estimates(estimates, table):
     for row in estimates.collect():
         values = finite_values(table[row.column_name])
         exact = len(values), values.mean(), values.std(ddof=1), values.min(), values.max()
-        assert (row.value_count, row.mean, row.std, row.minimum, row.maximum) == pytest.approx(exact)
+        found = row.value_count, row.mean, row.std, row.minimum, row.maximum
+        assert found == pytest.approx(exact)
         for name, share in QUARTILES.items():
             assert (values < row[name]).sum() <= (share + 0.001) * len(values) + 1
             assert (values <= row[name]).sum() >= (share - 0.001) * len(values) - 1

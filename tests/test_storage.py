@@ -13,8 +13,8 @@ from tests.comparing import assert_same_rows
 
 
 def test_csv_keeps_every_text_unchanged(spark, tmp_path):
-    texts = ["", " a ", 'b,"c"', "Women’s 😀", "d\ne", "f\r\ng", "h\ri", "j\\", "#k", "NULL", '"', None]
-    rows = [(text, index / 7 or None) for index, text in enumerate(texts)]
+    texts = ["", " a ", 'b,"c"', "Women’s 😀", "d\ne", "f\r\ng", "h\ri", "j\\", "#k", "NULL", '"']
+    rows = [(text, index / 7 or None) for index, text in enumerate([*texts, None])]
     outputs.write_csv(local_frame(spark, rows, DEPARTMENT_SCHEMA), str(tmp_path))
     assert_same_rows(outputs.read_csv(spark, str(tmp_path)), rows, tolerance=0)
     assert_same_rows(read_lookup(spark, str(tmp_path), DEPARTMENT_SCHEMA), rows, tolerance=0)

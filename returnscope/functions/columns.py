@@ -1,6 +1,8 @@
 """Small building blocks for column expressions."""
 
+import json
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +17,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_array(values: Iterable[str]) -> Column:
+    """A constant array of texts. As JSON it reaches the JVM in one call, not one for each."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
+
+
 def finite(number: Column) -> Column:
     """The number as a double, or null if it is NaN or infinite."""
     value = number.cast("double")

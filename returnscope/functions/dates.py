@@ -6,6 +6,8 @@ from datetime import MAXYEAR, date, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from returnscope.functions.columns import quoted
+
 # The days for which holidays are known unless the caller names others.
 CALENDAR_START = date(2017, 1, 1)
 CALENDAR_END = date(2024, 12, 31)
@@ -49,9 +51,10 @@ def observed_holidays(start: date = CALENDAR_START, end: date = CALENDAR_END) ->
     return sorted(day for day in days if start <= day <= end)
 
 
-def holiday_flag(day: Column, start: date = CALENDAR_START, end: date = CALENDAR_END) -> Column:
-    """1 on an observed holiday from ``start`` to ``end``; 0 otherwise, also without a day."""
-    return F.when(day.isin(observed_holidays(start, end)), 1).otherwise(0)
+def holiday_flag(column: str, start: date = CALENDAR_START, end: date = CALENDAR_END) -> Column:
+    """1 if a date column holds an observed holiday from ``start`` to ``end``, else 0."""
+    days = ", ".join(f"DATE '{day}'" for day in observed_holidays(start, end))
+    return F.expr(f"IF({quoted(column)} IN ({days or 'NULL'}), 1, 0)")
 
 
 def season(day: Column) -> Column:

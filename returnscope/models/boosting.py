@@ -52,6 +52,7 @@ _PASSES_PER_UPDATE = 5
 _PASSES_PER_CHECKPOINT = 50
 # Less work than this, in rows times tree levels, is not worth a task of its own.
 _MIN_TASK_WORK = 300_000
+_MAX_FAN_IN = 2_000
 _NO_FOLD = -1
 _CACHED = StorageLevel.MEMORY_AND_DISK
 
@@ -157,9 +158,17 @@ def boost(matrix: Matrix, fits: Sequence[Fit]) -> list[BoostedTrees]:
 def _run_pass(state: RDD, active: Mapping[int, _Progress], bins: Bins, row_partitions: int) -> dict:
     """The next step of every growing tree, keyed by its model and its position there."""
     sums = state.mapPartitions(partial(_sum_partition, active, bins))
+    tasks = min(sum(len(now.growing) for now in active.values()), state.getNumPartitions())
+    if row_partitions > _MAX_FAN_IN:
+        # Add up in two steps, so that no task gets a tree's sums from every partition.
+        groups = math.ceil(row_partitions / _MAX_FAN_IN)
+        grouped = sums.mapPartitionsWithIndex(
+            lambda number, items: (((key, number % groups), part) for key, part in items)
+        )
+        subtotals = grouped.reduceByKey(operator.add, tasks * groups)
+        sums = subtotals.map(lambda item: (item[0][0], item[1]))
     if row_partitions > 1:
-        growing = sum(len(progress.growing) for progress in active.values())
-        sums = sums.reduceByKey(operator.add, min(growing, state.getNumPartitions()))
+        sums = sums.reduceByKey(operator.add, tasks)
     return sums.map(partial(_decide, active, bins)).collectAsMap()
 
 

@@ -18,7 +18,7 @@ from returnscope.models.classifier import CLASS_PROBABILITIES, VECTOR, MllibClas
 from returnscope.models.trees import BoostingSettings
 from returnscope.operators.matrix import Matrix
 from returnscope.operators.neighbours import vote
-from returnscope.operators.skew import join_lookup
+from returnscope.operators.skew import SALT, join_lookup, with_salt
 from returnscope.schema import LABEL
 from returnscope.sources.scratch import checkpoint
 
@@ -48,8 +48,8 @@ def arrange_for_fitting(matrix: Matrix) -> Matrix:
     rows = matrix.rows.count()
     cores = matrix.rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(1, min(cores, rows // _MIN_TASK_ROWS), math.ceil(rows / _MAX_TASK_ROWS))
-    arranged = matrix.rows.repartition(tasks, "id").sortWithinPartitions("id")
-    return Matrix(checkpoint(arranged), matrix.encoder)
+    spread = with_salt(matrix.rows, ["id"]).repartition(tasks, "id", SALT).drop(SALT)
+    return Matrix(checkpoint(spread.sortWithinPartitions("id")), matrix.encoder)
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from returnscope.functions.columns import finite, or_zero, quoted
+from returnscope.functions.columns import finite, or_zero, quoted, text_array
 from returnscope.operators.frames import COLUMN_NAME, aggregate_to_rows, local_frame, localize
 from returnscope.operators.ordered import OrderedGroups, sum_of
 from returnscope.schema import require_columns
@@ -216,7 +216,7 @@ def _cells(frame: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataF
 
 
 def _with_names(cells: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
-    named = cells.withColumn(COLUMN_NAME, _name_at_position(columns)).drop("pos")
+    named = cells.withColumn(COLUMN_NAME, text_array(columns)[F.col("pos")]).drop("pos")
     if by:
         return named
     # The columns of a table exist even when it has no rows.
@@ -225,10 +225,6 @@ def _with_names(cells: DataFrame, columns: Sequence[str], by: Sequence[str]) ->
     return named.unionByName(local_frame(cells.sparkSession, rows, schema).coalesce(1))
 
 
-def _name_at_position(columns: Sequence[str]) -> Column:
-    return F.lit(list(columns))[F.col("pos")]
-
-
 def _mean() -> Column:
     return F.expr("try_divide(sum(weight * value), sum(weight))")
 

@@ -5,6 +5,7 @@ include the line's own label, so scores measured on them are optimistic. The mod
 ``leak_free`` derives them from earlier days only.
 """
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -14,7 +15,7 @@ from returnscope.functions import dates, pricing
 from returnscope.operators import customers
 from returnscope.operators.frames import local_frame
 from returnscope.operators.lookups import Lookups, department_lookup
-from returnscope.operators.skew import SALT, join_lookup, with_salt
+from returnscope.operators.skew import SALT, join_lookup, prefilter, with_salt
 from returnscope.schema import LABEL, LINE_COLUMNS, require_columns
 from returnscope.sources.scratch import checkpoint
 
@@ -65,7 +66,7 @@ def with_calendar_features(
         {
             "season": dates.season(day),
             "day_of_week": dates.weekday_name(day),
-            "holiday": dates.holiday_flag(day, start, end),
+            "holiday": dates.holiday_flag("order_date", start, end),
             "customer_age": dates.completed_years(F.col("customer_birth_date"), day),
         }
     )
@@ -111,16 +112,19 @@ def derive_scoring_features(history: DataFrame, new_lines: DataFrame) -> DataFra
     """Add ``FEATURES`` to new lines as if they were unlabelled history; unknown numbers are 0."""
     require_columns(history, [*LINE_COLUMNS, LABEL])
     require_columns(new_lines, LINE_COLUMNS)
-    together = with_basket_features(customers.history_and_new(history, new_lines))
-    features = with_department_rate(together.where(customers.IS_NEW), history)
+    orders = history.select("order_id")
+    purchases = history.select("customer_id", "order_date", "id", "purchase_price", LABEL)
+    flagged = _among_history(with_multi_item_flag, "order_id", orders, new_lines)
+    grouped = _among_history(customers.with_customer_features, "customer_id", purchases, flagged)
+    features = with_department_rate(with_calendar_features(with_price_features(grouped)), history)
     return features.select(*LINE_COLUMNS, *FEATURES).fillna(0, FEATURES)
 
 
 def derive_lookup_features(history: DataFrame, new_lines: DataFrame, lookups: Lookups) -> DataFrame:
     """Add ``LOOKUP_FEATURES`` to new lines; only the recent return rate needs the history."""
-    past = history.select("id", "customer_id", "order_date", LABEL)
-    together = customers.with_recent_return_rate(customers.history_and_new(past, new_lines))
-    features = with_price_features(lookups.attach(together.where(customers.IS_NEW)))
+    past = history.select("customer_id", "order_date", "id", LABEL)
+    rated = _among_history(customers.with_recent_return_rate, "customer_id", past, new_lines)
+    features = with_price_features(lookups.attach(rated))
     return features.select(*LINE_COLUMNS, *LOOKUP_FEATURES)
 
 
@@ -134,3 +138,11 @@ def count_lines_on_holidays(
         F.count("*").alias("line_count")
     )
     return calendar.join(counts, "holiday_date", "left").fillna(0, ["line_count"])
+
+
+def _among_history(
+    derive: Callable[[DataFrame], DataFrame], key: str, history: DataFrame, new_lines: DataFrame
+) -> DataFrame:
+    """The new lines with what ``derive`` gives them among the history lines of their ``key``."""
+    together = customers.history_and_new(prefilter(history, new_lines, key), new_lines)
+    return derive(together).where(customers.IS_NEW).drop(customers.IS_NEW)

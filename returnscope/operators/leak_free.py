@@ -14,7 +14,7 @@ from returnscope.operators.customers import (
 )
 from returnscope.operators.lookups import repeat_flag
 from returnscope.operators.ordered import max_of, sum_of
-from returnscope.operators.skew import join_lookup
+from returnscope.operators.skew import join_lookup, prefilter
 from returnscope.schema import LABEL, RETURN_HISTORY_COLUMNS, require_columns
 from returnscope.sources.scratch import checkpoint
 
@@ -48,8 +48,7 @@ def with_rate_from_history(new_lines: DataFrame, next_rates: DataFrame) -> DataF
 
     This is an as-of join to the result of ``rates_for_next_line``.
     """
-    buyers = new_lines.select("customer_id").distinct()
-    relevant = join_lookup(next_rates, buyers, "customer_id", how="left_semi")
+    relevant = prefilter(next_rates, new_lines, "customer_id")
     entry = F.when(~F.col(IS_NEW), F.struct(DAY, "id", "next_rate"))
     together = timelines(history_and_new(relevant, new_lines))
     return (

@@ -5,6 +5,7 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from returnscope.functions.columns import is_labelled, is_returned
 from returnscope.operators.skew import join_lookup
@@ -65,8 +66,10 @@ def department_lookup(lines: DataFrame) -> DataFrame:
 
 def read_lookup(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a CSV lookup by its column names, ignoring others such as an unnamed index."""
-    text = outputs.read_csv_text(spark, path).withColumnsRenamed(_EXPORT_HEADERS)
-    return outputs.pick_columns(text, schema)
+    stored = outputs.read_csv(spark, path, infer_types=False).withColumnsRenamed(_EXPORT_HEADERS)
+    wanted = StructType.fromDDL(schema)
+    require_columns(stored, wanted.names)
+    return stored.select([F.col(field.name).cast(field.dataType) for field in wanted])
 
 
 @dataclass(frozen=True)

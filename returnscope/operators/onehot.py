@@ -7,7 +7,7 @@ from typing import NamedTuple, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from returnscope.functions.columns import quoted
+from returnscope.functions.columns import quoted, text_array
 from returnscope.operators.frames import numeric_columns, stack_as_text
 from returnscope.schema import require_columns
 from returnscope.sources import outputs
@@ -86,7 +86,7 @@ class OneHotEncoder:
         require_columns(lines, self.categories)
         slots, first_slot = {}, 0
         for column, categories in self.categories.items():
-            known = F.lit(list(categories)).cast("array<string>")
+            known = text_array(categories)
             place = F.nullifzero(F.array_position(known, F.col(quoted(column)).cast("string")))
             slots[slot_column(column)] = (place + (first_slot - 1)).cast("int")
             first_slot += len(categories)
@@ -136,7 +136,7 @@ class OneHotEncoder:
             .where("slot IS NOT NULL")
             .select(
                 *keep,
-                F.lit(names).cast("array<string>")[F.col("slot")].alias("indicator_name"),
+                text_array(names)[F.col("slot")].alias("indicator_name"),
                 "slot",
                 F.lit(len(names)).alias("width"),
             )

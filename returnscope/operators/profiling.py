@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from returnscope.functions.columns import quoted
+from returnscope.functions.columns import quoted, text_array
 from returnscope.operators.conversion import nan_as_null
 from returnscope.operators.frames import (
     COLUMN_NAME,
@@ -46,7 +46,7 @@ def check_uniqueness(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
         frame.select(F.posexplode(values))
         .groupBy("pos", "col")
         .count()
-        .groupBy(F.lit(list(columns))[F.col("pos")].alias(COLUMN_NAME))
+        .groupBy(text_array(columns)[F.col("pos")].alias(COLUMN_NAME))
         .agg(F.sum("count").alias("row_count"), F.count("col").alias("distinct_count"))
     )
     complete = for_every_column(counts, columns).fillna(0)

@@ -11,6 +11,7 @@ from returnscope.operators.breakdowns import cross_with_label
 from returnscope.operators.distributions import Distribution
 from returnscope.operators.frames import COLUMN_NAME, for_every_column, stack_tables, with_place
 from returnscope.schema import LABEL
+from returnscope.sources.scratch import checkpoint
 
 # The p-values below which a feature counts as highly and as moderately significant.
 HIGH_SIGNIFICANCE = 0.001
@@ -22,7 +23,8 @@ def chi_square(lines: DataFrame, features: Sequence[str]) -> DataFrame:
 
     Tables with one degree of freedom get Yates' correction, which MLlib's test lacks.
     """
-    categories = cross_with_label(lines, features).withColumnRenamed("feature", COLUMN_NAME)
+    counted = checkpoint(cross_with_label(lines, features))
+    categories = counted.withColumnRenamed("feature", COLUMN_NAME)
     margins = categories.groupBy(COLUMN_NAME).agg(
         F.expr("sum(kept_count + returned_count) AS line_count"),
         F.expr("sum(returned_count) / sum(kept_count + returned_count) AS rate"),

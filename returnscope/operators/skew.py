@@ -70,6 +70,15 @@ def join_lookup(frame: DataFrame, lookup: DataFrame, *keys: str, how: str = "lef
     return salted.join(copies, [*keys, SALT], how).drop(SALT)
 
 
+def prefilter(frame: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Spare a shuffle the rows whose ``key`` is not in ``wanted``, if a broadcast can do that.
+
+    If ``wanted`` is too large, all rows stay, so later steps must not rely on the filter.
+    """
+    keys = wanted.select(key)
+    return frame.join(F.broadcast(keys), key, "left_semi") if _fits_broadcast(keys) else frame
+
+
 def join_bounded(frame: DataFrame, per_slice: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left join a table with at most one row for each slice. Null is a key like any other."""
     aliases = {key: f"_matched_{key}" for key in keys}

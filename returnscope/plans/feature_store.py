@@ -11,7 +11,7 @@ from returnscope.operators.features import (
     with_basket_features,
     with_department_rate,
 )
-from returnscope.operators.skew import join_lookup
+from returnscope.operators.skew import join_lookup, prefilter
 from returnscope.schema import LABEL, LINE_COLUMNS
 from returnscope.sources.keyed_table import KeyedTable
 from returnscope.sources.scratch import checkpoint, stage
@@ -41,8 +41,9 @@ class FeatureStore:
         appear all at once, so a stopped merge can be rerun and a repeated one does nothing.
         """
         stored = self.read()
-        delivered = drop_repeats(convert_types(delivery).select(*LINE_COLUMNS))
-        arrivals = stage(delivered.join(stored.select("id"), "id", "left_anti"))
+        delivered = checkpoint(drop_repeats(convert_types(delivery).select(*LINE_COLUMNS)))
+        known = prefilter(stored.select("id"), delivered, "id")
+        arrivals = stage(delivered.join(known, "id", "left_anti"))
         if arrivals.isEmpty():
             return
         rated = with_department_rate(arrivals, stored)

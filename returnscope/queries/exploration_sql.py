@@ -54,8 +54,9 @@ FIRST_LINES = """
     ) FROM train_lines QUALIFY place <= 5
 """
 
-NUMERIC_SUMMARY = (
-    f"SELECT column_name, {SUMMARY} FROM {cells(HISTORY, NUMBER_COLUMNS, 'DOUBLE')} GROUP BY ALL"
+NUMERIC_SUMMARY = " UNION ALL ".join(
+    f"SELECT '{name}' AS column_name, {SUMMARY} FROM {cells(HISTORY, [name], 'DOUBLE')}"
+    for name in NUMBER_COLUMNS
 )
 
 TEXT_SUMMARY = f"""

@@ -23,6 +23,11 @@ def ingest_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingestion.ingest_text_lines(exports, new_folder(spark, "ingestion"))
 
 
+def malformed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of the CSV exports that cannot be loaded, with their file and line."""
+    return CsvExports(tables.read(spark, data_dir, tables.EXPORTS)).malformed_records()
+
+
 def check_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell whether each CSV export can be accepted, or is empty, malformed or incomplete."""
     return CsvExports(tables.read(spark, data_dir, tables.EXPORTS)).file_statuses()

@@ -89,6 +89,10 @@ _FAILURES = " UNION ALL ".join(
 
 INGESTED_LINES = f"{_RECORDS} SELECT * FROM lines"
 
+MALFORMED_RECORDS = (
+    f"{_RECORDS} SELECT file_name, line_no, dataset, line_text FROM records WHERE is_malformed"
+)
+
 FILE_STATUSES = f"""
     {_RECORDS},
     files AS (

@@ -20,9 +20,10 @@ from returnscope.queries.encoding import narrow_columns
 from returnscope.schema import PREDICTION, PROBABILITY
 from returnscope.sources.scratch import checkpoint, new_folder
 
-# One draw costs thousands of passes over the matrix, so these queries try only a few unless
-# asked for more. The jobs in ``returnscope.plans`` default to thorough searches.
+# Each draw fits hundreds of trees on every fold, so these queries try only a few unless asked
+# for more. The jobs in ``returnscope.plans`` default to 50 draws, or 100 for each family.
 QUICK_DRAWS = 3
+QUICK_DRAWS_PER_FAMILY = 2
 BACKTEST_CUTOFF = date(2022, 7, 1)
 
 
@@ -107,14 +108,16 @@ def random_search(spark: SparkSession, data_dir: str, draws: int = QUICK_DRAWS)
     )
 
 
-def multi_model_search(spark: SparkSession, data_dir: str, draws: int = QUICK_DRAWS) -> DataFrame:
+def multi_model_search(
+    spark: SparkSession, data_dir: str, draws: int = QUICK_DRAWS_PER_FAMILY
+) -> DataFrame:
     """Tune five model families, save the refitted winner, and list each family's best."""
     search, output = replace(modelling.FAMILY_SEARCH, draws=draws), new_folder(spark, "search")
     return modelling.search_families(_compact(spark, data_dir), output, search)
 
 
 def search_and_score_new_lines(
-    spark: SparkSession, data_dir: str, draws: int = QUICK_DRAWS
+    spark: SparkSession, data_dir: str, draws: int = QUICK_DRAWS_PER_FAMILY
 ) -> DataFrame:
     """Tune five model families and predict the new lines with the saved winner."""
     search, output = replace(modelling.FAMILY_SEARCH, draws=draws), new_folder(spark, "search")

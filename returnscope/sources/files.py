@@ -5,13 +5,13 @@ from pyspark.sql import SparkSession
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """The sorted names in ``folder`` that match a glob pattern; none if it is no folder."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.isDirectory(location):
         return []
     matching = spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
@@ -20,7 +20,7 @@ def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file. An existing file is an error."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.create(location, False)
     try:
         stream.write(bytearray(text, "utf-8"))
@@ -30,7 +30,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode("utf-8")
@@ -38,6 +38,7 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as an object of it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from returnscope.functions.columns import quoted
-from returnscope.schema import require_columns
 from returnscope.sources import files
 
 _VERSION_PATTERN = "v" + "[0-9]" * 6
@@ -85,31 +84,20 @@ def write_report(report: DataFrame, path: str) -> None:
     write_csv(report.coalesce(1), path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, infer_types: bool = True) -> DataFrame:
     """Read CSV with a header, keeping empty text and null apart.
 
-    With a ``schema``, its columns are picked by name and others, such as an unnamed index,
-    are ignored. Without one, the published schema is used, or else types are inferred.
+    What ``write_csv`` published comes back with its schema. In other files a record must not
+    span lines, so that they can be read in parallel; their types are inferred or left text.
     """
-    if schema is not None:
-        return pick_columns(read_csv_text(spark, path), schema)
     folder = resolve(spark, path)
-    if files.names_in(spark, folder, _SCHEMA):
-        published = json.loads(files.read_text(spark, f"{folder}/{_SCHEMA}"))
-        return _csv_reader(spark).schema(StructType.fromJson(published)).csv(folder)
-    return _csv_reader(spark).csv(folder, inferSchema=True)
-
-
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV with a header, every column as text."""
-    return _csv_reader(spark).csv(resolve(spark, path))
-
-
-def pick_columns(frame: DataFrame, schema: str) -> DataFrame:
-    """The columns that ``schema`` names, cast to its types."""
-    wanted = StructType.fromDDL(schema)
-    require_columns(frame, wanted.names)
-    return frame.select([frame[quoted(field.name)].cast(field.dataType) for field in wanted])
+    # An unquoted empty field is always null. Naming a null marker that no value equals
+    # stops Spark from turning the quoted empty text into null as well.
+    reader = spark.read.options(**_CSV_OPTIONS, mode="FAILFAST", nullValue=uuid.uuid4().hex)
+    if not files.names_in(spark, folder, _SCHEMA):
+        return reader.csv(folder, inferSchema=infer_types)
+    schema = StructType.fromJson(json.loads(files.read_text(spark, f"{folder}/{_SCHEMA}")))
+    return reader.csv(folder, schema, multiLine=True)
 
 
 def write_json(spark: SparkSession, document: Any, path: str) -> None:
@@ -121,11 +109,3 @@ def write_json(spark: SparkSession, document: Any, path: str) -> None:
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read a document that ``write_json`` published."""
     return json.loads(files.read_text(spark, f"{resolve(spark, path)}/document.json"))
-
-
-def _csv_reader(spark: SparkSession):
-    # An unquoted empty field is always null. Naming a null marker that no value equals
-    # stops Spark from turning the quoted empty text into null as well.
-    return spark.read.options(
-        **_CSV_OPTIONS, multiLine=True, mode="FAILFAST", nullValue=uuid.uuid4().hex
-    )

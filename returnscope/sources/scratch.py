@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from returnscope.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -37,8 +39,13 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def stage(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once, as Parquet, for later steps that each read a few columns."""
+    """Compute ``frame`` once, as Parquet, for later steps that each read a few columns.
+
+    The table gets a new folder of its own, which is removed when the application ends.
+    """
     spark = frame.sparkSession
     folder = new_folder(spark, "stage")
     frame.write.parquet(folder)
+    system, location = files.locate(spark, folder)
+    system.deleteOnExit(location)
     return spark.read.schema(frame.schema).parquet(folder)

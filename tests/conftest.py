@@ -1,14 +1,15 @@
 """The session and the data that tests share."""
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from returnscope.operators.neighbours import CELL_ROWS_SETTING
-from returnscope.operators.skew import MAX_BROADCAST_SETTING, MIN_SLICE_ROWS_SETTING
 from returnscope.session import build_session
 from tests.samples import write_awkward_tables, write_predictable_tables
+from tests.settings import AS_IF_LARGE, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -35,32 +36,14 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def set_conf(spark):
     """Change session settings until the end of the test."""
-    before = {}
-
-    def change(settings):
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, str(value))
-
-    yield change
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as stack:
+        yield lambda settings: stack.enter_context(session_settings(spark, settings))
 
 
 @pytest.fixture
 def as_if_large(set_conf):
-    """Make small inputs take the paths of large ones: slices, salts, cells and no broadcasts."""
-    set_conf(
-        {
-            MIN_SLICE_ROWS_SETTING: 16,
-            MAX_BROADCAST_SETTING: 0,
-            CELL_ROWS_SETTING: 40,
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-        }
-    )
+    """Make small inputs take the paths of large ones."""
+    set_conf(AS_IF_LARGE)
 
 
 @pytest.fixture(scope="session")
@@ -77,6 +60,15 @@ def awkward_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory, awkward_dir):
+    """Tables without a single row."""
+    folder = tmp_path_factory.mktemp("empty")
+    for table in Path(awkward_dir).iterdir():
+        pq.write_table(pq.read_table(table).slice(0, 0), folder / table.name)
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def predictable_dir(tmp_path_factory):
     """A history whose returns follow a rule, and new lines; both have a few awkward rows."""

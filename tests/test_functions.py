@@ -95,7 +95,7 @@ def test_only_observed_days_within_the_calendar_are_holidays(spark):
         date(2016, 12, 26): 0,
         None: 0,
     }
-    check(spark, dates.holiday_flag, "day date", list(flags.items()))
+    check(spark, lambda _: dates.holiday_flag("day"), "day date", list(flags.items()))
     assert len(dates.observed_holidays()) == 84
 
 

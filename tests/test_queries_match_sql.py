@@ -1,5 +1,7 @@
 """Every query with an exact result gives what plain SQL in DuckDB gives."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from returnscope.queries import (
@@ -17,9 +19,11 @@ from returnscope.queries import (
     streams_sql,
 )
 from tests.comparing import assert_matches_sql
+from tests.settings import AS_IF_LARGE, session_settings
 
 SQL_OF = {
     loading.ingest_order_files: loading_sql.INGESTED_LINES,
+    loading.malformed_records: loading_sql.MALFORMED_RECORDS,
     loading.check_order_files: loading_sql.FILE_STATUSES,
     loading.file_quality_report: loading_sql.VIOLATIONS_BY_FILE,
     loading.data_quality_report: loading_sql.VIOLATIONS_BY_DATASET,
@@ -83,14 +87,25 @@ SQL_OF = {
     streams.stream_recent_return_rate: streams_sql.LATEST_RETURN_RATES,
 }
 
-every_query = pytest.mark.parametrize("query", SQL_OF, ids=lambda query: query.__name__)
 
+@pytest.fixture(
+    scope="module",
+    params=[("shop_dir", {}), ("awkward_dir", AS_IF_LARGE), ("empty_dir", {})],
+    ids=["shop", "awkward and spread out", "empty"],
+)
+def outcomes(request, spark):
+    """A data folder and every query's result on it. Side by side they take far less time."""
+    folder, settings = request.param
+    data_dir = request.getfixturevalue(folder)
+
+    def run(query):
+        return query(spark, data_dir).toArrow()
 
-@every_query
-def test_on_the_shop_tables(spark, shop_dir, query):
-    assert_matches_sql(query(spark, shop_dir), SQL_OF[query], shop_dir)
+    with session_settings(spark, settings), ThreadPoolExecutor(6) as pool:
+        return data_dir, {query: pool.submit(run, query) for query in SQL_OF}
 
 
-@every_query
-def test_on_awkward_tables_with_heavy_keys_spread_out(spark, awkward_dir, as_if_large, query):
-    assert_matches_sql(query(spark, awkward_dir), SQL_OF[query], awkward_dir)
+@pytest.mark.parametrize("query", SQL_OF, ids=lambda query: query.__name__)
+def test_the_query_matches_its_sql(outcomes, query):
+    data_dir, results = outcomes
+    assert_matches_sql(results[query].result(), SQL_OF[query], data_dir)

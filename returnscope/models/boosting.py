@@ -14,6 +14,7 @@ The loop runs on an RDD because its state is arrays that pass from task to task
 times, and planning a query for each pass would cost more than many of the passes do.
 """
 
+import gc
 import math
 import operator
 import pickle
@@ -51,7 +52,7 @@ from returnscope.sources.scratch import shared_folder
 _PASSES_PER_UPDATE = 5
 _PASSES_PER_CHECKPOINT = 50
 # Less work than this, in rows times tree levels, is not worth a task of its own.
-_MIN_TASK_WORK = 300_000
+_MIN_TASK_WORK = 100_000
 _MAX_FAN_IN = 2_000
 _NO_FOLD = -1
 _CACHED = StorageLevel.MEMORY_AND_DISK
@@ -238,6 +239,10 @@ def _update_margins(active: Mapping[int, _Progress], bins: Bins, entry: tuple[di
 
 def _sum_partition(active: Mapping[int, _Progress], bins: Bins, entries: Iterable[tuple]):
     """The sums of one partition, keyed by model and position among its growing trees."""
+    # A worker collects garbage after every task, which takes longer than a short pass unless
+    # the objects of its imported modules are exempted.
+    if not gc.get_freeze_count():
+        gc.freeze()
     totals = {}
     for entry in entries:
         block, current = _update_margins(active, bins, entry)

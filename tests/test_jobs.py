@@ -8,11 +8,11 @@ import pytest
 from returnscope.cli import main
 from returnscope.plans import application, scoring, training
 from returnscope.queries import exploration, models, tables
-from returnscope.queries.encoding_sql import SCORING_MATRIX
+from returnscope.queries.encoding_sql import SCORING_MATRIX, TRAINING_MATRIX
 from returnscope.queries.exploration_sql import BOX_STATISTICS, COUNTS_BY_LABEL, OUTLIERS
 from returnscope.schema import CSV_NAMES, MissingColumnsError
 from returnscope.sources import outputs
-from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
+from tests.comparing import area_under_roc, assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tests.samples import predictable_lines
 
 SMALL_TRAINING = {
@@ -73,6 +73,26 @@ def test_the_application_restarts_at_the_stage_that_failed(
         assert_same_rows(summary, expected)
 
 
+def test_the_training_query_reports_every_family_and_tunes_the_best(
+    spark, predictable_dir, monkeypatch
+):
+    small = training.TrainingConfig.from_json(SMALL_TRAINING)
+    monkeypatch.setattr(training, "TrainingConfig", lambda search: small)
+    board = models.train_return_model(spark, predictable_dir).toPandas().set_index("model_name")
+    matrix = run_sql(TRAINING_MATRIX, predictable_dir).to_pandas()
+    assert board.is_best.to_dict() == {"extra_trees": False, "gradient_boosting": True}
+    assert set(board.training_rows) == {len(matrix)} and set(board.width) == set(matrix.width)
+    assert list(board.tuned_parameters.notna()) == list(board.is_best)
+    baseline = area_under_roc(matrix.returned, matrix.scaled_recent_return_rate)
+    assert board.tuned_roc_auc["gradient_boosting"] > baseline
+
+    summaries = models.train_score_report(spark, predictable_dir).toPandas()
+    described = [name for name in matrix if name.startswith("scaled_")] + ["return_probability"]
+    new_lines = tables.read(spark, predictable_dir, tables.NEW_LINES).count()
+    counts = summaries.groupby("column_name").value_count.sum().to_dict()
+    assert counts == dict.fromkeys(described, new_lines)
+
+
 def test_other_arguments_start_from_the_beginning(spark, tmp_path):
     first, second = (application.StageLog(spark, str(tmp_path), name) for name in "ab")
     first.run("training", lambda: None)

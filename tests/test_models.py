@@ -117,6 +117,16 @@ def test_unknown_settings_and_missing_spaces_are_refused(matrix):
         selection.Search().run(matrix, [learners.LOGISTIC_REGRESSION])
 
 
+def test_random_search_lists_its_draws_and_marks_the_best(spark, predictable_dir, monkeypatch):
+    space = spaces.SEARCH_SPACES["gradient_boosting"]
+    monkeypatch.setitem(space, "rounds", spaces.WholeRange(4, 9))
+    found = models.random_search(spark, predictable_dir, draws=4).toPandas()
+    assert list(found.draw) == [1, 2, 3, 4]
+    assert found[list(space)].to_dict("records") == spaces.draw_settings(space, 4, seed=42)
+    assert list(found.index[found.is_best]) == [found.roc_auc.idxmax()]
+    assert found.roc_auc.min() > 0.8 and found.brier.max() < 0.25
+
+
 def test_the_winner_of_a_search_scores_new_lines(spark, predictable_dir, tmp_path):
     depths = {"max_depth": spaces.WholeRange(1, 4)}
     search = selection.Search(2, 2, spaces={"random_forest": depths, "gradient_boosting": depths})

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from returnscope.functions import dates, pricing
 from returnscope.operators import customers
 from returnscope.operators.frames import local_frame
-from returnscope.operators.lookups import Lookups, department_lookup
+from returnscope.operators.lookups import Lookups, customer_lookup, department_lookup
 from returnscope.operators.skew import SALT, join_lookup, prefilter, with_salt
-from returnscope.schema import LABEL, LINE_COLUMNS, require_columns
+from returnscope.schema import LABEL, LINE_COLUMNS, RETURN_HISTORY_COLUMNS, require_columns
 from returnscope.sources.scratch import checkpoint
 
 PRICE_FEATURES = ("msrp", "price_sensitivity")
@@ -44,6 +44,8 @@ LOOKUP_FEATURES = (
     "recent_return_rate",
     *PRICE_FEATURES,
 )
+# What ``LOOKUP_FEATURES`` and the compact matrix need of a line, besides its id.
+COMPACT_INPUTS = (*RETURN_HISTORY_COLUMNS, "product_size", "discount_pct", "purchase_price")
 
 
 def with_price_features(lines: DataFrame) -> DataFrame:
@@ -108,6 +110,20 @@ def derive_exploration_features(lines: DataFrame) -> DataFrame:
     return features.select(*lines.columns, *EXPLORATION_FEATURES)
 
 
+def derive_categorical_features(lines: DataFrame) -> DataFrame:
+    """Add only the two flags and ``CALENDAR_FEATURES``, which need no sorting by time."""
+    repeaters = checkpoint(customer_lookup(lines))
+    flagged = join_lookup(with_multi_item_flag(lines), repeaters, "customer_id")
+    return with_calendar_features(flagged)
+
+
+def derive_compact_features(lines: DataFrame) -> DataFrame:
+    """Add only ``LOOKUP_FEATURES`` to history lines that have the ``COMPACT_INPUTS``."""
+    require_columns(lines, ["id", *COMPACT_INPUTS])
+    priced = with_price_features(customers.with_customer_features(lines))
+    return with_department_rate(priced, lines).select(*lines.columns, *LOOKUP_FEATURES)
+
+
 def derive_scoring_features(history: DataFrame, new_lines: DataFrame) -> DataFrame:
     """Add ``FEATURES`` to new lines as if they were unlabelled history; unknown numbers are 0."""
     require_columns(history, [*LINE_COLUMNS, LABEL])

@@ -12,7 +12,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from returnscope.functions.columns import predicted_class
@@ -54,11 +54,15 @@ def nearest_lines(
     if unsettled.count() <= (1 - recall) * first_visits.count():
         return found.select(*_RESULT)
     candidates = found.unionByName(cells.search(further_visits))
-    order = (F.rint(F.col("distance") * 10**DISTANCE_DECIMALS), "neighbour_id")
-    ranked = with_place(candidates, *order, within=["id"])
+    ranked = with_place(candidates, compared_distance(), "neighbour_id", within=["id"])
     return ranked.where(F.col("place") <= neighbours).select(*_RESULT)
 
 
+def compared_distance() -> Column:
+    """The ``distance`` rounded as it is for ranking, so that rounding errors break no ties."""
+    return F.rint(F.col("distance") * 10**DISTANCE_DECIMALS) / 10**DISTANCE_DECIMALS
+
+
 def vote(history: Matrix, new_rows: DataFrame, neighbours: int = 5) -> DataFrame:
     """Predict each new row by the mean label of its exact neighbours; null without history."""
     if history.rows.isEmpty():
@@ -83,10 +87,10 @@ class _Cells:
 
     @classmethod
     def of(cls, history: Matrix, neighbours: int) -> Self | None:
-        # Of the rows at one point, only those with the least ids can ever be chosen. This
-        # keeps a cell small even if a third of the history has equal features.
         points = history.rows.select("id", LABEL, history.encoder.point().alias("point"))
-        # The hash only makes sorting faster than it is on arrays.
+        # Of the rows at one point, only those with the least ids can ever be chosen. This keeps
+        # a cell small even if a third of the history has equal features. The hash only makes
+        # the sorting faster.
         points = checkpoint(first_rows(points, [F.xxhash64("point"), "point"], ["id"], neighbours))
         total = points.count()
         if total == 0:

@@ -22,6 +22,7 @@ _SLICE = "_slice"
 _IS_CUT = "_is_cut"
 _IS_BORROWED = "_is_borrowed"
 _COPY = "_copy"
+_MAX_SAMPLED_TIES = SAMPLES_PER_SLICE // 4
 
 
 @dataclass(frozen=True)
@@ -83,9 +84,9 @@ class OrderedGroups:
         sizes = cuts.select(F.size("_cuts").alias("cuts"), "_ties").collect()
         if not sizes:
             return whole
-        if max(size._ties for size in sizes) > per_slice:
-            # Rows that tie in the order fill a slice by themselves. Number them for good,
-            # so that cuts can fall between them.
+        if max(size._ties for size in sizes) > _MAX_SAMPLED_TIES:
+            # Rows that tie in the order fill much of a slice. Number them for good, so
+            # that cuts can fall between them.
             numbered = checkpoint(frame.withColumn(_COPY, F.monotonically_increasing_id()))
             return cls.of(numbered, keys, [*order, _COPY], reach)
         rows = join_bounded(frame, cuts.drop("_ties"), keys)
@@ -167,7 +168,7 @@ def _choose_cuts(sample: DataFrame, keys: Sequence[str], per_slice: int) -> Data
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy("cut"))
     positions = sample.groupBy(*keys, "cut").count().withColumn("ends", rank % per_slice == 0)
     return localize(
-        positions.where(F.col("ends") | (F.col("count") > per_slice))
+        positions.where(F.col("ends") | (F.col("count") > _MAX_SAMPLED_TIES))
         .groupBy(*keys)
         .agg(
             F.sort_array(F.collect_list(F.when(F.col("ends"), F.col("cut")))).alias("_cuts"),

@@ -11,7 +11,7 @@ from returnscope.operators import breakdowns, profiling, significance
 from returnscope.operators.conversion import convert_types, distinct_history, drop_repeats
 from returnscope.operators.customers import lines_by_tenure
 from returnscope.operators.distributions import Distribution, find_outliers
-from returnscope.operators.features import derive_exploration_features
+from returnscope.operators.features import derive_categorical_features, derive_exploration_features
 from returnscope.operators.frames import COLUMN_NAME, for_every_column, local_frame, localize
 from returnscope.schema import (
     AMOUNT_COLUMNS,
@@ -72,7 +72,9 @@ class Exploration:
         require_columns(history, [*LINE_COLUMNS, LABEL])
         self._history = history
         self._typed = convert_types(history)
-        self._shared = stage(self._derive_features()) if shared else None
+        self._shared = None
+        if shared:
+            self._shared = stage(self._featured())
 
     def column_profile(self) -> DataFrame:
         """The type and the present and missing values of every column."""
@@ -150,13 +152,14 @@ class Exploration:
 
     def density_curves_by_label(self) -> DataFrame:
         """Density curves of the behavioural features, for returned and for kept lines."""
-        labelled = self._features().dropna(subset=[LABEL])
+        labelled = self._featured().dropna(subset=[LABEL])
         curves = Distribution.tally(labelled, BEHAVIOUR_FEATURES, by=[LABEL]).densities()
         return curves.select(F.col(COLUMN_NAME).alias("feature"), LABEL, "point", "x", "density")
 
     def counts_by_label(self) -> DataFrame:
         """Returned and kept lines for each state, department, size and flag."""
-        return breakdowns.count_by_label(self._features(), (*CATEGORY_COLUMNS, *FLAGS))
+        lines = self._featured(derive_categorical_features)
+        return breakdowns.count_by_label(lines, (*CATEGORY_COLUMNS, *FLAGS))
 
     def return_percent(self) -> DataFrame:
         """States, departments and sizes, ranked by the percentage of lines returned."""
@@ -178,15 +181,16 @@ class Exploration:
 
     def chi_square_tests(self) -> DataFrame:
         """Whether each categorical candidate is independent of the label."""
-        return significance.chi_square(self._features(), CATEGORICAL_CANDIDATES)
+        lines = self._featured(derive_categorical_features)
+        return significance.chi_square(lines, CATEGORICAL_CANDIDATES)
 
     def welch_tests(self) -> DataFrame:
         """Whether each numeric candidate has the same mean for both labels."""
-        return significance.welch(self._features(), NUMERIC_CANDIDATES)
+        return significance.welch(self._featured(), NUMERIC_CANDIDATES)
 
     def significance(self) -> DataFrame:
         """All candidates, ranked by how significantly they relate to returns."""
-        features = self._features().select(LABEL, *CATEGORICAL_CANDIDATES, *NUMERIC_CANDIDATES)
+        features = self._featured().select(LABEL, *CATEGORICAL_CANDIDATES, *NUMERIC_CANDIDATES)
         if self._shared is None:
             features = checkpoint(features)
         return significance.rank_by_significance(
@@ -199,11 +203,8 @@ class Exploration:
             return drop_repeats(self._typed, *columns)
         return self._shared.select("id", *columns)
 
-    def _features(self) -> DataFrame:
-        return self._derive_features() if self._shared is None else self._shared
-
-    def _derive_features(self) -> DataFrame:
-        return derive_exploration_features(distinct_history(self._history))
+    def _featured(self, derive=derive_exploration_features) -> DataFrame:
+        return derive(distinct_history(self._history)) if self._shared is None else self._shared
 
     def _amounts(self) -> Distribution:
         return Distribution.tally(self._distinct(*AMOUNT_COLUMNS), AMOUNT_COLUMNS)

@@ -27,14 +27,18 @@ from returnscope.models.selection import (
     measure,
 )
 from returnscope.operators.conversion import distinct_history
-from returnscope.operators.features import derive_exploration_features, with_price_features
+from returnscope.operators.features import (
+    COMPACT_INPUTS,
+    derive_compact_features,
+    with_price_features,
+)
 from returnscope.operators.frames import local_frame, stack_tables
 from returnscope.operators.leak_free import with_leak_free_features
-from returnscope.operators.matrix import COMPACT_FEATURES, FeatureSet, Matrix
+from returnscope.operators.matrix import COMPACT_FEATURES, Matrix
 from returnscope.operators.splits import with_holdout
 from returnscope.plans.scoring import features_from_lookups, publish_predictions
 from returnscope.plans.training import tune
-from returnscope.schema import LABEL, PREDICTION, PROBABILITY, RETURN_HISTORY_COLUMNS
+from returnscope.schema import LABEL, PREDICTION, PROBABILITY
 from returnscope.sources import outputs
 from returnscope.sources.order_files import read_order_lines
 from returnscope.sources.scratch import checkpoint
@@ -42,9 +46,9 @@ from returnscope.sources.scratch import checkpoint
 FAMILY_SEARCH = Search(draws=100, folds=3)
 
 
-def build_compact_matrix(history: DataFrame, features: FeatureSet = COMPACT_FEATURES) -> Matrix:
-    """The matrix of the labelled lines of a distinct history, with the exploration's features."""
-    return Matrix.build(derive_exploration_features(history), features)
+def build_compact_matrix(history: DataFrame) -> Matrix:
+    """The matrix of seven features for the labelled lines of a distinct, typed history."""
+    return Matrix.build(derive_compact_features(history), COMPACT_FEATURES)
 
 
 def hold_out(matrix: Matrix) -> Matrix:
@@ -127,7 +131,7 @@ def search_and_score(
     learners: Sequence[Learner] = TREE_LEARNERS,
 ) -> DataFrame:
     """``search_families``, then score new lines with the saved winner and the stored lookups."""
-    history = distinct_history(read_order_lines(spark, history_path))
+    history = distinct_history(read_order_lines(spark, history_path), *COMPACT_INPUTS)
     featured = features_from_lookups(history, read_order_lines(spark, new_lines_path), output)
     families = search_families(build_compact_matrix(history), output, search, learners)
     outputs.write_report(families, f"{output}/leaderboard")
@@ -140,8 +144,7 @@ def backtest(history: DataFrame, cutoff: date, learner: Learner = GRADIENT_BOOST
 
     No feature sees a label of its own or a later day, so the scores are honest.
     """
-    needed = (*RETURN_HISTORY_COLUMNS, "product_size", "purchase_price", "discount_pct")
-    lines = distinct_history(history, *needed).dropna(subset=["order_date"])
+    lines = distinct_history(history, *COMPACT_INPUTS).dropna(subset=["order_date"])
     featured = checkpoint(with_price_features(with_leak_free_features(lines)).where(is_labelled()))
     is_past = F.col("order_date") < cutoff
     past = Matrix.build(featured.where(is_past), COMPACT_FEATURES)

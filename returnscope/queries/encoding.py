@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from returnscope.operators.conversion import convert_types
 from returnscope.operators.encoding import fit_encoder
-from returnscope.operators.features import derive_scoring_features
+from returnscope.operators.features import COMPACT_INPUTS, derive_scoring_features
 from returnscope.operators.frames import stack_tables
 from returnscope.operators.matrix import MatrixEncoder
 from returnscope.operators.onehot import OneHotEncoder
@@ -14,6 +14,7 @@ from returnscope.plans.modelling import build_compact_matrix
 from returnscope.plans.training import build_training_matrix, publish_matrix
 from returnscope.queries import tables
 from returnscope.schema import AMOUNT_COLUMNS, CATEGORY_COLUMNS, LABEL
+from returnscope.sources import outputs
 from returnscope.sources.scratch import new_folder
 
 # What the encoded columns of a result are called, before their suffix.
@@ -39,8 +40,13 @@ def encode_ordinal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_binary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers, states, departments and sizes in a few bits each, by first appearance."""
-    return _encode(spark, data_dir, "binary", _WITH_CUSTOMER, "bits")
+    """Customers, states, departments and sizes in a few bits each, by first appearance.
+
+    The table that is published also has every bit as a numeric column.
+    """
+    encoded = _encoded_lines(spark, data_dir, "binary", _WITH_CUSTOMER)
+    published = outputs.write_parquet(encoded, new_folder(spark, "binary-encoding"))
+    return published.select("dataset", "id", *_shortened(_WITH_CUSTOMER, "bits"))
 
 
 def encode_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +90,7 @@ def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smaller matrix of seven features on which single models are compared."""
-    matrix = build_compact_matrix(tables.distinct(spark, data_dir))
+    matrix = build_compact_matrix(tables.distinct(spark, data_dir, *COMPACT_INPUTS))
     return matrix.rows.select("id", LABEL, *narrow_columns(matrix.encoder), _width(matrix.encoder))
 
 
@@ -104,11 +110,18 @@ def narrow_columns(encoder: MatrixEncoder) -> list[Column | str]:
 
 def _encode(
     spark: SparkSession, data_dir: str, method: str, columns: tuple[str, ...], suffix: str
+) -> DataFrame:
+    encoded = _encoded_lines(spark, data_dir, method, columns)
+    return encoded.select("dataset", "id", *_shortened(columns, suffix))
+
+
+def _encoded_lines(
+    spark: SparkSession, data_dir: str, method: str, columns: tuple[str, ...]
 ) -> DataFrame:
     datasets = tables.datasets(spark, data_dir)
     encoder = fit_encoder(convert_types(datasets["train"]), columns, method, LABEL)
-    encoded = encoder.transform(stack_tables(datasets))
-    return encoded.select("dataset", "id", *_shortened(columns, suffix))
+    lines = stack_tables(datasets).select("dataset", "id", *columns)
+    return encoder.transform(lines).drop(*columns)
 
 
 def _shortened(columns: tuple[str, ...], suffix: str) -> list[Column]:

@@ -10,7 +10,7 @@ from returnscope.models.classifier import ReturnModel
 from returnscope.models.selection import Search, best_of
 from returnscope.operators import neighbours
 from returnscope.operators.conversion import drop_repeats
-from returnscope.operators.features import LOOKUP_FEATURES, derive_lookup_features
+from returnscope.operators.features import COMPACT_INPUTS, LOOKUP_FEATURES, derive_lookup_features
 from returnscope.operators.frames import local_frame
 from returnscope.operators.lookups import Lookups
 from returnscope.operators.matrix import Matrix
@@ -64,7 +64,8 @@ def knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_nearest_lines(spark: SparkSession, data_dir: str, recall: float = 0.9) -> DataFrame:
     """Five similar history lines for each new line; for the share ``recall`` the nearest."""
-    return neighbours.nearest_lines(*_history_and_new_rows(spark, data_dir), recall=recall)
+    found = neighbours.nearest_lines(*_history_and_new_rows(spark, data_dir), recall=recall)
+    return found.withColumn("distance", neighbours.compared_distance())
 
 
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,7 +154,7 @@ def _line_paths(data_dir: str) -> tuple[str, str]:
 
 
 def _compact(spark: SparkSession, data_dir: str) -> Matrix:
-    return modelling.build_compact_matrix(tables.distinct(spark, data_dir))
+    return modelling.build_compact_matrix(tables.distinct(spark, data_dir, *COMPACT_INPUTS))
 
 
 def _boosted_model(spark: SparkSession, data_dir: str) -> ReturnModel:
@@ -162,7 +163,7 @@ def _boosted_model(spark: SparkSession, data_dir: str) -> ReturnModel:
 
 
 def _history_and_new_rows(spark: SparkSession, data_dir: str) -> tuple[Matrix, DataFrame]:
-    history = tables.distinct(spark, data_dir)
+    history = tables.distinct(spark, data_dir, *COMPACT_INPUTS)
     new_lines = checkpoint(drop_repeats(tables.typed(spark, data_dir, tables.NEW_LINES)))
     matrix = modelling.build_compact_matrix(history)
     featured = derive_lookup_features(history, new_lines, Lookups.of(history))

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from returnscope.models.learners import GRADIENT_BOOSTING, arrange_for_fitting
+from returnscope.operators.features import COMPACT_INPUTS
 from returnscope.operators.quality import QualityRules
 from returnscope.plans.modelling import build_compact_matrix
 from returnscope.queries import tables
@@ -49,7 +50,8 @@ def stream_recent_return_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_score_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a boosted model of the compact features, and score new lines as they arrive."""
-    history, state = tables.distinct(spark, data_dir), new_folder(spark, "scoring-state")
+    history = tables.distinct(spark, data_dir, *COMPACT_INPUTS)
+    state = new_folder(spark, "scoring-state")
     model = GRADIENT_BOOSTING.fit(arrange_for_fitting(build_compact_matrix(history)))
     publish_scoring_state(model, history, state)
     job = LineScoring(spark, new_folder(spark, "line-scoring"), state)

@@ -6,7 +6,7 @@ boosting round, and all folds and draws of a batch share it:
 
 * The binned rows are cached in blocks, together with each model's margin for each row.
 * A pass sums the residuals by model, tree, node and bin in every partition, shuffles those
-  sums by model and tree, and chooses the splits there. Only the splits are collected.
+  sums by model and tree, and chooses the splits from the totals.
 * A pass starts one tree, deepens those under way by a level and finishes the oldest. Upper
   splits are thus chosen on residuals a few trees old; leaf values always use current ones.
 
@@ -53,6 +53,9 @@ _PASSES_PER_UPDATE = 5
 _PASSES_PER_CHECKPOINT = 50
 # Less work than this, in rows times tree levels, is not worth a task of its own.
 _MIN_TASK_WORK = 100_000
+# Up to this many sums, 8 MB, are quicker to collect than to shuffle.
+_MAX_COLLECTED_SUMS = 500_000
+# The most partitions whose sums one task adds up.
 _MAX_FAN_IN = 2_000
 _NO_FOLD = -1
 _CACHED = StorageLevel.MEMORY_AND_DISK
@@ -159,18 +162,26 @@ def boost(matrix: Matrix, fits: Sequence[Fit]) -> list[BoostedTrees]:
 def _run_pass(state: RDD, active: Mapping[int, _Progress], bins: Bins, row_partitions: int) -> dict:
     """The next step of every growing tree, keyed by its model and its position there."""
     sums = state.mapPartitions(partial(_sum_partition, active, bins))
-    tasks = min(sum(len(now.growing) for now in active.values()), state.getNumPartitions())
-    if row_partitions > _MAX_FAN_IN:
-        # Add up in two steps, so that no task gets a tree's sums from every partition.
-        groups = math.ceil(row_partitions / _MAX_FAN_IN)
+    decide = partial(_decide, active, bins)
+    if row_partitions == 1:
+        return sums.map(decide).collectAsMap()
+    growing = [tree for progress in active.values() for tree in progress.growing]
+    if row_partitions * bins.count * sum(map(Tree.leaf_count, growing)) <= _MAX_COLLECTED_SUMS:
+        return dict(map(decide, sums.reduceByKeyLocally(operator.add).items()))
+    tasks = min(len(growing), state.getNumPartitions())
+    return _add_up(sums, tasks).map(decide).collectAsMap()
+
+
+def _add_up(sums: RDD, tasks: int) -> RDD:
+    """The total for each key, by way of subtotals if there are very many partitions."""
+    groups = math.ceil(sums.getNumPartitions() / _MAX_FAN_IN)
+    if groups > 1:
         grouped = sums.mapPartitionsWithIndex(
             lambda number, items: (((key, number % groups), part) for key, part in items)
         )
         subtotals = grouped.reduceByKey(operator.add, tasks * groups)
         sums = subtotals.map(lambda item: (item[0][0], item[1]))
-    if row_partitions > 1:
-        sums = sums.reduceByKey(operator.add, tasks)
-    return sums.map(partial(_decide, active, bins)).collectAsMap()
+    return sums.reduceByKey(operator.add, tasks)
 
 
 def _find_bins(matrix: Matrix, most: int) -> Bins:

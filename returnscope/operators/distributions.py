@@ -77,7 +77,8 @@ class Distribution:
         margin = "IF(min(value) = max(value), 0.5D, 0D)"
         ends = F.expr(f"min(value) - {margin} AS low"), F.expr(f"max(value) + {margin} AS high")
         ranges = self._present().groupBy(*self.keys).agg(*ends)
-        own_bin = F.expr(f"int(least({bins - 1}, floor({bins} * (value - low) / (high - low))))")
+        steps = f"try_divide({bins} * (value - low), high - low)"
+        own_bin = F.expr(f"int(least({bins - 1}, floor({steps})))")
         counts = (
             self._present_with(ranges)
             .groupBy(*self.keys, "low", "high", own_bin.alias("bin"))

@@ -82,9 +82,11 @@ def test_sharing_passes_and_partitioning_rows_change_no_model(matrix, monkeypatc
     fits = [Fit(RANDOMISED, 0), Fit(RANDOMISED, 1), Fit(BoostingSettings(rounds=3))]
     alone = [described(boost(matrix, [fit])[0]) for fit in fits]
     monkeypatch.setattr(boosting, "_MIN_TASK_WORK", 1)
-    monkeypatch.setattr(boosting, "_MAX_FAN_IN", 2)
     spread = replace(matrix, rows=matrix.rows.repartition(3, "id"))
     assert list(map(described, boost(spread, fits))) == alone
+    monkeypatch.setattr(boosting, "_MAX_COLLECTED_SUMS", 0)
+    monkeypatch.setattr(boosting, "_MAX_FAN_IN", 2)
+    assert list(map(described, boost(spread, fits))) == alone
     assert alone[0] != alone[1]
 
 

@@ -1,4 +1,4 @@
-"""Expressions over single rows, and tail probabilities."""
+"""Expressions over single rows, and tail probabilities. All corrupted text here is made up."""
 
 import csv
 import math

@@ -5,6 +5,7 @@ import pytest
 
 from returnscope.operators import neighbours
 from returnscope.operators.matrix import COMPACT_FEATURES, FeatureSet, Matrix
+from returnscope.operators.regions import nearest_rows
 from returnscope.queries import models
 from returnscope.queries.features_sql import FEATURED_DISTINCT_HISTORY, LOOKUP_SCORING_FEATURES
 from tests.comparing import assert_same_rows, rows_of, run_sql
@@ -67,6 +68,23 @@ def test_approximate_neighbours_reach_their_recall(
     assert hits >= recall * len(found)
 
 
+@pytest.mark.parametrize("seed", range(6))
+def test_the_search_within_a_cell_is_exact(seed):
+    chance = np.random.default_rng(seed)
+
+    def points(count):
+        slots = chance.choice([-1, 0, 1, 2], size=(count, 1), p=[0.003, 0.6, 0.003, 0.394])
+        return np.hstack([slots, chance.standard_cauchy((count, 2)).round(seed % 3)])
+
+    def widened(rows):
+        return np.hstack([rows[:, :1] == np.arange(3), rows[:, 1:]])
+
+    history, new_rows = points(2_000), points(400)
+    found, _ = nearest_rows(history, new_rows, np.full(400, np.inf), slots=1, neighbours=5)
+    distances = np.linalg.norm(widened(new_rows)[:, None] - widened(history), axis=2)
+    np.testing.assert_array_equal(found, np.argsort(distances.round(9), kind="stable")[:, :5])
+
+
 def test_ties_among_equal_rows_go_to_the_lesser_id(spark, as_if_large):
     history = Matrix.build(typed_lines(spark, product_cost=[10, 30] * 150), SIZE_AND_COST)
     new_rows = history.encoder.transform(typed_lines(spark, product_cost=[20] * 100))

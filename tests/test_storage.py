@@ -13,6 +13,7 @@ from tests.comparing import assert_same_rows
 
 
 def test_csv_keeps_every_text_unchanged(spark, tmp_path):
+    # Made up for the test: each text is one that CSV readers tend to change.
     texts = ["", " a ", 'b,"c"', "Women’s 😀", "d\ne", "f\r\ng", "h\ri", "j\\", "#k", "NULL", '"']
     rows = [(text, index / 7 or None) for index, text in enumerate([*texts, None])]
     outputs.write_csv(local_frame(spark, rows, DEPARTMENT_SCHEMA), str(tmp_path))

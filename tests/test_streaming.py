@@ -8,9 +8,8 @@ from returnscope.operators.features import LOOKUP_FEATURES
 from returnscope.operators.quality import QualityRules
 from returnscope.plans.modelling import build_compact_matrix
 from returnscope.queries import streams, streams_sql, tables
-from returnscope.queries.features_sql import LOOKUP_SCORING_FEATURES
 from returnscope.queries.loading import AS_OF
-from returnscope.queries.tables_sql import DISTINCT_HISTORY, NEW_LINES
+from returnscope.queries.streams_sql import SINGLE_LINE_FEATURES
 from returnscope.schema import HISTORY_SCHEMA, NEW_LINES_SCHEMA
 from returnscope.streaming.base import stream_lines
 from returnscope.streaming.intake import LineIngestion, QualityMonitor
@@ -20,25 +19,6 @@ from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_s
 
 SCHEMAS = {tables.HISTORY: HISTORY_SCHEMA, tables.NEW_LINES: NEW_LINES_SCHEMA}
 
-# The features of each distinct new line as if it were the only one.
-SINGLE_LINE_FEATURES = f"""
-    WITH earlier AS (
-        SELECT line.id, past.returned
-        FROM (SELECT DISTINCT * FROM {NEW_LINES}) line
-        JOIN {DISTINCT_HISTORY} past USING (customer_id)
-        WHERE (coalesce(past.order_date, 'infinity'), past.id)
-            <= (coalesce(line.order_date, 'infinity'), line.id)
-        QUALIFY row_number() OVER (
-            PARTITION BY line.id ORDER BY past.order_date DESC NULLS FIRST, past.id DESC
-        ) <= 9
-    )
-    SELECT DISTINCT * REPLACE (
-        coalesce((SELECT avg(returned) FROM earlier WHERE id = line.id), 0) AS recent_return_rate,
-        coalesce(msrp, 0) AS msrp,
-        coalesce(price_sensitivity, 0) AS price_sensitivity
-    ) FROM ({LOOKUP_SCORING_FEATURES}) line
-"""
-
 
 @pytest.fixture
 def run_with_a_crash(spark, awkward_dir, tmp_path):

@@ -6,14 +6,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from returnscope.operators.conversion import convert_types
 from returnscope.operators.quality import QualityRules, count_row_violations
 from returnscope.sources import outputs
-from returnscope.streaming.base import STATE_ON_DISK, StreamingJob
+from returnscope.streaming.base import STATE_ON_DISK, StreamingJob, first_copies
 
 
 class LineIngestion(StreamingJob):
-    """Appends each line, typed, to the table ``lines`` exactly once.
-
-    There is no watermark, because a copy may come any time later and lines may be undated.
-    """
+    """Appends each line, typed, to the table ``lines`` exactly once."""
 
     defaults = STATE_ON_DISK
 
@@ -21,8 +18,8 @@ class LineIngestion(StreamingJob):
         return self.spark.read.parquet(f"{self.output}/lines")
 
     def _writer(self, lines: DataFrame) -> DataStreamWriter:
-        first_copies = convert_types(lines).dropDuplicates(["id"])
-        return first_copies.writeStream.format("parquet").option("path", f"{self.output}/lines")
+        typed = convert_types(first_copies(lines))
+        return typed.writeStream.format("parquet").option("path", f"{self.output}/lines")
 
 
 class QualityMonitor(StreamingJob):

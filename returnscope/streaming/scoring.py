@@ -10,7 +10,7 @@ from returnscope.operators.leak_free import rates_for_next_line, with_rate_from_
 from returnscope.operators.lookups import Lookups
 from returnscope.schema import PREDICTION, PROBABILITY
 from returnscope.sources import files, outputs
-from returnscope.streaming.base import STATE_ON_DISK, StreamingJob
+from returnscope.streaming.base import STATE_ON_DISK, StreamingJob, first_copies
 
 
 def publish_scoring_state(model: ReturnModel, history: DataFrame, folder: str) -> None:
@@ -54,7 +54,7 @@ class LineScoring(StreamingJob):
         return scored.select("id", *LOOKUP_FEATURES, PROBABILITY, PREDICTION)
 
     def _writer(self, lines: DataFrame) -> DataStreamWriter:
-        return convert_types(lines).dropDuplicates(["id"]).writeStream.foreachBatch(self._append)
+        return convert_types(first_copies(lines)).writeStream.foreachBatch(self._append)
 
     def _append(self, batch: DataFrame, batch_id: int) -> None:
         # Each batch is an output of its own, so a replay replaces it instead of adding to it.

@@ -34,6 +34,7 @@ from returnscope.functions.points import coordinates
 from returnscope.models.trees import (
     BLOCK_ROWS,
     Bins,
+    Block,
     BoostingSettings,
     Tree,
     add_trees,
@@ -208,7 +209,7 @@ def _blocks(rows: DataFrame, bins: Bins) -> RDD:
         for batch in batches:
             yield pa.record_batch({"batch": [pickle.dumps(batch)]})
 
-    def to_blocks(serialized: Iterable) -> Iterator[dict[str, np.ndarray]]:
+    def to_blocks(serialized: Iterable) -> Iterator[Block]:
         batches = [pickle.loads(row.batch) for row in serialized]
         whole = pa.Table.from_batches(batches).combine_chunks() if batches else pa.table({})
         for batch in whole.to_batches(BLOCK_ROWS):
@@ -230,22 +231,30 @@ def _with_margins(blocks: RDD, models: Sequence[BoostedTrees], work: int) -> RDD
     """
     tasks = min(blocks.context.defaultParallelism, work // _MIN_TASK_WORK)
     copies = max(1, min(len(models), tasks // blocks.getNumPartitions()))
-    intercepts = list(enumerate(model.intercept for model in models))
+    intercepts = [(index, np.float32(model.intercept)) for index, model in enumerate(models)]
 
-    def start(share: list[tuple[int, float]], block: dict) -> tuple[dict, dict]:
-        return block, {i: np.full(len(block["labels"]), value, np.float32) for i, value in share}
+    def paired(margins: dict) -> RDD:
+        return blocks.map(lambda block: (block, margins))
 
-    shares = [intercepts[copy::copies] for copy in range(copies)]
-    return blocks.context.union([blocks.map(partial(start, share)) for share in shares])
+    return blocks.context.union([paired(dict(intercepts[n::copies])) for n in range(copies)])
 
 
-def _update_margins(active: Mapping[int, _Progress], bins: Bins, entry: tuple[dict, dict]):
-    block, margins = entry
-    codes = block["codes"].astype(np.intp)
-    return block, {
-        index: add_trees(margins[index], active[index].pending, bins, codes)
-        for index in margins.keys() & active.keys()
-    }
+def _fitted_rows(
+    active: Mapping[int, _Progress], bins: Bins, block: Block, margins: dict
+) -> Iterator[tuple[int, Block, np.ndarray]]:
+    """For each model, the rows of a block that it is fitted on and their current margins."""
+    for index in margins.keys() & active.keys():
+        fit, pending, _ = active[index]
+        is_fitted = block["folds"] != fit.held_out_fold
+        rows = {name: values.compress(is_fitted, axis=-1) for name, values in block.items()}
+        rows["codes"] = rows["codes"].astype(np.intp)
+        stored = np.broadcast_to(margins[index], rows["labels"].shape)
+        yield index, rows, add_trees(stored, pending, bins, rows["codes"])
+
+
+def _update_margins(active: Mapping[int, _Progress], bins: Bins, entry: tuple[Block, dict]):
+    block, _ = entry
+    return block, {index: margins for index, _, margins in _fitted_rows(active, bins, *entry)}
 
 
 def _sum_partition(active: Mapping[int, _Progress], bins: Bins, entries: Iterable[tuple]):
@@ -255,13 +264,10 @@ def _sum_partition(active: Mapping[int, _Progress], bins: Bins, entries: Iterabl
     if not gc.get_freeze_count():
         gc.freeze()
     totals = {}
-    for entry in entries:
-        block, current = _update_margins(active, bins, entry)
-        block = block | {"codes": block["codes"].astype(np.intp)}
-        for index, margins in current.items():
-            (settings, held_out), _, growing = active[index]
-            is_fitted = block["folds"] != held_out
-            added = sum_residuals(growing, settings, bins, block, margins, is_fitted)
+    for block, stored in entries:
+        for index, rows, margins in _fitted_rows(active, bins, block, stored):
+            fit, _, growing = active[index]
+            added = sum_residuals(growing, fit.settings, bins, rows, margins)
             for position, sums in enumerate(added):
                 key = index, position
                 totals[key] = totals[key] + sums if key in totals else sums

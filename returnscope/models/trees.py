@@ -9,6 +9,10 @@ import numpy as np
 
 NO_SPLIT = -1
 
+# Some rows as arrays: their ``codes`` from ``Bins.encode``, ``labels``, ``folds``, and ``lots``,
+# the hashes by which a round samples them.
+Block = dict[str, np.ndarray]
+
 # Residuals are rounded to whole multiples of 1 / _SCALE, so that their sums are exact and do
 # not depend on how rows are partitioned. Adding _ROW to each lets a single sum carry the
 # row count too; with at most BLOCK_ROWS rows, both fit into one double.
@@ -102,12 +106,7 @@ def probabilities(margins: np.ndarray) -> np.ndarray:
 
 
 def sum_residuals(
-    trees: Sequence[Tree],
-    settings: BoostingSettings,
-    bins: Bins,
-    block: dict[str, np.ndarray],
-    margins: np.ndarray,
-    is_fitted: np.ndarray,
+    trees: Sequence[Tree], settings: BoostingSettings, bins: Bins, block: Block, margins: np.ndarray
 ) -> Iterator[np.ndarray]:
     """For each growing tree, what one block adds to the sums that decide its next step.
 
@@ -117,10 +116,10 @@ def sum_residuals(
     codes, chance = block["codes"], probabilities(margins).astype(float)
     residuals = np.rint((block["labels"] - chance) * _SCALE)
     for tree in trees:
-        is_used = is_fitted
+        is_used = True
         if settings.subsample < 1:
             shuffle = np.random.default_rng([settings.seed, tree.number]).integers(2**32) | 1
-            is_used = is_fitted & (block["lots"] * np.uint32(shuffle) < settings.subsample * 2**32)
+            is_used = block["lots"] * np.uint32(shuffle) < settings.subsample * 2**32
         leaf, leaves = tree.leaves(bins, codes), tree.leaf_count()
         if len(tree.levels) == settings.max_depth:
             curvatures = np.rint(chance * (1 - chance) * _SCALE)

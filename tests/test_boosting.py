@@ -90,6 +90,12 @@ def test_sharing_passes_and_partitioning_rows_change_no_model(matrix, monkeypatc
     assert alone[0] != alone[1]
 
 
+def test_a_partition_may_hold_nothing_or_only_held_out_rows(matrix):
+    by_fold = replace(matrix, rows=matrix.rows.repartition(7, "fold"))
+    fits = [Fit(RANDOMISED, fold) for fold in range(3)]
+    assert list(map(described, boost(by_fold, fits))) == list(map(described, boost(matrix, fits)))
+
+
 def test_held_out_labels_are_never_seen(matrix):
     flipped = matrix.rows.withColumn("returned", F.expr("IF(fold = 1, 1 - returned, returned)"))
     (model,) = boost(matrix, [Fit(RANDOMISED, 1)])

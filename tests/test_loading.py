@@ -82,6 +82,14 @@ def test_missing_empty_and_malformed_files_are_errors(spark, tmp_path):
         ingestion.ingest_files(spark, {"train": str(tmp_path / "missing")}, str(tmp_path / "out"))
 
 
+def test_files_may_have_an_index_but_must_share_their_header(spark, tmp_path):
+    (tmp_path / "first.csv").write_text(",ID,OrderID\n0,a,o1\n")
+    assert rows_of(read_order_lines(spark, str(tmp_path))) == [("a", "o1")]
+    (tmp_path / "second.csv").write_text(",OrderID,ID\n0,o2,b\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_order_lines(spark, str(tmp_path))
+
+
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, set_conf):
     set_conf({"spark.sql.files.maxPartitionBytes": 300, "spark.sql.files.openCostInBytes": 0})
     for name, size in {"long.csv": 500, "short.csv": 7}.items():

@@ -33,6 +33,9 @@ _TYPICAL_RATIO = 20
 _SURE_EVIDENCE = 15
 _WITNESSES_PER_EXAMPLE = 3
 _CALIBRATION_FOLDS = 4
+# Thresholds lie this many bytes apart, about half of what one word saves. Finer ones would
+# follow the lengths of the words in a few examples.
+_THRESHOLD_BYTES = 12
 # zstandard looks for no matches in the last bytes of its input.
 _PADDING = bytes(24)
 
@@ -191,16 +194,17 @@ def _typical_words(tallies: DataFrame, sizes: list[int]) -> DataFrame:
 def _witnesses(uses: DataFrame, typical: DataFrame) -> DataFrame:
     """The typical words that explain examples, as opposed to those that only stand in them.
 
-    Each example names its strongest words. A word stays if it is beyond chance, or if it is
-    the very strongest of several examples.
+    Each example names its strongest words, and those beyond chance stay. So does the very
+    strongest of several toxic examples, since a text needs a reason only to be toxic.
     """
+    explains = (F.col("place") == 1) & (F.col("label") == 1)
     strongest_first = Window.partitionBy("example", "label").orderBy(F.desc("evidence"), "word")
     return (
         join_lookup(uses, typical, "word", "label", how="inner")
         .withColumn("place", F.row_number().over(strongest_first))
         .where(F.col("place") <= _WITNESSES_PER_EXAMPLE)
         .groupBy("word", "label", "evidence")
-        .agg(F.count_if(F.col("place") == 1).alias("explained"))
+        .agg(F.count_if(explains).alias("explained"))
         .where((F.col("evidence") >= _SURE_EVIDENCE) | (F.col("explained") > 1))
     )
 
@@ -208,10 +212,11 @@ def _witnesses(uses: DataFrame, typical: DataFrame) -> DataFrame:
 def _calibrate(outcomes: DataFrame) -> tuple[tuple[float, ...], tuple[float, ...]]:
     """Isotonic regression of the label on the saving, as knots to interpolate between."""
     toxic_weight = F.sum(F.col("weight") * F.col("label"))
-    by_saving = outcomes.groupBy("saving").agg(toxic_weight, F.sum("weight")).collect()
+    threshold = F.col("saving") - F.col("saving") % _THRESHOLD_BYTES
+    by_threshold = outcomes.groupBy(threshold).agg(toxic_weight, F.sum("weight")).collect()
     steps = []
-    for highest, toxic, total in sorted(by_saving):
-        lowest = highest
+    for lowest, toxic, total in sorted(by_threshold):
+        highest = lowest + _THRESHOLD_BYTES - 1
         while steps and steps[-1][2] / steps[-1][3] >= toxic / total:
             lowest, _, more_toxic, more = steps.pop()
             toxic, total = toxic + more_toxic, total + more

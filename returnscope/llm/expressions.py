@@ -1,6 +1,6 @@
 """Column expressions over texts and arrays that stay inside the JVM."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,6 +27,17 @@ def terms(text: Column) -> Column:
     return matches(F.lower(text), TERM)
 
 
+def each_with_following(words: str, offsets: Sequence[int]) -> Column:
+    """A row for each ``place`` of an array, with ``word_<offset>`` for what stands that far on.
+
+    Words beyond the end are null. An empty array gives one row too.
+    """
+    places = F.sequence(F.lit(0), F.greatest(F.size(words) - 1, F.lit(0)))
+    shifted = (F.slice(words, 1 + offset, F.size(words)) for offset in offsets)
+    names = (f"word_{offset}" for offset in offsets)
+    return F.inline_outer(F.arrays_zip(places, *shifted)).alias("place", *names)
+
+
 def positions(array: Column) -> Column:
     """The indexes of an array, from 0."""
     return F.transform(array, lambda _, index: index)

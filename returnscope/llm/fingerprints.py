@@ -3,69 +3,77 @@
 Everything here is made of DataFrame functions and runs in the JVM.
 """
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from returnscope.functions.columns import quoted
 from returnscope.llm.buckets import visit_buckets
-from returnscope.llm.corpus import store
-from returnscope.llm.expressions import let, positions, terms
+from returnscope.llm.corpus import ID, store, whole_text
+from returnscope.llm.expressions import each_with_following, terms
 from returnscope.operators.skew import join_lookup
 
 BITS = 64
 
-# A term weighs its length times the binary digits of its frequency, each up to this.
-_MAX_FACTOR = 15
+# A term weighs its length up to this, times one more for each of these frequencies it reaches.
+_MAX_TERM_LENGTH = 15
+_FREQUENCY_STEPS = (2, 4, 8)
 
 
-def fingerprint(text: Column) -> Column:
-    """The 64-bit SimHash of a whole text. Null and texts without letters or digits give 0.
+def fingerprint_texts(documents: DataFrame, keep: Sequence[str] = (ID,)) -> DataFrame:
+    """For each row, the columns ``keep`` and the 64-bit SimHash of its text as ``fingerprint``.
 
     Long terms weigh more than short ones, which are mostly function words, and repeats count
-    logarithmically. No corpus statistics enter, so fingerprints of different runs compare.
+    logarithmically. No corpus statistics enter, so fingerprints of different runs compare. Null
+    and texts without letters or digits give 0, and repeated rows are all returned.
     """
-
-    def tagged(term: Column) -> Column:
-        length = F.least(F.length(term), F.lit(_MAX_FACTOR))
-        return F.xxhash64(term).bitwiseAND(~_MAX_FACTOR).bitwiseOR(length)
-
-    def weighted(tags: Column) -> Column:
-        def vote(ends: Column, run: Column) -> Column:
-            frequency = ends[run] - F.coalesce(F.get(ends, run - 1), F.lit(-1))
-            digits = F.least(F.log2(frequency + 0.5).cast("int") + 1, F.lit(_MAX_FACTOR))
-            tag = tags[ends[run]]
-            weight = tag.bitwiseAND(_MAX_FACTOR) * digits
-            return F.struct(F.xxhash64(tag).alias("hash"), weight.alias("weight"))
-
-        run_ends = F.filter(positions(tags), lambda i: ~tags[i].eqNullSafe(F.get(tags, i + 1)))
-        return let(run_ends, lambda ends: F.transform(ends, lambda _, run: vote(ends, run)))
-
-    tags = F.sort_array(F.transform(terms(F.coalesce(text, F.lit(""))), tagged))
-    return weighted_majority(let(tags, weighted), _MAX_FACTOR**2)
-
-
-def majority(hashes: Column) -> Column:
-    """The bits that are set in more than half of an array of hashes."""
-
-    def elect(votes: Column) -> Column:
-        return _elect(votes, lambda vote, lanes: lanes(vote), F.size(votes), 8, 1)
-
-    return let(hashes, elect)
-
-
-def weighted_majority(votes: Column, max_weight: int) -> Column:
-    """The bits with a positive balance if each ``hash`` votes for or against by its ``weight``."""
-
-    def tally(vote: Column, lanes: Callable[[Column], Column]) -> Column:
-        return lanes(vote["hash"]) * vote["weight"]
-
-    def elect(votes: Column) -> Column:
-        weight = F.aggregate(votes, F.lit(0).cast("long"), lambda sum_, v: sum_ + v["weight"])
-        return let(weight, lambda total: _elect(votes, tally, total, 16, max_weight))
-
-    return let(votes, elect)
+    texts = split_texts(documents, keep, F.sort_array(terms(whole_text())))
+    # Led by a null, the sorted terms give rows of the one before, the term and some after it.
+    led = F.array_prepend("words", F.lit(None).cast("string"))
+    offsets = [0, 1, *_FREQUENCY_STEPS]
+    rows = texts.withColumn("words", led).select("*", each_with_following("words", offsets))
+    before, term, *later = (F.col(f"word_{offset}") for offset in offsets)
+    frequency_factor = 1 + sum(other.eqNullSafe(term).cast("int") for other in later)
+    weight = F.least(F.length(term), F.lit(_MAX_TERM_LENGTH)) * frequency_factor
+    votes = term.isNotNull() & ~term.eqNullSafe(before)
+    return elect_bits(rows, keep, votes, F.xxhash64(term), weight)
+
+
+def split_texts(documents: DataFrame, keep: Sequence[str], words: Column) -> DataFrame:
+    """Each document's ``words``, with what ``elect_bits`` needs to tell documents apart."""
+    kept = [F.col(quoted(name)).alias(f"kept_{index}") for index, name in enumerate(keep)]
+    return documents.select(*kept, F.xxhash64(whole_text()).alias("content"), words.alias("words"))
+
+
+def elect_bits(
+    rows: DataFrame, keep: Sequence[str], votes: Column, hashed: Column, weight: Column
+) -> DataFrame:
+    """For each document, the bits with a positive balance as its ``fingerprint``.
+
+    ``rows`` come from ``split_texts``, several for each document and numbered by ``place``. Each
+    row that ``votes`` adds its ``weight`` for the set bits of ``hashed`` and subtracts it for the
+    others. Votes are summed where they arise, so only one row for each document is shuffled.
+    """
+    keys = [f"kept_{index}" for index in range(len(keep))]
+    opens = F.col("place") == 0
+    ballots = rows.where(votes | opens).select(
+        *keys,
+        "content",
+        opens.alias("opens"),
+        hashed.alias("hashed"),
+        F.when(votes, weight).otherwise(0).alias("weight"),
+    )
+    ayes = "2 * sum(shiftright(shiftleft(hashed, {0}), 63) & weight) > sum(weight)"
+    bits = ", ".join(f"int({ayes.format(bit)})" for bit in range(BITS))
+    elected = ballots.groupBy(*keys, "content").agg(
+        F.expr(f"bigint(conv(concat({bits}), 2, -10))").alias("fingerprint"),
+        F.count_if("opens").alias("copies"),
+    )
+    # Equal rows have voted together, which changes no majority.
+    repeated = elected.select(*keys, "fingerprint", F.expr("explode(sequence(1, copies))"))
+    return repeated.select(*keys, "fingerprint").toDF(*keep, "fingerprint")
 
 
 def distance(one: Column, other: Column) -> Column:
@@ -110,46 +118,6 @@ def with_near_counts(prints: DataFrame, radius: int = 3, blocks: int = 6) -> Dat
     return counted.withColumn("n_near", F.coalesce("n_near", F.lit(0)))
 
 
-def _elect(
-    votes: Column, tally: Callable, total: Column, lane_bits: int, max_weight: int
-) -> Column:
-    """Set the bits that get more than half of ``total``.
-
-    One long holds a counter in each lane of ``lane_bits``, so one addition counts several bits.
-    The votes are summed in runs that are too short for a lane to overflow.
-    """
-    run = (2 ** (lane_bits - 1) - 1) // max_weight
-    lowest_bits = sum(1 << bit for bit in range(0, BITS, lane_bits))
-    zero = F.lit(0).cast("long")
-
-    def count_lanes(part: Column, shift: int) -> Column:
-        def lanes(value: Column) -> Column:
-            return F.shiftrightunsigned(value, shift).bitwiseAND(lowest_bits)
-
-        return F.aggregate(part, zero, lambda sum_, vote: sum_ + tally(vote, lanes))
-
-    def count_run(first: Column) -> Column:
-        return let(
-            F.slice(votes, first + 1, run),
-            lambda part: F.array(*(count_lanes(part, shift) for shift in range(lane_bits))),
-        )
-
-    def decide(counters: Column, bit: Column) -> Column:
-        def lane(packed: Column) -> Column:
-            shift = bit % lane_bits
-            moved = F.call_function("shiftright", packed[shift], bit - shift)
-            return moved.bitwiseAND(2**lane_bits - 1)
-
-        ayes = F.aggregate(counters, zero, lambda sum_, packed: sum_ + lane(packed))
-        return F.call_function("shiftleft", (2 * ayes > total).cast("long"), bit)
-
-    every_bit = F.sequence(F.lit(0), F.lit(BITS - 1))
-    return let(
-        F.transform(F.sequence(F.lit(0), F.size(votes), F.lit(run)), count_run),
-        lambda runs: F.aggregate(every_bit, zero, lambda bits, b: bits.bitwiseOR(decide(runs, b))),
-    )
-
-
 def _table_masks(radius: int, blocks: int) -> list[int]:
     """For each table, the bits that its permutation moves to the front, as a signed long."""
     if not 0 <= radius < blocks <= BITS:

@@ -9,6 +9,7 @@ is its cell, an XOR fold of its bits. One row of a cell and a fingerprint stands
 of that fingerprint in that cell, and the receiving task spells them out.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
@@ -23,35 +24,33 @@ from pyspark.sql import functions as F
 
 from returnscope.llm.batches import offsets_of
 from returnscope.llm.components import label_components
-from returnscope.llm.corpus import ID, TEXT, store, unused_name
-from returnscope.llm.expressions import let, matches
-from returnscope.llm.fingerprints import BITS, distance, majority
+from returnscope.llm.corpus import ID, TEXT, store, unused_name, whole_text
+from returnscope.llm.expressions import each_with_following, matches
+from returnscope.llm.fingerprints import BITS, distance, elect_bits, split_texts
 
 _WORD = r"[^\x20\x09-\x0D]+"
 # The variants that a task spells out at a time, on average.
 _CELL_VARIANTS = 2**18
 
 
-def shingle_fingerprint(text: Column, shingle_words: int = 3) -> Column:
-    """The majority bits of the XXH64 hashes of a text's word shingles, repeats included.
+def fingerprint_shingles(
+    documents: DataFrame, shingle_words: int = 3, keep: Sequence[str] = (ID,)
+) -> DataFrame:
+    """For each row, ``keep`` and the majority bits of the XXH64 hashes of its word shingles.
 
-    A to Z are lowered, and words are what stands between ASCII white space. Fewer words than
-    ``shingle_words`` make one shingle. No words, or null, give 0.
+    A to Z are lowered, words are what stands between ASCII white space, and repeated shingles all
+    vote. Fewer words than ``shingle_words`` make one shingle. No words, or null, give 0.
     """
-    text = F.coalesce(text, F.lit(""))
+    text = whole_text()
     # ``lower`` is much faster than ``translate``, and does the same to ASCII.
     lowered = F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(
         F.translate(text, ascii_uppercase, ascii_lowercase)
     )
-
-    def hashes(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - shingle_words + 1, F.lit(1)))
-        return F.transform(
-            F.slice(starts, 1, F.size(words)),
-            lambda start: F.xxhash64(F.concat_ws(" ", F.slice(words, start, shingle_words))),
-        )
-
-    return majority(let(matches(lowered, _WORD), hashes))
+    texts = split_texts(documents, keep, matches(lowered, _WORD))
+    rows = texts.select("*", each_with_following("words", range(shingle_words)))
+    words = [F.col(f"word_{offset}") for offset in range(shingle_words)]
+    is_shingle = F.when(F.col("place") == 0, words[0]).otherwise(words[-1]).isNotNull()
+    return elect_bits(rows, keep, is_shingle, F.xxhash64(F.concat_ws(" ", *words)), F.lit(1))
 
 
 def group_near_duplicates(
@@ -63,9 +62,10 @@ def group_near_duplicates(
     that links lead to. Null and blank texts share the fingerprint 0. Repeated rows are all
     returned. A null id names no component, unless there is no other.
     """
-    prints, groups = _fingerprint_groups(documents, F.col(ID), shingle_words, max_distance)
-    labelled = prints.join(groups, "node")
-    return labelled.select("key", "node", "component_id").toDF(ID, "fingerprint", "component_id")
+    prints = store(fingerprint_shingles(documents, shingle_words))
+    groups = _groups(prints, F.col(ID), max_distance).withColumnRenamed("node", "fingerprint")
+    # Both sides are stored, which lets Spark split this join at a much repeated fingerprint.
+    return prints.join(groups, "fingerprint").select(ID, "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -75,14 +75,19 @@ def drop_near_duplicates(
 
     Exactly one stays even if ids are repeated or null; a null id comes last.
     """
-    key = F.struct(F.isnull(ID).alias("unnamed"), F.col(ID), F.xxhash64(TEXT).alias("content"))
-    _, groups = _fingerprint_groups(documents, key, shingle_words, max_distance)
+
+    def key(content: Column) -> Column:
+        return F.struct(F.isnull(ID).alias("unnamed"), F.col(ID), content.alias("content"))
+
+    texts = documents.select(ID, TEXT, F.xxhash64(TEXT).alias("content"))
+    prints = store(fingerprint_shingles(texts, shingle_words, keep=[ID, "content"]))
+    groups = _groups(prints, key(F.col("content")), max_distance)
     row, place = unused_name(documents, "_row"), unused_name(documents, "_place")
     kept = groups.where("first_id = component_id").select(F.col("first_id").alias(row))
     # Spark cuts repeats of a row down to one before the shuffle, which the join then reuses.
     first = F.row_number().over(Window.partitionBy(row).orderBy(F.lit(0)))
-    single = documents.withColumn(row, key).withColumn(place, first).where(F.col(place) == 1)
-    return single.join(kept, row, "left_semi").drop(row, place)
+    numbered = documents.withColumn(row, key(F.xxhash64(TEXT))).withColumn(place, first)
+    return numbered.where(F.col(place) == 1).join(kept, row, "left_semi").drop(row, place)
 
 
 def linking_pairs(prints: DataFrame, max_distance: int = 3) -> DataFrame:
@@ -120,18 +125,11 @@ def linking_pairs(prints: DataFrame, max_distance: int = 3) -> DataFrame:
     return collisions.distinct().where(distance(F.col("one"), F.col("other")) <= max_distance)
 
 
-def _fingerprint_groups(
-    documents: DataFrame, key: Column, shingle_words: int, max_distance: int
-) -> tuple[DataFrame, DataFrame]:
-    """Each row's ``key`` and fingerprint ``node``, and each distinct node's component.
-
-    Both are stored, which lets Spark split a join of them at a much repeated fingerprint.
-    """
-    node = shingle_fingerprint(F.col(TEXT), shingle_words)
-    prints = store(documents.select(key.alias("key"), node.alias("node")))
-    nodes = store(prints.groupBy("node").agg(F.min("key").alias("first_id")))
-    links = linking_pairs(nodes.select("node"), max_distance)
-    return prints, store(label_components(nodes, links))
+def _groups(prints: DataFrame, name: Column, max_distance: int) -> DataFrame:
+    """Each distinct fingerprint as a ``node``, with the least ``name`` of it and of its group."""
+    equal = prints.groupBy(F.col("fingerprint").alias("node"))
+    nodes = store(equal.agg(F.min(name).alias("first_id")))
+    return store(label_components(nodes, linking_pairs(nodes.select("node"), max_distance)))
 
 
 def _flips(radius: int) -> np.ndarray:

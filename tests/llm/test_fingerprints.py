@@ -20,10 +20,8 @@ from tests.llm.samples import documents, odd_rows, prose
 def expected_fingerprint(text):
     votes = []
     for term, count in Counter(regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())).items():
-        length = min(len(term), 15)
-        tag = xxhash.xxh64_intdigest(term.encode(), 42) & ~15 | length
-        spread = xxhash.xxh64_intdigest(tag.to_bytes(8, "little"), 42)
-        votes.append((spread, length * min(count.bit_length(), 15)))
+        weight = min(len(term), 15) * min(count.bit_length(), 4)
+        votes.append((xxhash.xxh64_intdigest(term.encode(), 42), weight))
     return elected(votes)
 
 
@@ -38,8 +36,8 @@ def clustered_values():
 
 def test_weighted_terms_vote_on_each_bit_inside_the_jvm(spark, capsys):
     rows = [*odd_rows(), (0, "incomprehensibilities " * 40_000 + prose(5))]
-    found = documents(spark, rows).select("doc_id", fingerprints.fingerprint(F.col("text")))
-    assert_same_rows(found, [(name, expected_fingerprint(text)) for name, text in rows])
+    found = fingerprints.fingerprint_texts(documents(spark, rows), keep=["doc_id", "a.b"])
+    assert_same_rows(found, [(name, "extra", expected_fingerprint(text)) for name, text in rows])
     found.explain()
     assert "Python" not in capsys.readouterr().out
 
@@ -47,9 +45,9 @@ def test_weighted_terms_vote_on_each_bit_inside_the_jvm(spark, capsys):
 def test_likeness_falls_as_texts_drift_apart(spark):
     own, other = prose(1, 400).split(), prose(2, 400, "south").split()
     texts = [" ".join(other[:changed] + own[changed:]) for changed in (0, 8, 200, 400)]
-    original = fingerprints.fingerprint(F.lit(texts[0]))
-    likeness = fingerprints.likeness(original, fingerprints.fingerprint(F.col("text")))
-    (same,), (near,), (half,), (far,) = rows_of(documents(spark, [*enumerate(texts)]).select(likeness))
+    prints = fingerprints.fingerprint_texts(documents(spark, [*enumerate(texts)])).orderBy("doc_id")
+    likeness = fingerprints.likeness(F.lit(prints.first().fingerprint), F.col("fingerprint"))
+    (same,), (near,), (half,), (far,) = rows_of(prints.select(likeness))
     assert 1 == same >= near > 0.85 > half > far
 
 
@@ -78,7 +76,7 @@ def test_a_crowded_bucket_comes_in_small_tiles(spark):
 
 
 def test_no_fingerprints_or_too_few_blocks(spark):
-    nothing = local_frame(spark, [], "fingerprint long")
+    nothing = fingerprints.fingerprint_texts(documents(spark, []))
     assert fingerprints.with_near_counts(nothing).isEmpty()
     with pytest.raises(ValueError, match="more blocks"):
         fingerprints.near_pairs(nothing, radius=4, blocks=4)

@@ -12,6 +12,9 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Token ids are stored as bytes of little-endian unsigned 32-bit integers, as trainers read them.
+TOKEN_TYPE = np.dtype("<u4")
+
 # A task works on this much text at a time, which bounds its memory.
 _SLICE_BYTES = 4 * 2**20
 _REMEMBERED_WORDS = 2**19
@@ -60,6 +63,13 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def binary_array(numbers: np.ndarray, offsets) -> pa.Array:
+    """The bytes of the runs of ``numbers`` between consecutive ``offsets``, without a copy."""
+    bounds = (np.asarray(offsets) * numbers.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(numbers)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
 def hash_words(words: pa.Array) -> np.ndarray:
     """A 64-bit hash of each word."""
     encoded = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
@@ -87,8 +97,10 @@ class Words:
     def of(cls, words: pa.Array, offsets: np.ndarray) -> Self:
         """From all occurrences in order, leaving out empty ones."""
         present = pc.binary_length(words).to_numpy() > 0
-        coded = words.filter(present).dictionary_encode()
-        return cls(coded.dictionary, coded.indices.to_numpy(), offsets_of(present)[offsets])
+        if not present.all():
+            words, offsets = words.filter(present), offsets_of(present)[offsets]
+        coded = words.dictionary_encode()
+        return cls(coded.dictionary, coded.indices.to_numpy(), offsets.astype(np.int64))
 
     @classmethod
     def between_spaces(cls, texts: pa.Array) -> Self:

@@ -16,13 +16,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from returnscope.llm.batches import BatchFunction, WordMemo, Words, offsets_of, slices
+from returnscope.llm.batches import (
+    TOKEN_TYPE,
+    BatchFunction,
+    WordMemo,
+    Words,
+    binary_array,
+    offsets_of,
+    slices,
+)
 from returnscope.llm.corpus import ID, TEXT, store, unused_name, whole_text
 from returnscope.operators.frames import local_frame
 
-# Token ids are stored as little-endian unsigned 32-bit integers.
-TOKEN_TYPE = np.dtype("<u4")
-
 # The tokenizer keeps much bookkeeping for each token, so it is given little text at a time.
 _ENCODED_BYTES = 2**13
 _SHARDS_PER_TASK = 4
@@ -198,14 +203,12 @@ def _pieces(names: pa.Array, tokens: pa.ListArray, capacity: int, end_id: int) -
     owner = np.repeat(np.arange(len(sizes)), piece_counts)
     piece = np.arange(len(owner)) - offsets_of(piece_counts)[owner]
     length = np.minimum(sizes[owner] - piece * capacity, capacity)
-    bounds = (offsets_of(length) * TOKEN_TYPE.itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(stream)]
     return pa.record_batch(
         {
             ID: names.take(owner),
             "piece": piece.astype(np.int32),
             "start": piece * capacity,
             "length": length,
-            "token_ids": pa.Array.from_buffers(pa.binary(), len(owner), buffers),
+            "token_ids": binary_array(stream, offsets_of(length)),
         }
     )

@@ -8,7 +8,6 @@ only ranks, so there an edge costs the merges that build its piece, and paths ar
 their sorted merges. The best path makes the earliest merges, which is what BPE itself does.
 """
 
-import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -21,9 +20,17 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from returnscope.llm.batches import Words, map_texts, slices, utf8_bytes
+from returnscope.llm.batches import (
+    TOKEN_TYPE,
+    Words,
+    binary_array,
+    hash_words,
+    map_texts,
+    slices,
+    utf8_bytes,
+)
 from returnscope.llm.corpus import ID, TEXT, store, unused_name, whole_text
-from returnscope.llm.expressions import let, matches
+from returnscope.llm.expressions import let, matches, positions
 from returnscope.llm.vocabulary import SPACE_MARK, PieceVocabulary
 from returnscope.operators.frames import local_frame
 from returnscope.operators.skew import join_lookup
@@ -32,16 +39,23 @@ from returnscope.operators.skew import join_lookup
 MAX_WORD_BYTES = 1024
 
 _WORDS_PER_TASK = 25_000
-# A merge is coded as its rank times this, plus its place in the word.
-_PLACES = 2**16
-_NO_MORE_MERGES = 2**62
 _COMPRESSED_SLICE_BYTES = 2**21
+_TEXT_SLICE_BYTES = 2**23
+
+# A path is one sorted array of longs, since Spark copies the state of a fold at every step. It
+# holds the path's cost and then its pieces. A merge is coded as rank * _RANK + place * _PLACE, a
+# log-probability as a whole number of _NAT, and a piece as _PIECE + place * _PLACE + id.
+_PLACE = 2**24
+_RANK = 2**36
+_PIECE = 2**62
+_NAT = 2**32
+_NO_ID = _PLACE - 1
 
 
 def encode(
     documents: DataFrame, vocabulary: PieceVocabulary, common_words: int = 2**19
 ) -> DataFrame:
-    """The documents with ``token_ids`` in place of ``text``.
+    """The documents with ``token_ids``, bytes of ``TOKEN_TYPE``, in place of ``text``.
 
     The ids are those of SentencePiece itself, except that no piece spans the cuts in an
     unbroken run of over ``MAX_WORD_BYTES``. Null and empty texts have no ids, and each of
@@ -54,56 +68,79 @@ def encode(
     counts = store(partial.groupBy("word").agg(F.sum("count").alias("count")))
     lexicon = store(segment_words(counts, vocabulary))
     is_common = F.col("count") >= _least_common_count(counts, common_words)
-    common = lexicon.where(is_common).select("word", "token_ids").toArrow().combine_chunks()
-    shared = documents.sparkSession.sparkContext.broadcast(common)
+    common = lexicon.where(is_common).select("word", "ids").toArrow()
+    common = common.append_column("hash", [hash_words(common["word"].combine_chunks())])
+    shared = documents.sparkSession.sparkContext.broadcast(common.sort_by("hash"))
+
+    def common_among(words: pa.Array) -> pa.Table:
+        """A few rows of the common words, among them all that ``words`` holds."""
+        rows = np.searchsorted(shared.value["hash"].to_numpy(), np.sort(hash_words(words)))
+        return shared.value.select(["word", "ids"]).take(rows[rows < len(shared.value)])
 
     def rare_words(texts: pa.Array) -> pa.Array:
         words = splitter.split(texts)
-        is_known = pc.is_in(words.distinct, shared.value["word"]).to_numpy(zero_copy_only=False)
-        rare = np.flatnonzero(~is_known[words.codes])
+        is_known = pc.is_in(words.distinct, common_among(words.distinct)["word"])
+        rare = np.flatnonzero(~is_known.to_numpy(zero_copy_only=False)[words.codes])
         bounds = np.searchsorted(rare, words.offsets)
         return pa.ListArray.from_arrays(bounds, words.distinct.take(words.codes[rare]))
 
     def assemble(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for compressed, entries in batches:
             for part in slices(compressed, _COMPRESSED_SLICE_BYTES):
-                own = pa.Table.from_arrays(entries[part].flatten().flatten(), ["word", "token_ids"])
-                known = pa.concat_tables([shared.value, own.cast(shared.value.schema)])
                 texts = _decompress(compressed[part])
-                for some in slices(texts):
+                for some in slices(texts, _TEXT_SLICE_BYTES):
                     words = splitter.split(texts[some])
-                    ids = known["token_ids"].take(pc.index_in(words.distinct, known["word"]))
-                    yield words.expand(ids.combine_chunks())
+                    known = common_among(words.distinct)
+                    own = pa.table(entries[part][some].flatten().flatten(), known.column_names)
+                    known = pa.concat_tables([known, own.cast(known.schema)])
+                    by_word = known["ids"].take(pc.index_in(words.distinct, known["word"]))
+                    ids = words.expand(by_word.combine_chunks())
+                    yield binary_array(ids.values.to_numpy().astype(TOKEN_TYPE), ids.offsets)
 
     key, found = unused_name(documents, "_document"), unused_name(documents, "_rare_words")
     keyed = documents.withColumn(key, F.xxhash64(ID, TEXT))
     wanted = F.array_distinct(map_texts(F.col(TEXT), lambda: rare_words, "array<string>"))
     requests = keyed.select(key, F.explode(wanted).alias("word"))
-    entries = F.collect_set(F.struct("word", "token_ids")).alias(found)
+    entries = F.collect_set(F.struct("word", "ids")).alias(found)
     answers = store(requests.join(lexicon.where(~is_common), "word").groupBy(key).agg(entries))
     # Texts cross the shuffle compressed, which takes a third off what its own codec leaves.
     travelling = keyed.withColumn(TEXT, map_texts(F.col(TEXT), lambda: _compress, "binary"))
-    token_ids = F.arrow_udf(assemble, "array<int>")(TEXT, found)
+    token_ids = F.arrow_udf(assemble, "binary")(TEXT, found)
     encoded = travelling.join(answers, key, "left").withColumn("token_ids", token_ids)
     return encoded.drop(key, found, TEXT)
 
 
 def decode(token_ids: Column, vocabulary: PieceVocabulary) -> Column:
-    """The text of an array of ids; null for null.
+    """The text of ids that are stored as ``encode`` stores them; null is read as no ids.
 
-    Control ids and nulls give nothing, broken byte sequences give U+FFFD, and an id outside the
-    vocabulary is an error. As in SentencePiece, a U+2581 of the original comes back as a space.
+    Control ids give nothing, broken byte sequences give U+FFFD, and an id outside the vocabulary
+    is an error. As in SentencePiece, a U+2581 of the original comes back as a space.
     """
-    # Latin-1 has one character for each byte, so pieces of characters can be joined as text.
-    surfaces = json.dumps([surface.decode("latin-1") for surface in vocabulary.surfaces])
-    table = F.from_json(F.lit(surfaces), "array<string>")
-    joined = F.array_join(F.transform(token_ids, lambda number: table[number]), "")
-    text = F.make_valid_utf8(F.encode(joined, "ISO-8859-1").cast("string"))
-    return let(text, lambda t: F.substr(t, F.startswith(t, F.lit(" ")).cast("int") + 1))
+    surfaces = pa.array(vocabulary.surfaces, pa.binary())
+    # Whether an id, as the first of a text, begins with the space that encoding put before it.
+    is_spaced = np.zeros(len(surfaces), bool)
+    is_spaced[[piece.id for piece in vocabulary.pieces if piece.text.startswith(" ")]] = True
+
+    def spell(stored: pa.Array) -> pa.Array:
+        data, bounds = utf8_bytes(stored)
+        ids = data.view(TOKEN_TYPE)
+        joined, piece_starts = utf8_bytes(surfaces.take(ids))
+        cuts = piece_starts[bounds // TOKEN_TYPE.itemsize]
+        first_pieces = np.searchsorted(piece_starts, cuts[:-1], "right") - 1
+        starts = cuts[:-1] + np.append(is_spaced[ids], False)[first_pieces]
+        texts = (str(joined[start:end], errors="replace") for start, end in zip(starts, cuts[1:]))
+        return pa.array(texts, pa.string())
+
+    def spell_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            stored = batch.cast(pa.binary()).fill_null(b"")
+            yield from (spell(stored[part]) for part in slices(stored))
+
+    return F.arrow_udf(spell_all, "string")(token_ids)
 
 
 def segment_words(words: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
-    """Add ``token_ids``, the best path through each distinct, non-empty ``word``.
+    """Add ``ids``, the best path through each distinct, non-empty ``word``.
 
     ``words`` holds ``word`` and ``count``. A character that is no piece becomes its bytes.
     """
@@ -119,12 +156,16 @@ def segment_words(words: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
         "piece", F.substr("word", F.col("end") - F.col("size") + 1, "size")
     )
     matched = join_lookup(substrings, _piece_table(spark, vocabulary), "piece")
-    edges = matched.where("id IS NOT NULL OR size = 1")
-    lattices = edges.groupBy("word", "count").agg(
-        F.collect_list(F.struct("end", "size", "id", "cost")).alias("edges")
+    edge = F.struct(
+        (F.col("end") * _RANK + F.col("size").cast("long") * _PLACE).alias("turn"),
+        (F.col("size") - 1).alias("back"),
+        ((F.col("end") - F.col("size")).cast("long") * _PLACE).alias("place"),
+        F.coalesce("codes", F.array(F.lit(_PIECE + _NO_ID))).alias("codes"),
     )
-    path = _best_path(F.col("word"), F.col("edges"), longest, vocabulary)
-    return lattices.select("word", "count", path.alias("token_ids"))
+    edges = matched.where("codes IS NOT NULL OR size = 1").select("word", "count", edge.alias("edge"))
+    lattices = edges.groupBy("word", "count").agg(F.collect_list("edge").alias("edges"))
+    path = _best_path(F.col("edges"), _is_ranked(vocabulary))
+    return lattices.select("word", "count", _ids(path, F.col("word"), vocabulary).alias("ids"))
 
 
 def _is_ranked(vocabulary: PieceVocabulary) -> bool:
@@ -133,14 +174,16 @@ def _is_ranked(vocabulary: PieceVocabulary) -> bool:
 
 
 def _piece_table(spark: SparkSession, vocabulary: PieceVocabulary) -> DataFrame:
-    """The ``id`` and the ``cost`` of every ``piece`` that the model can produce."""
-    if not _is_ranked(vocabulary):
-        rows = ((piece.text, piece.id, -piece.score) for piece in vocabulary.pieces)
-        return store(local_frame(spark, rows, "piece string, id int, cost double"))
-    ranks = {piece.text: -int(piece.score) for piece in vocabulary.pieces}
-    built = ((piece.text, piece.id, _merges(piece.text, ranks)) for piece in vocabulary.pieces)
-    rows = ((text, number, cost) for text, number, cost in built if len(cost) == len(text) - 1)
-    return store(local_frame(spark, rows, "piece string, id int, cost array<long>"))
+    """For every ``piece`` that the model can produce, the ``codes`` of the path of it alone."""
+    if _is_ranked(vocabulary):
+        _, order = np.unique([-piece.score for piece in vocabulary.pieces], return_inverse=True)
+        ranks = dict(zip((piece.text for piece in vocabulary.pieces), order.tolist(), strict=True))
+        built = ((piece, _merges(piece.text, ranks)) for piece in vocabulary.pieces)
+        costs = ((piece, merges) for piece, merges in built if len(merges) == len(piece.text) - 1)
+    else:
+        costs = ((piece, [int(-piece.score * _NAT)]) for piece in vocabulary.pieces)
+    rows = ((piece.text, [*cost, _PIECE + piece.id]) for piece, cost in costs)
+    return store(local_frame(spark, rows, "piece string, codes array<long>"))
 
 
 def _merges(piece: str, ranks: dict[str, int]) -> list[int]:
@@ -152,41 +195,64 @@ def _merges(piece: str, ranks: dict[str, int]) -> list[int]:
         if not options:
             return merges
         rank, index = min(options)
-        merges.append(rank * _PLACES + cuts[index])
+        merges.append(rank * _RANK + cuts[index] * _PLACE)
         del cuts[index + 1]
 
 
-def _best_path(word: Column, edges: Column, longest: int, vocabulary: PieceVocabulary) -> Column:
-    """Viterbi. The state holds the best paths to the last ``longest`` places, latest first."""
-    by_merges = _is_ranked(vocabulary)
+def _best_path(edges: Column, by_merges: bool) -> Column:
+    """Viterbi. The state holds the best paths to the last few places, the latest first."""
 
-    def path(cost: Column, ids: Column) -> Column:
-        return F.struct(cost.alias("cost"), ids.alias("ids"))
-
-    def byte_ids(character: Column) -> Column:
-        return F.transform(
-            matches(F.hex(character), ".."),
-            lambda byte: F.conv(byte, 16, 10).cast("int") + vocabulary.first_byte_id,
-        )
+    def joined(*arrays: Column) -> Column:
+        return F.flatten(F.array(*arrays))
 
-    def extend(before: Column, edge: Column) -> Column:
+    def extend(paths: Column, edge: Column) -> Column:
+        before, codes = paths[edge["back"]], edge["codes"]
+        with_piece = F.array_append(before, F.element_at(codes, -1) + edge["place"])
         if by_merges:
-            placed = F.transform(edge["cost"], lambda merge: merge + (edge["end"] - edge["size"]))
-            cost = F.sort_array(F.concat(placed, before["cost"]))
+            merged = F.sort_array(joined(before, F.transform(codes, lambda c: c + edge["place"])))
         else:
-            cost = before["cost"] + edge["cost"]
-        fallback = byte_ids(F.substr(word, edge["end"], F.lit(1)))
-        ids = F.when(edge["id"].isNull(), fallback).otherwise(F.array(edge["id"]))
-        return path(F.coalesce(cost, before["cost"]), F.concat(before["ids"], ids))
+            merged = joined(F.array(before[0] + codes[0]), F.slice(with_piece, 2, F.size(before)))
+        return F.when(F.size(codes) == 1, with_piece).otherwise(merged)
+
+    def fold(turns: Column, reach: Column) -> Column:
+        def advance(paths: Column, arriving: Column) -> Column:
+            extended = F.transform(arriving, lambda edge: extend(paths, edge))
+            return joined(F.array(F.array_min(extended)), F.slice(paths, 1, reach))
+
+        def by_end(ordered: Column, firsts: Column) -> Column:
+            def arriving(first: Column, end: Column) -> Column:
+                following = F.coalesce(F.get(firsts, end + 1), F.size(ordered))
+                return F.slice(ordered, first + 1, following - first)
+
+            return F.transform(firsts, arriving)
+
+        # Sorted by end and size, the edges of each end begin with its single character.
+        steps = let(
+            F.transform(turns, lambda turn: edges[(turn % _PLACE).cast("int")]),
+            lambda ordered: let(
+                F.filter(positions(ordered), lambda index: ordered[index]["back"] == 0),
+                lambda firsts: by_end(ordered, firsts),
+            ),
+        )
+        return F.aggregate(steps, F.array(F.array(F.lit(0).cast("long"))), advance)[0]
+
+    turns = F.sort_array(F.transform(edges, lambda edge, index: edge["turn"] + index))
+    return let(F.array_max(edges["back"]), lambda reach: fold(turns, reach))
+
+
+def _ids(path: Column, word: Column, vocabulary: PieceVocabulary) -> Column:
+    """The ids of a path's pieces, with bytes for the characters that have none."""
 
-    def advance(paths: Column, end: Column) -> Column:
-        arriving = F.filter(edges, lambda edge: edge["end"] == end)
-        best = F.array_min(F.transform(arriving, lambda e: extend(paths[e["size"] - 1], e)))
-        return F.concat(F.array(best), F.slice(paths, 1, longest - 1))
+    def ids_of(code: Column) -> Column:
+        character = F.substr(word, (code % _RANK / _PLACE).cast("int") + 1, F.lit(1))
+        as_bytes = F.transform(
+            matches(F.hex(character), ".."),
+            lambda byte: F.conv(byte, 16, 10).cast("int") + vocabulary.first_byte_id,
+        )
+        number = (code % _PLACE).cast("int")
+        return F.when(number == _NO_ID, as_bytes).otherwise(F.array(number))
 
-    free = F.array(F.lit(_NO_MORE_MERGES)) if by_merges else F.lit(0.0)
-    start = F.array(path(free, F.array().cast("array<int>")))
-    return F.aggregate(F.sequence(F.lit(1), F.length(word)), start, advance)[0]["ids"]
+    return F.flatten(F.transform(F.filter(path, lambda code: code >= _PIECE), ids_of))
 
 
 def _least_common_count(counts: DataFrame, most_words: int) -> int:
@@ -238,7 +304,7 @@ class _Splitter:
         """How often each word occurs in each slice of the texts."""
         for batch in batches:
             texts = batch[TEXT].cast(pa.string())
-            for part in slices(texts):
+            for part in slices(texts, _TEXT_SLICE_BYTES):
                 words = self.split(texts[part])
                 yield pa.record_batch({"word": words.distinct, "count": np.bincount(words.codes)})
 

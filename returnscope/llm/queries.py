@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from returnscope.llm import embedding_dedup, packing, piece_encoding, privacy, simhash_dedup
+from returnscope.llm.batches import TOKEN_TYPE
 from returnscope.llm.corpus import ID, TEXT, in_fold, whole_text
 from returnscope.llm.fingerprints import as_hex
 from returnscope.llm.language import LanguageIdentifier
@@ -78,14 +79,14 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentencepiece_ids(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Each text's SentencePiece ids, and whether decoding them gives the text back."""
+    """Each text's SentencePiece ids, 32-bit little-endian, and whether they decode to the text."""
     vocabulary = PieceVocabulary.load(tokenizer_file(PIECE_MODEL, tokenizer_dir))
     documents = tables.read(spark, data_dir, DOCUMENTS)
     documents = documents.select(ID, TEXT, F.xxhash64(whole_text()).alias("checksum"))
     decoded = piece_encoding.decode(F.col("token_ids"), vocabulary)
     return piece_encoding.encode(documents, vocabulary).select(
         ID,
-        F.size("token_ids").cast("long").alias("n_tokens"),
+        (F.length("token_ids") / TOKEN_TYPE.itemsize).cast("long").alias("n_tokens"),
         "token_ids",
         (F.xxhash64(decoded) == F.col("checksum")).alias("round_trip"),
     )

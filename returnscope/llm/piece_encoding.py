@@ -162,7 +162,7 @@ def segment_words(words: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
         ((F.col("end") - F.col("size")).cast("long") * _PLACE).alias("place"),
         F.coalesce("codes", F.array(F.lit(_PIECE + _NO_ID))).alias("codes"),
     )
-    edges = matched.where("codes IS NOT NULL OR size = 1").select("word", "count", edge.alias("edge"))
+    edges = matched.where("codes IS NOT NULL OR size = 1").withColumn("edge", edge)
     lattices = edges.groupBy("word", "count").agg(F.collect_list("edge").alias("edges"))
     path = _best_path(F.col("edges"), _is_ranked(vocabulary))
     return lattices.select("word", "count", _ids(path, F.col("word"), vocabulary).alias("ids"))

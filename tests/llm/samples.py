@@ -35,8 +35,8 @@ CLASHING_NAMES = (
 def prose(seed: int, words: int = 60, language: str = "north") -> str:
     """Words made of a language's syllables."""
     chance = random.Random(seed)
-    syllables = SYLLABLES[language]
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
+    spellings = (chance.choices(SYLLABLES[language], k=chance.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, spellings))
 
 
 def odd_rows() -> list[tuple]:

@@ -95,7 +95,7 @@ def test_nothing_to_learn_from(spark, kind, score):
 
 
 def test_the_sample_is_bounded_for_each_class(spark):
-    texts = spark.range(5_000).selectExpr("id AS doc_id", "string(id) AS text", "int(id < 20) AS rare")
+    texts = spark.range(5_000).selectExpr("id doc_id", "string(id) text", "int(id < 20) rare")
     examples = labelled_examples(texts, texts, "rare", per_class=100)
     sizes = Counter(rows_of(examples.select("label", "weight")))
     assert sizes[1, 1.0] == 20 and 60 < sizes[0, 49.8] < 140

@@ -60,7 +60,8 @@ def test_pairs_at_the_threshold_meet_and_strangers_hardly_do(vectors):
 def test_links_and_components_equal_those_of_all_pairs(spark):
     random = np.random.default_rng(2)
     centres = random.normal(size=(150, 24))
-    crowds = [centres[n] + spread * random.normal(size=(60, 24)) for n, spread in enumerate((0, 0.02, 0.15))]
+    spreads = enumerate((0, 0.02, 0.15))
+    crowds = [centres[n] + spread * random.normal(size=(60, 24)) for n, spread in spreads]
     chain = centres[3] + np.cumsum(0.2 * random.normal(size=(20, 24)), axis=0)
     odd = [None, [], [0.0] * 24, [0.0] * 24, [1.0, None], [1.0, None], [math.nan], [math.inf]]
     odd += [[math.inf], [1.0, 2.0], [2.0, 4.0], [1.0, 2.0, 0.0], [-1.0, -2.0], [1e-30, 2e-30]]

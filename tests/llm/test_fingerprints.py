@@ -30,7 +30,7 @@ def clustered_values():
     chance = random.Random(1)
     centres = [0, -1, *(chance.getrandbits(64) for _ in range(20))]
     picks = [(chance.choice(centres), range(64)) for _ in range(200)] + [(7, range(0, 64, 6))] * 500
-    flips = (sum(1 << bit for bit in chance.sample(bits, chance.randint(0, 4))) for _, bits in picks)
+    flips = (sum(1 << n for n in chance.sample(bits, chance.randint(0, 4))) for _, bits in picks)
     return [signed(centre ^ flip) for (centre, _), flip in zip(picks, flips, strict=True)]
 
 

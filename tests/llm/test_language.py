@@ -37,7 +37,8 @@ def segmentations(data, ids):
 
 def test_the_score_is_the_posterior_over_all_segmentations(spark, model):
     ids = {surface: number for number, surface in enumerate(model.surfaces)}
-    tables = [*np.exp(model.log_probabilities), np.full(len(model.surfaces), 1 / len(model.surfaces))]
+    uniform = np.full(len(model.surfaces), 1 / len(model.surfaces))
+    tables = [*np.exp(model.log_probabilities), uniform]
     texts = ["a", "st", "Ez, ou", "ñaer", "漢 ein"]
     for text, (name, score) in zip(texts, predictions(spark, model, texts), strict=True):
         words = [f" {word}".encode() for word in text.lower().replace(",", "").split()]

@@ -65,7 +65,7 @@ def test_the_search_takes_any_number_of_pieces():
 
 def test_a_common_length_is_placed_by_several_tasks(spark, set_conf):
     set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    pieces = spark.range(6_000).selectExpr("IF(id % 3 > 0, 7, 1 + id % 100) AS length", "1 AS first")
+    pieces = spark.range(6_000).selectExpr("IF(id % 3 > 0, 7, 1 + id % 100) length", "1 AS first")
     packed = packing.pack(pieces.withColumn("offset", F.lit("stale")), capacity=100)
     total = sum(length for length, _ in rows_of(pieces))
     assert count_gapless_sequences(packed, 100) <= 1.02 * total / 100

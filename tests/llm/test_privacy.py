@@ -40,7 +40,8 @@ def plain_spans(text):
 
 def letters():
     """Quorra writes from one address. Velm is often, but not only, near it."""
-    texts = [f"{prose(n, 5)} Quorra wrote from q@example.org in Velm {prose(-n, 5)}" for n in range(9)]
+    sentence = "Quorra wrote from q@example.org in Velm"
+    texts = [f"{prose(n, 5)} {sentence} {prose(n, 5)}" for n in range(9)]
     texts += ["so QUORRA said", *(f"Velm wrote {prose(n, 9)}" for n in range(3))]
     return list(enumerate(texts + [f"in {prose(n, 30)} wrote from" for n in range(1_500)]))
 
@@ -90,7 +91,8 @@ def test_copies_of_one_passage_are_no_evidence(spark):
 
 
 def test_overlaps_listed_terms_and_odd_rows(spark, as_if_large):
-    policy = privacy.Policy((*privacy.STANDARD_KINDS, privacy.listed_kind("illness", ["dragon pox"])))
+    illness = privacy.listed_kind("illness", ["dragon pox"])
+    policy = privacy.Policy((*privacy.STANDARD_KINDS, illness))
     changes = {
         "😀 10.0.0.1@example.org.": "😀 [email].",
         "Dragon Pox, not dragon poxy": "[illness], not dragon poxy",

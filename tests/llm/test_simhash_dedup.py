@@ -18,7 +18,8 @@ def expected_groups(rows):
     for _, text in rows:
         words = words_of(text)
         shingles = [words[start : start + 3] for start in range(max(len(words) - 2, bool(words)))]
-        prints.append(elected([(xxhash.xxh64_intdigest(" ".join(s).encode(), 42), 1) for s in shingles]))
+        hashes = (xxhash.xxh64_intdigest(" ".join(shingle).encode(), 42) for shingle in shingles)
+        prints.append(elected([(hashed, 1) for hashed in hashes]))
     ids = [name for name, _ in rows]
     groups = least_reachable(ids, lambda one, other: bits_apart(prints[one], prints[other]) <= 3)
     return list(zip(ids, prints, groups, strict=True))

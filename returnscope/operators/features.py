@@ -6,6 +6,7 @@ include the line's own label, so scores measured on them are optimistic. The mod
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -15,9 +16,9 @@ from returnscope.functions import dates, pricing
 from returnscope.operators import customers
 from returnscope.operators.frames import local_frame
 from returnscope.operators.lookups import Lookups, customer_lookup, department_lookup
-from returnscope.operators.skew import SALT, join_lookup, prefilter, with_salt
+from returnscope.operators.skew import SALT, join_lookup, may_need_slices, prefilter, with_salt
 from returnscope.schema import LABEL, LINE_COLUMNS, RETURN_HISTORY_COLUMNS, require_columns
-from returnscope.sources.scratch import checkpoint
+from returnscope.sources.scratch import checkpoint, stage
 
 PRICE_FEATURES = ("msrp", "price_sensitivity")
 CALENDAR_FEATURES = ("season", "day_of_week", "holiday", "customer_age")
@@ -128,10 +129,10 @@ def derive_scoring_features(history: DataFrame, new_lines: DataFrame) -> DataFra
     """Add ``FEATURES`` to new lines as if they were unlabelled history; unknown numbers are 0."""
     require_columns(history, [*LINE_COLUMNS, LABEL])
     require_columns(new_lines, LINE_COLUMNS)
-    orders = history.select("order_id")
     purchases = history.select("customer_id", "order_date", "id", "purchase_price", LABEL)
-    flagged = _among_history(with_multi_item_flag, "order_id", orders, new_lines)
-    grouped = _among_history(customers.with_customer_features, "customer_id", purchases, flagged)
+    among_history = _AmongHistory(new_lines, may_need_slices(history, new_lines))
+    flagged = among_history(with_multi_item_flag, "order_id", history.select("order_id"), new_lines)
+    grouped = among_history(customers.with_customer_features, "customer_id", purchases, flagged)
     features = with_department_rate(with_calendar_features(with_price_features(grouped)), history)
     return features.select(*LINE_COLUMNS, *FEATURES).fillna(0, FEATURES)
 
@@ -139,9 +140,10 @@ def derive_scoring_features(history: DataFrame, new_lines: DataFrame) -> DataFra
 def derive_lookup_features(history: DataFrame, new_lines: DataFrame, lookups: Lookups) -> DataFrame:
     """Add ``LOOKUP_FEATURES`` to new lines; only the recent return rate needs the history."""
     past = history.select("customer_id", "order_date", "id", LABEL)
-    rated = _among_history(customers.with_recent_return_rate, "customer_id", past, new_lines)
-    features = with_price_features(lookups.attach(rated))
-    return features.select(*LINE_COLUMNS, *LOOKUP_FEATURES)
+    among_history = _AmongHistory(new_lines, may_need_slices(history, new_lines))
+    known = lookups.attach(new_lines)
+    rated = among_history(customers.with_recent_return_rate, "customer_id", past, known)
+    return with_price_features(rated).select(*LINE_COLUMNS, *LOOKUP_FEATURES)
 
 
 def count_lines_on_holidays(
@@ -156,9 +158,20 @@ def count_lines_on_holidays(
     return calendar.join(counts, "holiday_date", "left").fillna(0, ["line_count"])
 
 
-def _among_history(
-    derive: Callable[[DataFrame], DataFrame], key: str, history: DataFrame, new_lines: DataFrame
-) -> DataFrame:
-    """The new lines with what ``derive`` gives them among the history lines of their ``key``."""
-    together = customers.history_and_new(prefilter(history, new_lines, key), new_lines)
-    return derive(together).where(customers.IS_NEW).drop(customers.IS_NEW)
+@dataclass(frozen=True)
+class _AmongHistory:
+    """Derives features of new lines among the history lines that share a key with them.
+
+    ``keys`` is a cheap source of the new lines' keys. Large tables are probed for heavy keys
+    and then read in branches, so their typed rows are stored once for all of that.
+    """
+
+    keys: DataFrame
+    is_large: bool
+
+    def __call__(
+        self, derive: Callable[[DataFrame], DataFrame], key: str, history: DataFrame, new: DataFrame
+    ) -> DataFrame:
+        together = customers.history_and_new(prefilter(history, self.keys, key), new)
+        derived = derive(stage(together) if self.is_large else together)
+        return derived.where(customers.IS_NEW).drop(customers.IS_NEW)

@@ -163,6 +163,14 @@ class OrderedGroups:
         return subtotals.select(*self._slice_keys, carried.alias("_carried"))
 
 
+def with_rank(stored: DataFrame, within: Sequence[str], *order: Column) -> DataFrame:
+    """Add ``place``, from 1 in each group by ascending ``order``, however many rows it has."""
+    keys = {f"_order_{index}": key for index, key in enumerate(order)}
+    ranked = OrderedGroups.of(stored.withColumns(keys), within, list(keys))
+    placed = ranked.accumulate(running={"place": row_count()}).rows
+    return placed.drop(*keys).withColumn("place", F.col("place").cast("int"))
+
+
 def _choose_cuts(sample: DataFrame, keys: Sequence[str], per_slice: int) -> DataFrame:
     """For each large group, where its slices end and the most sampled rows that tie."""
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy("cut"))

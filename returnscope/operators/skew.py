@@ -5,10 +5,14 @@ Such heavy keys are found from a sample and their rows are spread over several t
 sample decides only where rows are processed, never what the result is.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
+
+from returnscope.functions.columns import quoted
 
 MIN_SLICE_ROWS_SETTING = "spark.returnscope.minSliceRows"
 MAX_BROADCAST_SETTING = "spark.returnscope.maxBroadcastBytes"
@@ -32,16 +36,20 @@ def sample_for_slices(frame: DataFrame, per_slice: int = SAMPLES_PER_SLICE) -> D
     A slice, the most that one task should get of a single key, is a quarter of an average
     shuffle partition. The result is ``None`` if one task could handle all of ``frame``.
     """
-    settings = frame.sparkSession.conf
-    least = int(settings.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
-    total = frame.count()
+    least, total = _min_slice_rows(frame.sparkSession), frame.count()
     if total <= _SLICES_PER_TASK * least:
         return None
-    tasks = int(settings.get("spark.sql.shuffle.partitions"))
+    tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slice_rows = max(least, total / min(_SLICES_PER_TASK * tasks, _MAX_SLICES))
     return frame.sample(min(1.0, per_slice / slice_rows), seed=0)
 
 
+def may_need_slices(*frames: DataFrame) -> bool:
+    """Whether the tables together have so many rows that their heavy keys will be sought."""
+    rows = reduce(DataFrame.union, (frame.select() for frame in frames)).count()
+    return rows > _SLICES_PER_TASK * _min_slice_rows(frames[0].sparkSession)
+
+
 def with_salt(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``SALT``, which divides the rows of heavy keys and is null for all other keys.
 
@@ -59,24 +67,26 @@ def join_lookup(frame: DataFrame, lookup: DataFrame, *keys: str, how: str = "lef
     The lookup is measured first, so it should be cheap to read. It is broadcast if it proves
     small. Otherwise both sides are shuffled, with the heavy keys of ``frame`` salted.
     """
-    if _fits_broadcast(lookup):
-        return frame.join(F.broadcast(lookup), list(keys), how)
-    heavy = _heavy_keys(frame, keys)
-    if heavy is None:
-        return frame.join(lookup, list(keys), how)
-    every_salt = F.explode(F.sequence(F.lit(0), F.coalesce(_PARTS, F.lit(1)) - 1))
-    copies = join_bounded(lookup, heavy, keys).withColumn(SALT, every_salt).drop(_PARTS)
-    salted = _salted(frame, heavy, keys).fillna({SALT: 0})
-    return salted.join(copies, [*keys, SALT], how).drop(SALT)
+    return join_for(lookup)(frame, lookup, keys, how)
+
+
+def join_for(lookup: DataFrame) -> Callable[[DataFrame, DataFrame, Sequence[str], str], DataFrame]:
+    """Measure a lookup once, and give the join that suits it and any part of it."""
+    return _join_broadcast if _fits_broadcast(lookup) else _join_salted
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the library sends to every executor at once."""
+    return int(spark.conf.get(MAX_BROADCAST_SETTING, str(_DEFAULT_MAX_BROADCAST_BYTES)))
 
 
-def prefilter(frame: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Spare a shuffle the rows whose ``key`` is not in ``wanted``, if a broadcast can do that.
+def prefilter(frame: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """Spare a shuffle the rows whose ``keys`` are not in ``wanted``, if a broadcast can do that.
 
     If ``wanted`` is too large, all rows stay, so later steps must not rely on the filter.
     """
-    keys = wanted.select(key)
-    return frame.join(F.broadcast(keys), key, "left_semi") if _fits_broadcast(keys) else frame
+    values = wanted.select(*keys)
+    return _join_broadcast(frame, values, keys, "left_semi") if _fits_broadcast(values) else frame
 
 
 def join_bounded(frame: DataFrame, per_slice: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -87,10 +97,27 @@ def join_bounded(frame: DataFrame, per_slice: DataFrame, keys: Sequence[str]) ->
     return joined.drop(*aliases.values())
 
 
+def _min_slice_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
+
+
 def _fits_broadcast(lookup: DataFrame) -> bool:
-    most = lookup.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(_DEFAULT_MAX_BROADCAST_BYTES))
     size = lookup.selectExpr(f"sum(octet_length(string(struct(*))) + {_BYTES_PER_ENTRY})")
-    return (size.collect()[0][0] or 0) <= int(most)
+    return (size.collect()[0][0] or 0) <= broadcast_limit(lookup.sparkSession)
+
+
+def _join_broadcast(frame: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str):
+    return frame.join(F.broadcast(lookup), list(keys), how)
+
+
+def _join_salted(frame: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str):
+    heavy = _heavy_keys(frame, keys)
+    if heavy is None:
+        return frame.join(lookup, list(keys), how)
+    every_salt = F.explode(F.sequence(F.lit(0), F.coalesce(_PARTS, F.lit(1)) - 1))
+    copies = join_bounded(lookup, heavy, keys).withColumn(SALT, every_salt).drop(_PARTS)
+    salted = _salted(frame, heavy, keys).fillna({SALT: 0})
+    return salted.join(copies, [*keys, SALT], how).drop(SALT)
 
 
 def _heavy_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -105,7 +132,10 @@ def _heavy_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame | None:
 
 
 def _salted(frame: DataFrame, heavy: DataFrame, keys: Sequence[str]) -> DataFrame:
-    # The partition number separates even identical rows. Unlike a random number, it is
-    # the same when a lost task is run again.
-    salt = F.spark_partition_id() % F.col(_PARTS)
+    # Another column, the id if there is one, separates rows that lie in one partition, and the
+    # partition number separates identical rows. Unlike a random number, both are the same when
+    # a lost task is run again.
+    others = [f.name for f in frame.drop(*keys).schema if isinstance(f.dataType, AtomicType)]
+    telling = [quoted(name) for name in (["id"] if "id" in others else others[:1])]
+    salt = F.pmod(F.hash(F.lit(0), *telling) % F.col(_PARTS) + F.spark_partition_id(), _PARTS)
     return join_bounded(frame, heavy, keys).withColumn(SALT, salt).drop(_PARTS)

@@ -2,13 +2,18 @@
 
 Every write goes to the next numbered folder under the output's path (``v000001``,
 ``v000002``, ...) and is marked once it is complete. Readers take the newest marked folder.
-Nothing is overwritten or deleted, so a job may read an output while it replaces it. Each
-output has one writer at a time.
+Nothing is overwritten, so a job may read an output while it replaces it. Each output has one
+writer at a time.
+
+Once a version is superseded, it is removed if this process wrote it. The library removes
+nothing else, so the versions of earlier runs stay until their owner expires them.
 """
 
 import json
+import re
 import uuid
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from typing import Any
 
@@ -18,7 +23,7 @@ from pyspark.sql.types import StructType
 from returnscope.functions.columns import quoted
 from returnscope.sources import files
 
-_VERSION_PATTERN = "v" + "[0-9]" * 6
+_VERSION = re.compile(r"v[0-9]{6,}")
 _COMPLETE = "_COMPLETE"
 _SCHEMA = "_schema.json"
 
@@ -30,19 +35,37 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# For each output, the versions that this process has published and not removed, oldest first.
+_own_versions: defaultdict[str, list[str]] = defaultdict(list)
+
 
 @contextmanager
-def new_version(spark: SparkSession, path: str) -> Iterator[str]:
-    """Give a folder to write to, and publish it if the block ends without an error."""
-    started = files.names_in(spark, path, _VERSION_PATTERN)
+def new_version(spark: SparkSession, path: str, keep: int | None = 1) -> Iterator[str]:
+    """Give a folder to write to, and publish it if the block ends without an error.
+
+    Of the versions that this process wrote, the newest ``keep`` then stay, or all for ``None``.
+    """
+    started = _started(spark, path)
     folder = f"{path}/v{int(started[-1][1:]) + 1 if started else 1:06d}"
     yield folder
     files.write_text(spark, f"{folder}/{_COMPLETE}", "")
+    _own_versions[path].append(folder)
+    if keep is not None:
+        retire_versions(spark, path, needed=_own_versions[path][-keep:])
+
+
+def retire_versions(spark: SparkSession, path: str, needed: Collection[str]) -> None:
+    """Remove the versions of an output that this process wrote, except the ``needed`` ones."""
+    own = _own_versions[path]
+    for folder in [folder for folder in own if folder not in needed]:
+        system, location = files.locate(spark, folder)
+        system.delete(location, True)
+        own.remove(folder)
 
 
 def versions(spark: SparkSession, path: str) -> Iterator[str]:
     """The published folders of an output, newest first."""
-    for name in reversed(files.names_in(spark, path, _VERSION_PATTERN)):
+    for name in reversed(_started(spark, path)):
         if files.exists(spark, f"{path}/{name}/{_COMPLETE}"):
             yield f"{path}/{name}"
 
@@ -52,15 +75,17 @@ def resolve(spark: SparkSession, path: str) -> str:
     newest = next(versions(spark, path), None)
     if newest:
         return newest
-    if not files.exists(spark, path) or files.names_in(spark, path, _VERSION_PATTERN):
+    if not files.exists(spark, path) or _started(spark, path):
         raise FileNotFoundError(f"Nothing to read at {path}")
     return path
 
 
-def write_parquet(frame: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+def write_parquet(
+    frame: DataFrame, path: str, partition_by: tuple[str, ...] = (), keep: int = 1
+) -> DataFrame:
     """Publish ``frame`` as Parquet and return the published table."""
     spark = frame.sparkSession
-    with new_version(spark, path) as folder:
+    with new_version(spark, path, keep) as folder:
         frame.write.partitionBy(*partition_by).parquet(folder)
     published = spark.read.schema(frame.schema).parquet(folder)
     return published.selectExpr(*map(quoted, frame.columns))
@@ -109,3 +134,9 @@ def write_json(spark: SparkSession, document: Any, path: str) -> None:
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read a document that ``write_json`` published."""
     return json.loads(files.read_text(spark, f"{resolve(spark, path)}/document.json"))
+
+
+def _started(spark: SparkSession, path: str) -> list[str]:
+    """The names of an output's versions, complete or not, oldest first."""
+    names = filter(_VERSION.fullmatch, files.names_in(spark, path, "v[0-9]*"))
+    return sorted(names, key=lambda name: int(name[1:]))

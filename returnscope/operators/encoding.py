@@ -1,26 +1,27 @@
 """Seven ways to turn categories into numbers, each fitted on a history.
 
-Except for one-hot encoding, what is fitted stays a distributed table, so a column may have
-as many categories as there are customers. Encoders add columns and keep the existing ones.
+What is fitted stays a distributed table, so a column may have as many categories as there are
+customers. Encoders add columns and keep the existing ones.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import Protocol, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from returnscope.functions.columns import is_labelled, quoted
 from returnscope.functions.dates import day_number
-from returnscope.operators.frames import COLUMN_NAME, numeric_columns, stack_as_text
+from returnscope.operators.codes import ascending_codes, count_codes, number_values, with_codes
+from returnscope.operators.frames import COLUMN_NAME, stack_as_text
 from returnscope.operators.onehot import OneHotEncoder
-from returnscope.operators.ordered import OrderedGroups, row_count
-from returnscope.operators.skew import join_lookup
 from returnscope.schema import require_columns
 from returnscope.sources import outputs
 from returnscope.sources.scratch import checkpoint
 
+ENCODINGS = ("label", "onehot", "binary", "frequency", "target", "hash", "ordinal")
+
 # In target encoding, a category's own mean gets half the weight at this many rows, and the
 # weight rises along a logistic curve of this width.
 _TARGET_MIDPOINT = 20
@@ -33,6 +34,13 @@ class Encoder(Protocol):
     def transform(self, lines: DataFrame) -> DataFrame:
         """``lines`` with the encoded columns added."""
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Publish what was fitted."""
+
+    @property
+    def output_columns(self) -> list[str]:
+        """The numeric columns that ``transform`` adds."""
+
 
 @dataclass(frozen=True)
 class LookupEncoder:
@@ -58,18 +66,20 @@ class LookupEncoder:
             self.codes.write.parquet(f"{folder}/codes")
             outputs.write_json(spark, settings, f"{folder}/settings")
 
+    @property
+    def output_columns(self) -> list[str]:
+        """The column of each code."""
+        return [f"{column}_{self.suffix}" for column in self.columns]
+
     def transform(self, lines: DataFrame) -> DataFrame:
         """Add the code of each fitted column."""
-        require_columns(lines, self.columns)
-        for column in self.columns:
-            codes = self.codes.where(F.col(COLUMN_NAME) == column)
-            keyed = lines.withColumn("_value", F.col(quoted(column)).cast("string"))
-            lookup = codes.selectExpr("value AS _value", "code AS _code")
-            joined = join_lookup(keyed, lookup, "_value")
-            fallback = F.when(F.isnull("_value"), self.if_null).otherwise(self.if_unseen)
-            code = F.coalesce("_code", fallback).alias(f"{column}_{self.suffix}")
-            lines = joined.select("*", code).drop("_value", "_code")
-        return lines
+
+        def or_fallback(column: str, code: Column) -> Column:
+            fallback = F.when(F.isnull(quoted(column)), self.if_null).otherwise(self.if_unseen)
+            return F.coalesce(code, fallback)
+
+        names = {column: f"{column}_{self.suffix}" for column in self.columns}
+        return with_codes(lines, self.codes, names, or_fallback)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -81,6 +91,11 @@ class BinaryEncoder(LookupEncoder):
 
     widths: Mapping[str, int]
 
+    @property
+    def output_columns(self) -> list[str]:
+        """The columns of all bits."""
+        return [f"{name}_{index}" for name, width in self.widths.items() for index in range(width)]
+
     def transform(self, lines: DataFrame) -> DataFrame:
         """Add the bits of each fitted column."""
         added = []
@@ -108,6 +123,20 @@ class HashEncoder:
         if not 0 < self.buckets <= 2**16 or self.buckets.bit_count() != 1:
             raise ValueError(f"Buckets must be a power of two up to 65536, not {self.buckets}")
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """Read an encoder that ``save`` published."""
+        return cls(**outputs.read_json(spark, path))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Publish the columns and the number of buckets as JSON."""
+        outputs.write_json(spark, asdict(self), path)
+
+    @property
+    def output_columns(self) -> list[str]:
+        """The column of each bucket."""
+        return [f"col_{bucket}" for bucket in range(self.buckets)]
+
     def transform(self, lines: DataFrame) -> DataFrame:
         """Add the count of each bucket."""
         require_columns(lines, self.columns)
@@ -119,18 +148,15 @@ class HashEncoder:
             for index, column in enumerate(self.columns)
         }
         counts = {
-            f"col_{bucket}": F.expr(" + ".join(f"int({name} <=> {bucket})" for name in hashed))
-            for bucket in range(self.buckets)
+            output: F.expr(" + ".join(f"int({name} <=> {bucket})" for name in hashed))
+            for bucket, output in enumerate(self.output_columns)
         }
         return lines.withColumns(hashed).withColumns(counts).drop(*hashed)
 
 
 def fit_label_encoder(history: DataFrame, columns: Sequence[str]) -> LookupEncoder:
     """``<column>_code``: the categories numbered from 0 in ascending order, else null."""
-    numeric = [column for column in numeric_columns(history) if column in columns]
-    number = F.when(F.col(COLUMN_NAME).isin(numeric), F.col("value").cast("double"))
-    values = stack_as_text(history, columns).distinct().withColumn("number", number)
-    return LookupEncoder(_numbered(values, ["number", "value"], start=0), columns, "code")
+    return LookupEncoder(ascending_codes(history, columns), columns, "code")
 
 
 def fit_ordinal_encoder(history: DataFrame, columns: Sequence[str]) -> LookupEncoder:
@@ -148,9 +174,8 @@ def fit_binary_encoder(history: DataFrame, columns: Sequence[str]) -> BinaryEnco
         .groupBy(COLUMN_NAME, "value")
         .agg(F.min("seen").alias("seen"))
     )
-    codes = _numbered(values.select(COLUMN_NAME, "value", "seen.*"), ["day", "id"], start=1)
-    sizes = dict(codes.groupBy(COLUMN_NAME).count().collect())
-    widths = {column: sizes.get(column, 1).bit_length() for column in columns}
+    codes = number_values(values.select(COLUMN_NAME, "value", "seen.*"), ["day", "id"], start=1)
+    widths = {name: max(size, 1).bit_length() for name, size in count_codes(codes, columns).items()}
     return BinaryEncoder(codes, columns, "number", if_unseen=0, if_null=0, widths=widths)
 
 
@@ -195,14 +220,18 @@ def fit_encoder(
         "ordinal": lambda: fit_ordinal_encoder(history, columns),
         "target": lambda: fit_target_encoder(history, columns, label),
     }
-    if method not in fitters:
-        raise ValueError(f"Unknown encoding {method!r}; choose from {', '.join(fitters)}")
+    require_encoding(method)
     return fitters[method]()
 
 
-def _numbered(values: DataFrame, order: Sequence[str], start: int) -> DataFrame:
-    ranked = OrderedGroups.of(checkpoint(values), [COLUMN_NAME], order).accumulate(
-        running={"place": row_count()}
-    )
-    code = (F.col("place") + (start - 1)).alias("code")
-    return checkpoint(ranked.rows.select(COLUMN_NAME, "value", code))
+def load_encoder(spark: SparkSession, path: str, method: str) -> Encoder:
+    """Read a saved encoder of the kind that ``method`` names."""
+    require_encoding(method)
+    kinds = {"binary": BinaryEncoder, "hash": HashEncoder, "onehot": OneHotEncoder}
+    return kinds.get(method, LookupEncoder).load(spark, path)
+
+
+def require_encoding(method: str) -> None:
+    """Raise ``ValueError`` unless ``method`` is one of the ``ENCODINGS``."""
+    if method not in ENCODINGS:
+        raise ValueError(f"Unknown encoding {method!r}; choose from {', '.join(ENCODINGS)}")

@@ -1,23 +1,33 @@
-"""The feature matrix that models see: indicators first, then standardised numbers.
+"""The feature matrix that models see: encoded categories first, then standardised numbers.
 
-Between steps a matrix is kept narrow, as one slot for each categorical feature and the
-scaled numbers. It is widened only where a learner or a file needs every column.
+Between steps a one-hot matrix is kept narrow, as one slot for each categorical feature and the
+scaled numbers. It is widened only where a learner or a file needs every column. Under any other
+encoding, the categories become a few unscaled numbers.
 """
 
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 from typing import Self
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml import feature as mllib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from returnscope.concurrency import run_concurrently
 from returnscope.functions.columns import is_labelled, quoted
-from returnscope.operators.onehot import OneHotEncoder, slot_column
+from returnscope.operators.encoding import Encoder, fit_encoder, load_encoder, require_encoding
+from returnscope.operators.onehot import slot_column
 from returnscope.operators.scaling import StandardScaler, scaled_column
 from returnscope.schema import LABEL, require_columns
 from returnscope.sources import outputs
 from returnscope.sources.scratch import checkpoint
 
+ONEHOT = "onehot"
+
+# What a model sees for a category that has no slot or code. Real ones are never negative.
+_NO_CODE = -1
+
 
 @dataclass(frozen=True)
 class FeatureSet:
@@ -58,43 +68,62 @@ COMPACT_FEATURES = FeatureSet(
 class MatrixEncoder:
     """The categories, means and deviations that fix a matrix's columns and their order."""
 
-    onehot: OneHotEncoder
+    features: FeatureSet
+    encoding: str
+    categories: Encoder
     scaler: StandardScaler
 
     @classmethod
-    def fit(cls, rows: DataFrame, features: FeatureSet) -> Self:
+    def fit(cls, rows: DataFrame, features: FeatureSet, encoding: str = ONEHOT) -> Self:
         """Fit on ``rows``, whose missing flags and numbers count as 0."""
         require_columns(rows, features.columns)
         filled = rows.fillna(0, features.columns)
-        return cls(
-            OneHotEncoder.fit(filled, features.categorical),
-            StandardScaler.fit(filled, features.numeric),
-        )
+        fits = [
+            partial(fit_encoder, filled, features.categorical, encoding, LABEL),
+            partial(StandardScaler.fit, filled, features.numeric),
+        ]
+        return cls(features, encoding, *run_concurrently(rows.sparkSession, fits))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read an encoder that ``save`` published."""
-        saved = outputs.read_json(spark, path)
-        return cls(OneHotEncoder(**saved["onehot"]), StandardScaler(**saved["scaler"]))
+        folder = outputs.resolve(spark, path)
+        saved = outputs.read_json(spark, f"{folder}/settings")
+        features = FeatureSet(**{kind: tuple(names) for kind, names in saved["features"].items()})
+        categories = load_encoder(spark, f"{folder}/categories", saved["encoding"])
+        return cls(features, saved["encoding"], categories, StandardScaler(**saved["scaler"]))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Publish the ordered column names and everything fitted as one JSON document."""
-        outputs.write_json(spark, {"columns": self.column_names, **asdict(self)}, path)
+        """Publish the features in order and everything that was fitted."""
+        settings = {
+            "features": asdict(self.features),
+            "encoding": self.encoding,
+            "scaler": asdict(self.scaler),
+        }
+        with outputs.new_version(spark, path) as folder:
+            outputs.write_json(spark, settings, f"{folder}/settings")
+            self.categories.save(spark, f"{folder}/categories")
 
     @property
-    def features(self) -> FeatureSet:
-        """The features that ``transform`` needs."""
-        return FeatureSet(tuple(self.onehot.categories), tuple(self.scaler.means))
+    def width(self) -> int:
+        """The number of matrix columns."""
+        return sum(self.indicator_counts) + len(self._coded_columns) + len(self.scaled_columns)
 
     @property
     def column_names(self) -> list[str]:
         """The name of every matrix column, in order."""
-        return [indicator.name for indicator in self.onehot.indicators] + list(self.scaler.means)
+        indicators = self.categories.indicators if self._is_onehot else []
+        return [*(each.name for each in indicators), *self._coded_columns, *self.features.numeric]
+
+    @property
+    def indicator_counts(self) -> list[int]:
+        """How many indicators stand behind each of the ``slot_columns``."""
+        return list(self.categories.sizes.values()) if self._is_onehot else []
 
     @property
     def slot_columns(self) -> list[str]:
         """The columns in which ``transform`` puts the positions of a row's indicators."""
-        return [slot_column(name) for name in self.features.categorical]
+        return [slot_column(name) for name in self.features.categorical if self._is_onehot]
 
     @property
     def scaled_columns(self) -> list[str]:
@@ -102,30 +131,52 @@ class MatrixEncoder:
         return [scaled_column(name) for name in self.features.numeric]
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Set missing flags and numbers to 0, and add the slots and the scaled numbers."""
+        """Set missing flags and numbers to 0, and add the slots or codes and the scaled numbers."""
         require_columns(rows, self.features.columns)
-        return self.scaler.transform(self.onehot.with_slots(rows.fillna(0, self.features.columns)))
+        encode = self.categories.with_slots if self._is_onehot else self.categories.transform
+        return self.scaler.transform(encode(rows.fillna(0, self.features.columns)))
+
+    def numbers(self) -> list[Column]:
+        """The matrix columns of a transformed row that are not indicators."""
+        names = [*self._coded_columns, *self.scaled_columns]
+        return [_or_no_code(name).alias(f"_number_{index}") for index, name in enumerate(names)]
 
     def point(self) -> Column:
         """A transformed row as one short array: its slots, -1 for none, and its numbers."""
-        slots = [f"double(coalesce({quoted(name)}, -1))" for name in self.slot_columns]
-        return F.expr(f"array({', '.join([*slots, *map(quoted, self.scaled_columns)])})")
-
-    def vector(self) -> Column:
-        """All matrix columns of a transformed row as an MLlib vector."""
-        numbers = f"array({', '.join(map(quoted, self.scaled_columns))})"
-        parts = ", ".join([*self.onehot.indicator_arrays(), numbers])
-        return array_to_vector(F.expr(f"concat({parts})"))
+        return F.array(*map(_or_no_code, self.slot_columns), *self.numbers()).cast("array<double>")
+
+    def with_vector(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add all matrix columns of transformed rows as an MLlib vector, sparse where that pays."""
+        own, working = rows.columns, rows.select("*", *self.numbers())
+        parts, first_slot = [], 0
+        for column, size in zip(self.slot_columns, self.indicator_counts, strict=True):
+            if size:
+                # The extra value stands for no category, and is the one that MLlib drops.
+                index, vector = f"_index_{first_slot}", f"_vector_{first_slot}"
+                values = {"ml_attr": {"type": "nominal", "num_vals": size + 1}}
+                place = F.coalesce(F.col(quoted(column)) - first_slot, F.lit(size))
+                working = working.select("*", place.alias(index, metadata=values))
+                widener = mllib.OneHotEncoder(inputCol=index, outputCol=vector)
+                working = widener.fit(working).transform(working)
+                parts.append(vector)
+                first_slot += size
+        parts += rows.select(self.numbers()).columns
+        assembled = mllib.VectorAssembler(inputCols=parts, outputCol=name).transform(working)
+        return assembled.select(*map(quoted, own), name)
 
     def wide_columns(self) -> list[str]:
-        """SQL for all matrix columns of a transformed row, each under a name of its own.
+        """SQL for all matrix columns of a transformed row, each under a name of its own."""
+        indicators = self.categories.indicator_expressions() if self._is_onehot else {}
+        named = [f"{sql} AS {quoted(name)}" for name, sql in indicators.items()]
+        return [*named, *map(quoted, [*self._coded_columns, *self.scaled_columns])]
 
-        Select them from stored rows. Fused with ``transform`` they make a method too long
-        for the JVM to compile, which runs several times slower.
-        """
-        indicators = self.onehot.indicator_expressions().items()
-        named = [f"{sql} AS {quoted(name)}" for name, sql in indicators]
-        return [*named, *map(quoted, self.scaled_columns)]
+    @property
+    def _is_onehot(self) -> bool:
+        return self.encoding == ONEHOT
+
+    @property
+    def _coded_columns(self) -> list[str]:
+        return [] if self._is_onehot else self.categories.output_columns
 
 
 @dataclass(frozen=True)
@@ -136,14 +187,30 @@ class Matrix:
     encoder: MatrixEncoder
 
     @classmethod
-    def build(cls, featured_lines: DataFrame, features: FeatureSet) -> Self:
+    def build(cls, featured_lines: DataFrame, features: FeatureSet, encoding: str = ONEHOT) -> Self:
         """Fit an encoder on the labelled lines and encode them. Features are derived once."""
-        require_columns(featured_lines, ["id", LABEL, *features.columns])
-        labelled = featured_lines.where(is_labelled()).select("id", LABEL, *features.columns)
-        rows = checkpoint(labelled)
-        encoder = MatrixEncoder.fit(rows, features)
-        return cls(encoder.transform(rows).drop(*features.columns), encoder)
+        return cls.encode(store_labelled(featured_lines, features, [encoding]), features, encoding)
+
+    @classmethod
+    def encode(cls, rows: DataFrame, features: FeatureSet, encoding: str) -> Self:
+        """The matrix of rows that ``store_labelled`` gave."""
+        encoder = MatrixEncoder.fit(rows, features, encoding)
+        return cls(encoder.transform(rows).drop("order_date", *features.columns), encoder)
 
     def where(self, condition: Column | str) -> Self:
         """The rows that meet ``condition``, with the same columns."""
         return type(self)(self.rows.where(condition), self.encoder)
+
+
+def store_labelled(lines: DataFrame, features: FeatureSet, encodings: Sequence[str]) -> DataFrame:
+    """Store what the ``encodings`` need of the labelled lines among featured ones."""
+    for encoding in encodings:
+        require_encoding(encoding)
+    # Binary codes follow the order in which categories first appear.
+    needed = ["id", LABEL, *features.columns, *(["order_date"] if "binary" in encodings else [])]
+    require_columns(lines, needed)
+    return checkpoint(lines.where(is_labelled()).select(*dict.fromkeys(needed)))
+
+
+def _or_no_code(name: str) -> Column:
+    return F.coalesce(F.col(quoted(name)), F.lit(_NO_CODE)).cast("double")

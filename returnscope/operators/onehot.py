@@ -1,20 +1,17 @@
 """One 0/1 indicator for each category that a history holds."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from itertools import accumulate
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from returnscope.functions.columns import quoted, text_array
-from returnscope.operators.frames import numeric_columns, stack_as_text
-from returnscope.schema import require_columns
+from returnscope.functions.columns import quoted
+from returnscope.operators.codes import ascending_codes, count_codes, with_codes
 from returnscope.sources import outputs
 
-# Each indicator is a column of its own, and wider tables are of no practical use.
-MAX_INDICATORS = 10_000
-
 
 class Indicator(NamedTuple):
     """The category of a column that one indicator stands for."""
@@ -35,62 +32,56 @@ def slot_column(column: str) -> str:
 
 @dataclass(frozen=True)
 class OneHotEncoder:
-    """The ascending categories of each column, none dropped.
+    """The ascending categories of each column as a table of ``codes``, and their ``sizes``.
 
     A row sets at most one indicator for each column, so it is encoded as that indicator's
-    position, its slot. A null or unseen value sets none and has a null slot.
+    position, its slot. A null or unseen value sets none and has a null slot. No category is
+    dropped, and they leave the executors only where each becomes a named column.
     """
 
-    categories: Mapping[str, Sequence[str]]
+    codes: DataFrame = field(compare=False)
+    sizes: Mapping[str, int]
 
     @classmethod
     def fit(cls, history: DataFrame, columns: Sequence[str]) -> Self:
         """Learn the distinct non-null values of ``columns``."""
-        found = stack_as_text(history, columns).distinct().limit(MAX_INDICATORS + 1).collect()
-        if len(found) > MAX_INDICATORS:
-            raise ValueError(
-                f"{', '.join(columns)} have more than {MAX_INDICATORS} categories; "
-                "use binary, hash, frequency or target encoding for so many"
-            )
-        numeric = numeric_columns(history)
-        return cls(
-            {
-                column: sorted(
-                    (value for name, value in found if name == column),
-                    key=float if column in numeric else None,
-                )
-                for column in columns
-            }
-        )
+        codes = ascending_codes(history, columns)
+        return cls(codes, count_codes(codes, columns))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read an encoder that ``save`` published."""
-        return cls(outputs.read_json(spark, path)["categories"])
+        folder = outputs.resolve(spark, path)
+        codes = spark.read.schema("column_name string, value string, code long")
+        return cls(codes.parquet(f"{folder}/codes"), outputs.read_json(spark, f"{folder}/sizes"))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Publish the categories as JSON."""
-        outputs.write_json(spark, {"categories": self.categories}, path)
+        """Publish the categories as Parquet and their numbers as JSON."""
+        with outputs.new_version(spark, path) as folder:
+            self.codes.write.parquet(f"{folder}/codes")
+            outputs.write_json(spark, self.sizes, f"{folder}/sizes")
+
+    @property
+    def first_slots(self) -> dict[str, int]:
+        """The slot of each column's first indicator."""
+        return dict(zip(self.sizes, accumulate(self.sizes.values(), initial=0)))
 
     @property
     def indicators(self) -> list[Indicator]:
         """All indicators, in the order of their slots."""
-        return [
-            Indicator(column, category)
-            for column, categories in self.categories.items()
-            for category in categories
-        ]
+        first = self.first_slots
+        rows = sorted(self.codes.collect(), key=lambda row: first[row.column_name] + row.code)
+        return [Indicator(row.column_name, row.value) for row in rows]
+
+    @property
+    def output_columns(self) -> list[str]:
+        """The column of each indicator."""
+        return list(self.indicator_expressions())
 
     def with_slots(self, lines: DataFrame) -> DataFrame:
         """Add the ``slot_column`` of each encoded column."""
-        require_columns(lines, self.categories)
-        slots, first_slot = {}, 0
-        for column, categories in self.categories.items():
-            known = text_array(categories)
-            place = F.nullifzero(F.array_position(known, F.col(quoted(column)).cast("string")))
-            slots[slot_column(column)] = (place + (first_slot - 1)).cast("int")
-            first_slot += len(categories)
-        return lines.withColumns(slots)
+        first, names = self.first_slots, {column: slot_column(column) for column in self.sizes}
+        return with_codes(lines, self.codes, names, lambda of, code: (code + first[of]).cast("int"))
 
     def indicator_expressions(self) -> dict[str, str]:
         """For each indicator, a column name and the SQL that gives its value from the slots.
@@ -107,20 +98,6 @@ class OneHotEncoder:
             expressions[name] = f"double({quoted(slot_column(indicator.column))} <=> {slot})"
         return expressions
 
-    def indicator_arrays(self) -> list[str]:
-        """For each column, SQL for the array of its indicators: a stretch of 0, ..., 1, ..., 0.
-
-        One expression for each indicator would make more code than the JVM will compile.
-        """
-        arrays, first_slot = [], 0
-        for column, categories in self.categories.items():
-            if size := len(categories):
-                pattern = f"array_insert(array_repeat(0D, {2 * size - 1}), {size}, 1D)"
-                position = f"coalesce({quoted(slot_column(column))} - {first_slot}, -1)"
-                arrays.append(f"slice({pattern}, {size} - {position}, {size})")
-                first_slot += size
-        return arrays
-
     def transform(self, lines: DataFrame) -> DataFrame:
         """Add every indicator as a column of 0.0 and 1.0."""
         added = [f"{sql} AS {quoted(name)}" for name, sql in self.indicator_expressions().items()]
@@ -128,16 +105,16 @@ class OneHotEncoder:
 
     def set_indicators(self, lines: DataFrame, keep: Sequence[str]) -> DataFrame:
         """One row of ``keep``, ``indicator_name``, ``slot`` and ``width`` for each 1."""
-        names = [indicator.name for indicator in self.indicators]
-        slots = F.array([F.col(quoted(slot_column(column))) for column in self.categories])
+        cells = [
+            F.struct(
+                F.concat(F.lit(Indicator(column, "").name), quoted(column)).alias("indicator_name"),
+                F.col(quoted(slot_column(column))).alias("slot"),
+            )
+            for column in self.sizes
+        ]
         return (
             self.with_slots(lines)
-            .select(*keep, F.explode(slots).alias("slot"))
+            .select(*keep, F.inline(F.array(cells)))
             .where("slot IS NOT NULL")
-            .select(
-                *keep,
-                text_array(names)[F.col("slot")].alias("indicator_name"),
-                "slot",
-                F.lit(len(names)).alias("width"),
-            )
+            .withColumn("width", F.lit(sum(self.sizes.values())))
         )

@@ -83,8 +83,8 @@ def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the matrix that models are trained on, and return it with slots for indicators."""
-    built = build_training_matrix(tables.read(spark, data_dir, tables.HISTORY))
-    matrix = publish_matrix(built, new_folder(spark, "training-matrix"))
+    matrix = build_training_matrix(tables.read(spark, data_dir, tables.HISTORY))
+    publish_matrix(matrix, new_folder(spark, "training-matrix"))
     return matrix.rows.select("id", LABEL, *narrow_columns(matrix.encoder), _width(matrix.encoder))
 
 
@@ -129,4 +129,4 @@ def _shortened(columns: tuple[str, ...], suffix: str) -> list[Column]:
 
 
 def _width(encoder: MatrixEncoder) -> Column:
-    return F.lit(len(encoder.column_names)).alias("width")
+    return F.lit(encoder.width).alias("width")

@@ -8,13 +8,14 @@ from pyspark.ml.functions import vector_to_array
 from returnscope.operators.encoding import HashEncoder, fit_encoder
 from returnscope.operators.frames import local_frame
 from returnscope.operators.matrix import FeatureSet, Matrix, MatrixEncoder
-from returnscope.operators.onehot import MAX_INDICATORS, OneHotEncoder
+from returnscope.operators.onehot import OneHotEncoder
 from returnscope.operators.scaling import StandardScaler
 from returnscope.plans.training import publish_matrix
 from returnscope.schema import MissingColumnsError
 from returnscope.sources import outputs
 from tests.comparing import assert_same_rows, rows_of, values_by_id
 from tests.samples import typed_lines
+from tests.settings import AS_IF_LARGE
 
 
 def smoothed(mean, count, overall=0.25):
@@ -61,8 +62,17 @@ def test_numeric_categories_sort_as_numbers(spark):
     lines = typed_lines(spark, product_cost=[10, 9, -1])
     coded = fit_encoder(lines, ["product_cost"], "label").transform(lines)
     assert values_by_id(coded, "product_cost_code") == [2, 1, 0]
-    categories = OneHotEncoder.fit(lines, ["product_cost"]).categories
-    assert categories == {"product_cost": ["-1.0", "9.0", "10.0"]}
+    indicators = OneHotEncoder.fit(lines, ["product_cost"]).indicators
+    assert [indicator.category for indicator in indicators] == ["-1.0", "9.0", "10.0"]
+
+
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["broadcast", "shuffled"])
+def test_one_hot_encoding_takes_any_number_of_categories(spark, set_conf, settings):
+    set_conf(settings)
+    lines = spark.range(12_000).selectExpr("id", "id % 2 AS parity")
+    encoder = OneHotEncoder.fit(lines, ["parity", "id"])
+    cells = encoder.set_indicators(lines, ["id"]).where("slot > 1")
+    assert_same_rows(cells, [(n, f"onehot__id_{n}", n + 2, 12_002) for n in range(12_000)])
 
 
 def test_bad_requests_are_refused(spark, history):
@@ -72,8 +82,8 @@ def test_bad_requests_are_refused(spark, history):
         fit_encoder(history, ["product_size"], "target")
     with pytest.raises(ValueError, match="power of two"):
         HashEncoder(["product_size"], buckets=6)
-    with pytest.raises(ValueError, match="more than"):
-        OneHotEncoder.fit(spark.range(MAX_INDICATORS + 1), ["id"])
+    with pytest.raises(ValueError, match="Unknown encoding 'morse'"):
+        Matrix.build(history, FeatureSet(("product_size",), ()), "morse")
     with pytest.raises(MissingColumnsError, match="weight, height"):
         StandardScaler.fit(history, ["weight", "product_cost", "height"])
 
@@ -99,9 +109,10 @@ def test_the_published_matrix_and_the_vector_have_the_same_columns(spark, tmp_pa
     publish_matrix(matrix, str(tmp_path))
 
     expected = [[0, 1, 0, 1, 1], [1, 0, 0, 1, -1], [0, 0, 0, 1, 1], [0, 0, 1, 1, -1]]
-    vectors = matrix.rows.withColumn("cells", vector_to_array(matrix.encoder.vector()))
-    assert values_by_id(vectors, "cells") == expected
+    vectors = matrix.encoder.with_vector(matrix.rows, "vector")
+    assert values_by_id(vectors.withColumn("cells", vector_to_array("vector")), "cells") == expected
     published = outputs.read_parquet(spark, f"{tmp_path}/matrix")
     assert [list(row[1:-1]) for row in sorted(rows_of(published))] == expected
     assert published.columns[1:3] == ["onehot__product_size_M", "onehot__product_size_m__1"]
-    assert MatrixEncoder.load(spark, f"{tmp_path}/encoder") == matrix.encoder
+    loaded = MatrixEncoder.load(spark, f"{tmp_path}/encoder")
+    assert (loaded, loaded.column_names) == (matrix.encoder, matrix.encoder.column_names)

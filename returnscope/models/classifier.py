@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from returnscope.functions.columns import predicted_class
-from returnscope.models.boosting import BoostedTrees
+from returnscope.models.ensembles import TreeEnsemble
 from returnscope.operators.frames import local_frame
 from returnscope.operators.matrix import MatrixEncoder
 from returnscope.schema import PREDICTION, PROBABILITY
@@ -42,12 +42,12 @@ class MllibClassifier:
 
     def with_probability(self, rows: DataFrame, encoder: MatrixEncoder) -> DataFrame:
         """Add ``return_probability`` to encoded rows."""
-        scored = self.model.transform(rows.withColumn(VECTOR, encoder.vector()))
+        scored = self.model.transform(encoder.with_vector(rows, VECTOR))
         probability = vector_to_array(CLASS_PROBABILITIES)[1]
         return scored.withColumn(PROBABILITY, probability).drop(VECTOR, CLASS_PROBABILITIES)
 
 
-_KINDS = {kind.__name__: kind for kind in (MllibClassifier, BoostedTrees)}
+_KINDS = {kind.__name__: kind for kind in (MllibClassifier, TreeEnsemble)}
 
 
 @dataclass(frozen=True)
@@ -56,7 +56,7 @@ class ReturnModel:
 
     name: str
     encoder: MatrixEncoder
-    classifier: MllibClassifier | BoostedTrees
+    classifier: MllibClassifier | TreeEnsemble
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:

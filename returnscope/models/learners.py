@@ -5,17 +5,13 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from typing import Any, Self
 
-from pyspark.ml.classification import (
-    LogisticRegression,
-    ProbabilisticClassifier,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import LogisticRegression, ProbabilisticClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from returnscope.models.boosting import Fit, boost
 from returnscope.models.classifier import CLASS_PROBABILITIES, VECTOR, MllibClassifier, ReturnModel
-from returnscope.models.trees import BoostingSettings
+from returnscope.models.ensembles import Fit, fit_ensembles
+from returnscope.models.families import BoostingSettings, ForestSettings, TreeSettings
 from returnscope.operators.matrix import Matrix
 from returnscope.operators.neighbours import vote
 from returnscope.operators.skew import SALT, join_lookup, with_salt
@@ -36,7 +32,9 @@ _PARAMETERS = {
 }
 # Declaring both classes spares MLlib a pass, and works when only one of them occurs.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-_MIN_TASK_ROWS = 25_000
+# Tasks have the fewest rows until there are this many, and then grow to the most.
+_SMALL_TASKS = 64
+_MIN_TASK_ROWS = 30_000
 _MAX_TASK_ROWS = 1_000_000
 
 
@@ -44,20 +42,20 @@ def arrange_for_fitting(matrix: Matrix) -> Matrix:
     """The same matrix, stored in evenly sized partitions and in a repeatable order.
 
     A fit makes hundreds of passes. Too many small tasks or one large task slows every one.
+    Their number comes from the rows alone, so a model does not depend on the cluster's size.
     """
     rows = matrix.rows.count()
-    cores = matrix.rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(cores, rows // _MIN_TASK_ROWS), math.ceil(rows / _MAX_TASK_ROWS))
+    tasks = math.ceil(max(1, min(_SMALL_TASKS, rows / _MIN_TASK_ROWS), rows / _MAX_TASK_ROWS))
     spread = with_salt(matrix.rows, ["id"]).repartition(tasks, "id", SALT).drop(SALT)
     return Matrix(checkpoint(spread.sortWithinPartitions("id")), matrix.encoder)
 
 
 @dataclass(frozen=True)
-class BoostingLearner:
-    """Gradient-boosted trees, whose folds and draws can be fitted in shared passes."""
+class TreeLearner:
+    """Boosted trees or a forest, whose folds and draws can be fitted together."""
 
     name: str
-    settings: BoostingSettings = field(default_factory=BoostingSettings)
+    settings: TreeSettings
 
     def with_settings(self, **settings: Any) -> Self:
         """The same learner with some settings changed."""
@@ -67,7 +65,7 @@ class BoostingLearner:
 
     def fit(self, matrix: Matrix) -> ReturnModel:
         """Fit on all rows of ``matrix``."""
-        (trees,) = boost(matrix, [Fit(self.settings)])
+        (trees,) = fit_ensembles(matrix, [Fit(self.settings)])
         return ReturnModel(self.name, matrix.encoder, trees)
 
 
@@ -85,9 +83,8 @@ class MllibLearner:
 
     def fit(self, matrix: Matrix) -> ReturnModel:
         """Fit on all rows of ``matrix``."""
-        rows = matrix.rows.select(
-            matrix.encoder.vector().alias(VECTOR), F.col(LABEL).alias(LABEL, metadata=_TWO_CLASSES)
-        )
+        label = F.col(LABEL).alias(LABEL, metadata=_TWO_CLASSES)
+        rows = matrix.encoder.with_vector(matrix.rows, VECTOR).select(VECTOR, label)
         fitted = MllibClassifier(self._configured(matrix).fit(rows))
         return ReturnModel(self.name, matrix.encoder, fitted)
 
@@ -141,18 +138,16 @@ class NeighbourModel:
 
 
 # A learner that can be tuned and whose model can be saved.
-Learner = BoostingLearner | MllibLearner
-
-_FOREST = {"trees": 100, "features_per_split": "sqrt", "max_depth": 7, "seed": 42}
+Learner = TreeLearner | MllibLearner
 
 LOGISTIC_REGRESSION = LogisticLearner(
     "logistic_regression", LogisticRegression, {"maxIter": 500, "tol": 1e-10}
 )
-RANDOM_FOREST = MllibLearner("random_forest", RandomForestClassifier, _FOREST)
-EXTRA_TREES = MllibLearner("extra_trees", RandomForestClassifier, {**_FOREST, "bootstrap": False})
-GRADIENT_BOOSTING = BoostingLearner("gradient_boosting")
-BOOSTED_DEEP = BoostingLearner("boosted_deep", BoostingSettings(max_depth=6, learning_rate=0.3))
-BOOSTED_HISTOGRAM = BoostingLearner(
+RANDOM_FOREST = TreeLearner("random_forest", ForestSettings())
+EXTRA_TREES = TreeLearner("extra_trees", ForestSettings(bootstrap=False))
+GRADIENT_BOOSTING = TreeLearner("gradient_boosting", BoostingSettings())
+BOOSTED_DEEP = TreeLearner("boosted_deep", BoostingSettings(max_depth=6, learning_rate=0.3))
+BOOSTED_HISTOGRAM = TreeLearner(
     "boosted_histogram", BoostingSettings(max_depth=5, min_leaf=20, bins=255)
 )
 KNN = NeighbourLearner("knn")

@@ -1,45 +1,27 @@
-"""The arithmetic that ``boosting`` runs inside its tasks, on one block of rows or on sums."""
+"""The arithmetic that ``ensembles`` runs inside its tasks, on one block of rows or on sums."""
 
-import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple, Self
 
 import numpy as np
 
-NO_SPLIT = -1
+from returnscope.models.families import TreeSettings
 
-# Some rows as arrays: their ``codes`` from ``Bins.encode``, ``labels``, ``folds``, and ``lots``,
-# the hashes by which a round samples them.
+# What a level does with a node that it does not split.
+LEAF = -1
+WAIT = -2
+
+# Some rows as arrays: their ``codes`` from ``Bins.encode``, ``labels``, ``folds`` and ``lots``.
 Block = dict[str, np.ndarray]
 
 # Residuals are rounded to whole multiples of 1 / _SCALE, so that their sums are exact and do
-# not depend on how rows are partitioned. Adding _ROW to each lets a single sum carry the
-# row count too; with at most BLOCK_ROWS rows, both fit into one double.
-BLOCK_ROWS = 2**15
+# not depend on how rows are partitioned. Adding 2**_COUNT_BIT to each lets a single sum carry
+# the row count too; with at most BLOCK_ROWS rows, both fit into one double.
+BLOCK_ROWS = 2**14
 _SCALE = 2.0**20
-_ROW = 2.0**37
-
-
-@dataclass(frozen=True)
-class BoostingSettings:
-    """``subsample`` and ``feature_share`` are the shares of rows and columns in each round."""
-
-    rounds: int = 100
-    learning_rate: float = 0.1
-    max_depth: int = 3
-    min_leaf: int = 1
-    subsample: float = 1.0
-    feature_share: float = 1.0
-    leaf_penalty: float = 1.0
-    bins: int = 64
-    seed: int = 42
-
-    def __post_init__(self):
-        counts = (self.rounds, self.max_depth, self.min_leaf, self.bins - 1, self.leaf_penalty)
-        shares = (self.learning_rate, self.subsample, self.feature_share)
-        if min(*counts, *shares) <= 0 or max(shares) > 1:
-            raise ValueError(f"Counts must be positive and shares from 0 to 1 in {self}")
+_COUNT_BIT = 37
+# The most sums by node and bin in one step. Further nodes wait for a later step.
+_MAX_CELLS = 2**20
 
 
 class Bins:
@@ -51,108 +33,205 @@ class Bins:
 
     def __init__(self, categories: Sequence[int], edges: Sequence[Sequence[float]]):
         self.categories, self.edges = list(categories), list(edges)
-        sizes = [*categories, *(len(bounds) + 1 for bounds in edges)]
-        self.starts = np.cumsum([0, *sizes])
-        self.count = int(self.starts[-1]) + 1
-        splits = np.arange(self.count - 1)
-        # For each split: the feature and the matrix column that it tests, and its first bin.
-        self.feature = np.repeat(np.arange(len(sizes)), sizes)
-        is_indicator = self.feature < len(categories)
-        number_column = sum(categories) + self.feature - len(categories)
-        self.column = np.where(is_indicator, splits, number_column)
-        self.lowest = np.where(is_indicator, splits, self.starts[self.feature])
+        self.features = len(categories) + len(edges)
+        ranges = [len(bounds) + 1 for bounds in edges]
+        # For each matrix column: how many bins it has, and the first of them.
+        self.sizes = np.array([1] * sum(categories) + ranges)
+        self.firsts = np.cumsum(self.sizes) - self.sizes
+        self.count = int(self.sizes.sum()) + 1
+        # For each split: the feature and the matrix column that it tests.
+        self.feature = np.repeat(np.arange(self.features), [*categories, *ranges])
+        self.column = np.repeat(np.arange(len(self.sizes)), self.sizes)
 
     def encode(self, points: np.ndarray) -> np.ndarray:
-        """The bins of some points, with one row for each feature."""
+        """The bins of some points. Rows are padded to a power of two, which copies fastest."""
         slots, numbers = np.split(points.T, [len(self.categories)])
-        starts = self.starts[len(self.categories) : -1]
+        firsts = self.firsts[sum(self.categories) :]
         ranges = [
-            start + np.searchsorted(edges, values)
-            for start, edges, values in zip(starts, self.edges, numbers, strict=True)
+            first + np.searchsorted(edges, values)
+            for first, edges, values in zip(firsts, self.edges, numbers, strict=True)
         ]
-        return np.array([*np.where(slots < 0, self.count - 1, slots), *ranges], np.intp)
-
+        padded = 1 << (self.features - 1).bit_length()
+        codes = np.zeros((len(points), padded), np.min_scalar_type(-self.count))
+        codes.T[: self.features] = [*np.where(slots < 0, self.count - 1, slots), *ranges]
+        return codes
 
-class Tree(NamedTuple):
-    """For each level, the split of each of its nodes; and once grown, the leaves' values."""
 
-    number: int
-    levels: tuple[np.ndarray, ...] = ()
-    values: np.ndarray | None = None
+class Level(NamedTuple):
+    """For each open node, its split or else ``LEAF`` or ``WAIT``, and a leaf's value."""
 
-    def leaf_count(self) -> int:
-        return 1 + sum(np.count_nonzero(splits != NO_SPLIT) for splits in self.levels)
+    splits: np.ndarray
+    values: np.ndarray
 
-    def leaves(self, bins: Bins, codes: np.ndarray) -> np.ndarray:
-        """The leaf that each row reaches. A node without a split has itself as only child."""
-        rows, every_bin = np.arange(codes.shape[1]), np.arange(bins.count)
-        node = np.zeros(1, np.intp)
-        for splits in self.levels:
-            is_inside = (bins.lowest[splits, None] <= every_bin) & (every_bin <= splits[:, None])
-            children = np.cumsum(1 + (splits != NO_SPLIT))[:, None] - 1 - is_inside
-            code = codes.take((bins.feature[splits] * len(rows)).take(node) + rows)
-            node = children.take(node * bins.count + code)
-        return node
+    @property
+    def children(self) -> np.ndarray:
+        """How many open nodes each node leaves for the next level."""
+        return 2 * (self.splits >= 0) + (self.splits == WAIT)
 
 
-def add_trees(margins: np.ndarray, trees: Sequence[Tree], bins: Bins, codes: np.ndarray):
-    """The log-odds of some rows after adding grown ``trees`` to their ``margins``."""
-    return sum((tree.values[tree.leaves(bins, codes)] for tree in trees), margins)
+class Frontier(NamedTuple):
+    """How far a fit has come: its round, the steps taken in it, and each open node's depth."""
 
-
-def probabilities(margins: np.ndarray) -> np.ndarray:
-    """The logistic function, in a form that cannot overflow."""
-    return 0.5 + 0.5 * np.tanh(0.5 * margins)
-
-
-def sum_residuals(
-    trees: Sequence[Tree], settings: BoostingSettings, bins: Bins, block: Block, margins: np.ndarray
-) -> Iterator[np.ndarray]:
-    """For each growing tree, what one block adds to the sums that decide its next step.
-
-    These are residuals and row counts by node and bin, or at full depth residuals and
-    curvatures by leaf.
+    settings: TreeSettings
+    number: int
+    step: int
+    depths: np.ndarray
+
+    @classmethod
+    def at_round(cls, settings: TreeSettings, number: int = 0) -> Self:
+        """The roots of a round. There are none once the fit is finished."""
+        return cls(settings, number, 0, np.zeros(settings.trees_in(number), int))
+
+    def after(self, level: Level) -> Self:
+        """The children of the open nodes, or the next round's roots if there are none."""
+        depths = np.repeat(self.depths + (level.splits >= 0), level.children)
+        if not len(depths):
+            return self.at_round(self.settings, self.number + 1)
+        return self._replace(step=self.step + 1, depths=depths)
+
+
+class Step:
+    """The splits that the next level chooses from, as one list over nodes, columns and bins."""
+
+    def __init__(self, frontier: Frontier, bins: Bins):
+        self.frontier, self.bins = frontier, bins
+        settings, number, step, depths = frontier
+        self.nodes = min(len(depths), max(1, _MAX_CELLS // bins.count))
+        self._parents = np.flatnonzero(depths[: self.nodes] < settings.max_depth)
+        columns = settings.columns(len(self._parents), len(bins.sizes), number, step)
+        sizes = bins.sizes[columns]
+        self._options, self._sizes = sizes.sum(axis=1), sizes.ravel()
+        self._starts = np.cumsum(self._sizes) - self._sizes
+        first_cells = (self._parents[:, None] * bins.count + bins.firsts[columns]).ravel()
+        self._cells = np.repeat(first_cells - self._starts, self._sizes)
+        self._cells += np.arange(len(self._cells))
+
+    def sums(self, grower: "Grower") -> np.ndarray:
+        """What a block adds to the residuals (first row) and to the counts (second row).
+
+        First come those inside each split, then each node's totals, and then its curvature.
+        """
+        used, nodes = len(grower.weights), self.nodes
+        node = np.minimum(grower.nodes[:used], nodes)
+        inside = np.zeros(0, np.int64)
+        if len(self._cells):
+            histogram, first_cell = np.zeros((nodes + 1) * self.bins.count), node * self.bins.count
+            for codes in grower.codes[:used, : self.bins.features].T:
+                np.add.at(histogram, first_cell + codes, grower.weights)
+            cells = histogram.take(self._cells).astype(np.int64)
+            inside = np.cumsum(cells)
+            inside -= np.repeat(inside[self._starts] - cells[self._starts], self._sizes)
+        totals, curvatures = (
+            np.bincount(node, values, nodes)[:nodes].astype(np.int64)
+            for values in (grower.weights, grower.curvatures)
+        )
+        residuals, counts = sums = np.empty((2, len(inside) + 2 * nodes), np.int64)
+        packed = np.concatenate([inside, totals, curvatures], out=residuals)
+        np.right_shift(packed + 2 ** (_COUNT_BIT - 1), _COUNT_BIT, out=counts)
+        counts[-nodes:] = 0
+        residuals -= counts << _COUNT_BIT
+        return sums
+
+    def decide(self, sums: np.ndarray) -> tuple[Level, np.ndarray]:
+        """The splits that lower the squared residuals most, and what each column gains by them."""
+        settings, options = self.frontier.settings, len(self._cells)
+        inside, count = sums[:, :options].astype(float)
+        (totals, curvatures), (sizes, _) = sums[:, options:].astype(float).reshape(2, 2, -1)
+        splits = np.full(len(self.frontier.depths), WAIT, np.int32)
+        splits[: self.nodes] = LEAF
+        gained = np.zeros(len(self.bins.sizes))
+        if options:
+            total, size = (np.repeat(of[self._parents], self._options) for of in (totals, sizes))
+            outside = size - count
+            gains = (inside * size - total * count) ** 2 / np.maximum(size * count * outside, 1)
+            gains *= np.minimum(count, outside) >= settings.min_leaf
+            firsts = np.cumsum(self._options) - self._options
+            best = np.maximum.reduceat(gains, firsts)
+            winners = np.flatnonzero(gains == np.repeat(best, self._options))
+            winners = winners[np.searchsorted(winners, firsts)][best > 0]
+            parents, chosen = np.divmod(self._cells[winners], self.bins.count)
+            splits[parents] = chosen
+            np.add.at(gained, self.bins.column[chosen], gains[winners] / _SCALE**2)
+        values = np.zeros(len(splits), np.float32)
+        values[: self.nodes] = settings.leaf_values(totals / _SCALE, curvatures / _SCALE)
+        return Level(splits, np.where(splits == LEAF, values, 0)), gained
+
+
+class _Descent:
+    """Rows on their way down the trees of a round. Leaves are added to ``margins`` in place."""
+
+    def __init__(self, bins: Bins, margins: np.ndarray):
+        self.bins, self.margins = bins, margins
+
+    def enter(self, codes: np.ndarray, roots: np.ndarray, rows: np.ndarray) -> None:
+        self.codes, self.nodes, self.rows = codes.take(rows, axis=0), roots, rows
+
+    def descend(self, level: Level) -> np.ndarray | None:
+        """Move a level down. If some rows reach leaves, return the places of the others."""
+        staying, is_leaf = None, level.splits == LEAF
+        if is_leaf.all():
+            np.add.at(self.margins, self.rows, level.values.astype(float).take(self.nodes))
+            return np.zeros(0, int)
+        if is_leaf.any():
+            arrived = is_leaf.take(self.nodes)
+            done, staying = np.flatnonzero(arrived), np.flatnonzero(~arrived)
+            np.add.at(self.margins, self.rows[done], level.values.astype(float)[self.nodes[done]])
+            self.codes = self.codes.take(staying, axis=0)
+            self.nodes, self.rows = self.nodes.take(staying), self.rows.take(staying)
+        if len(self.rows):
+            tested, node, kind = np.maximum(level.splits, 0), self.nodes, self.codes.dtype
+            row_starts = np.arange(0, self.codes.size, self.codes.shape[1])
+            code = self.codes.take(row_starts + self.bins.feature[tested].take(node))
+            lowest = self.bins.firsts[self.bins.column[tested]].astype(kind)
+            is_inside = (lowest.take(node) <= code) & (code <= level.splits.astype(kind).take(node))
+            self.nodes = (np.cumsum(level.children) - 1).take(node) - is_inside
+        return staying
+
+
+class Grower(_Descent):
+    """One block's part in one fit. The rows that are fitted on come first and have ``weights``.
+
+    The others only ride along, so held-out rows end up with the margins of the finished model.
     """
-    codes, chance = block["codes"], probabilities(margins).astype(float)
-    residuals = np.rint((block["labels"] - chance) * _SCALE)
-    for tree in trees:
-        is_used = True
-        if settings.subsample < 1:
-            shuffle = np.random.default_rng([settings.seed, tree.number]).integers(2**32) | 1
-            is_used = block["lots"] * np.uint32(shuffle) < settings.subsample * 2**32
-        leaf, leaves = tree.leaves(bins, codes), tree.leaf_count()
-        if len(tree.levels) == settings.max_depth:
-            curvatures = np.rint(chance * (1 - chance) * _SCALE)
-            weights = np.stack([residuals, curvatures]) * is_used
-            yield np.stack([np.bincount(leaf, row, leaves) for row in weights])
-        else:
-            packed, weights = np.zeros(leaves * bins.count), (residuals + _ROW) * is_used
-            first_cell = leaf * bins.count
-            for feature in codes:
-                np.add.at(packed, first_cell + feature, weights)
-            counts = np.rint(packed / _ROW)
-            yield np.stack([packed - counts * _ROW, counts]).reshape(2, leaves, bins.count)
-
-
-def choose_splits(
-    sums: np.ndarray, number: int, settings: BoostingSettings, bins: Bins
-) -> tuple[np.ndarray, np.ndarray]:
-    """For each node, the split that lowers the squared residuals most, and by how much."""
-    through = sums.cumsum(axis=2)
-    total, size = through[..., -1:] / (len(bins.starts) - 1)
-    inside, count = through[..., :-1] - (through - sums).take(bins.lowest, axis=2)
-    is_allowed = np.minimum(count, size - count) >= settings.min_leaf
-    if settings.feature_share < 1:
-        ranks = np.random.default_rng([settings.seed, number]).permutation(bins.column[-1] + 1)
-        is_allowed &= ranks[bins.column] < math.ceil(settings.feature_share * len(ranks))
-    gains = np.zeros_like(count)
-    spread = size * count * (size - count) * _SCALE**2
-    np.divide((inside * size - total * count) ** 2, spread, out=gains, where=is_allowed)
-    best = gains.max(axis=1)
-    return np.where(best > 0, gains.argmax(axis=1), NO_SPLIT), best
-
-
-def leaf_values(sums: np.ndarray, settings: BoostingSettings) -> np.ndarray:
-    """A damped Newton step on the log loss for each leaf."""
-    residuals, curvatures = sums / _SCALE
-    return np.float32(settings.learning_rate * residuals / (curvatures + settings.leaf_penalty))
+
+    def __init__(
+        self, frontier: Frontier, bins: Bins, block: Block, held_out_fold: int | None, margins
+    ):
+        super().__init__(bins, np.full(len(block["labels"]), margins, float))
+        self.block, self.is_held_out = block, block["folds"] == held_out_fold
+        self._start_round(frontier)
+
+    def follow(self, level: Level, frontier: Frontier) -> None:
+        """Apply a level, after which the fit stands at ``frontier``."""
+        staying = self.descend(level)
+        if frontier.step == 0:
+            self._start_round(frontier)
+        elif staying is not None:
+            used = staying[: np.searchsorted(staying, len(self.weights))]
+            self.weights, self.curvatures = self.weights.take(used), self.curvatures.take(used)
+
+    def _start_round(self, frontier: Frontier) -> None:
+        settings, block = frontier.settings, self.block
+        draws = settings.draws(block["lots"], frontier.number) * ~self.is_held_out
+        rides = (draws == 0) & (self.is_held_out | settings.learns_from_margins)
+        used = np.flatnonzero(draws > 0)
+        entries = np.concatenate([used, np.flatnonzero(rides)])
+        roots = entries // len(self.margins)
+        self.enter(block["codes"], roots, entries - roots * len(self.margins))
+        residuals, curvatures = settings.targets(block["labels"], self.margins)
+        rows, times = self.rows[: len(used)], draws.take(used)
+        self.weights = (np.rint(residuals * _SCALE) + 2.0**_COUNT_BIT).take(rows) * times
+        self.curvatures = np.rint(curvatures * _SCALE).take(rows) * times
+
+
+def add_leaves(
+    margins: np.ndarray, levels: Iterable[Level], frontier: Frontier, bins: Bins, codes: np.ndarray
+) -> np.ndarray:
+    """Add to ``margins`` the leaves that rows reach in whole rounds from ``frontier`` on."""
+    descent = _Descent(bins, margins)
+    for level in levels:
+        if frontier.step == 0:
+            descent.enter(codes, *np.indices((len(frontier.depths), len(margins))).reshape(2, -1))
+        descent.descend(level)
+        frontier = frontier.after(level)
+    return margins

@@ -1,5 +1,8 @@
 """Strict readers for the text in order exports. What they cannot read becomes null."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,11 +10,21 @@ from returnscope.functions.columns import finite, quoted
 
 # The spellings of a missing value in the exports.
 NULL_MARKERS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan")
+# How the exports write dates.
+DATE_FORMS = ("yyyy-MM-dd", "M/d/yyyy")
 
 # Spark's casts trim their input and accept fragments such as "2020" or "1d", so each
 # cast is guarded by a pattern for the whole text.
-_ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-_US_DAY = r"\A([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})\z"
+_DATE_FIELDS = {
+    "yyyy": "(?<y>(?!0000)[0-9]{4})",
+    "MM": "(?<M>[0-9]{2})",
+    "M": "(?<M>[0-9]{1,2})",
+    "dd": "(?<d>[0-9]{2})",
+    "d": "(?<d>[0-9]{1,2})",
+    "HH": "(?:[01][0-9]|2[0-3])",
+    "mm": "[0-5][0-9]",
+    "ss": "[0-5][0-9]",
+}
 _DECIMAL = r"\A[+-]?+([0-9]++\.?+[0-9]*+|\.[0-9]++)([eE][+-]?+[0-9]++)?+\z"
 
 # One RFC 4180 field. Possessive quantifiers keep matching linear on long lines.
@@ -24,12 +37,19 @@ def unless_missing(column: str) -> Column:
     return F.expr(f"IF({quoted(column)} IN {NULL_MARKERS}, NULL, {quoted(column)})")
 
 
-def parse_date(text: Column) -> Column:
-    """The real day that the whole text names as ``yyyy-MM-dd`` or ``M/d/yyyy``."""
-    dashed = F.when(text.rlike(_ISO_DAY), text).when(
-        text.rlike(_US_DAY), F.regexp_replace(text, _US_DAY, "$3-$1-$2")
-    )
-    return dashed.try_cast("date")
+def parse_date(text: Column, forms: Sequence[str] = DATE_FORMS) -> Column:
+    """The real day that the whole text names in the first of the ``forms`` that fits it.
+
+    A form is made of ``yyyy``, ``MM`` or ``M``, ``dd`` or ``d``, optionally ``HH``, ``mm`` and
+    ``ss``, and literal characters. A time must be valid, but never moves the day.
+    """
+    return F.coalesce(*(_day_in_form(text, form) for form in forms))
+
+
+def date_form(text: Column, forms: Sequence[str]) -> Column:
+    """The number, from 1, of the form by which ``parse_date`` reads the text."""
+    fits = (_day_in_form(text, form).isNotNull() for form in forms)
+    return F.coalesce(*(F.when(fit, number) for number, fit in enumerate(fits, 1)))
 
 
 def parse_number(text: Column) -> Column:
@@ -56,3 +76,13 @@ def split_csv_record(line: Column) -> Column:
     return F.when(~line.contains('"'), F.split(line, ",")).when(
         line.rlike(_CSV_RECORD), F.transform(fields, unquote)
     )
+
+
+def _day_in_form(text: Column, form: str) -> Column:
+    parts = re.findall("|".join([*_DATE_FIELDS, "."]), form)
+    if sorted(part[0] for part in parts if part[0] in "yMd") != ["M", "d", "y"] or "y" in parts:
+        raise ValueError(f"The date form {form!r} must hold yyyy, a month and a day once each")
+    pattern = rf"\A{''.join(_DATE_FIELDS.get(part) or re.escape(part) for part in parts)}\z"
+    is_dashed = form.startswith("yyyy-MM-dd")
+    day = text.substr(1, 10) if is_dashed else F.regexp_replace(text, pattern, "${y}-${M}-${d}")
+    return F.when(text.rlike(pattern), day).try_cast("date")

@@ -1,23 +1,35 @@
 """Giving order lines their proper types, and removing repeated ones."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from returnscope.functions.columns import finite, quoted
-from returnscope.functions.parsing import as_label, parse_date, parse_number
+from returnscope.functions.parsing import DATE_FORMS, as_label, date_form, parse_date, parse_number
+from returnscope.operators.frames import COLUMN_NAME, stack_as_text
 from returnscope.schema import AMOUNT_COLUMNS, DATE_COLUMNS, LABEL, LINE_COLUMNS, require_columns
 from returnscope.sources.scratch import stage
 
 
-def convert_types(lines: DataFrame, strict: bool = False) -> DataFrame:
+@dataclass(frozen=True)
+class DateRules:
+    """The accepted ``forms`` in order, and whether a date that fits none stops the job."""
+
+    forms: Sequence[str] = DATE_FORMS
+    strict: bool = False
+
+
+def convert_types(lines: DataFrame, dates: DateRules = DateRules()) -> DataFrame:
     """Type the dates, the amounts and, if there is one, the label. No row is dropped.
 
-    Unreadable and non-finite values become null. With ``strict``, a date that is present
+    Unreadable and non-finite values become null. Under strict rules, a date that is present
     but unreadable fails the job instead. Lines that are typed already pass unchanged.
     """
     require_columns(lines, LINE_COLUMNS)
-    typed = typed_columns(lines)
-    if strict:
+    typed = typed_columns(lines, dates.forms)
+    if dates.strict:
         # As a filter, the check also runs in queries that do not select the date.
         for name in DATE_COLUMNS:
             readable = F.col(name).isNull() | typed[name].isNotNull()
@@ -26,18 +38,34 @@ def convert_types(lines: DataFrame, strict: bool = False) -> DataFrame:
     return lines.withColumns(typed)
 
 
-def typed_columns(lines: DataFrame) -> dict[str, Column]:
+def typed_columns(lines: DataFrame, forms: Sequence[str] = DATE_FORMS) -> dict[str, Column]:
     """The typed form of each date, amount and label column that ``lines`` has."""
     typed = {}
     for name, kind in lines.dtypes:
         if name in DATE_COLUMNS:
-            typed[name] = parse_date(F.col(name)) if kind == "string" else F.to_date(name)
+            typed[name] = parse_date(F.col(name), forms) if kind == "string" else F.to_date(name)
         elif name in AMOUNT_COLUMNS or name == LABEL:
             number = parse_number(F.col(name)) if kind == "string" else finite(F.col(name))
             typed[name] = as_label(number) if name == LABEL else number
     return typed
 
 
+def report_date_forms(lines: DataFrame, columns: Sequence[str], forms: Sequence[str]) -> DataFrame:
+    """Each distinct text of the date ``columns``: its lines, and how the ``forms`` read it.
+
+    A null ``form`` marks a text that would stop a strict job.
+    """
+    text = F.col("date_text")
+    texts = stack_as_text(lines, columns).groupBy(COLUMN_NAME, F.col("value").alias("date_text"))
+    return texts.count().select(
+        COLUMN_NAME,
+        text,
+        date_form(text, forms).alias("form"),
+        parse_date(text, forms).alias("parsed_date"),
+        F.col("count").alias("line_count"),
+    )
+
+
 def nan_as_null(frame: DataFrame) -> DataFrame:
     """Replace NaN by null in every floating-point column."""
     return frame.withColumns(

@@ -1,20 +1,37 @@
 """Loading order lines and checking their quality."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from returnscope.operators.conversion import convert_types, drop_repeats, nan_as_null
+from returnscope.operators.conversion import (
+    DateRules,
+    convert_types,
+    drop_repeats,
+    nan_as_null,
+    report_date_forms,
+)
 from returnscope.operators.exports import CsvExports
 from returnscope.operators.frames import stack_tables
 from returnscope.operators.quality import QualityRules, check_datasets
 from returnscope.plans import ingestion
 from returnscope.queries import tables
+from returnscope.schema import DATE_COLUMNS
 from returnscope.sources.scratch import new_folder
 
 # The day after the last one that the tables cover. Later dates lie in the future.
 AS_OF = date(2025, 1, 1)
+# How the shop's sales channels write dates. A text that fits several is read by the first.
+CHANNEL_DATE_FORMS = (
+    "yyyy-MM-dd",
+    "M/d/yyyy",
+    "d/M/yyyy",
+    "yyyy/MM/dd",
+    "yyyy-MM-dd HH:mm:ss",
+    "yyyy-MM-ddTHH:mm:ss",
+)
 
 
 def ingest_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,8 +70,24 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str, as_of: date = AS_OF
 
 def convert_column_types(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Type the history and the new lines and stack them. ``strict`` stops at a bad date."""
-    datasets = tables.datasets(spark, data_dir)
-    return stack_tables({name: convert_types(lines, strict) for name, lines in datasets.items()})
+    datasets, dates = tables.datasets(spark, data_dir), DateRules(strict=strict)
+    return stack_tables({name: convert_types(lines, dates) for name, lines in datasets.items()})
+
+
+def date_form_report(
+    spark: SparkSession, data_dir: str, forms: Sequence[str] = CHANNEL_DATE_FORMS
+) -> DataFrame:
+    """How every date text of the tables is read, and which would stop a strict job."""
+    dated = {
+        tables.HISTORY: DATE_COLUMNS,
+        tables.NEW_LINES: DATE_COLUMNS,
+        tables.PREDICTIONS_WITH_TEXT: ("order_date",),
+    }
+    reports = {
+        table: report_date_forms(tables.read(spark, data_dir, table), columns, forms)
+        for table, columns in dated.items()
+    }
+    return stack_tables(reports, "table_name")
 
 
 def distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:

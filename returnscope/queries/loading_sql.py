@@ -134,3 +134,34 @@ DISTINCT_LINES = """
         IF(isnan(purchase_price), NULL, purchase_price) AS purchase_price
     ) FROM train_lines
 """
+
+_TIME = "([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+_DATE_FORMS = (
+    ("[0-9]{4}-[0-9]{2}-[0-9]{2}", "%Y-%m-%d"),
+    ("[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}", "%m/%d/%Y"),
+    ("[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}", "%d/%m/%Y"),
+    ("[0-9]{4}/[0-9]{2}/[0-9]{2}", "%Y/%m/%d"),
+    ("[0-9]{4}-[0-9]{2}-[0-9]{2} " + _TIME, "%Y-%m-%d"),
+    ("[0-9]{4}-[0-9]{2}-[0-9]{2}T" + _TIME, "%Y-%m-%d"),
+)
+_READINGS = ", ".join(
+    f"""CASE WHEN regexp_full_match(date_text, '{pattern}') AND NOT contains(date_text, '0000')
+        THEN try_strptime(date_text[:10], '{form}')::DATE END"""
+    for pattern, form in _DATE_FORMS
+)
+_DATE_TEXTS = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, '{column}' AS column_name, {column} AS date_text FROM {table}"
+    for table in ("train_lines", "test_lines", "predicted_lines")
+    for column in ("order_date", "customer_birth_date")
+    if (table, column) != ("predicted_lines", "customer_birth_date")
+)
+
+DATE_TEXTS_BY_FORM = f"""
+    SELECT table_name, column_name, date_text,
+        list_position([day IS NOT NULL FOR day IN days], true) AS form,
+        list_any_value(days) AS parsed_date, line_count
+    FROM (
+        SELECT *, [{_READINGS}] AS days, count(*) AS line_count
+        FROM ({_DATE_TEXTS}) WHERE date_text IS NOT NULL GROUP BY ALL
+    )
+"""

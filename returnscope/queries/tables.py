@@ -14,6 +14,8 @@ EXPORTS = "csv_lines"
 # The predictions of an earlier model, and the log of an earlier cross-validation.
 PREDICTIONS = "scored_lines"
 FOLD_SCORES = "fold_scores"
+# Further predictions, which kept the text columns of their lines.
+PREDICTIONS_WITH_TEXT = "predicted_lines"
 
 
 def path(data_dir: str, table: str) -> str:

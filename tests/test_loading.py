@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 from pyspark.errors import AnalysisException
 
-from returnscope.operators.conversion import convert_types
+from returnscope.operators.conversion import DateRules, convert_types
 from returnscope.operators.quality import QualityRules, check_datasets
 from returnscope.plans import ingestion
 from returnscope.queries import loading, tables
@@ -64,9 +64,10 @@ def test_conversion_needs_every_column_but_the_label(spark):
 
 def test_strict_conversion_stops_at_an_unreadable_date(spark):
     readable = stored_lines(spark, order_date=["1/2/2020", None])
-    assert convert_types(readable, strict=True).count() == 2
+    strict = DateRules(strict=True)
+    assert convert_types(readable, strict).count() == 2
     with pytest.raises(Exception, match="Unreadable order_date: 2021-02-30"):
-        convert_types(stored_lines(spark, order_date=["2021-02-30"]), strict=True).count()
+        convert_types(stored_lines(spark, order_date=["2021-02-30"]), strict).count()
 
 
 def test_missing_empty_and_malformed_files_are_errors(spark, tmp_path):

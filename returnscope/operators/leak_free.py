@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from returnscope.functions.columns import or_zero
+from returnscope.functions.dates import day_number
 from returnscope.operators.customers import (
     DAY,
     IS_NEW,
@@ -43,12 +44,24 @@ def rates_for_next_line(history: DataFrame) -> DataFrame:
     return rated.rows.select("customer_id", "order_date", "id", "next_rate")
 
 
-def with_rate_from_history(new_lines: DataFrame, next_rates: DataFrame) -> DataFrame:
+def closing_rates(next_rates: DataFrame) -> DataFrame:
+    """Of the result of ``rates_for_next_line``, each customer's last row of each day."""
+    last = F.max(F.struct("id", "next_rate")).alias("last")
+    days = next_rates.groupBy("customer_id", "order_date").agg(last)
+    return days.select("customer_id", "order_date", "last.*")
+
+
+def with_rate_from_history(
+    new_lines: DataFrame, next_rates: DataFrame, closings: DataFrame
+) -> DataFrame:
     """Add each new line's ``recent_return_rate`` as if it were the only new line.
 
-    This is an as-of join to the result of ``rates_for_next_line``.
+    This is an as-of join to the result of ``rates_for_next_line``. It needs those rows only for
+    the customer's days that have a new line, and the ``closing_rates`` for all other days.
     """
-    relevant = prefilter(next_rates, new_lines, "customer_id")
+    dated = (r.withColumn(DAY, day_number(F.col("order_date"))) for r in (next_rates, new_lines))
+    same_days = prefilter(*dated, "customer_id", DAY)
+    relevant = prefilter(closings, new_lines, "customer_id").unionByName(same_days.drop(DAY))
     entry = F.when(~F.col(IS_NEW), F.struct(DAY, "id", "next_rate"))
     together = timelines(history_and_new(relevant, new_lines))
     return (

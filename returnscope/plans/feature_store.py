@@ -24,7 +24,7 @@ class FeatureStore:
     """One row for each line, with the features that all stored lines together give it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, "id")
+        self._table = KeyedTable(spark, path, "id", bucket_by="customer_id")
 
     def read(self) -> DataFrame:
         """The stored lines and their features."""
@@ -37,8 +37,9 @@ class FeatureStore:
     def merge(self, delivery: DataFrame) -> None:
         """Insert the unlabelled lines whose id is new, and update the lines that they affect.
 
-        Only the customers and orders in the delivery are recomputed and written. The changes
-        appear all at once, so a stopped merge can be rerun and a repeated one does nothing.
+        Only the customers and orders in the delivery are recomputed and written, and whole
+        lines are read only from their buckets. The changes appear all at once, so a stopped
+        merge can be rerun and a repeated one does nothing.
         """
         stored = self.read()
         delivered = checkpoint(drop_repeats(convert_types(delivery).select(*LINE_COLUMNS)))
@@ -47,7 +48,11 @@ class FeatureStore:
         if arrivals.isEmpty():
             return
         rated = with_department_rate(arrivals, stored)
-        together = history_and_new(stage(_affected_lines(stored, arrivals)), rated)
+        orders = checkpoint(arrivals.select("order_id").distinct())
+        buyers = stored.select("order_id", "customer_id")
+        fellow_buyers = join_lookup(buyers, orders, "order_id", how="left_semi")
+        nearby = self._table.read_around(fellow_buyers.union(arrivals.select(buyers.columns)))
+        together = history_and_new(stage(_affected_lines(nearby, arrivals)), rated)
         # A line that is here for one of its keys lacks the other lines of its other key,
         # and keeps what was stored for that one.
         merged = {

@@ -1,4 +1,7 @@
-"""The streaming jobs, each run over a table until it has caught up."""
+"""The streaming jobs, each run over a table until it has caught up.
+
+A job that is given the ``output`` of an earlier call continues where that one stopped.
+"""
 
 from datetime import date
 
@@ -15,47 +18,60 @@ from returnscope.sources.scratch import new_folder
 from returnscope.streaming.base import stream_lines
 from returnscope.streaming.intake import LineIngestion, QualityMonitor
 from returnscope.streaming.lookups import CustomerLookup, DepartmentRates, RecentReturnRates
-from returnscope.streaming.scoring import LineScoring, publish_scoring_state
+from returnscope.streaming.scoring import LineScoring, has_scoring_state, publish_scoring_state
 
 
-def stream_ingest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_lines(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Type new lines as they arrive, and append each to a table exactly once."""
-    job = LineIngestion(spark, new_folder(spark, "line-ingestion"))
+    job = LineIngestion(spark, output or new_folder(spark, "line-ingestion"))
     return job.catch_up(_new_lines(spark, data_dir))
 
 
-def stream_quality_counts(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+def stream_quality_counts(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, output: str | None = None
+) -> DataFrame:
     """Keep running counts of the quality violations among arriving lines."""
-    job = QualityMonitor(spark, new_folder(spark, "quality-monitor"), QualityRules(as_of))
+    job = QualityMonitor(spark, output or new_folder(spark, "quality-monitor"), QualityRules(as_of))
     return job.catch_up(_new_lines(spark, data_dir))
 
 
-def stream_customer_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_customer_lookup(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep the lookup of repeat returners current as labelled lines arrive."""
-    job = CustomerLookup(spark, new_folder(spark, "customer-lookup"))
+    job = CustomerLookup(spark, output or new_folder(spark, "customer-lookup"))
     return job.catch_up(_history(spark, data_dir))
 
 
-def stream_department_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_department_rates(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep each department's return rate current as labelled lines arrive."""
-    job = DepartmentRates(spark, new_folder(spark, "department-rates"))
+    job = DepartmentRates(spark, output or new_folder(spark, "department-rates"))
     return job.catch_up(_history(spark, data_dir))
 
 
-def stream_recent_return_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_recent_return_rate(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep each customer's return rate over their ten latest lines current."""
-    job = RecentReturnRates(spark, new_folder(spark, "recent-return-rates"))
+    job = RecentReturnRates(spark, output or new_folder(spark, "recent-return-rates"))
     return job.catch_up(_history(spark, data_dir)).drop("latest_lines")
 
 
-def stream_score_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_lines(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Save a boosted model of the compact features, and score new lines as they arrive."""
-    history = tables.distinct(spark, data_dir, *COMPACT_INPUTS)
-    state = new_folder(spark, "scoring-state")
-    model = GRADIENT_BOOSTING.fit(arrange_for_fitting(build_compact_matrix(history)))
-    publish_scoring_state(model, history, state)
-    job = LineScoring(spark, new_folder(spark, "line-scoring"), state)
-    return job.catch_up(_new_lines(spark, data_dir))
+    output = output or new_folder(spark, "line-scoring")
+    state = f"{output}/state"
+    if not has_scoring_state(spark, state):
+        history = tables.distinct(spark, data_dir, *COMPACT_INPUTS)
+        model = GRADIENT_BOOSTING.fit(arrange_for_fitting(build_compact_matrix(history)))
+        publish_scoring_state(model, history, state)
+    return LineScoring(spark, output, state).catch_up(_new_lines(spark, data_dir))
 
 
 def _history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,25 +1,46 @@
 """A Parquet table with one row for each key, whose rows can be inserted and replaced."""
 
+import json
+from collections.abc import Collection
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from returnscope.sources import outputs
+from returnscope.sources import files, outputs
+
+BUCKET = "_bucket"
+
+_VERSION = "_version"
+_LAYOUT = "_layout.json"
+
+
+def bucket_of(column: str, buckets: int) -> Column:
+    """The bucket, from 0, in which the rows with a value of ``column`` are stored."""
+    return F.pmod(F.hash(column), F.lit(buckets))
+
+
+def buckets_in(rows: DataFrame, column: str, buckets: int) -> list[int]:
+    """The buckets that the values of ``column`` fall in."""
+    return [bucket for (bucket,) in rows.select(bucket_of(column, buckets)).distinct().collect()]
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A published snapshot, and the changed rows that were published since.
+    """Rows in buckets, each bucket a snapshot and the changed rows that were published since.
 
     An upsert writes only its own rows, and writing them twice changes nothing, so a stopped
-    job can simply be rerun. After ``max_pending`` upserts they go into a new snapshot.
+    job can simply be rerun. A bucket gets a new snapshot after ``max_pending`` upserts to it,
+    and the buckets that a batch does not touch are neither read nor written. Rows are bucketed
+    by the key, or by ``bucket_by`` if that never changes for a key. There are as many buckets
+    as there were shuffle partitions when the table was made.
     """
 
     spark: SparkSession
     path: str
     key: str
+    bucket_by: str | None = None
     max_pending: int = 16
 
     def exists(self) -> bool:
@@ -28,35 +49,63 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        outputs.write_parquet(rows, self.path)
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        self._publish(rows, {"schema": rows.schema.jsonValue(), "layers": [[]] * buckets})
 
     def upsert(self, rows: DataFrame) -> None:
         """Store ``rows``, one for each key, in place of any stored rows with those keys."""
         if not self.exists():
             self.replace(rows)
             return
-        changes = self._changes_of(outputs.resolve(self.spark, self.path))
-        outputs.write_parquet(rows, changes)
-        if len(list(outputs.versions(self.spark, changes))) >= self.max_pending:
-            self.replace(self.read())
+        layout = self._publish(rows, self._layout())
+        due = {n for n, layers in enumerate(layout["layers"]) if len(layers) > self.max_pending}
+        if due:
+            self._publish(self._read(layout, due), layout, replacing=due)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        snapshot = outputs.resolve(self.spark, self.path)
-        stored = self.spark.read.parquet(snapshot)
-        pending = [
-            self.spark.read.schema(stored.schema).parquet(folder).withColumn("_age", F.lit(age))
-            for age, folder in enumerate(outputs.versions(self.spark, self._changes_of(snapshot)))
-        ]
-        if not pending:
-            return stored
-        changed = reduce(DataFrame.unionByName, pending)
-        untouched = stored.join(changed.select(self.key), self.key, "left_anti")
-        if len(pending) > 1:
-            newest = F.min("_age").over(Window.partitionBy(self.key))
-            changed = changed.withColumn("_newest", newest).where("_age = _newest")
-        return changed.select(stored.columns).unionByName(untouched)
-
-    @staticmethod
-    def _changes_of(snapshot: str) -> str:
-        return f"{snapshot}-changes"
+        layout = self._layout()
+        return self._read(layout, range(len(layout["layers"])))
+
+    def read_around(self, wanted: DataFrame) -> DataFrame:
+        """The current rows of only those buckets that the rows of ``wanted`` belong in."""
+        layout = self._layout()
+        column = self.bucket_by or self.key
+        return self._read(layout, buckets_in(wanted, column, len(layout["layers"])))
+
+    def _layout(self) -> dict:
+        """The ``schema``, and as ``layers`` the versions that hold each bucket, oldest first."""
+        newest = outputs.resolve(self.spark, self.path)
+        return json.loads(files.read_text(self.spark, f"{newest}/{_LAYOUT}"))
+
+    def _publish(self, rows: DataFrame, before: dict, replacing: Collection[int] = ()) -> dict:
+        """Add ``rows`` as a layer of their buckets, or as the only layer of those it replaces."""
+        with outputs.new_version(self.spark, self.path, keep=None) as folder:
+            name = folder.rpartition("/")[2]
+            bucket = bucket_of(self.bucket_by or self.key, len(before["layers"]))
+            tagged = rows.withColumns({BUCKET: bucket, _VERSION: F.lit(name[1:]).cast("long")})
+            tagged.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(folder)
+            written = set(files.names_in(self.spark, folder))
+            layers = [
+                [name] if n in replacing else old + [name] * (f"{BUCKET}={n}" in written)
+                for n, old in enumerate(before["layers"])
+            ]
+            after = before | {"layers": layers}
+            files.write_text(self.spark, f"{folder}/{_LAYOUT}", json.dumps(after))
+        # What a reader of the previous layout needs stays for one more write.
+        in_use = {name}.union(*layers, *before["layers"])
+        outputs.retire_versions(self.spark, self.path, {f"{self.path}/{n}" for n in in_use})
+        return after
+
+    def _read(self, layout: dict, buckets: Collection[int]) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(layout["schema"]).add(_VERSION, "long"))
+        folders = [[f"{self.path}/{v}/{BUCKET}={n}" for v in layout["layers"][n]] for n in buckets]
+        stored = reader.parquet(*(folder for layers in folders for folder in layers[:1]))
+        if pending := [folder for layers in folders for folder in layers[1:]]:
+            changed = reader.parquet(*pending)
+            untouched = stored.join(changed.select(self.key), self.key, "left_anti")
+            if max(map(len, folders)) > 2:
+                newest = F.max(_VERSION).over(Window.partitionBy(self.key))
+                changed = changed.withColumn("_newest", newest).where(f"{_VERSION} = _newest")
+            stored = changed.select(stored.columns).unionByName(untouched)
+        return stored.drop(_VERSION)

@@ -5,8 +5,6 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -38,15 +36,8 @@ def first_copies(lines: DataFrame) -> DataFrame:
     """The first arrival of each ``id`` on a stream.
 
     There is no watermark, because a copy may come any time later and lines may be undated.
-    Spark would send every copy to the task that remembers its id, so copies that arrive
-    together are dropped before the shuffle.
     """
-
-    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(batch["id"].unique(), batch["id"]))
-
-    return lines.mapInArrow(drop_nearby_copies, lines.schema).dropDuplicates(["id"])
+    return lines.dropDuplicates(["id"])
 
 
 class StreamingJob(ABC):

@@ -8,6 +8,9 @@ from returnscope.operators.quality import QualityRules, count_row_violations
 from returnscope.sources import outputs
 from returnscope.streaming.base import STATE_ON_DISK, StreamingJob, first_copies
 
+# A reader who has just found a version gets a few batches' time to finish.
+_KEPT_VERSIONS = 3
+
 
 class LineIngestion(StreamingJob):
     """Appends each line, typed, to the table ``lines`` exactly once."""
@@ -34,7 +37,7 @@ class QualityMonitor(StreamingJob):
 
     def _writer(self, lines: DataFrame) -> DataStreamWriter:
         def publish(counts: DataFrame, _batch_id: int) -> None:
-            outputs.write_parquet(counts, f"{self.output}/violations")
+            outputs.write_parquet(counts, f"{self.output}/violations", keep=_KEPT_VERSIONS)
 
         counts = count_row_violations(lines, self.rules)
         return counts.writeStream.outputMode("complete").foreachBatch(publish)

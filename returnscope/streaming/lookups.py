@@ -67,7 +67,7 @@ class RecentReturnRates(_UpsertingJob):
         candidates = arrivals
         if self._table.exists():
             buyers = arrivals.select("customer_id").distinct()
-            stored = self._table.read().join(buyers, "customer_id", "left_semi")
+            stored = self._table.read_around(buyers).join(buyers, "customer_id", "left_semi")
             kept = stored.select("customer_id", F.inline("latest_lines"))
             candidates = arrivals.unionByName(kept)
         newest_first = [F.desc("day"), F.desc("id")]

@@ -1,26 +1,52 @@
 """Scoring order lines as they arrive, with a saved model of the compact features."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from returnscope.models.classifier import ReturnModel
 from returnscope.operators.conversion import convert_types
 from returnscope.operators.features import LOOKUP_FEATURES, with_price_features
-from returnscope.operators.leak_free import rates_for_next_line, with_rate_from_history
+from returnscope.operators.leak_free import (
+    closing_rates,
+    rates_for_next_line,
+    with_rate_from_history,
+)
 from returnscope.operators.lookups import Lookups
 from returnscope.schema import PREDICTION, PROBABILITY
 from returnscope.sources import files, outputs
+from returnscope.sources.keyed_table import BUCKET, bucket_of, buckets_in
 from returnscope.streaming.base import STATE_ON_DISK, StreamingJob, first_copies
 
+_RATES = f"customer_id string, order_date date, id string, next_rate double, {BUCKET} int"
+
 
 def publish_scoring_state(model: ReturnModel, history: DataFrame, folder: str) -> None:
     """Publish what ``LineScoring`` loads: ``model``, ``lookups`` and ``history_rates``.
 
-    ``history`` holds distinct, typed lines.
+    ``history`` holds distinct, typed lines. The rates are bucketed by customer and sorted by
+    date, so that a batch reads only what concerns its own customers and days.
     """
-    model.save(history.sparkSession, f"{folder}/model")
+    spark = history.sparkSession
+    model.save(spark, f"{folder}/model")
     Lookups.of(history).save(f"{folder}/lookups")
-    outputs.write_parquet(rates_for_next_line(history), f"{folder}/history_rates")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def write(rates: DataFrame, path: str) -> DataFrame:
+        dealt = rates.withColumn(BUCKET, bucket_of("customer_id", buckets))
+        in_order = dealt.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, "order_date")
+        in_order.write.partitionBy(BUCKET).parquet(path)
+        return spark.read.schema(_RATES).parquet(path)
+
+    with outputs.new_version(spark, f"{folder}/history_rates") as version:
+        every_line = write(rates_for_next_line(history), f"{version}/lines")
+        write(closing_rates(every_line), f"{version}/closings")
+        outputs.write_json(spark, buckets, f"{version}/buckets")
+
+
+def has_scoring_state(spark: SparkSession, folder: str) -> bool:
+    """Whether ``publish_scoring_state`` has finished for ``folder``."""
+    return any(outputs.versions(spark, f"{folder}/history_rates"))
 
 
 class LineScoring(StreamingJob):
@@ -36,7 +62,10 @@ class LineScoring(StreamingJob):
         super().__init__(spark, output)
         self._model = ReturnModel.load(spark, f"{state_folder}/model")
         self._lookups = Lookups.load(spark, f"{state_folder}/lookups")
-        self._history_rates = outputs.read_parquet(spark, f"{state_folder}/history_rates")
+        rates = outputs.resolve(spark, f"{state_folder}/history_rates")
+        self._buckets = outputs.read_json(spark, f"{rates}/buckets")
+        self._line_rates = spark.read.schema(_RATES).parquet(f"{rates}/lines")
+        self._closings = spark.read.schema(_RATES).parquet(f"{rates}/closings")
         self._predictions = f"{output}/predictions"
 
     def result(self) -> DataFrame:
@@ -49,7 +78,14 @@ class LineScoring(StreamingJob):
 
     def score(self, typed_lines: DataFrame) -> DataFrame:
         """The features and predictions of a batch of lines."""
-        rated = with_rate_from_history(typed_lines, self._history_rates)
+        is_touched = F.col(BUCKET).isin(buckets_in(typed_lines, "customer_id", self._buckets))
+        day = F.col("order_date")
+        is_in_span = day.between(*typed_lines.agg(F.min(day), F.max(day)).first()) | day.isNull()
+        rated = with_rate_from_history(
+            typed_lines,
+            self._line_rates.where(is_touched & is_in_span).drop(BUCKET),
+            self._closings.where(is_touched).drop(BUCKET),
+        )
         scored = self._model.score(with_price_features(self._lookups.attach(rated)))
         return scored.select("id", *LOOKUP_FEATURES, PROBABILITY, PREDICTION)
 

@@ -54,7 +54,31 @@ def test_upserts_keep_the_newest_row_of_each_key(spark, tmp_path):
         table.upsert(local_frame(spark, changes.items(), "key string, value int"))
         expected |= changes
         assert_same_rows(table.read(), expected.items())
-    assert len(list(outputs.versions(spark, str(tmp_path)))) == 2
+
+
+def test_a_batch_reads_and_rewrites_only_its_own_bucket(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id", max_pending=2)
+    table.replace(spark.range(200).selectExpr("id", "0 AS value"))
+    before = set(table.read().inputFiles())
+    for value in range(1, 8):
+        batch = spark.range(1).selectExpr("id", f"{value} AS value")
+        table.upsert(batch)
+    own = set(table.read_around(batch).inputFiles())
+    assert len({name.split("/")[-2] for name in own}) == 1
+    assert len(before - set(table.read().inputFiles())) == 1 and len(before) > 1
+    assert len(list(outputs.versions(spark, str(tmp_path)))) <= 4
+    assert_same_rows(table.read(), [(0, 7), *((n, 0) for n in range(1, 200))])
+
+
+def test_a_rerun_leaves_one_copy_and_all_that_it_did_not_write(spark, tmp_path):
+    earlier_run = tmp_path / "v999999"
+    spark.range(1).write.parquet(str(earlier_run))
+    (earlier_run / "_COMPLETE").touch()
+    (tmp_path / "v2_notes.txt").write_text("not ours")
+    for rows in (2, 3):
+        outputs.write_parquet(spark.range(rows), str(tmp_path))
+        assert outputs.read_parquet(spark, str(tmp_path)).count() == rows
+    assert {path.name for path in tmp_path.iterdir()} == {"v999999", "v1000001", "v2_notes.txt"}
 
 
 def test_intermediate_tables_go_to_the_configured_folder(spark):

@@ -87,3 +87,10 @@ def test_a_stream_leaves_the_session_settings_alone(spark, awkward_dir):
     before = spark.conf.getAll
     streams.stream_customer_lookup(spark, awkward_dir)
     assert spark.conf.getAll == before
+
+
+def test_a_query_continues_in_the_output_that_it_is_given(spark, awkward_dir, tmp_path):
+    for _ in range(2):
+        result = streams.stream_customer_lookup(spark, awkward_dir, output=str(tmp_path))
+        assert_matches_sql(result, streams_sql.CUSTOMER_RETURNS, awkward_dir)
+    assert [path.name for path in (tmp_path / "progress/commits").glob("[0-9]*")] == ["0"]

@@ -11,6 +11,7 @@ from returnscope.functions.columns import is_labelled, is_returned
 from returnscope.operators.skew import join_lookup
 from returnscope.schema import CSV_NAMES, LABEL, require_columns
 from returnscope.sources import outputs
+from returnscope.sources.scratch import checkpoint
 
 CUSTOMER_SCHEMA = "customer_id string, repeat_return_flag int"
 DEPARTMENT_SCHEMA = "product_department string, product_return_rate double"
@@ -92,6 +93,10 @@ class Lookups:
             read_lookup(spark, f"{folder}/departments", DEPARTMENT_SCHEMA),
         )
 
+    def stored(self) -> Self:
+        """The same lookups, computed once for the steps that measure and join them."""
+        return type(self)(checkpoint(self.customers), checkpoint(self.departments))
+
     def save(self, folder: str) -> None:
         """Publish both lookups as CSV, replacing earlier ones."""
         outputs.write_csv(self.customers, f"{folder}/customers")

@@ -1,8 +1,9 @@
 """A nearest-neighbour join between new lines and a history, neither of which need be small.
 
-The history is partitioned into cells of feature space. Each new line is first shuffled to
-the cell nearest to it, which yields candidates and with them a radius. It then visits only
-the other cells within that radius, which for most lines are none.
+The history is partitioned into regions of feature space, and a region with too many rows for one
+task into several cells. Each new line is first shuffled to a cell near it, which yields candidates
+and with them a radius. It then visits only the other cells within that radius, which for most
+lines are none.
 """
 
 import math
@@ -20,15 +21,18 @@ from returnscope.functions.points import coordinates
 from returnscope.operators.frames import first_rows, local_frame, with_place
 from returnscope.operators.matrix import Matrix
 from returnscope.operators.regions import DISTANCE_DECIMALS, Region, divide, nearest_rows
+from returnscope.operators.skew import broadcast_limit
 from returnscope.schema import LABEL, PREDICTION, PROBABILITY
 from returnscope.sources.scratch import checkpoint
 
 CELL_ROWS_SETTING = "spark.returnscope.neighbourCellRows"
 
 _DEFAULT_CELL_ROWS = 20_000
-_MAX_CELLS = 65_536
-_SAMPLES_PER_CELL = 32
-_VISIT = "id string, point array<double>, cell int, radius double"
+# Bounds the sample from which the regions are drawn.
+_MAX_REGIONS = 65_536
+_SAMPLES_PER_REGION = 32
+_BYTES_PER_CELL = 64
+_VISITOR = "id string, point array<double>, exact int, cell int"
 _FOUND = "place int, neighbour_id string, neighbour_returned int, distance double"
 _RESULT = ("id", "place", "neighbour_id", "neighbour_returned", "distance")
 
@@ -40,20 +44,16 @@ def nearest_lines(
 
     ``new_rows`` have distinct ids and were transformed by the history's encoder. Distance is
     Euclidean over all matrix columns, and ties go to the lesser id. ``recall`` is the share
-    of new rows whose neighbours must be exact. If the first cells alone prove that many
-    right, no further cells are visited.
+    of a row's neighbours, the nearest ones, that must be exact; its id decides whether that share
+    is taken up or down to a whole number. No row's result depends on the other new rows.
     """
     cells = _Cells.of(history, neighbours)
     if cells is None:
         return local_frame(new_rows.sparkSession, [], f"id string, {_FOUND}")
-    points = new_rows.select("id", history.encoder.point().alias("point"))
-    first_visits = checkpoint(cells.first_visits(points))
-    found = checkpoint(cells.search(first_visits))
-    further_visits = checkpoint(cells.further_visits(found))
-    unsettled = further_visits.select("id").distinct()
-    if unsettled.count() <= (1 - recall) * first_visits.count():
-        return found.select(*_RESULT)
-    candidates = found.unionByName(cells.search(further_visits))
+    exact = F.floor(recall * neighbours + F.pmod(F.hash("id"), F.lit(2**16)) / 2**16).cast("int")
+    points = new_rows.select("id", history.encoder.point(), exact).toDF("id", "point", "exact")
+    found = checkpoint(cells.search(checkpoint(cells.first_visits(points))))
+    candidates = found.unionByName(cells.search(checkpoint(cells.further_visits(found))))
     ranked = with_place(candidates, compared_distance(), "neighbour_id", within=["id"])
     return ranked.where(F.col("place") <= neighbours).select(*_RESULT)
 
@@ -78,76 +78,86 @@ def vote(history: Matrix, new_rows: DataFrame, neighbours: int = 5) -> DataFrame
 
 @dataclass(frozen=True)
 class _Cells:
-    """History rows with their ``cell``, and the regions that those cells cover."""
+    """History rows with their ``cell``. Region r has the cells from ``first_cells[r]`` on."""
 
     rows: DataFrame
     root: Region
+    first_cells: np.ndarray
     cell_rows: int
     neighbours: int
 
     @classmethod
     def of(cls, history: Matrix, neighbours: int) -> Self | None:
-        points = history.rows.select("id", LABEL, history.encoder.point().alias("point"))
-        # Of the rows at one point, only those with the least ids can ever be chosen. This keeps
-        # a cell small even if a third of the history has equal features. The hash only makes
-        # the sorting faster.
-        points = checkpoint(first_rows(points, [F.xxhash64("point"), "point"], ["id"], neighbours))
-        total = points.count()
+        spark, total = history.rows.sparkSession, history.rows.count()
         if total == 0:
             return None
-        wanted = int(points.sparkSession.conf.get(CELL_ROWS_SETTING, str(_DEFAULT_CELL_ROWS)))
-        cell_rows = min(total, max(wanted, math.ceil(total / _MAX_CELLS)))
-        per_cell = max(_SAMPLES_PER_CELL, 2 * neighbours)
-        sample = points.select("point").sample(min(1.0, per_cell / cell_rows), seed=0).toArrow()
+        cell_rows = int(spark.conf.get(CELL_ROWS_SETTING, str(_DEFAULT_CELL_ROWS)))
+        region_rows = min(total, max(cell_rows, total / _MAX_REGIONS))
+        per_region = max(_SAMPLES_PER_REGION, 2 * neighbours)
+        points = history.rows.select("id", LABEL, history.encoder.point().alias("point"))
+        # Drawn by id, the sample does not depend on how the rows are partitioned.
+        is_drawn = F.abs(F.xxhash64("id") / 2.0**63) <= per_region / region_rows
+        sample = points.where(is_drawn).distinct().toArrow().sort_by("id")
+        sample = sample if len(sample) else points.limit(1).toArrow()
         slots = len(history.encoder.slot_columns)
-        root = divide(coordinates(sample["point"]), slots, per_cell, neighbours)
+        root = divide(coordinates(sample["point"]), slots, per_region, neighbours)
 
-        def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                cells = root.assign(coordinates(batch["point"]))
-                yield batch.append_column("cell", pa.array(cells))
+        @F.arrow_udf("int")
+        def region_of(some: pa.Array) -> pa.Array:
+            return pa.array(root.assign(coordinates(some)))
 
-        rows = checkpoint(
-            points.mapInArrow(assign, f"id string, {LABEL} int, point array<double>, cell int")
-        )
-        axes = [F.col("point")[axis] for axis in range(len(root.low))]
-        boxes = rows.groupBy("cell").agg(
-            F.array([F.min(axis) for axis in axes]), F.array([F.max(axis) for axis in axes])
-        )
-        root.resize({cell: (low, high) for cell, low, high in boxes.collect()})
-        return cls(rows, root, max(wanted, cell_rows), neighbours)
+        # Of the rows at one point, only those with the least ids can ever be chosen. This keeps
+        # the work small even if a third of the history has equal features. The hash only makes
+        # the sorting faster.
+        choosable = first_rows(points, [F.xxhash64("point"), "point"], ["id"], neighbours)
+        rows = checkpoint(choosable.withColumn("region", region_of("point")))
+        axes, lot = [F.col("point")[axis] for axis in range(len(root.low))], F.crc32("id")
+        corners = (F.array([extreme(axis) for axis in axes]) for extreme in (F.min, F.max))
+        regions = sorted(rows.groupBy("region").agg(F.count("*"), F.min(lot), *corners).collect())
+        numbers, sizes, least_lots, lows, highs = zip(*regions, strict=True)
+        root.resize(dict(zip(numbers, zip(lows, highs, strict=True), strict=True)))
+
+        # Counting from a region's least lot keeps its first cell from being empty.
+        parts = [math.ceil(size / (2 * cell_rows)) for size in sizes]
+        first_cells = np.cumsum([0, *parts])
+        entries = zip(numbers, parts, least_lots, first_cells.tolist())
+        layout = local_frame(spark, entries, "region int, parts int, least_lot long, first int")
+        cell = (F.col("first") + (lot - F.col("least_lot")) % F.col("parts")).cast("int")
+        placed = rows.join(F.broadcast(layout), "region").withColumn("cell", cell)
+        return cls(placed.drop(*layout.columns), root, first_cells, cell_rows, neighbours)
 
     def first_visits(self, points: DataFrame) -> DataFrame:
         """Send each point to a cell near it, with no limit on its search."""
-        root = self.root
+        root, first_cells = self.root, self.first_cells
 
-        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                cells = root.assign(coordinates(batch["point"]), nearest=True)
-                yield batch.append_column("cell", pa.array(cells))
+        @F.arrow_udf("int")
+        def nearby_cell(some: pa.Array) -> pa.Array:
+            return pa.array(first_cells[root.assign(coordinates(some), nearest=True)], pa.int32())
 
-        routed = points.mapInArrow(route, "id string, point array<double>, cell int")
-        return routed.withColumn("radius", F.lit(math.inf))
+        return points.withColumns({"cell": nearby_cell("point"), "radius": F.lit(math.inf)})
 
     def further_visits(self, found: DataFrame) -> DataFrame:
-        """Send each point to the other cells that are as near as its last candidate."""
-        root = self.root
+        """Send each point to the other cells that lie within its ``radius``."""
+        root, first_cells = self.root, self.first_cells
 
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 visited, radii = batch["cell"].to_numpy(), batch["radius"].to_numpy()
-                points = coordinates(batch["point"])
-                for cell, rows in root.within(points, radii, np.arange(len(batch))):
-                    visits = batch.take(rows[visited[rows] != cell])
-                    cells = pa.array(np.full(len(visits), cell, np.int32))
-                    yield visits.set_column(visits.schema.get_field_index("cell"), "cell", cells)
+                points, place = coordinates(batch["point"]), batch.schema.get_field_index("cell")
+                for region, rows in root.within(points, radii, np.arange(len(batch))):
+                    for cell in range(*first_cells[region : region + 2]):
+                        visits = batch.take(rows[visited[rows] != cell])
+                        cells = pa.array(np.full(len(visits), cell, np.int32))
+                        yield visits.set_column(place, "cell", cells)
 
-        last = found.where(F.col("place") == self.neighbours)
-        reaches = last.selectExpr("id", "point", "cell", "distance AS radius")
-        return reaches.mapInArrow(route, _VISIT)
+        visitors = found.where("place = 1").select("id", "point", "exact", "cell", "radius")
+        return visitors.mapInArrow(route, f"{_VISITOR}, radius double")
 
     def search(self, visits: DataFrame) -> DataFrame:
-        """The nearest rows of the visited cell for each visit."""
+        """The nearest rows of the visited cell for each visit.
+
+        The new ``radius`` is how far other cells must be searched to settle the ``exact`` ones.
+        """
         slots, neighbours = self.root.slots, self.neighbours
 
         def search_cell(visitors: pa.Table, residents: pa.Table) -> pa.Table:
@@ -159,11 +169,15 @@ class _Cells:
                 slots,
                 neighbours,
             )
+            reaches = np.insert(distances, 0, -np.inf, axis=1)
+            radii = reaches[np.arange(len(visitors)), visitors["exact"].to_numpy()]
+            radii[np.isinf(distances[:, -1])] = np.inf
             visitor, place = np.nonzero(np.isfinite(distances))
             chosen = residents.take(rows[visitor, place])
             return (
-                visitors.select(["id", "point", "cell"])
+                visitors.select(["id", "point", "exact", "cell"])
                 .take(visitor)
+                .append_column("radius", pa.array(radii[visitor]))
                 .append_column("place", pa.array(place + 1, pa.int32()))
                 .append_column("neighbour_id", chosen["id"])
                 .append_column("neighbour_returned", chosen[LABEL])
@@ -171,9 +185,10 @@ class _Cells:
             )
 
         # A cell with a crowd of visitors is copied, and each copy serves a share of them.
-        # This table has one row for each cell, and the size of the sample bounds their number.
         shares = F.ceil(F.count("*") / self.cell_rows).cast("int").alias("shares")
-        demand = F.broadcast(visits.groupBy("cell").agg(shares))
+        demand = visits.groupBy("cell").agg(shares)
+        if self.first_cells[-1] * _BYTES_PER_CELL <= broadcast_limit(visits.sparkSession):
+            demand = F.broadcast(demand)
         visitors = visits.join(demand, "cell").withColumn("share", F.expr("pmod(hash(id), shares)"))
         residents = self.rows.join(demand, "cell").withColumn(
             "share", F.expr("explode(sequence(0, shares - 1))")
@@ -182,5 +197,5 @@ class _Cells:
             visitors.drop("shares")
             .groupBy("cell", "share")
             .cogroup(residents.drop("shares").groupBy("cell", "share"))
-            .applyInArrow(search_cell, f"id string, point array<double>, cell int, {_FOUND}")
+            .applyInArrow(search_cell, f"{_VISITOR}, radius double, {_FOUND}")
         )

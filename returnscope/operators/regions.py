@@ -109,12 +109,14 @@ def nearest_rows(
 
     Rows beyond a point's radius may be left out. An unfilled place has infinite distance.
     """
+    found = np.zeros((len(points), neighbours), np.int64)
+    distances = np.full(found.shape, np.inf)
+    if not len(history):
+        return found, distances
     root = divide(history, slots, _BLOCK_POINTS, neighbours)
     leaves, homes = root.assign(history), root.assign(points, nearest=True)
     blocks = np.split(np.argsort(leaves, kind="stable"), np.cumsum(np.bincount(leaves))[:-1])
     residents = np.split(np.argsort(homes, kind="stable"), np.cumsum(np.bincount(homes))[:-1])
-    found = np.zeros((len(points), neighbours), np.int64)
-    distances = np.full(found.shape, np.inf)
     radii = radii.copy()
 
     def compare(rows: np.ndarray, block: np.ndarray) -> None:

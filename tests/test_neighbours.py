@@ -10,6 +10,7 @@ from returnscope.queries import models
 from returnscope.queries.features_sql import FEATURED_DISTINCT_HISTORY, LOOKUP_SCORING_FEATURES
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.samples import typed_lines
+from tests.settings import AS_IF_LARGE
 
 SIZE_AND_COST = FeatureSet(("product_size",), ("product_cost",))
 
@@ -85,6 +86,24 @@ def test_the_search_within_a_cell_is_exact(seed):
     np.testing.assert_array_equal(found, np.argsort(distances.round(9), kind="stable")[:, :5])
 
 
+def test_a_line_gets_the_same_approximate_neighbours_in_any_company(spark, as_if_large):
+    history = Matrix.build(typed_lines(spark, product_cost=[*range(0, 1200, 3)]), SIZE_AND_COST)
+    new_rows = history.encoder.transform(typed_lines(spark, product_cost=[*range(1, 1200, 5)]))
+    among_all = neighbours.nearest_lines(history, new_rows, recall=0.3).where("id < 'line-060'")
+    among_few = neighbours.nearest_lines(history, new_rows.where("id < 'line-060'"), recall=0.3)
+    assert_same_rows(among_few, rows_of(among_all))
+
+
+def test_cells_stay_small_however_few_regions_there_are(spark, as_if_large, monkeypatch):
+    history = Matrix.build(typed_lines(spark, product_cost=[*range(900)]), SIZE_AND_COST)
+    new_rows = history.encoder.transform(typed_lines(spark, product_cost=[*range(0, 900, 31)]))
+    expected = rows_of(neighbours.nearest_lines(history, new_rows))
+    monkeypatch.setattr(neighbours, "_MAX_REGIONS", 2)
+    sizes = neighbours._Cells.of(history, 5).rows.groupBy("cell").count()
+    assert max(size for _, size in rows_of(sizes)) < 3 * AS_IF_LARGE[neighbours.CELL_ROWS_SETTING]
+    assert_same_rows(neighbours.nearest_lines(history, new_rows), expected)
+
+
 def test_ties_among_equal_rows_go_to_the_lesser_id(spark, as_if_large):
     history = Matrix.build(typed_lines(spark, product_cost=[10, 30] * 150), SIZE_AND_COST)
     new_rows = history.encoder.transform(typed_lines(spark, product_cost=[20] * 100))

@@ -1,6 +1,6 @@
 """Lines and returns counted by category, year, season, customer and order.
 
-Rankings run on the aggregated counts, so they see one row for each category.
+Rankings run on the aggregated counts, and are sliced if a column has very many categories.
 """
 
 from collections.abc import Sequence
@@ -12,7 +12,9 @@ from returnscope.functions.columns import finite, is_labelled, is_returned
 from returnscope.functions.dates import season
 from returnscope.operators.frames import COLUMN_NAME, stack_as_text, with_place
 from returnscope.operators.lookups import customer_returns, repeat_flag
+from returnscope.operators.ordered import with_rank
 from returnscope.schema import LABEL, PROBABILITY
+from returnscope.sources.scratch import checkpoint
 
 
 def rank_categories(lines: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -22,18 +24,16 @@ def rank_categories(lines: DataFrame, columns: Sequence[str], by: Sequence[str]
         .groupBy(*by, COLUMN_NAME, F.col("value").alias("category"))
         .agg(_line_count())
     )
-    return with_place(counts, F.desc("line_count"), "category", within=[*by, COLUMN_NAME])
+    most_first = -F.col("line_count"), F.col("category")
+    return with_rank(checkpoint(counts), [*by, COLUMN_NAME], *most_first)
 
 
 def rank_departments(lines: DataFrame) -> DataFrame:
     """Departments ranked by their lines. ``total_count`` includes lines without a department."""
-    counts = (
-        lines.groupBy("product_department")
-        .agg(_line_count())
-        .withColumn("total_count", F.sum("line_count").over(Window.partitionBy()))
-        .where("product_department IS NOT NULL")
-    )
-    return with_place(counts, F.desc("line_count"), "product_department")
+    counts = checkpoint(lines.groupBy("product_department").agg(_line_count()))
+    total = F.lit(counts.agg(F.sum("line_count")).first()[0]).cast("bigint")
+    named = counts.where("product_department IS NOT NULL").withColumn("total_count", total)
+    return with_rank(named, [], -F.col("line_count"), F.col("product_department"))
 
 
 def count_by_year(lines: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFrame:
@@ -78,7 +78,7 @@ def rank_by_return_percent(lines: DataFrame, features: Sequence[str]) -> DataFra
     """The categories of each feature, ranked by the percentage of labelled lines returned."""
     percent = F.expr("100 * returned_count / (kept_count + returned_count)")
     rated = cross_with_label(lines, features).withColumn("percent_returned", percent)
-    return with_place(rated, F.desc("percent_returned"), "category", within=["feature"])
+    return with_rank(checkpoint(rated), ["feature"], -F.col("percent_returned"), F.col("category"))
 
 
 def shares_by_season(lines: DataFrame) -> DataFrame:

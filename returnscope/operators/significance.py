@@ -5,12 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from returnscope.functions.columns import is_labelled
+from returnscope.functions.columns import finite, is_labelled, quoted
 from returnscope.functions.tails import chi_square_p_value, student_p_value
 from returnscope.operators.breakdowns import cross_with_label
-from returnscope.operators.distributions import Distribution
 from returnscope.operators.frames import COLUMN_NAME, for_every_column, stack_tables, with_place
-from returnscope.schema import LABEL
+from returnscope.schema import LABEL, require_columns
 from returnscope.sources.scratch import checkpoint
 
 # The p-values below which a feature counts as highly and as moderately significant.
@@ -50,8 +49,13 @@ def welch(lines: DataFrame, features: Sequence[str]) -> DataFrame:
 
     The test is null if a group has fewer than two finite values or both are constant.
     """
-    values = Distribution.of(lines.where(is_labelled()), features, by=[LABEL]).values
-    groups = values.groupBy(COLUMN_NAME).agg(*_group("kept", 0), *_group("returned", 1))
+    require_columns(lines, [LABEL, *features])
+    values = lines.where(is_labelled()).select(
+        LABEL, *(finite(F.col(quoted(name))).alias(name) for name in features)
+    )
+    moments = values.groupBy(LABEL).agg(F.array(*map(_moments, features)).alias("moments"))
+    by_feature = moments.select(LABEL, F.inline("moments")).groupBy(COLUMN_NAME)
+    groups = by_feature.agg(*_group("kept", 0), *_group("returned", 1))
     tests = groups.selectExpr(
         COLUMN_NAME,
         "kept_count",
@@ -82,15 +86,24 @@ def rank_by_significance(chi_square_tests: DataFrame, welch_tests: DataFrame) ->
     return with_place(tiers, p_value.asc_nulls_last(), "feature")
 
 
+def _moments(feature: str) -> Column:
+    """The count and mean of a feature's values, and the squared standard error of that mean."""
+    value = F.col(quoted(feature))
+    error = F.try_divide(F.var_samp(value), F.count(value))
+    return F.struct(
+        F.lit(feature).alias(COLUMN_NAME),
+        F.count(value).alias("count"),
+        F.avg(value).alias("mean"),
+        # Merging partial variances can leave a trace of rounding on a constant.
+        (error * (F.min(value) < F.max(value)).cast("int")).alias("error"),
+    )
+
+
 def _group(name: str, label: int) -> list[Column]:
-    """The count and mean of one label's values, and the squared standard error of that mean."""
-    value = F.when(F.col(LABEL) == label, F.col("value"))
-    # Merging partial variances can leave a trace of rounding on a constant.
-    variance = F.var_samp(value) * (F.min(value) < F.max(value)).cast("int")
+    """The moments of one label."""
     return [
-        F.count(value).alias(f"{name}_count"),
-        F.avg(value).alias(f"{name}_mean"),
-        F.try_divide(variance, F.count(value)).alias(f"{name}_error"),
+        F.max(F.when(F.col(LABEL) == label, F.col(moment))).alias(f"{name}_{moment}")
+        for moment in ("count", "mean", "error")
     ]
 
 

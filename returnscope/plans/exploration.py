@@ -12,7 +12,13 @@ from returnscope.operators.conversion import convert_types, distinct_history, dr
 from returnscope.operators.customers import lines_by_tenure
 from returnscope.operators.distributions import Distribution, find_outliers
 from returnscope.operators.features import derive_categorical_features, derive_exploration_features
-from returnscope.operators.frames import COLUMN_NAME, for_every_column, local_frame, localize
+from returnscope.operators.frames import (
+    COLUMN_NAME,
+    for_every_column,
+    local_frame,
+    localize,
+    numeric_columns,
+)
 from returnscope.schema import (
     AMOUNT_COLUMNS,
     CATEGORY_COLUMNS,
@@ -109,8 +115,15 @@ class Exploration:
 
     def high_cost_by_department(self, threshold: float = HIGH_COST) -> DataFrame:
         """The lines that cost more than ``threshold``, in total and by department."""
-        lines = self._distinct("product_department", "product_cost")
-        return breakdowns.rank_departments(lines.where(F.col("product_cost") > threshold))
+        return breakdowns.rank_departments(self.costly_lines(threshold))
+
+    def costly_lines(self, threshold: float = HIGH_COST) -> DataFrame:
+        """The ``id`` and department of the lines that cost more than ``threshold``."""
+        is_costly, stored = F.col("product_cost") > threshold, self._history
+        # Only a comparison of the stored number reaches the scan, not one of the converted.
+        if "product_cost" in numeric_columns(stored):
+            stored = stored.where(is_costly)
+        return drop_repeats(convert_types(stored).where(is_costly), "product_department")
 
     def histograms(self) -> DataFrame:
         """Histograms of cost, discount and price."""
@@ -179,32 +192,38 @@ class Exploration:
         lines = self._distinct("customer_id", "product_department", LABEL)
         return breakdowns.repeat_returns_by_department(lines)
 
-    def chi_square_tests(self) -> DataFrame:
+    def chi_square_tests(self, stored: DataFrame | None = None) -> DataFrame:
         """Whether each categorical candidate is independent of the label."""
-        lines = self._featured(derive_categorical_features)
+        lines = self._featured(derive_categorical_features, stored)
         return significance.chi_square(lines, CATEGORICAL_CANDIDATES)
 
-    def welch_tests(self) -> DataFrame:
+    def welch_tests(self, stored: DataFrame | None = None) -> DataFrame:
         """Whether each numeric candidate has the same mean for both labels."""
-        return significance.welch(self._featured(), NUMERIC_CANDIDATES)
+        return significance.welch(self._featured(stored=stored), NUMERIC_CANDIDATES)
 
     def significance(self) -> DataFrame:
         """All candidates, ranked by how significantly they relate to returns."""
-        features = self._featured().select(LABEL, *CATEGORICAL_CANDIDATES, *NUMERIC_CANDIDATES)
-        if self._shared is None:
-            features = checkpoint(features)
-        return significance.rank_by_significance(
-            significance.chi_square(features, CATEGORICAL_CANDIDATES),
-            significance.welch(features, NUMERIC_CANDIDATES),
-        )
+        # Each kind of test derives just the features that it reads, so none are stored.
+        lines = self._stored()
+        tests = [
+            lambda: localize(self.chi_square_tests(lines)),
+            lambda: localize(self.welch_tests(lines)),
+        ]
+        return significance.rank_by_significance(*run_concurrently(self._typed.sparkSession, tests))
 
     def _distinct(self, *columns: str) -> DataFrame:
         if self._shared is None:
             return drop_repeats(self._typed, *columns)
         return self._shared.select("id", *columns)
 
-    def _featured(self, derive=derive_exploration_features) -> DataFrame:
-        return derive(distinct_history(self._history)) if self._shared is None else self._shared
+    def _stored(self) -> DataFrame:
+        return distinct_history(self._history) if self._shared is None else self._shared
+
+    def _featured(
+        self, derive=derive_exploration_features, stored: DataFrame | None = None
+    ) -> DataFrame:
+        lines = self._stored() if stored is None else stored
+        return derive(lines) if self._shared is None else lines
 
     def _amounts(self) -> Distribution:
         return Distribution.tally(self._distinct(*AMOUNT_COLUMNS), AMOUNT_COLUMNS)
@@ -215,18 +234,13 @@ _REPORTS = (
     Exploration.preview,
     Exploration.numeric_summary,
     Exploration.text_summary,
-    Exploration.unsized_by_department,
     Exploration.key_uniqueness,
-    Exploration.category_counts,
-    Exploration.high_cost_by_department,
     Exploration.histograms,
     Exploration.density_curves,
     Exploration.years,
     Exploration.boxes,
     Exploration.tenure_summary,
     Exploration.density_curves_by_label,
-    Exploration.counts_by_label,
-    Exploration.return_percent,
     Exploration.season_shares,
     Exploration.return_frequency,
     Exploration.repeat_returns,
@@ -234,6 +248,15 @@ _REPORTS = (
     Exploration.welch_tests,
     Exploration.significance,
 )
+# These can grow with the history, so they are written by the executors.
+_GROWING_TABLES = (
+    Exploration.outliers,
+    Exploration.unsized_by_department,
+    Exploration.category_counts,
+    Exploration.high_cost_by_department,
+    Exploration.counts_by_label,
+    Exploration.return_percent,
+)
 
 
 def explore(spark: SparkSession, history_path: str, output: str) -> DataFrame:
@@ -245,12 +268,13 @@ def explore(spark: SparkSession, history_path: str, output: str) -> DataFrame:
         outputs.write_report(report, f"{output}/{table.__name__}")
         return table.__name__, report.count(), len(report.columns)
 
-    def publish_outliers() -> tuple[str, int, int]:
-        # This is the only table that grows with the history.
-        outliers = exploration.outliers()
-        outputs.write_csv(outliers, f"{output}/outliers")
-        return "outliers", outliers.count(), len(outliers.columns)
+    def publish_table(table) -> tuple[str, int, int]:
+        rows = table(exploration)
+        outputs.write_csv(rows, f"{output}/{table.__name__}")
+        written = outputs.read_csv(spark, f"{output}/{table.__name__}")
+        return table.__name__, written.count(), len(rows.columns)
 
-    tasks = [publish_outliers, *(partial(publish_report, table) for table in _REPORTS)]
+    tasks = [partial(publish_table, table) for table in _GROWING_TABLES]
+    tasks += [partial(publish_report, table) for table in _REPORTS]
     contents = run_concurrently(spark, tasks)
     return local_frame(spark, contents, "table_name string, row_count bigint, column_count int")

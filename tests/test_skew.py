@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from returnscope.operators.features import derive_features, with_multi_item_flag
 from returnscope.operators.ordered import OrderedGroups, max_of, min_of, row_count, sum_of
-from returnscope.operators.skew import join_lookup
+from returnscope.operators.skew import SALT, join_lookup, with_salt
+from returnscope.plans.exploration import Exploration
 from returnscope.queries import features, tables
 from tests.comparing import assert_same_rows, rows_of
 
@@ -84,6 +85,11 @@ def test_a_heavy_key_is_joined_in_several_tasks(spark, every_task_apart):
     assert largest_task_share(join_lookup(lopsided(spark, "'0'"), lookup, "key"), "found") < 0.4
 
 
+def test_a_heavy_key_in_one_partition_gets_several_salts(spark, as_if_large):
+    salted = with_salt(lopsided(spark).coalesce(1), ["key"]).where("key = 'heavy'")
+    assert salted.select(SALT).distinct().count() > 10
+
+
 def test_a_heavy_order_is_counted_in_several_tasks(spark, every_task_apart):
     flagged = with_multi_item_flag(lopsided(spark).withColumnRenamed("key", "order_id"))
     assert largest_task_share(flagged, "multi_item_order") < 0.4
@@ -109,3 +115,16 @@ def test_all_features_take_two_shuffles_and_no_python(spark, shop_dir, capsys):
 def test_only_the_needed_columns_are_read(spark, shop_dir, capsys):
     plan = plan_of(features.price_features(spark, shop_dir), capsys)
     assert "ReadSchema: struct<id:string,discount_pct:double,purchase_price:double>" in plan
+
+
+def test_the_cost_filter_reaches_the_scan(spark, shop_dir, capsys):
+    costly = Exploration(tables.read(spark, shop_dir, tables.HISTORY)).costly_lines()
+    assert "GreaterThan(product_cost,55)" in plan_of(costly, capsys)
+
+
+@pytest.mark.parametrize("query", [features.scoring_features, features.lookup_scoring_features])
+def test_sliced_scoring_branches_only_from_stored_rows(spark, shop_dir, as_if_large, capsys, query):
+    featured = query(spark, shop_dir)
+    assert not any("train_lines" in name or "test_lines" in name for name in featured.inputFiles())
+    plan = plan_of(featured, capsys)
+    assert plan.count("FileScan") <= 3 and "RLIKE" not in plan

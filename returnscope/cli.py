@@ -10,14 +10,14 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from returnscope.operators.frames import stack_tables
-from returnscope.operators.metrics import evaluate
+from returnscope.operators.conversion import convert_types
+from returnscope.operators.frames import localize
 from returnscope.operators.quality import QualityRules, check_datasets
 from returnscope.plans import ingestion, modelling, scoring, training
 from returnscope.plans.application import run_application
 from returnscope.plans.cohort_report import report_cohorts
 from returnscope.plans.exploration import explore
-from returnscope.schema import PREDICTION, PROBABILITY
+from returnscope.schema import PREDICTION
 from returnscope.session import build_session
 from returnscope.sources import outputs
 from returnscope.sources.order_files import read_order_lines
@@ -63,8 +63,23 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Predict the returns of new lines with a saved model."""
-    scored = scoring.score(spark, options.history, options.new_lines, options.model, options.output)
-    return scored.groupBy(PREDICTION).count()
+    paths = options.history, options.new_lines, options.model, options.output
+    return scoring.score(spark, *paths, options.config.dates).groupBy(PREDICTION).count()
+
+
+def _drift(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Measure how far the model's inputs for new lines lie from those of the history."""
+    paths = options.history, options.new_lines
+    lines = (convert_types(read_order_lines(spark, path), options.config.dates) for path in paths)
+    report = localize(scoring.report_drift(*lines))
+    outputs.write_report(report, f"{options.output}/drift")
+    return report
+
+
+def _encodings(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Save a model for each of the seven category encodings, and compare them."""
+    history = convert_types(read_order_lines(spark, options.history), options.config.dates)
+    return modelling.compare_encodings(history, options.output)
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -88,10 +103,9 @@ def _search(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _backtest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Fit on earlier lines, predict later ones with leak-free features, and measure that."""
-    predictions = modelling.backtest(read_order_lines(spark, options.history), options.cutoff)
-    published = outputs.write_parquet(predictions, f"{options.output}/backtest")
-    scores = {str(options.cutoff): published.withColumnRenamed(PROBABILITY, "score")}
-    return evaluate(stack_tables(scores, "cutoff"), ["cutoff"])
+    backtest = modelling.Backtest.run(read_order_lines(spark, options.history), options.cutoff)
+    outputs.write_parquet(backtest.predictions(), f"{options.output}/backtest")
+    return backtest.metrics()
 
 
 def _read_config(path: str) -> training.TrainingConfig:
@@ -104,7 +118,11 @@ _OPTIONS = {
     "model": {"required": True, "help": "the folder 'model' that training published"},
     "predictions": {"required": True, "help": "scored lines, as CSV or Parquet"},
     "output": {"required": True, "help": "the folder to publish results in"},
-    "config": {"type": _read_config, "help": "a JSON file of features, learners and search"},
+    "config": {
+        "type": _read_config,
+        "default": training.TrainingConfig(),
+        "help": "a JSON file of date forms, features, encoding, learners and search",
+    },
     "as-of": {"type": date.fromisoformat, "help": "later dates are wrong (default: today)"},
     "cutoff": {"type": date.fromisoformat, "required": True, "help": "the first day to predict"},
     "draws": {"type": int, "default": modelling.FAMILY_SEARCH.draws, "help": "tries per family"},
@@ -115,10 +133,12 @@ _COMMANDS: dict[str, tuple[Callable[..., DataFrame], list[str]]] = {
     "check": (_check, ["history", "new-lines", "as-of"]),
     "explore": (_explore, ["history"]),
     "train": (_train, ["history", "config"]),
-    "score": (_score, ["history", "new-lines", "model"]),
+    "score": (_score, ["history", "new-lines", "model", "config"]),
+    "drift": (_drift, ["history", "new-lines", "config"]),
     "report": (_report, ["predictions"]),
     "run": (_run, ["history", "new-lines", "config"]),
     "search": (_search, ["history", "new-lines", "draws"]),
+    "encodings": (_encodings, ["history", "config"]),
     "backtest": (_backtest, ["history", "cutoff"]),
 }
 

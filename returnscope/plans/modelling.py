@@ -1,14 +1,16 @@
 """Trying out models on the compact features: single fits, comparisons, search and backtest."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from returnscope.concurrency import run_concurrently
-from returnscope.functions.columns import is_labelled
+from returnscope.functions.columns import is_labelled, or_zero
 from returnscope.models.classifier import ReturnModel
 from returnscope.models.learners import (
     ALL_LEARNERS,
@@ -26,15 +28,24 @@ from returnscope.models.selection import (
     leaderboard,
     measure,
 )
-from returnscope.operators.conversion import distinct_history
+from returnscope.operators.conversion import convert_types, distinct_history
+from returnscope.operators.encoding import ENCODINGS
 from returnscope.operators.features import (
     COMPACT_INPUTS,
     derive_compact_features,
+    derive_features,
     with_price_features,
 )
 from returnscope.operators.frames import local_frame, stack_tables
 from returnscope.operators.leak_free import with_leak_free_features
-from returnscope.operators.matrix import COMPACT_FEATURES, Matrix
+from returnscope.operators.matrix import (
+    COMPACT_FEATURES,
+    FULL_FEATURES,
+    ONEHOT,
+    Matrix,
+    store_labelled,
+)
+from returnscope.operators.metrics import CONFUSION_COUNTS, METRICS, evaluate
 from returnscope.operators.splits import with_holdout
 from returnscope.plans.scoring import features_from_lookups, publish_predictions
 from returnscope.plans.training import tune
@@ -81,9 +92,43 @@ def compare_on_holdout(
     if importances:
         by_model = stack_tables(importances, "model_name")
         outputs.write_report(by_model, f"{output}/feature_importances")
-    sizes = split.rows.selectExpr("count(*) AS line_count", "count_if(held_out) AS held_out_count")
-    counts = [F.lit(n).cast("bigint").alias(name) for name, n in sizes.first().asDict().items()]
-    return board.select("model_name", *counts, *board.columns[1:])
+    return board.select("model_name", *_split_sizes(split.rows), *board.columns[1:])
+
+
+def compare_encodings(
+    history: DataFrame,
+    output: str,
+    encodings: Sequence[str] = ENCODINGS,
+    learner: Learner = GRADIENT_BOOSTING,
+) -> DataFrame:
+    """Fit one model for each way to encode categories, and compare them on held-out lines.
+
+    Publishes each under ``models``, measures it as loaded from there, and publishes the
+    ``leaderboard``.
+    """
+    spark, featured = history.sparkSession, derive_features(convert_types(history))
+    rows = with_holdout(store_labelled(featured, FULL_FEATURES, encodings))
+
+    def try_out(encoding: str) -> tuple[Trial, int]:
+        matrix, path = Matrix.encode(rows, FULL_FEATURES, encoding), f"{output}/models/{encoding}"
+        learner.fit(arrange_for_fitting(matrix.where("NOT held_out"))).save(spark, path)
+        model = ReturnModel.load(spark, path)
+        encoded_anew = Matrix(model.encoder.transform(rows), model.encoder)
+        (metrics,) = measure(encoded_anew, [(model, F.col("held_out"))])
+        return Trial(learner, metrics), model.encoder.width
+
+    outcomes = run_concurrently(spark, [partial(try_out, encoding) for encoding in encodings])
+    best = best_of([trial for trial, _ in outcomes])
+    board = local_frame(
+        spark,
+        [
+            (encoding, width, *(trial.metrics[name] for name in METRICS), trial is best)
+            for encoding, (trial, width) in zip(encodings, outcomes, strict=True)
+        ],
+        f"encoding string, width int, {' double, '.join(METRICS)} double, is_best boolean",
+    ).select("encoding", "width", *_split_sizes(rows), *METRICS, "is_best")
+    outputs.write_report(board, f"{output}/leaderboard")
+    return board
 
 
 def compare_on_folds(
@@ -139,14 +184,48 @@ def search_and_score(
     return publish_predictions(model, featured, output).withColumn("model_name", F.lit(model.name))
 
 
-def backtest(history: DataFrame, cutoff: date, learner: Learner = GRADIENT_BOOSTING) -> DataFrame:
-    """Fit on the labelled lines before ``cutoff`` and predict those from that day on.
+@dataclass(frozen=True)
+class Backtest:
+    """The ``past`` lines that a model was fitted on, and the later ones as it ``scored`` them.
 
     No feature sees a label of its own or a later day, so the scores are honest.
     """
-    lines = distinct_history(history, *COMPACT_INPUTS).dropna(subset=["order_date"])
-    featured = checkpoint(with_price_features(with_leak_free_features(lines)).where(is_labelled()))
-    is_past = F.col("order_date") < cutoff
-    past = Matrix.build(featured.where(is_past), COMPACT_FEATURES)
-    scored = learner.fit(arrange_for_fitting(past)).score(featured.where(~is_past))
-    return scored.select("id", "order_date", LABEL, PROBABILITY, PREDICTION)
+
+    past: DataFrame
+    scored: DataFrame
+
+    @classmethod
+    def run(cls, history: DataFrame, cutoff: date, learner: Learner = GRADIENT_BOOSTING) -> Self:
+        """Fit on the labelled lines before ``cutoff`` and predict those from that day on."""
+        lines = distinct_history(history, *COMPACT_INPUTS).dropna(subset=["order_date"])
+        featured = with_price_features(with_leak_free_features(lines))
+        featured, is_past = checkpoint(featured.where(is_labelled())), F.col("order_date") < cutoff
+        past = Matrix.encode(featured.where(is_past), COMPACT_FEATURES, ONEHOT)
+        model = learner.fit(arrange_for_fitting(past))
+        return cls(featured.where(is_past), model.score(featured.where(~is_past)))
+
+    def predictions(self) -> DataFrame:
+        """The date, label and prediction of each later line."""
+        return self.scored.select("id", "order_date", LABEL, PROBABILITY, PREDICTION)
+
+    def metrics(self) -> DataFrame:
+        """One row of counts and metrics, with the AUC of the department's rate as a baseline."""
+        scores = {"model": F.col(PROBABILITY), "baseline": or_zero(F.col("product_return_rate"))}
+        both = F.explode(F.map_from_arrays(F.lit(list(scores)), F.array(*scores.values())))
+        measured = evaluate(self.scored.select(LABEL, both.alias("scorer", "score")), ["scorer"])
+
+        def of(scorer: str, name: str) -> Column:
+            return F.max(F.when(F.col("scorer") == scorer, F.col(name)))
+
+        counts = ("line_count", "returned_count", *CONFUSION_COUNTS)
+        return measured.withColumn("line_count", F.expr("returned_count + kept_count")).agg(
+            F.lit(self.past.count()).cast("bigint").alias("fitted_count"),
+            *(or_zero(of("model", name)).alias(name) for name in counts),
+            *(of("model", name).alias(name) for name in METRICS),
+            of("baseline", "roc_auc").alias("baseline_roc_auc"),
+        )
+
+
+def _split_sizes(rows: DataFrame) -> list[Column]:
+    sizes = rows.selectExpr("count(*) AS line_count", "count_if(held_out) AS held_out_count")
+    return [F.lit(n).cast("bigint").alias(name) for name, n in sizes.first().asDict().items()]

@@ -7,7 +7,7 @@ from returnscope.operators import metrics, splits
 from returnscope.operators.breakdowns import rank_riskiest_orders
 from returnscope.operators.conversion import drop_repeats
 from returnscope.operators.frames import localize
-from returnscope.plans import cohort_report
+from returnscope.plans import cohort_report, scoring
 from returnscope.queries import tables
 from returnscope.schema import LABEL
 from returnscope.sources import outputs
@@ -68,6 +68,18 @@ def cohort_density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohort_report.cohort_densities(cohort_report.cohort_values(predictions))
 
 
+def cohort_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values of every text column of the predictions, counted and ranked for each class."""
+    predictions = tables.read(spark, data_dir, tables.PREDICTIONS_WITH_TEXT)
+    return cohort_report.cohort_categories(predictions)
+
+
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each of the model's ten inputs differs between the history and the new lines."""
+    lines = (tables.typed(spark, data_dir, table) for table in (tables.HISTORY, tables.NEW_LINES))
+    return scoring.report_drift(*lines)
+
+
 def riskiest_orders(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:
     """The ``count`` orders with the highest probability of a return."""
     return rank_riskiest_orders(tables.read(spark, data_dir, tables.PREDICTIONS), count)

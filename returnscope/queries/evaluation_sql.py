@@ -1,6 +1,9 @@
 """The results of the exact ``evaluation`` queries in DuckDB SQL."""
 
-from returnscope.queries.tables_sql import SUMMARY, finite, histograms
+from returnscope.operators.matrix import FULL_FEATURES
+from returnscope.queries.features_sql import FEATURED_HISTORY, FEATURED_NEW_LINES
+from returnscope.queries.tables_sql import SUMMARY, cells, finite, histograms
+from returnscope.schema import CATEGORY_COLUMNS
 
 _SCORES = "(SELECT DISTINCT * FROM fold_scores WHERE returned IN (0, 1) AND isfinite(score))"
 
@@ -66,3 +69,53 @@ RISKIEST_ORDERS = """
     FROM scored_lines WHERE order_id IS NOT NULL AND isfinite(return_probability)
     GROUP BY order_id QUALIFY place <= 100
 """
+
+COHORT_CATEGORY_COUNTS = """
+    SELECT prediction, column_name, category, count(*) AS line_count,
+        row_number() OVER (
+            PARTITION BY prediction, column_name ORDER BY count(*) DESC, category
+        )::INT AS place
+    FROM predicted_lines UNPIVOT (category FOR column_name IN (
+        customer_state, order_date, product_department, product_size, promo_code
+    ))
+    GROUP BY prediction, column_name, category
+"""
+
+_FILLED_FEATURES = ", ".join(
+    name if name in CATEGORY_COLUMNS else f"coalesce({name}, 0) AS {name}"
+    for name in FULL_FEATURES.columns
+)
+
+FEATURE_DRIFT = f"""
+    WITH sides AS (
+        SELECT false AS is_new, {_FILLED_FEATURES} FROM {FEATURED_HISTORY} WHERE returned IN (0, 1)
+        UNION ALL SELECT true, {_FILLED_FEATURES} FROM {FEATURED_NEW_LINES}
+    ),
+    sizes AS (
+        SELECT count(*) FILTER (NOT is_new) AS train_count, count(*) FILTER (is_new) AS new_count
+        FROM sides
+    ),
+    categories AS (
+        SELECT column_name, value, count(*) FILTER (NOT is_new) AS a, count(*) FILTER (is_new) AS b
+        FROM {cells("sides", FULL_FEATURES.categorical, "VARCHAR", "is_new,")} GROUP BY ALL
+    ),
+    numbers AS (
+        SELECT *, count(*) FILTER (NOT is_new) OVER up AS a, count(*) FILTER (is_new) OVER up AS b
+        FROM {cells("sides", FULL_FEATURES.numeric, "DOUBLE", "is_new,")}
+        WINDOW up AS (PARTITION BY column_name ORDER BY value)
+    ),
+    measured AS (
+        SELECT column_name AS feature, sum(abs(a / train_count - b / new_count)) / 2 AS distance,
+            sum(b) FILTER (a = 0 AND value IS NOT NULL) AS unseen
+        FROM categories, sizes GROUP BY ALL
+        UNION ALL BY NAME
+        SELECT column_name AS feature, max(abs(a / train_count - b / new_count)) AS distance,
+            avg(value) FILTER (NOT is_new) AS train_mean, avg(value) FILTER (is_new) AS new_mean
+        FROM numbers, sizes GROUP BY ALL
+    )
+    SELECT feature, train_count, new_count, train_mean, new_mean,
+        IF(feature IN {FULL_FEATURES.numeric}, NULL, coalesce(unseen, 0))::BIGINT AS unseen_count,
+        IF(least(train_count, new_count) > 0, distance, NULL) AS distance
+    FROM (SELECT *, unnest({FULL_FEATURES.columns}) AS feature FROM sizes)
+    LEFT JOIN measured USING (feature)
+"""

@@ -2,9 +2,11 @@
 
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from returnscope.concurrency import run_concurrently
 from returnscope.models import learners
 from returnscope.models.classifier import ReturnModel
 from returnscope.models.selection import Search, best_of
@@ -20,10 +22,6 @@ from returnscope.queries.encoding import narrow_columns
 from returnscope.schema import PREDICTION, PROBABILITY
 from returnscope.sources.scratch import checkpoint, new_folder
 
-# Each draw fits hundreds of trees on every fold, so these queries try only a few unless asked
-# for more. The jobs in ``returnscope.plans`` default to 50 draws, or 100 for each family.
-QUICK_DRAWS = 3
-QUICK_DRAWS_PER_FAMILY = 2
 BACKTEST_CUTOFF = date(2022, 7, 1)
 
 
@@ -63,7 +61,7 @@ def knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_nearest_lines(spark: SparkSession, data_dir: str, recall: float = 0.9) -> DataFrame:
-    """Five similar history lines for each new line; for the share ``recall`` the nearest."""
+    """Five similar history lines for each new line, the share ``recall`` of them the nearest."""
     found = neighbours.nearest_lines(*_history_and_new_rows(spark, data_dir), recall=recall)
     return found.withColumn("distance", neighbours.compared_distance())
 
@@ -84,14 +82,28 @@ def cv_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return modelling.compare_on_folds(_compact(spark, data_dir)).drop("brier")
 
 
+def encoder_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the seven category encodings by the boosted model that each gives."""
+    history = tables.read(spark, data_dir, tables.HISTORY)
+    return modelling.compare_encodings(history, new_folder(spark, "encoder-leaderboard"))
+
+
 def leak_free_backtest(
     spark: SparkSession, data_dir: str, cutoff: date = BACKTEST_CUTOFF
 ) -> DataFrame:
     """Fit on the lines before ``cutoff`` and predict the later ones, with leak-free features."""
-    return modelling.backtest(tables.read(spark, data_dir, tables.HISTORY), cutoff)
+    history = tables.read(spark, data_dir, tables.HISTORY)
+    return modelling.Backtest.run(history, cutoff).predictions()
+
+
+def backtest_metrics(
+    spark: SparkSession, data_dir: str, cutoff: date = BACKTEST_CUTOFF
+) -> DataFrame:
+    """The metrics of ``leak_free_backtest``, the honest counterpart of the leaderboards."""
+    return modelling.Backtest.run(tables.read(spark, data_dir, tables.HISTORY), cutoff).metrics()
 
 
-def random_search(spark: SparkSession, data_dir: str, draws: int = QUICK_DRAWS) -> DataFrame:
+def random_search(spark: SparkSession, data_dir: str, draws: int = Search.draws) -> DataFrame:
     """Tune gradient boosting, save the refitted best setting, and list every draw."""
     matrix = training.build_training_matrix(tables.read(spark, data_dir, tables.HISTORY))
     trials = training.tune(
@@ -110,7 +122,7 @@ def random_search(spark: SparkSession, data_dir: str, draws: int = QUICK_DRAWS)
 
 
 def multi_model_search(
-    spark: SparkSession, data_dir: str, draws: int = QUICK_DRAWS_PER_FAMILY
+    spark: SparkSession, data_dir: str, draws: int = modelling.FAMILY_SEARCH.draws
 ) -> DataFrame:
     """Tune five model families, save the refitted winner, and list each family's best."""
     search, output = replace(modelling.FAMILY_SEARCH, draws=draws), new_folder(spark, "search")
@@ -118,7 +130,7 @@ def multi_model_search(
 
 
 def search_and_score_new_lines(
-    spark: SparkSession, data_dir: str, draws: int = QUICK_DRAWS_PER_FAMILY
+    spark: SparkSession, data_dir: str, draws: int = modelling.FAMILY_SEARCH.draws
 ) -> DataFrame:
     """Tune five model families and predict the new lines with the saved winner."""
     search, output = replace(modelling.FAMILY_SEARCH, draws=draws), new_folder(spark, "search")
@@ -126,7 +138,7 @@ def search_and_score_new_lines(
     return scored.select("id", *LOOKUP_FEATURES, "model_name", PROBABILITY, PREDICTION)
 
 
-def train_return_model(spark: SparkSession, data_dir: str, draws: int = QUICK_DRAWS) -> DataFrame:
+def train_return_model(spark: SparkSession, data_dir: str, draws: int = Search.draws) -> DataFrame:
     """Run the training job, and return its leaderboard with the outcome of tuning."""
     config = training.TrainingConfig(search=Search(draws))
     history = tables.path(data_dir, tables.HISTORY)
@@ -142,9 +154,15 @@ def score_new_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("id", *narrow_columns(model.encoder), PROBABILITY, PREDICTION)
 
 
-def train_score_report(spark: SparkSession, data_dir: str, draws: int = QUICK_DRAWS) -> DataFrame:
-    """Train, score and report; return the summaries of the scaled numbers and probabilities."""
-    config, output = training.TrainingConfig(search=Search(draws)), new_folder(spark, "application")
+def train_score_report(
+    spark: SparkSession, data_dir: str, draws: int = Search.draws, output: str | None = None
+) -> DataFrame:
+    """Train, score and report; return the summaries of the scaled numbers and probabilities.
+
+    Given the ``output`` of an earlier call, it continues with the first unfinished stage.
+    """
+    config = training.TrainingConfig(search=Search(draws))
+    output = output or new_folder(spark, "application")
     summaries = application.run_application(spark, *_line_paths(data_dir), output, config)
     return summaries.where(f"startswith(column_name, 'scaled_') OR column_name = '{PROBABILITY}'")
 
@@ -164,7 +182,11 @@ def _boosted_model(spark: SparkSession, data_dir: str) -> ReturnModel:
 
 def _history_and_new_rows(spark: SparkSession, data_dir: str) -> tuple[Matrix, DataFrame]:
     history = tables.distinct(spark, data_dir, *COMPACT_INPUTS)
-    new_lines = checkpoint(drop_repeats(tables.typed(spark, data_dir, tables.NEW_LINES)))
-    matrix = modelling.build_compact_matrix(history)
-    featured = derive_lookup_features(history, new_lines, Lookups.of(history))
+
+    def featured_new_lines() -> DataFrame:
+        new_lines = checkpoint(drop_repeats(tables.typed(spark, data_dir, tables.NEW_LINES)))
+        return checkpoint(derive_lookup_features(history, new_lines, Lookups.of(history).stored()))
+
+    both_sides = [partial(modelling.build_compact_matrix, history), featured_new_lines]
+    matrix, featured = run_concurrently(spark, both_sides)
     return matrix, matrix.encoder.transform(featured)

@@ -9,7 +9,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = ("train_lines", "test_lines", "csv_lines", "scored_lines", "fold_scores")
+TABLES = (
+    "train_lines",
+    "test_lines",
+    "csv_lines",
+    "scored_lines",
+    "predicted_lines",
+    "fold_scores",
+)
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:

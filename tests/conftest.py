@@ -49,6 +49,8 @@ def as_if_large(set_conf):
 @pytest.fixture(scope="session")
 def shop_dir():
     """The smallest copy of the shop's tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
 
 

@@ -149,7 +149,7 @@ def awkward_exports() -> dict[str, list[str]]:
 
 
 def write_awkward_tables(folder: Path) -> None:
-    """Write all five tables. The history also holds one line many times, in several files."""
+    """Write all six tables. The history also holds one line many times, in several files."""
     chance = random.Random(0)
     history = awkward_lines(400, seed=1)
     history += [next(line for line in history if line["customer_id"] == "guest")] * 120
@@ -189,6 +189,25 @@ def write_awkward_tables(folder: Path) -> None:
     )
     write_table(predictions + predictions[:20], schema, folder / "scored_lines.parquet")
 
+    dates = ["3/4/2020", "2024/02/29", "2024-12-31 23:59:59", "2024-03-10T02:30:00", "2024/2/9"]
+    dates += ["2024-01-01 24:00:00", "2024-01-01T1:00:00", "30/2/2024", "2024-01-01\n", *_ODD_DATES]
+    with_text = [
+        {
+            **line,
+            "id": number,
+            "order_id": number // 3,
+            "order_date": chance.choice([line["order_date"], chance.choice(dates)]),
+            "promo_code": chance.choice(["SALE", f"voucher-{number}", "NULL", None]),
+            "prediction": chance.randrange(2),
+        }
+        for number, line in enumerate(history)
+    ]
+    schema = (
+        "id bigint, order_id bigint, customer_state string, order_date string, "
+        "product_department string, product_size string, promo_code string, prediction int"
+    )
+    write_table(with_text, schema, folder / "predicted_lines.parquet")
+
     scorers = {
         "fine": chance.random,
         "Fine": lambda: chance.choice([0.0, 0.2, 0.5, 1.0, None, math.nan]),

@@ -74,7 +74,7 @@ def test_the_application_restarts_at_the_stage_that_failed(
 
 
 def test_the_training_query_reports_every_family_and_tunes_the_best(
-    spark, predictable_dir, monkeypatch
+    spark, predictable_dir, tmp_path, monkeypatch
 ):
     small = training.TrainingConfig.from_json(SMALL_TRAINING)
     monkeypatch.setattr(training, "TrainingConfig", lambda search: small)
@@ -86,11 +86,34 @@ def test_the_training_query_reports_every_family_and_tunes_the_best(
     baseline = area_under_roc(matrix.returned, matrix.scaled_recent_return_rate)
     assert board.tuned_roc_auc["gradient_boosting"] > baseline
 
-    summaries = models.train_score_report(spark, predictable_dir).toPandas()
+    summaries = models.train_score_report(spark, predictable_dir, output=str(tmp_path)).toPandas()
     described = [name for name in matrix if name.startswith("scaled_")] + ["return_probability"]
     new_lines = tables.read(spark, predictable_dir, tables.NEW_LINES).count()
     counts = summaries.groupby("column_name").value_count.sum().to_dict()
     assert counts == dict.fromkeys(described, new_lines)
+    resumed = models.train_score_report(spark, predictable_dir, output=str(tmp_path))
+    assert resumed.toPandas().equals(summaries)
+    assert len(application.StageLog(spark, f"{tmp_path}/stages").events()) == 6
+
+
+def test_date_forms_and_the_encoding_reach_training_and_scoring(spark, tmp_path):
+    lines = pd.DataFrame(predictable_lines(300, seed=4)).rename(columns=CSV_NAMES)
+    lines.assign(OrderDate=lines.OrderDate + " 00:00:00").to_csv(tmp_path / "lines.csv")
+    paths = ["--history", f"{tmp_path}/lines.csv", "--new-lines", f"{tmp_path}/lines.csv"]
+
+    def run(command, *options, forms):
+        config = SMALL_TRAINING | {"encoding": "target", "dates": {"forms": forms, "strict": True}}
+        (tmp_path / "config.json").write_text(json.dumps(config))
+        main([command, *options, "--config", f"{tmp_path}/config.json", "--output", str(tmp_path)])
+
+    run("run", *paths, forms=["yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss"])
+    predictions = outputs.read_csv(spark, f"{tmp_path}/scoring/predictions").toPandas()
+    assert predictions.scaled_customer_age.nunique() > 1
+    assert predictions.product_department_rate.nunique() == 3
+    model = f"{tmp_path}/training/model"
+    for command in (["train", *paths[:2]], ["score", *paths, "--model", model]):
+        with pytest.raises(Exception, match="Unreadable order_date"):
+            run(*command, forms=["yyyy-MM-dd"])
 
 
 def test_other_arguments_start_from_the_beginning(spark, tmp_path):

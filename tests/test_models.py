@@ -2,18 +2,23 @@
 
 import json
 from dataclasses import replace
+from datetime import date
+from inspect import signature
 
 import numpy as np
 import pytest
 
 from returnscope.models import learners, selection, spaces
 from returnscope.models.classifier import ReturnModel
-from returnscope.operators.splits import with_folds
+from returnscope.operators.encoding import ENCODINGS
+from returnscope.operators.features import LOOKUP_FEATURES
+from returnscope.operators.splits import with_folds, with_holdout
 from returnscope.plans import modelling
-from returnscope.queries import models, tables
+from returnscope.queries import encoding, models, tables
+from returnscope.queries.features_sql import LOOKUP_SCORING_FEATURES
 from returnscope.schema import HISTORY_SCHEMA
 from returnscope.sources import outputs
-from tests.comparing import area_under_roc, values_by_id
+from tests.comparing import area_under_roc, run_sql, values_by_id
 from tests.samples import predictable_lines, write_table
 
 SMALL_FOREST = learners.RANDOM_FOREST.with_settings(trees=8, max_depth=4)
@@ -26,6 +31,95 @@ def matrix(spark, predictable_dir):
     return learners.arrange_for_fitting(built)
 
 
+@pytest.fixture(scope="module")
+def shop_baselines(spark, shop_dir):
+    """The AUC of the recent return rate alone, on all rows and on each side of the holdout."""
+    rows = with_holdout(encoding.compact_matrix(spark, shop_dir)).toPandas()
+    sides = {"all": rows, "fitted": rows[~rows.held_out], "held_out": rows[rows.held_out]}
+    return {n: area_under_roc(s.returned, s.scaled_recent_return_rate) for n, s in sides.items()}
+
+
+@pytest.mark.parametrize(
+    ("query", "margin"),
+    [
+        (models.logistic_regression, 0.03),
+        (models.random_forest, 0.06),
+        (models.extra_trees, 0.1),
+        (models.gradient_boosting, 0.03),
+        (models.boosted_deep, 0.08),
+        (models.boosted_histogram, 0.05),
+    ],
+)
+def test_no_model_falls_far_below_its_best_feature(spark, shop_dir, shop_baselines, query, margin):
+    held_out = query(spark, shop_dir).where("held_out").toPandas()
+    area = area_under_roc(held_out.returned, held_out.return_probability)
+    assert area >= shop_baselines["held_out"] - margin
+
+
+@pytest.mark.parametrize(
+    ("query", "rows"), [(models.holdout_leaderboard, "held_out"), (models.cv_leaderboard, "all")]
+)
+def test_the_leaderboards_rank_all_seven_learners(spark, shop_dir, shop_baselines, query, rows):
+    board = query(spark, shop_dir).toPandas()
+    assert list(board.model_name) == [learner.name for learner in learners.ALL_LEARNERS]
+    assert list(board)[3:] == ["roc_auc", "accuracy", "precision", "recall", "f1", "is_best"]
+    assert list(board.index[board.is_best]) == [board.roc_auc.idxmax()]
+    assert board.roc_auc.min() >= shop_baselines[rows] - 0.1
+    assert board.roc_auc.max() >= shop_baselines[rows] - 0.03
+
+
+def test_every_encoding_trains_a_model_that_can_be_loaded(spark, shop_dir):
+    board = models.encoder_leaderboard(spark, shop_dir).toPandas().set_index("encoding")
+    rows = with_holdout(encoding.training_matrix(spark, shop_dir)).toPandas()
+    bits = sum(rows[name].nunique().bit_length() for name in rows if name.endswith("_slot"))
+    special = {"onehot": rows.width[0], "binary": 5 + bits, "hash": 13}
+    assert board.width.to_dict() == dict.fromkeys(ENCODINGS, 10) | special
+    assert set(zip(board.line_count, board.held_out_count)) == {(len(rows), rows.held_out.sum())}
+    assert list(board.index[board.is_best]) == [board.roc_auc.idxmax()]
+    held_out = rows[rows.held_out]
+    baseline = area_under_roc(held_out.returned, held_out.scaled_recent_return_rate)
+    assert board.roc_auc.min() >= baseline - 0.1 and board.roc_auc.max() >= baseline - 0.03
+
+
+def test_importances_cover_every_matrix_column(spark, shop_dir):
+    ranked = models.feature_importances(spark, shop_dir).toPandas()
+    width = encoding.training_matrix(spark, shop_dir).first().width
+    assert sorted(ranked.slot) == list(range(width))
+    assert list(ranked.place) == list(range(1, len(ranked) + 1))
+    assert ranked.importance.is_monotonic_decreasing and ranked.importance.min() >= 0
+    assert ranked.importance.sum() == pytest.approx(1)
+    assert ranked.feature[0] == "recent_return_rate"
+
+
+def test_searches_try_all_their_draws_by_default():
+    draws = {
+        models.random_search: 50,
+        models.train_return_model: 50,
+        models.train_score_report: 50,
+        models.multi_model_search: 100,
+        models.search_and_score_new_lines: 100,
+    }
+    assert {query: signature(query).parameters["draws"].default for query in draws} == draws
+
+
+def test_the_family_search_draws_from_the_real_spaces(spark, shop_dir, shop_baselines):
+    board = models.multi_model_search(spark, shop_dir, draws=2).toPandas()
+    assert list(board.model_name) == list(spaces.SEARCH_SPACES) and set(board.draws) == {2}
+    for name, chosen in zip(board.model_name, board.best_parameters, strict=True):
+        assert json.loads(chosen) in spaces.draw_settings(spaces.SEARCH_SPACES[name], 2, seed=42)
+    assert list(board.index[board.is_best]) == [board.roc_auc.idxmax()]
+    assert board.roc_auc.max() >= shop_baselines["fitted"] - 0.03
+
+
+def test_the_family_search_scores_every_new_line(spark, awkward_dir):
+    scored = models.search_and_score_new_lines(spark, awkward_dir, draws=1).toPandas()
+    expected = run_sql(LOOKUP_SCORING_FEATURES, awkward_dir).to_pandas().fillna(0)
+    features = [table.sort_values("id")[list(LOOKUP_FEATURES)] for table in (scored, expected)]
+    np.testing.assert_allclose(*(np.sort(table, axis=0) for table in features))
+    assert scored.model_name.nunique() == 1 and scored.return_probability.between(0, 1).all()
+    assert (scored.prediction == (scored.return_probability > 0.5)).all()
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -150,3 +244,17 @@ def test_the_backtest_finds_a_real_rule_and_none_in_noise(spark, predictable_dir
         scored = models.leak_free_backtest(spark, folder).toPandas()
         assert scored.order_date.min() >= models.BACKTEST_CUTOFF
         assert low < area_under_roc(scored.returned, scored.return_probability) < high
+
+
+def test_backtest_metrics_describe_the_backtest(spark, predictable_dir):
+    scored = models.leak_free_backtest(spark, predictable_dir).toPandas()
+    (found,) = models.backtest_metrics(spark, predictable_dir).collect()
+    assert (found.line_count, found.returned_count) == (len(scored), scored.returned.sum())
+    assert found.tp == (scored.returned * scored.prediction).sum()
+    assert found.tp + found.fp + found.fn + found.tn == len(scored)
+    area = area_under_roc(scored.returned, scored.return_probability)
+    assert found.roc_auc == pytest.approx(area)
+    assert found.roc_auc > found.baseline_roc_auc > 0.5
+
+    (nothing,) = models.backtest_metrics(spark, predictable_dir, date(2200, 1, 1)).collect()
+    assert nothing == (found.fitted_count + len(scored), *[0] * 6, *[None] * 7)

@@ -29,6 +29,7 @@ SQL_OF = {
     loading.data_quality_report: loading_sql.VIOLATIONS_BY_DATASET,
     loading.quarantine_bad_lines: loading_sql.FAILED_CHECKS,
     loading.convert_column_types: loading_sql.TYPED_LINES,
+    loading.date_form_report: loading_sql.DATE_TEXTS_BY_FORM,
     loading.distinct_lines: loading_sql.DISTINCT_LINES,
     features.feature_table: features_sql.FEATURE_TABLE,
     features.exploration_features: features_sql.EXPLORATION_FEATURE_TABLE,
@@ -79,6 +80,8 @@ SQL_OF = {
     evaluation.best_model_from_scores: evaluation_sql.LEADERBOARD,
     evaluation.cohort_summary_report: evaluation_sql.COHORT_SUMMARIES,
     evaluation.cohort_histograms: evaluation_sql.COHORT_HISTOGRAMS,
+    evaluation.cohort_category_counts: evaluation_sql.COHORT_CATEGORY_COUNTS,
+    evaluation.feature_drift_report: evaluation_sql.FEATURE_DRIFT,
     evaluation.riskiest_orders: evaluation_sql.RISKIEST_ORDERS,
     streams.stream_ingest_lines: streams_sql.DISTINCT_NEW_LINES,
     streams.stream_quality_counts: streams_sql.RUNNING_VIOLATIONS,

@@ -186,7 +186,7 @@ def test_metrics_of_a_worked_example(spark):
     rows = [("m", 0, 0.1), ("m", 0, 0.4), ("m", 1, 0.4), ("m", 1, 0.8), ("m", None, 0.9)]
     scores = local_frame(spark, rows, "model string, returned int, score double")
     expected = [("m", 2, 2, 0.875, 0.75, 1.0, 0.5, 2 / 3, 0.1425)]
-    assert_same_rows(metrics.evaluate(scores, ["model"]), expected)
+    assert_same_rows(metrics.evaluate(scores, ["model"]).drop(*metrics.CONFUSION_COUNTS), expected)
 
 
 def test_estimated_areas(spark, awkward_dir):

@@ -5,6 +5,7 @@ of a word is the sum over every way to spell it in pieces, which the forward alg
 Training is expectation-maximisation over word counts, with one Spark job for each iteration.
 """
 
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Self
@@ -36,6 +37,7 @@ _MAX_LANGUAGES = 500
 _PRIOR_COUNT = 0.05
 # The forward sums that a task holds at once.
 _LATTICE_CELLS = 2**18
+_MAX_WORD_LETTERS = 4096
 
 
 @dataclass(frozen=True)
@@ -78,7 +80,7 @@ class LanguageIdentifier:
 
         A model in which all pieces are equally likely competes too, so text in an unknown
         script scores near 0. A null text, one without a letter, and any text if no language
-        was learned, give ``und`` and 0.
+        was learned, give ``und`` and 0. A run of over 4,096 letters is read as several words.
         """
         return map_texts(text, self._predictor, "lang_pred string, score double")
 
@@ -147,7 +149,7 @@ class LanguageIdentifier:
         remembered = WordMemo(word_likelihoods)
 
         def predict(texts: pa.Array) -> pa.Array:
-            words = Words.of_letters(texts)
+            words = _words(texts)
             by_word = remembered(words.distinct).flatten().to_numpy().reshape(-1, len(models))
             owners = words.owners
             totals = np.array([np.bincount(owners, m[words.codes], len(texts)) for m in by_word.T])
@@ -168,12 +170,21 @@ def _log_shares(counts: np.ndarray) -> np.ndarray:
     return np.log(smoothed / smoothed.sum(axis=-1, keepdims=True))
 
 
+def _words(texts: pa.Array) -> Words:
+    """The runs of letters. Endless ones are cut, since a lattice takes a step for each byte."""
+    words = Words.of_letters(texts)
+    if not pc.any(pc.greater(pc.utf8_length(words.distinct), _MAX_WORD_LETTERS)).as_py():
+        return words
+    stretch = re.compile(rf"[^\W\d_]{{{_MAX_WORD_LETTERS}}}")
+    return Words.of_letters(pa.array([stretch.sub(r"\g<0> ", text) for text in texts.to_pylist()]))
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for label in pc.unique(batch["label"]):
             texts = batch[TEXT].filter(pc.equal(batch["label"], label)).cast(pa.string())
             for part in slices(texts):
-                words = Words.of_letters(texts[part])
+                words = _words(texts[part])
                 labels = pa.repeat(label, len(words.distinct))
                 counts = np.bincount(words.codes)
                 yield pa.record_batch({"label": labels, "word": words.distinct, "count": counts})

@@ -66,7 +66,7 @@ def test_one_iteration_counts_pieces_over_all_segmentations(spark, vocabulary):
 def test_a_saved_model_recognises_unseen_texts(spark, model, tmp_path):
     model.save(spark, str(tmp_path))
     loaded = LanguageIdentifier.load(spark, str(tmp_path))
-    texts = [prose(100 + n, 8, name) for name in SYLLABLES for n in range(10)] + ["sch" * 3_000]
+    texts = [prose(100 + n, 8, name) for name in SYLLABLES for n in range(10)] + ["sch" * 300_000]
     names = [name for name, _ in predictions(spark, loaded, texts)]
     assert names == [name for name in SYLLABLES for _ in range(10)] + ["east"]
 

@@ -58,6 +58,7 @@ _MAX_COLLECTED_SUMS = 500_000
 # The most partitions whose sums one task adds up.
 _MAX_FAN_IN = 2_000
 _TASKS_PER_CORE = 16
+_MAX_TASK_BYTES = 2**28
 _NO_FOLD = -1
 _CACHED = StorageLevel.MEMORY_AND_DISK
 _FAMILIES = {family.__name__: family for family in (BoostingSettings, ForestSettings)}
@@ -208,8 +209,11 @@ class _Job:
         first_margins = [fit.settings.first_margin(*_label_counts(sizes, fit)) for fit in fits]
         bins = _find_bins(matrix, bin_count)
         shared_folder(rows.sparkSession)
-        row_bytes = 4 * (len(bins.categories) + len(bins.edges) + 2)
-        is_small = sum(size for *_, size in sizes) * row_bytes <= broadcast_limit(rows.sparkSession)
+        binned_bytes = sum(size for *_, size in sizes) * 4 * (bins.features + 2)
+        # While a tree grows, it needs about twice the room of the binned rows.
+        growing_bytes = 2 * binned_bytes * max(fit.settings.trees_in(0) for fit in fits)
+        fits_broadcast = binned_bytes <= broadcast_limit(rows.sparkSession)
+        is_small = fits_broadcast and growing_bytes <= _MAX_TASK_BYTES
         return cls(_blocks(rows, bins), bins, fits, first_margins, is_small)
 
     def grow_in_tasks(self) -> RDD:

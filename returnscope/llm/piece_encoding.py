@@ -39,8 +39,7 @@ from returnscope.operators.skew import join_lookup
 MAX_WORD_BYTES = 1024
 
 _WORDS_PER_TASK = 25_000
-_COMPRESSED_SLICE_BYTES = 2**21
-_TEXT_SLICE_BYTES = 2**23
+_COMPRESSED_SLICE_BYTES = 2**20
 
 # A path is one sorted array of longs, since Spark copies the state of a fold at every step. It
 # holds the path's cost and then its pieces. A merge is coded as rank * _RANK + place * _PLACE, a
@@ -88,7 +87,7 @@ def encode(
         for compressed, entries in batches:
             for part in slices(compressed, _COMPRESSED_SLICE_BYTES):
                 texts = _decompress(compressed[part])
-                for some in slices(texts, _TEXT_SLICE_BYTES):
+                for some in slices(texts):
                     words = splitter.split(texts[some])
                     known = common_among(words.distinct)
                     own = pa.table(entries[part][some].flatten().flatten(), known.column_names)
@@ -304,7 +303,7 @@ class _Splitter:
         """How often each word occurs in each slice of the texts."""
         for batch in batches:
             texts = batch[TEXT].cast(pa.string())
-            for part in slices(texts, _TEXT_SLICE_BYTES):
+            for part in slices(texts):
                 words = self.split(texts[part])
                 yield pa.record_batch({"word": words.distinct, "count": np.bincount(words.codes)})
 

@@ -5,7 +5,7 @@ MLlib makes a pass over the data for every level of every tree of every boosted
 binned once, and trees grow level by level from sums of residuals by node and bin:
 
 * Binned rows that prove small enough to broadcast are sent to the executors, and each task grows
-  whole models.
+  whole models. Of forests that differ only in size, it grows the largest and prunes it.
 * Otherwise the rows stay partitioned. A pass sums in every partition for the next level of many
   models, shuffles the sums by model, and chooses the splits from the totals.
 
@@ -16,7 +16,8 @@ their state is arrays that go from task to task hundreds of times.
 import math
 import operator
 import pickle
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from functools import partial, reduce
@@ -40,6 +41,7 @@ from returnscope.models.trees import (
     Level,
     Step,
     add_leaves,
+    pruned_margins,
 )
 from returnscope.operators.matrix import Matrix, MatrixEncoder
 from returnscope.operators.skew import broadcast_limit
@@ -128,7 +130,7 @@ def fit_ensembles(matrix: Matrix, fits: Sequence[Fit]) -> list[TreeEnsemble]:
     """The models of ``fits``, which must agree in their number of ``bins``."""
     job = _Job.of(matrix, fits)
     if job.is_small:
-        arrays = job.grow_in_tasks().map(lambda g: ([*map(tuple, g.model.levels)], g.model.gains))
+        arrays = job.grow_in_tasks().map(lambda model: ([*map(tuple, model.levels)], model.gains))
         return [
             replace(job.seedling(index), levels=[*map(Level._make, levels)], gains=gains)
             for index, (levels, gains) in enumerate(arrays.collect())
@@ -155,7 +157,7 @@ def score_held_out(matrix: Matrix, fits: Sequence[Fit]) -> DataFrame:
         return stage(lists.toDF(f"fit int, {LABEL} array<int>, score array<double>"))
 
     if job.is_small:
-        parts = [stored(job.grow_in_tasks().flatMap(lambda grown: grown.margins))]
+        parts = [stored(job.margins_in_tasks())]
     else:
         parts = []
         for first in range(0, len(fits), _MAX_SHARED_FITS):
@@ -164,13 +166,6 @@ def score_held_out(matrix: Matrix, fits: Sequence[Fit]) -> DataFrame:
     return reduce(DataFrame.union, parts).select("fit", F.inline(F.arrays_zip(LABEL, "score")))
 
 
-class _Grown(NamedTuple):
-    """A finished model, and each block with its margins under the model's index."""
-
-    model: TreeEnsemble
-    margins: list[tuple[Block, dict[int, np.ndarray]]]
-
-
 class _Progress(NamedTuple):
     """What tasks know of a fit: where its cached margins stand, and the levels since then."""
 
@@ -217,12 +212,24 @@ class _Job:
         return cls(_blocks(rows, bins), bins, fits, first_margins, is_small)
 
     def grow_in_tasks(self) -> RDD:
-        """The ``_Grown`` of each fit, in order."""
-        context = self.blocks.context
-        blocks = context.broadcast(self.blocks.collect())
-        work = [(index, fit, self.seedling(index)) for index, fit in enumerate(self.fits)]
-        tasks = min(len(work), _TASKS_PER_CORE * context.defaultParallelism)
-        return context.parallelize(work, tasks).map(lambda entry: _grow(blocks.value, *entry))
+        """The model of each fit, in order."""
+
+        def grown(blocks: Sequence[Block], fold: int | None, model: TreeEnsemble) -> Iterator:
+            _grow(blocks, fold, model)
+            yield model
+
+        work = [(fit.held_out_fold, self.seedling(index)) for index, fit in enumerate(self.fits)]
+        return self._in_tasks(grown, work)
+
+    def margins_in_tasks(self) -> RDD:
+        """Blocks with their margins by fit, among them all the rows that each fit holds out."""
+        related = defaultdict(dict)
+        for index, (settings, fold) in enumerate(self.fits):
+            is_forest = isinstance(settings, ForestSettings)
+            lineage = settings.lineage(len(self.bins.sizes)) if is_forest else index
+            related[fold, lineage][index] = self.seedling(index)
+        work = [(fold, models) for (fold, _), models in related.items()]
+        return self._in_tasks(_related_margins, work)
 
     @contextmanager
     def grow_in_passes(self, indexes: Sequence[int]) -> Iterator[tuple[dict, RDD]]:
@@ -261,10 +268,19 @@ class _Job:
         settings, gains = self.fits[index].settings, np.zeros(len(self.bins.sizes))
         return TreeEnsemble(settings, self.bins, self.first_margins[index], [], gains)
 
+    def _in_tasks(self, function: Callable[..., Iterator], work: Sequence[tuple]) -> RDD:
+        """All that ``function(blocks, *entry)`` yields for the entries of ``work``."""
+        context = self.blocks.context
+        blocks = context.broadcast(self.blocks.collect())
+        tasks = min(len(work), _TASKS_PER_CORE * context.defaultParallelism)
+        entries = context.parallelize(work, tasks)
+        return entries.flatMap(lambda entry: function(blocks.value, *entry))
+
 
-def _grow(blocks: Sequence[Block], index: int, fit: Fit, model: TreeEnsemble) -> _Grown:
-    frontier, bins = Frontier.at_round(fit.settings), model.bins
-    growers = [Grower(frontier, bins, b, fit.held_out_fold, model.first_margin) for b in blocks]
+def _grow(blocks: Sequence[Block], fold: int | None, model: TreeEnsemble) -> list[np.ndarray]:
+    """Give ``model`` its trees, fitted outside ``fold``, and return each block's margins."""
+    frontier, bins = Frontier.at_round(model.settings), model.bins
+    growers = [Grower(frontier, bins, block, fold, model.first_margin) for block in blocks]
     while len(frontier.depths):
         step = Step(frontier, bins)
         level, gained = step.decide(reduce(operator.iadd, map(step.sums, growers)))
@@ -272,7 +288,30 @@ def _grow(blocks: Sequence[Block], index: int, fit: Fit, model: TreeEnsemble) ->
         frontier = frontier.after(level)
         for grower in growers:
             grower.follow(level, frontier)
-    return _Grown(model, [(grower.block, {index: grower.margins}) for grower in growers])
+    return [grower.margins for grower in growers]
+
+
+def _related_margins(
+    blocks: Sequence[Block], fold: int | None, models: Mapping[int, TreeEnsemble]
+) -> Iterator[tuple[Block, dict[int, np.ndarray]]]:
+    """Rows and their margins under one model, or under several forests of one lineage."""
+    (index, first), *others = models.items()
+    if not others:
+        for block, margins in zip(blocks, _grow(blocks, fold, first), strict=True):
+            yield block, {index: margins}
+        return
+    parts = [model.settings for model in models.values()]
+    whole = replace(first, settings=ForestSettings.enclosing(parts))
+    fitted = (_rows_where(block, block["folds"] != fold) for block in blocks)
+    _grow([block for block in fitted if len(block["folds"])], fold, whole)
+    for block in blocks:
+        held_out = _rows_where(block, block["folds"] == fold)
+        margins = pruned_margins(whole.levels, parts, whole.bins, held_out["codes"])
+        yield held_out, dict(zip(models, margins, strict=True))
+
+
+def _rows_where(block: Block, is_wanted: np.ndarray) -> Block:
+    return {name: values[is_wanted] for name, values in block.items()}
 
 
 def _run_pass(state: RDD, active: Mapping[int, _Progress], bins: Bins) -> dict:

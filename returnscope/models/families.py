@@ -3,12 +3,14 @@
 Both grow trees in rounds, and a row's margin is a start value plus one leaf of every tree. A
 family says which rows and columns a round sees, what its trees are fitted to, and how margins
 become probabilities. Rows are drawn by ``lots``, the hashes of their ids, so no draw depends on
-how the rows are partitioned.
+how the rows are partitioned. A forest's node draws its columns by its path from the root, so a
+forest with fewer or shallower trees is an exact part of a larger one.
 """
 
 import math
-from dataclasses import dataclass
-from typing import ClassVar
+from collections.abc import Hashable, Sequence
+from dataclasses import dataclass, replace
+from typing import ClassVar, Self
 
 import numpy as np
 
@@ -58,13 +60,13 @@ class BoostingSettings:
         """How often each tree of a round counts each row."""
         return _shuffled(lots, [self.seed, number], 1) < self.subsample * 2**32
 
-    def columns(self, nodes: int, width: int, number: int, step: int) -> np.ndarray:
+    def columns(self, paths: np.ndarray, width: int, number: int) -> np.ndarray:
         """The ascending columns that each node may split on; here the same for a whole tree."""
         chosen = np.arange(width)
         if self.feature_share < 1:
             order = np.random.default_rng([self.seed, number]).permutation(width)
             chosen = np.sort(order[: math.ceil(self.feature_share * width)])
-        return np.tile(chosen, (nodes, 1))
+        return np.tile(chosen, (len(paths), 1))
 
     def targets(self, labels: np.ndarray, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each row's residual and the curvature of its loss."""
@@ -104,33 +106,49 @@ class ForestSettings:
         if self.features_per_split not in _COLUMNS_PER_SPLIT:
             raise ValueError(f"features_per_split must be one of {', '.join(_COLUMNS_PER_SPLIT)}")
 
+    @classmethod
+    def enclosing(cls, parts: Sequence[Self]) -> Self:
+        """The least forest that holds all of ``parts``, which must share their ``lineage``."""
+        trees, depth = max(part.trees for part in parts), max(part.max_depth for part in parts)
+        return replace(parts[0], trees=trees, max_depth=depth)
+
+    def lineage(self, width: int) -> Hashable:
+        """Equal for forests that differ only in the number and depth of their trees."""
+        return replace(self, trees=1, max_depth=1, features_per_split="all"), self._drawn(width)
+
     def trees_in(self, number: int) -> int:
         return max(0, min(_FOREST_TREES_PER_ROUND, self.trees - number * _FOREST_TREES_PER_ROUND))
 
     def first_margin(self, kept: int, returned: int) -> float:
-        return 0.5
+        return 0.0
 
     def draws(self, lots: np.ndarray, number: int) -> np.ndarray:
         if not self.bootstrap:
             return np.ones((self.trees_in(number), len(lots)), bool)
         return _POISSON[_shuffled(lots, [self.seed, number], self.trees_in(number)) >> 20]
 
-    def columns(self, nodes: int, width: int, number: int, step: int) -> np.ndarray:
-        count = max(1, math.ceil(_COLUMNS_PER_SPLIT[self.features_per_split](width)))
-        chance = np.random.default_rng([self.seed, number, step])
-        # A random number in the high digits shuffles the column in the low ones.
-        shuffled = chance.integers(2**31 // width, size=(nodes, width), dtype=np.int32) * width
-        shuffled += np.arange(width, dtype=np.int32)
-        return np.sort(np.sort(shuffled)[:, :count] % width)
+    def columns(self, paths: np.ndarray, width: int, number: int) -> np.ndarray:
+        chance = np.random.default_rng([self.seed, number, width])
+        first, second, *by_column = chance.integers(2**64, size=width + 2, dtype=np.uint64) | 1
+        mixed = paths * first
+        lots = ((mixed ^ (mixed >> 32)) * second >> 32).astype(np.uint32)
+        # A random number in the high bits shuffles the column in the low ones.
+        low_bits = np.uint32(2 ** width.bit_length() - 1)
+        shuffled = np.outer(lots, np.array(by_column).astype(np.uint32)) & ~low_bits
+        shuffled |= np.arange(width, dtype=np.uint32)
+        return np.sort(np.sort(shuffled)[:, : self._drawn(width)] & low_bits)
 
     def targets(self, labels: np.ndarray, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return labels - 0.5, np.ones(len(labels))
 
     def leaf_values(self, residuals: np.ndarray, curvatures: np.ndarray) -> np.ndarray:
-        return residuals / np.maximum(curvatures, 1) / self.trees
+        return residuals / np.maximum(curvatures, 1)
 
     def probabilities(self, margins: np.ndarray) -> np.ndarray:
-        return margins.clip(0, 1)
+        return (0.5 + margins / self.trees).clip(0, 1)
+
+    def _drawn(self, width: int) -> int:
+        return max(1, math.ceil(_COLUMNS_PER_SPLIT[self.features_per_split](width)))
 
 
 TreeSettings = BoostingSettings | ForestSettings

@@ -5,7 +5,7 @@ from typing import NamedTuple, Self
 
 import numpy as np
 
-from returnscope.models.families import TreeSettings
+from returnscope.models.families import ForestSettings, TreeSettings
 
 # What a level does with a node that it does not split.
 LEAF = -1
@@ -22,6 +22,8 @@ _SCALE = 2.0**20
 _COUNT_BIT = 37
 # The most sums by node and bin in one step. Further nodes wait for a later step.
 _MAX_CELLS = 2**20
+# A leading bit above every tree's number, which keeps paths of different lengths apart.
+_FIRST_ROOT = 2**8
 
 
 class Bins:
@@ -58,7 +60,7 @@ class Bins:
 
 
 class Level(NamedTuple):
-    """For each open node, its split or else ``LEAF`` or ``WAIT``, and a leaf's value."""
+    """For each open node, its split or else ``LEAF`` or ``WAIT``, and its value as a leaf."""
 
     splits: np.ndarray
     values: np.ndarray
@@ -70,24 +72,32 @@ class Level(NamedTuple):
 
 
 class Frontier(NamedTuple):
-    """How far a fit has come: its round, the steps taken in it, and each open node's depth."""
+    """How far a fit has come: its round, the steps taken in it, and each open node's depth.
+
+    A node's path names its tree within the round, followed by a bit for each turn on the way.
+    """
 
     settings: TreeSettings
     number: int
     step: int
     depths: np.ndarray
+    paths: np.ndarray
 
     @classmethod
     def at_round(cls, settings: TreeSettings, number: int = 0) -> Self:
         """The roots of a round. There are none once the fit is finished."""
-        return cls(settings, number, 0, np.zeros(settings.trees_in(number), int))
+        roots = _FIRST_ROOT + np.arange(settings.trees_in(number), dtype=np.uint64)
+        return cls(settings, number, 0, np.zeros(len(roots), int), roots)
 
     def after(self, level: Level) -> Self:
         """The children of the open nodes, or the next round's roots if there are none."""
-        depths = np.repeat(self.depths + (level.splits >= 0), level.children)
+        is_split, children = level.splits >= 0, level.children
+        depths = np.repeat(self.depths + is_split, children)
         if not len(depths):
             return self.at_round(self.settings, self.number + 1)
-        return self._replace(step=self.step + 1, depths=depths)
+        paths = np.repeat(self.paths << is_split, children)
+        paths[np.cumsum(children)[is_split] - 1] += 1
+        return self._replace(step=self.step + 1, depths=depths, paths=paths)
 
 
 class Step:
@@ -95,10 +105,10 @@ class Step:
 
     def __init__(self, frontier: Frontier, bins: Bins):
         self.frontier, self.bins = frontier, bins
-        settings, number, step, depths = frontier
+        settings, number, _, depths, paths = frontier
         self.nodes = min(len(depths), max(1, _MAX_CELLS // bins.count))
         self._parents = np.flatnonzero(depths[: self.nodes] < settings.max_depth)
-        columns = settings.columns(len(self._parents), len(bins.sizes), number, step)
+        columns = settings.columns(paths[self._parents], len(bins.sizes), number)
         sizes = bins.sizes[columns]
         self._options, self._sizes = sizes.sum(axis=1), sizes.ravel()
         self._starts = np.cumsum(self._sizes) - self._sizes
@@ -154,7 +164,7 @@ class Step:
             np.add.at(gained, self.bins.column[chosen], gains[winners] / _SCALE**2)
         values = np.zeros(len(splits), np.float32)
         values[: self.nodes] = settings.leaf_values(totals / _SCALE, curvatures / _SCALE)
-        return Level(splits, np.where(splits == LEAF, values, 0)), gained
+        return Level(splits, values), gained
 
 
 class _Descent:
@@ -235,3 +245,28 @@ def add_leaves(
         descent.descend(level)
         frontier = frontier.after(level)
     return margins
+
+
+def pruned_margins(
+    levels: Iterable[Level], parts: Sequence[ForestSettings], bins: Bins, codes: np.ndarray
+) -> np.ndarray:
+    """The rows' margins under each of ``parts``, from the levels of the forest enclosing them."""
+    whole = ForestSettings.enclosing(parts)
+    frontier, margins = Frontier.at_round(whole), np.zeros((len(parts), len(codes)))
+    for level in levels:
+        if frontier.step == 0:
+            shape = (whole.max_depth + 1, len(frontier.depths), len(codes))
+            roots, rows = np.indices(shape[1:]).reshape(2, -1)
+            reached, changes = np.zeros(len(rows)), np.zeros((shape[0], len(rows)))
+            descent = _Descent(bins, np.zeros(len(rows)))
+            descent.enter(codes[rows], roots, np.arange(len(rows)))
+        values = level.values[descent.nodes]
+        changes[frontier.depths[descent.nodes], descent.rows] += values - reached[descent.rows]
+        reached[descent.rows] = values
+        descent.descend(level)
+        number, frontier = frontier.number, frontier.after(level)
+        if frontier.step == 0:
+            by_depth = changes.cumsum(axis=0).reshape(shape)
+            for own, part in zip(margins, parts, strict=True):
+                own += by_depth[part.max_depth, : part.trees_in(number)].sum(axis=0)
+    return margins

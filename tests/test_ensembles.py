@@ -197,3 +197,25 @@ def test_one_class_or_no_rows(spark, matrix):
     assert not any(model.classifier.importances())
     with pytest.raises(ValueError, match="no labelled rows"):
         learner.fit(matrix.where("false"))
+
+
+@pytest.mark.parametrize("max_cells", [trees._MAX_CELLS, 500], ids=["by level", "with waiting"])
+def test_pruned_forests_score_like_those_grown_on_their_own(matrix, monkeypatch, max_cells):
+    monkeypatch.setattr(trees, "_MAX_CELLS", max_cells)
+    related = [replace(FOREST, trees=n, max_depth=depth) for n, depth in [(3, 6), (19, 2), (8, 1)]]
+    fits = [Fit(settings, 1) for settings in [*related, replace(FOREST, min_leaf=50)]]
+    held_out = matrix.rows.where("fold = 1")
+    expected = [
+        (index, *row)
+        for index, model in enumerate(fit_ensembles(matrix, fits))
+        for row in rows_of(
+            model.with_probability(held_out, matrix.encoder)["returned", "return_probability"]
+        )
+    ]
+    assert_same_rows(score_held_out(matrix, fits), expected)
+
+
+def test_nodes_draw_every_set_of_columns_about_equally_often():
+    drawn = FOREST.columns(np.arange(256, 256 + 84_000, dtype=np.uint64), width=9, number=0)
+    sets, counts = np.unique(drawn, axis=0, return_counts=True)
+    assert len(sets) == 84 and counts.min() > 850 and counts.max() < 1_150

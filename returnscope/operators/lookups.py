@@ -93,6 +93,11 @@ class Lookups:
             read_lookup(spark, f"{folder}/departments", DEPARTMENT_SCHEMA),
         )
 
+    @property
+    def repeaters(self) -> DataFrame:
+        """The rows of the repeat returners. No one else needs one, since the flag defaults to 0."""
+        return self.customers.where("repeat_return_flag = 1")
+
     def stored(self) -> Self:
         """The same lookups, computed once for the steps that measure and join them."""
         return type(self)(checkpoint(self.customers), checkpoint(self.departments))
@@ -104,8 +109,6 @@ class Lookups:
 
     def attach(self, lines: DataFrame) -> DataFrame:
         """Add ``repeat_return_flag`` and ``product_return_rate``, 0 where nothing is known."""
-        # Only repeat returners need a row, since everyone else gets 0 anyway.
-        repeaters = self.customers.where("repeat_return_flag = 1")
-        flagged = join_lookup(lines, repeaters, "customer_id")
+        flagged = join_lookup(lines, self.repeaters, "customer_id")
         rated = join_lookup(flagged, self.departments, "product_department")
         return rated.fillna(0, ["repeat_return_flag", "product_return_rate"])

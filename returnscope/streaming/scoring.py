@@ -1,5 +1,7 @@
 """Scoring order lines as they arrive, with a saved model of the compact features."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -12,35 +14,39 @@ from returnscope.operators.leak_free import (
     rates_for_next_line,
     with_rate_from_history,
 )
-from returnscope.operators.lookups import Lookups
+from returnscope.operators.lookups import CUSTOMER_SCHEMA, Lookups
 from returnscope.schema import PREDICTION, PROBABILITY
 from returnscope.sources import files, outputs
 from returnscope.sources.keyed_table import BUCKET, bucket_of, buckets_in
 from returnscope.streaming.base import STATE_ON_DISK, StreamingJob, first_copies
 
 _RATES = f"customer_id string, order_date date, id string, next_rate double, {BUCKET} int"
+_REPEATERS = f"{CUSTOMER_SCHEMA}, {BUCKET} int"
 
 
 def publish_scoring_state(model: ReturnModel, history: DataFrame, folder: str) -> None:
     """Publish what ``LineScoring`` loads: ``model``, ``lookups`` and ``history_rates``.
 
-    ``history`` holds distinct, typed lines. The rates are bucketed by customer and sorted by
-    date, so that a batch reads only what concerns its own customers and days.
+    ``history`` holds distinct, typed lines. The rates and the repeat returners are bucketed by
+    customer, and the rates sorted by date, so that a batch reads only what concerns its own
+    customers and days.
     """
     spark = history.sparkSession
     model.save(spark, f"{folder}/model")
-    Lookups.of(history).save(f"{folder}/lookups")
+    lookups = Lookups.of(history).stored()
+    lookups.save(f"{folder}/lookups")
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    def write(rates: DataFrame, path: str) -> DataFrame:
-        dealt = rates.withColumn(BUCKET, bucket_of("customer_id", buckets))
-        in_order = dealt.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, "order_date")
+    def write(rows: DataFrame, path: str, order: str = "order_date") -> DataFrame:
+        dealt = rows.withColumn(BUCKET, bucket_of("customer_id", buckets))
+        in_order = dealt.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, order)
         in_order.write.partitionBy(BUCKET).parquet(path)
-        return spark.read.schema(_RATES).parquet(path)
+        return spark.read.schema(dealt.schema).parquet(path)
 
     with outputs.new_version(spark, f"{folder}/history_rates") as version:
         every_line = write(rates_for_next_line(history), f"{version}/lines")
         write(closing_rates(every_line), f"{version}/closings")
+        write(lookups.repeaters, f"{version}/repeaters", order="customer_id")
         outputs.write_json(spark, buckets, f"{version}/buckets")
 
 
@@ -66,6 +72,7 @@ class LineScoring(StreamingJob):
         self._buckets = outputs.read_json(spark, f"{rates}/buckets")
         self._line_rates = spark.read.schema(_RATES).parquet(f"{rates}/lines")
         self._closings = spark.read.schema(_RATES).parquet(f"{rates}/closings")
+        self._repeaters = spark.read.schema(_REPEATERS).parquet(f"{rates}/repeaters")
         self._predictions = f"{output}/predictions"
 
     def result(self) -> DataFrame:
@@ -86,7 +93,8 @@ class LineScoring(StreamingJob):
             self._line_rates.where(is_touched & is_in_span).drop(BUCKET),
             self._closings.where(is_touched).drop(BUCKET),
         )
-        scored = self._model.score(with_price_features(self._lookups.attach(rated)))
+        lookups = replace(self._lookups, customers=self._repeaters.where(is_touched).drop(BUCKET))
+        scored = self._model.score(with_price_features(lookups.attach(rated)))
         return scored.select("id", *LOOKUP_FEATURES, PROBABILITY, PREDICTION)
 
     def _writer(self, lines: DataFrame) -> DataStreamWriter:

@@ -11,6 +11,7 @@ from returnscope.queries import streams, streams_sql, tables
 from returnscope.queries.loading import AS_OF
 from returnscope.queries.streams_sql import SINGLE_LINE_FEATURES
 from returnscope.schema import HISTORY_SCHEMA, NEW_LINES_SCHEMA
+from returnscope.sources.keyed_table import BUCKET, buckets_in
 from returnscope.streaming.base import stream_lines
 from returnscope.streaming.intake import LineIngestion, QualityMonitor
 from returnscope.streaming.lookups import CustomerLookup, DepartmentRates, RecentReturnRates
@@ -77,6 +78,24 @@ def test_streamed_predictions_equal_those_of_the_model(
     assert_same_rows(streamed, rows_of(expected.select(streamed.columns)))
 
 
+def test_scoring_one_customer_reads_only_that_customers_bucket(spark, awkward_dir, tmp_path):
+    history = tables.distinct(spark, awkward_dir)
+    model = GRADIENT_BOOSTING.with_settings(rounds=1).fit(build_compact_matrix(history))
+    publish_scoring_state(model, history, str(tmp_path))
+    job = LineScoring(spark, f"{tmp_path}/output", str(tmp_path))
+    returns = history.where("returned = 1 AND customer_id IS NOT NULL").groupBy("customer_id")
+    customer = returns.count().where("count > 1").first().customer_id
+    batch = history.where(history.customer_id == customer).drop("returned")
+    (own,) = buckets_in(batch, "customer_id", int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+    # All other files are deliberately corrupted, so reading one would fail.
+    others = [f for f in tmp_path.rglob(f"{BUCKET}=*/part-*") if f.parent.name != f"{BUCKET}={own}"]
+    assert any("repeaters" in file.parts for file in others)
+    for file in [*others, *tmp_path.glob("lookups/customers/*/part-*")]:
+        file.write_bytes(bytes(file.stat().st_size))
+    assert {line.repeat_return_flag for line in job.score(batch).collect()} == {1}
+
+
 def test_the_scoring_query_gives_each_line_its_own_features(spark, awkward_dir):
     streamed = streams.stream_score_lines(spark, awkward_dir).select("id", *LOOKUP_FEATURES)
     expected = f"SELECT id, {', '.join(LOOKUP_FEATURES)} FROM ({SINGLE_LINE_FEATURES})"

@@ -1,15 +1,26 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage takes the session, the documents that the stage before it kept, and the data folder.
-All but the last return the columns of the documents.
+All but the last return the columns of the documents. To run them as a job::
+
+    spark-submit corpus_pipeline.py --corpus FOLDER --output FOLDER
 """
 
+import argparse
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from returnscope.llm import privacy, queries, simhash_dedup
-from returnscope.llm.corpus import TEXT, store
+from returnscope.llm import packing, privacy, queries, simhash_dedup
+from returnscope.llm.corpus import ID, TEXT, releasing_shuffles, store
+from returnscope.operators.frames import local_frame
+from returnscope.plans.application import StageLog
 from returnscope.queries import tables
+from returnscope.session import build_session
+from returnscope.sources import outputs
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +71,58 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def publish(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Run the stages as a job that can be restarted, and return the ``rows`` of each ``table``.
+
+    Each stage publishes its result under its name in ``output``. Then follow ``sequences``, the
+    token ids to train on, and ``removed``, the ``doc_id`` and ``stage`` of every dropped row.
+    Calling this again with the same folders continues with the first unfinished table, so give
+    a new ``output`` if the documents have changed.
+    """
+    log = StageLog(spark, f"{output}/stages", sf_dir)
+    finished = log.finished_stages()
+    docs = tables.read(spark, sf_dir, queries.DOCUMENTS)
+    results = {queries.DOCUMENTS: docs}
+
+    def published(name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        if name not in finished:
+            log.run(name, lambda: _write(compute(), f"{output}/{name}"))
+        results[name] = outputs.read_parquet(spark, f"{output}/{name}")
+        return results[name]
+
+    for name, stage in STAGES:
+        docs = published(name, partial(stage, spark, docs, sf_dir))
+    *cleaned, _ = results.items()
+    published("sequences", partial(packing.assemble_sequences, docs))
+    published("removed", partial(_removed_rows, cleaned))
+    sizes = [(name, table.count()) for name, table in results.items()]
+    return local_frame(spark, sizes, "table string, rows long")
+
+
+def _write(frame: DataFrame, path: str) -> None:
+    with releasing_shuffles(frame.sparkSession):
+        outputs.write_parquet(frame, path)
+
+
+def _removed_rows(results: Sequence[tuple[str, DataFrame]]) -> DataFrame:
+    """The ids that each named result has lost since the one before it, repeats included."""
+    losses = (
+        before.select(ID).exceptAll(after.select(ID)).withColumn("stage", F.lit(name))
+        for (_, before), (name, after) in pairwise(results)
+    )
+    return reduce(DataFrame.union, losses)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job from a command line, and print the size of each table."""
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("--corpus", required=True, help="holds documents and labels as Parquet")
+    parser.add_argument("--output", required=True, help="where the tables are published")
+    options = parser.parse_args(arguments)
+    publish(build_session("corpus pipeline"), options.corpus, options.output).show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()

@@ -9,6 +9,7 @@ from returnscope.llm import queries
 from returnscope.llm.corpus import store
 from returnscope.llm.vocabulary import tokenizer_file
 from returnscope.operators.frames import local_frame
+from returnscope.sources import outputs
 from tests.comparing import rows_of
 from tests.llm.samples import SYLLABLES, documents, prose
 
@@ -59,5 +60,30 @@ def test_a_whole_run_packs_what_the_stages_kept(spark, corpus_dir):
     assert sorted(name for (name,) in rows_of(packed.select("doc_id"))) == [*CLEAN, *PRIVATE]
 
 
+def test_a_stopped_job_goes_on_where_it_failed(spark, corpus_dir, tmp_path, monkeypatch):
+    def fail(*_):
+        raise RuntimeError("stopped")
+
+    working = corpus_pipeline.STAGES
+    failing = [(name, fail) for name, _ in working]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", working[:2] + failing[2:])
+    with pytest.raises(RuntimeError, match="stopped"):
+        corpus_pipeline.publish(spark, corpus_dir, str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", failing[:2] + working[2:])
+    sizes = dict(rows_of(corpus_pipeline.publish(spark, corpus_dir, str(tmp_path))))
+
+    removed, pieces, sequences = (
+        outputs.read_parquet(spark, f"{tmp_path}/{name}").collect()
+        for name in ("removed", "packing", "sequences")
+    )
+    causes = {"toxicity": TOXIC, "language_id": NO_LANGUAGE, "simhash_near_dedup": [*COPIES, 0, 1]}
+    assert sorted(removed) == sorted((n, stage) for stage, names in causes.items() for n in names)
+    assert sizes["documents"] - sizes["removed"] == sizes["pii"] == len(CLEAN | PRIVATE)
+    tokens = {row.sequence_id: np.frombuffer(row.token_ids, "<u4") for row in sequences}
+    for piece in pieces:
+        placed = tokens[piece.sequence_id][piece.offset : piece.offset + piece.length]
+        assert placed.tobytes() == piece.token_ids
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, {})).isEmpty()

@@ -27,6 +27,7 @@ from returnscope.llm.components import label_components
 from returnscope.llm.corpus import ID, TEXT, store, unused_name, whole_text
 from returnscope.llm.expressions import each_with_following, matches
 from returnscope.llm.fingerprints import BITS, distance, elect_bits, split_texts
+from returnscope.operators.skew import join_lookup
 
 _WORD = r"[^\x20\x09-\x0D]+"
 # The variants that a task spells out at a time, on average.
@@ -64,8 +65,8 @@ def group_near_duplicates(
     """
     prints = store(fingerprint_shingles(documents, shingle_words))
     groups = _groups(prints, F.col(ID), max_distance).withColumnRenamed("node", "fingerprint")
-    # Both sides are stored, which lets Spark split this join at a much repeated fingerprint.
-    return prints.join(groups, "fingerprint").select(ID, "fingerprint", "component_id")
+    labelled = join_lookup(prints, groups.drop("first_id"), "fingerprint")
+    return labelled.select(ID, "fingerprint", "component_id")
 
 
 def drop_near_duplicates(

@@ -127,6 +127,9 @@ def _heavy_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame | None:
         return None
     parts = F.ceil(F.count("*") / SAMPLES_PER_SLICE).cast("int")
     heavy = sample.groupBy(*keys).agg(parts.alias(_PARTS)).where(F.col(_PARTS) > 1)
+    # Arrow can hold a null struct only if its fields may be null too.
+    nullable = heavy.schema.toNullable()
+    heavy = heavy.select([F.col(quoted(field.name)).cast(field.dataType) for field in nullable])
     found = heavy.toArrow()
     return frame.sparkSession.createDataFrame(found, heavy.schema) if found.num_rows else None
 

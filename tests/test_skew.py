@@ -80,6 +80,13 @@ def test_salted_joins_equal_plain_ones(spark, as_if_large, how):
     assert_same_rows(join_lookup(frame, lookup, "key", how=how), expected)
 
 
+def test_the_heavy_key_may_be_a_null_struct(spark, as_if_large):
+    frame = spark.range(600).selectExpr("id", "IF(id < 300, NULL, struct(id AS part)) AS key")
+    lookup = spark.range(590, 610).selectExpr("struct(id AS part) AS key", "id AS found")
+    expected = [(number, number if number >= 590 else None) for number in range(600)]
+    assert_same_rows(join_lookup(frame, lookup, "key").drop("key"), expected)
+
+
 def test_a_heavy_key_is_joined_in_several_tasks(spark, every_task_apart):
     lookup = spark.range(100).selectExpr("string(id) AS key", "id AS found")
     assert largest_task_share(join_lookup(lopsided(spark, "'0'"), lookup, "key"), "found") < 0.4

@@ -27,13 +27,15 @@ _POISSON = np.searchsorted(
 class BoostingSettings:
     """Gradient boosting for log loss: each round fits one tree to what the earlier ones left.
 
-    ``subsample`` and ``feature_share`` are the shares of rows and columns in each round.
+    ``subsample`` and ``feature_share`` are the shares of rows and columns in each round. A node
+    is split only if it has ``min_split`` rows and leaves ``min_leaf`` on either side.
     """
 
     rounds: int = 100
     learning_rate: float = 0.1
     max_depth: int = 3
     min_leaf: int = 1
+    min_split: int = 2
     subsample: float = 1.0
     feature_share: float = 1.0
     leaf_penalty: float = 1.0
@@ -94,6 +96,7 @@ class ForestSettings:
     features_per_split: str = "sqrt"
     max_depth: int = 7
     min_leaf: int = 1
+    min_split: int = 2
     bootstrap: bool = True
     bins: int = 32
     seed: int = 42

@@ -158,7 +158,8 @@ class Step:
             firsts = np.cumsum(self._options) - self._options
             best = np.maximum.reduceat(gains, firsts)
             winners = np.flatnonzero(gains == np.repeat(best, self._options))
-            winners = winners[np.searchsorted(winners, firsts)][best > 0]
+            is_split = (best > 0) & (sizes[self._parents] >= settings.min_split)
+            winners = winners[np.searchsorted(winners, firsts)][is_split]
             parents, chosen = np.divmod(self._cells[winners], self.bins.count)
             splits[parents] = chosen
             np.add.at(gained, self.bins.column[chosen], gains[winners] / _SCALE**2)

@@ -183,6 +183,12 @@ def test_settings_bound_the_trees(matrix):
         ForestSettings(features_per_split="half")
 
 
+def test_a_node_needs_enough_rows_to_be_split(matrix):
+    fits = [Fit(BoostingSettings(rounds=1, min_split=rows)) for rows in (2, 3_000, 3_001)]
+    models = fit_ensembles(matrix, fits)
+    assert [sum((level.splits >= 0).sum() for level in m.levels) for m in models] == [7, 1, 0]
+
+
 def test_importances_go_to_the_columns_that_matter(spark, matrix):
     ranked = GRADIENT_BOOSTING.with_settings(rounds=5).fit(matrix).importances(spark).toPandas()
     assert list(ranked.feature[:2]) == ["price", "onehot__size_L"]

@@ -4,6 +4,7 @@ Vectors that share a cell, or of which one probes the other's, are candidates. T
 large groups of copies from costing the square of their size. Equal vectors become one node.
 Nodes within half the linking angle of a common centre become one clique: by the triangle
 inequality all of them link with each other, so those links are counted and never listed.
+Neighbouring cliques are compared in tiles, so that no task gets all the members of a large one.
 """
 
 import math
@@ -27,6 +28,9 @@ VECTOR = "embedding"
 _CROWD = 8
 # Far more than the numerical error of an angle.
 _ANGLE_MARGIN = 1e-6
+_TILE_NODES = 256
+# The two cliques of a candidate pair, and the names of what is joined to each.
+_SIDES = (("low", "one"), ("high", "other"))
 
 
 def group_near_duplicates(
@@ -58,9 +62,9 @@ def group_near_duplicates(
     spanning = links.select("one.node", "other.node").union(members.select("node", "clique"))
     labelled = label_components(nodes.drop("vector"), spanning.toDF("one", "other"))
     verdicts = labelled.join(_link_counts(members, links), "node")
-    verdicts = store(verdicts.select("digest", "n_links", "component_id"))
+    verdicts = store(verdicts.where("n_links > 0").select("digest", "n_links", "component_id"))
     component = F.coalesce("component_id", VECTOR_ID)
-    return rows.join(verdicts, "digest", "left").select(
+    return join_lookup(rows.drop("vector"), verdicts, "digest").select(
         VECTOR_ID,
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),
@@ -157,24 +161,37 @@ def _links_between_cliques(members: DataFrame, cells: DataFrame, min_cosine: flo
     ends = F.least("clique", "member").alias("low"), F.greatest("clique", "member").alias("high")
     candidates = store(met.select(*ends).distinct())
 
-    def with_both(pairs: DataFrame, table: DataFrame) -> DataFrame:
-        for key, side in (("low", "one"), ("high", "other")):
-            pairs = pairs.join(table.select("clique", F.struct("*")).toDF(key, side), key)
-        return pairs
-
     # Cliques whose centres are too far apart are ruled out without looking at their members.
-    radii = members.groupBy("clique").agg(F.max("angle").alias("radius"))
+    tiles = F.ceil(F.count("*") / _TILE_NODES).alias("tiles")
+    extents = store(members.groupBy("clique").agg(F.max("angle").alias("radius"), tiles))
     centres = members.where("node = clique").selectExpr("clique", "nvl(centre, vector) AS centre")
+    outlines = centres.join(extents, "clique").select("clique", F.struct("*"))
+    for key, side in _SIDES:
+        candidates = candidates.join(outlines.toDF(key, side), key)
     reach = math.acos(min_cosine) + F.col("one.radius") + F.col("other.radius") + _ANGLE_MARGIN
     within_reach = _angle(F.col("one.centre"), F.col("other.centre")) <= reach
-    close = with_both(candidates, centres.join(radii, "clique")).where(within_reach)
+    tile_counts = (F.col(f"{side}.tiles").alias(f"{key}_tiles") for key, side in _SIDES)
+    close = store(candidates.where(within_reach).select("low", "high", *tile_counts))
 
-    pairs = with_both(store(close.select("low", "high")), members.drop("centre", "angle"))
+    pairs = _member_pairs(close, members, extents)
     verified = pairs.where(cosine(F.col("one.vector"), F.col("other.vector")) >= min_cosine)
     sides = (F.struct(f"{side}.node", f"{side}.copies").alias(side) for side in ("one", "other"))
     return verified.select(*sides)
 
 
+def _member_pairs(pairs: DataFrame, members: DataFrame, extents: DataFrame) -> DataFrame:
+    """Expand pairs of cliques to ``one`` and an ``other`` member, joining a tile at a time."""
+    divided = extents.where("tiles > 1").select("clique", "tiles")
+    tile = F.pmod(F.xxhash64("node"), F.coalesce("tiles", F.lit(1)))
+    member = F.struct("node", "vector", "copies")
+    tiled = join_lookup(members, divided, "clique").select("clique", tile, member)
+    for key, side in _SIDES:
+        every_tile = F.explode(F.sequence(F.lit(0), F.col(f"{key}_tiles") - 1))
+        pairs = pairs.withColumn("tile", every_tile)
+        pairs = pairs.join(tiled.toDF(key, "tile", side), [key, "tile"]).drop("tile")
+    return pairs
+
+
 def _link_counts(members: DataFrame, links: DataFrame) -> DataFrame:
     """For each node, the other rows in its clique and in the nodes that it links with."""
     sizes = members.groupBy("clique").agg((F.sum("copies") - 1).alias("others"))

@@ -11,6 +11,7 @@ from returnscope.operators.frames import local_frame
 from returnscope.queries import tables
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.brute_force import least_reachable
+from tests.settings import session_settings
 
 
 def embeddings(spark, rows):
@@ -86,6 +87,27 @@ def test_the_links_within_a_crowd_of_near_copies_are_never_listed(spark, monkeyp
     assert listed == [0]
 
 
+def test_neighbouring_crowds_are_compared_in_many_tasks(spark, monkeypatch, as_if_large):
+    # Two tight crowds lie just the linking angle apart, beside many equal and many null vectors.
+    noise = 0.002 * np.random.default_rng(4).normal(size=(2, 120, 16))
+    centres = np.pad([[1, 0], [0.95, math.sqrt(1 - 0.95**2)]], [(0, 0), (0, 14)])
+    crowds = [*(centres[0] + noise[0]).tolist(), *(centres[1] + noise[1, :60]).tolist()]
+    rows = list(enumerate(crowds + [[-1.0] * 16] * 150 + [None] * 100))
+    loads, find_links = [], embedding_dedup._links_between_cliques
+
+    def measured(*arguments):
+        links = find_links(*arguments)
+        with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            loads.extend(n for _, n in rows_of(links.groupBy(F.spark_partition_id()).count()))
+        return links
+
+    monkeypatch.setattr(embedding_dedup, "_TILE_NODES", 4)
+    monkeypatch.setattr(embedding_dedup, "_links_between_cliques", measured)
+    found = embedding_dedup.group_near_duplicates(embeddings(spark, rows), recall=0.999999)
+    assert_same_rows(found, expected_rows(rows))
+    assert sum(loads) > 1_000 and max(loads) < 0.5 * sum(loads)
+
+
 def test_no_vectors(spark):
     assert embedding_dedup.group_near_duplicates(embeddings(spark, [])).isEmpty()
 

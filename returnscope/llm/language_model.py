@@ -38,6 +38,20 @@ _MAGNITUDES = 64
 _HALVINGS = 12
 
 
+def perplexities(documents: DataFrame, trusted: DataFrame, order: int = 3) -> DataFrame:
+    """Each document's ``n_tokens``, ``score`` and ``perplexity`` under a model of ``trusted``.
+
+    A high perplexity marks a text that is unlike the trusted ones, which need only ``text``. A
+    null text is empty, and repeated rows are all returned. Without trusted texts, all get 1.
+    """
+    taught = trusted.select(TEXT, F.lit(True).alias("is_trusted"))
+    both = documents.select(ID, TEXT).unionByName(taught, allowMissingColumns=True)
+    corpus = CountedCorpus.of(both, F.col("is_trusted"), order)
+    scored = corpus.score(corpus.learn_weights()).where(~F.col("training"))
+    perplexity = F.pow(10, -F.col("score") / F.col("n_tokens"))
+    return scored.select(ID, "n_tokens", "score", perplexity.alias("perplexity"))
+
+
 @dataclass(frozen=True)
 class CountedCorpus:
     """Documents together with the training counts of all their n-grams.

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from returnscope.llm import queries
-from returnscope.llm.language_model import CountedCorpus
+from returnscope.llm.language_model import CountedCorpus, perplexities
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.brute_force import words_of
 from tests.llm.samples import documents, odd_rows, prose
@@ -97,3 +97,12 @@ def test_the_query_beats_unigrams_on_held_out_documents(spark, shop_dir):
     assert list(found.held_out) == [zlib.crc32(str(n).encode()) % 5 == 1 for n in found.doc_id]
     assert set(found.train_tokens) == {found.n_tokens[~found.held_out].sum()}
     assert found.score[found.held_out].sum() > found.base_score[found.held_out].sum()
+
+
+def test_text_unlike_the_trusted_corpus_is_perplexing(spark):
+    trusted = documents(spark, [(n, prose(n)) for n in range(200)]).select("text")
+    rows = [(0, prose(500)), (0, prose(500)), (1, prose(500, language="south")), (2, None)]
+    found = perplexities(documents(spark, rows), trusted, order=2)
+    alike, repeated, foreign, empty = sorted(found.collect())
+    assert alike == repeated and alike.perplexity < foreign.perplexity / 3
+    assert empty.n_tokens == 1 and empty.perplexity == pytest.approx(10**-empty.score)

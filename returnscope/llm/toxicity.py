@@ -4,13 +4,17 @@ Two zstandard dictionaries are trained, one on toxic and one on ordinary text. E
 a document is compressed with both, and the document is judged by the window for which the toxic
 dictionary saves the most bytes, so one insult in a long text is enough. Savings become
 probabilities through thresholds that are calibrated on examples the dictionaries have not seen.
+The same examples decide how much evidence a word needs, as those of a rare language have little.
 
 A familiar word saves only a few bytes, as do chance matches of syllables. Each word is therefore
-followed by its checksum, in windows and dictionaries alike, which makes whole words stand out.
+written as its checksum, in windows and dictionaries alike, so that only whole words match.
 """
 
+import math
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import reduce
+from itertools import pairwise, product
 from typing import Self
 
 import numpy as np
@@ -29,9 +33,10 @@ from returnscope.sources import outputs
 _COMMON_WORDS = 1_000
 # A word is typical of a class if it is this many times as common there as in the other.
 _TYPICAL_RATIO = 20
-# The log-likelihood ratio that no word of a large vocabulary reaches by chance.
-_SURE_EVIDENCE = 15
-_WITNESSES_PER_EXAMPLE = 3
+# Calibration chooses the log-likelihood ratio that a word needs, and how many words an example may
+# name. No word of a large vocabulary reaches 15 by chance.
+_EVIDENCE_CUT_OFFS = (0, 4, 6, 8, 10, 12, 15)
+_WITNESSES_PER_EXAMPLE = (3, math.inf)
 _CALIBRATION_FOLDS = 4
 # Thresholds lie this many bytes apart, about half of what one word saves. Finer ones would
 # follow the lengths of the words in a few examples.
@@ -67,10 +72,13 @@ class ToxicityModel:
         """
         examples = labelled_examples(documents, labels, label, per_class)
         calibrates = F.pmod(F.xxhash64(TEXT), F.lit(_CALIBRATION_FOLDS)) == 0
-        trial = cls(*_dictionaries(examples.where(~calibrates), dictionary_words), window_words)
-        saving = map_texts(F.col(TEXT), trial._saver, "long").alias("saving")
-        calibration = _calibrate(examples.where(calibrates).select(saving, "label", "weight"))
-        return cls(*_dictionaries(examples, dictionary_words), window_words, *calibration)
+        trials = _dictionaries(examples.where(~calibrates), dictionary_words)
+        models = [cls(*contents, window_words) for contents in trials]
+        outcomes = _calibrate(models, examples.where(calibrates))
+        # Of equally good cut-offs the lowest wins, so words are left out only if that helps.
+        best = min(range(len(models)), key=lambda index: _squared_error(outcomes[index]))
+        contents = _dictionaries(examples, dictionary_words)[best]
+        return cls(*contents, window_words, *_knots(outcomes[best]))
 
     def score(self, text: Column) -> Column:
         """The probability that a text is toxic. Null and texts without words save no bytes."""
@@ -128,7 +136,7 @@ class ToxicityModel:
 
 def _seal(word: str) -> bytes:
     encoded = word.encode()
-    return encoded + xxhash.xxh128_digest(encoded)
+    return xxhash.xxh128_digest(encoded) + xxhash.xxh64_digest(encoded)
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
@@ -151,8 +159,8 @@ def _word_lists(texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(words.offsets, words.distinct.take(words.codes))
 
 
-def _dictionaries(examples: DataFrame, size: int) -> list[bytes]:
-    """The content of the ordinary and of the toxic dictionary.
+def _dictionaries(examples: DataFrame, size: int) -> list[list[bytes]]:
+    """The content of the ordinary and of the toxic dictionary, for each choice of strictness.
 
     zstandard's own trainer picks what is frequent, and most of a toxic text is ordinary. So
     the content is chosen by contrast: the words that best tell each example's class.
@@ -169,12 +177,23 @@ def _dictionaries(examples: DataFrame, size: int) -> list[bytes]:
     witnesses = store(_witnesses(uses, typical))
 
     shared = sorted(row.word for row in common.join(typical, "word", "left_anti").collect())
-    contents = []
-    for label in (0, 1):
-        own = witnesses.where(F.col("label") == label).orderBy(F.desc("evidence"), "word")
-        chosen = [row.word for row in own.limit(size).collect()]
-        contents.append(b"".join(map(_seal, chosen + shared)) + _PADDING)
-    return contents
+    groups = [F.col("explains"), *(F.col("place") <= places for places in _WITNESSES_PER_EXAMPLE)]
+    strongest = (
+        witnesses.where(group & (F.col("label") == label))
+        .orderBy(F.desc("evidence"), "word")
+        .limit(size)
+        for group, label in product(groups, (0, 1))
+    )
+    found = set(reduce(DataFrame.union, strongest).collect())
+    ranked = sorted(found, key=lambda row: (-row.evidence, row.word))
+
+    def content(label: int, places: float, cut_off: int) -> bytes:
+        own = (row for row in ranked if row.label == label and row.place <= places)
+        chosen = [row.word for row in own if row.evidence >= cut_off or row.explains]
+        return b"".join(map(_seal, chosen[:size] + shared)) + _PADDING
+
+    choices = product(_WITNESSES_PER_EXAMPLE, _EVIDENCE_CUT_OFFS)
+    return [[content(label, *choice) for label in (0, 1)] for choice in choices]
 
 
 def _typical_words(tallies: DataFrame, sizes: list[int]) -> DataFrame:
@@ -192,28 +211,44 @@ def _typical_words(tallies: DataFrame, sizes: list[int]) -> DataFrame:
 
 
 def _witnesses(uses: DataFrame, typical: DataFrame) -> DataFrame:
-    """The typical words that explain examples, as opposed to those that only stand in them.
+    """Each typical word's best ``place`` among the words of an example, the strongest first.
 
-    Each example names its strongest words, and those beyond chance stay. So does the very
-    strongest of several toxic examples, since a text needs a reason only to be toxic.
+    The very strongest of several toxic examples ``explains`` them, however little its evidence,
+    since a text needs a reason only to be toxic.
     """
     explains = (F.col("place") == 1) & (F.col("label") == 1)
     strongest_first = Window.partitionBy("example", "label").orderBy(F.desc("evidence"), "word")
     return (
         join_lookup(uses, typical, "word", "label", how="inner")
         .withColumn("place", F.row_number().over(strongest_first))
-        .where(F.col("place") <= _WITNESSES_PER_EXAMPLE)
         .groupBy("word", "label", "evidence")
-        .agg(F.count_if(explains).alias("explained"))
-        .where((F.col("evidence") >= _SURE_EVIDENCE) | (F.col("explained") > 1))
+        .agg(F.min("place").alias("place"), (F.count_if(explains) > 1).alias("explains"))
     )
 
 
-def _calibrate(outcomes: DataFrame) -> tuple[tuple[float, ...], tuple[float, ...]]:
-    """Isotonic regression of the label on the saving, as knots to interpolate between."""
+def _calibrate(models: Sequence[ToxicityModel], examples: DataFrame) -> list[list[tuple]]:
+    """For each model, the isotonic regression of the examples' labels on its savings."""
+    distinct = list(dict.fromkeys(models))
+
+    def prepare() -> BatchFunction:
+        savers = [model._saver() for model in distinct]
+        return lambda texts: pa.array(np.transpose([saved(texts) for saved in savers]).tolist())
+
+    savings = map_texts(F.col(TEXT), prepare, "array<long>").alias("savings")
+    outcomes = examples.select(savings, "label", "weight").select(
+        F.posexplode_outer("savings").alias("model", "saving"), "label", "weight"
+    )
     toxic_weight = F.sum(F.col("weight") * F.col("label"))
     threshold = F.col("saving") - F.col("saving") % _THRESHOLD_BYTES
-    by_threshold = outcomes.groupBy(threshold).agg(toxic_weight, F.sum("weight")).collect()
+    tallies = outcomes.groupBy("model", threshold).agg(toxic_weight, F.sum("weight")).collect()
+    return [
+        _rising_steps(row[1:] for row in tallies if row.model == number)
+        for number in map(distinct.index, models)
+    ]
+
+
+def _rising_steps(by_threshold: Iterable[tuple]) -> list[tuple]:
+    """Ever more toxic ranges: their lowest and highest saving, their toxic and total weight."""
     steps = []
     for lowest, toxic, total in sorted(by_threshold):
         highest = lowest + _THRESHOLD_BYTES - 1
@@ -221,5 +256,16 @@ def _calibrate(outcomes: DataFrame) -> tuple[tuple[float, ...], tuple[float, ...
             lowest, _, more_toxic, more = steps.pop()
             toxic, total = toxic + more_toxic, total + more
         steps.append((lowest, highest, toxic, total))
+    return steps
+
+
+def _squared_error(steps: Sequence[tuple]) -> float:
+    """The Brier score of the steps, rounded so that the order of summing breaks no tie."""
+    weight = sum(total for *_, total in steps)
+    return round(sum(toxic * (1 - toxic / total) / weight for *_, toxic, total in steps), 10)
+
+
+def _knots(steps: Sequence[tuple]) -> tuple[tuple[float, ...], tuple[float, ...]]:
+    """The savings and probabilities to interpolate between."""
     knots = {edge: toxic / total for *edges, toxic, total in steps for edge in edges} or {0: 0.0}
     return tuple(knots), tuple(knots.values())

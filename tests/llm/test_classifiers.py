@@ -70,6 +70,20 @@ def test_one_insult_anywhere_makes_a_text_toxic(spark, toxicity):
     assert rows_of(toxicity.keep_harmless(frame)) == rows_of(frame)[1:]
 
 
+def test_insults_are_found_in_each_language_however_rare(spark):
+    # Made-up insults. Each southern one stands in five examples, beside a commoner one.
+    rare = [f"zopenc{ending}" for ending in ("a", "e", "i", "o", "u", "as", "es", "os")]
+    ordinary = [*map(prose, range(400)), *(prose(n, 8, "south") for n in range(60))]
+    toxic = [*map(insulting, range(400, 460))]
+    toxic += [f"{prose(n, 8, 'south')} mamerrok {rare[n % 8]}" for n in range(40)]
+    model = ToxicityModel.fit(*labelled(spark, "toxic", ordinary, toxic))
+    for language, insults in {"north": INSULTS, "south": rare}.items():
+        harmless = [prose(n, 20, language) for n in range(500, 524)]
+        rude = [f"{text} {insults[n % len(insults)]}" for n, text in enumerate(harmless)]
+        assert scores(spark, model, rude).min() >= 0.3, language
+        assert scores(spark, model, harmless).max() < 0.3, language
+
+
 def test_junk_is_recognised_in_words_never_seen(spark, goodness):
     assert scores(spark, goodness, [*map(junk, range(1_000, 1_030))]).max() < 0.3
     assert scores(spark, goodness, [prose(n, 60, "south") for n in range(30)]).min() > 0.7

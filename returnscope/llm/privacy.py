@@ -20,6 +20,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from returnscope.llm.components import label_components
 from returnscope.llm.corpus import TEXT, store, unused_name, whole_text
 from returnscope.llm.expressions import TERM, let, matches, positions, running, terms
 from returnscope.operators.skew import join_lookup, prefilter
@@ -28,6 +29,8 @@ from returnscope.operators.skew import join_lookup, prefilter
 REVEALING_TERM = "term"
 
 _SPANS_TYPE = "array<struct<kind:string,start:int,end:int,replacement:string>>"
+# Texts that share half of their word pairs agree in none of these bands once in 10,000 times.
+_MINHASH_BANDS = 32
 
 
 @dataclass(frozen=True)
@@ -89,13 +92,14 @@ def listed_kind(name: str, phrases: Iterable[str]) -> EntityKind:
 class Policy:
     """What is protected, and how much a term may tell about it.
 
-    A term co-occurs with an entity if it is among the ``context_terms`` on either side of it.
-    It must do so in ``min_contexts`` differently worded contexts: copies of a passage say
-    nothing new, and any rare word seems to identify what it once stood next to.
+    A term co-occurs with an entity if it stands anywhere in the same document. It must do so,
+    outside of protected values, in ``min_contexts`` differently worded documents: copies say
+    nothing new, and any rare word seems to identify what it once stood with. Documents count as
+    one if the Jaccard similarity of their pairs of adjacent terms reaches ``copies_from``.
     """
 
     kinds: Sequence[EntityKind] = STANDARD_KINDS
-    context_terms: int = 12
+    copies_from: float = 0.5
     min_contexts: int = 3
     generalise_from: float = 0.9
     remove_from: float = 0.98
@@ -106,14 +110,20 @@ def term_disclosures(documents: DataFrame, policy: Policy = Policy()) -> DataFra
     texts = documents.select(whole_text().alias(TEXT))
     contexts = _entity_contexts(texts, policy)
     together = store(
-        contexts.select("entity", "documents", F.explode("terms").alias("term"))
+        contexts.select("entity", "wording", "documents", F.inline("terms"))
+        .groupBy("entity", "term", "wording")
+        .agg(F.sum("documents").alias("documents"), F.max("is_exposed").alias("is_exposed"))
         .groupBy("entity", "term")
-        .agg(F.count("*").alias("together"), F.sum("documents").alias("near"))
-        .where(F.col("together") >= policy.min_contexts)
+        .agg(
+            F.count("*").alias("together"),
+            F.sum("documents").alias("near"),
+            F.count_if("is_exposed").alias("exposed"),
+        )
+        .where(F.col("exposed") >= policy.min_contexts)
     )
     uses = texts.select(F.explode(F.array_distinct(terms(F.col(TEXT)))).alias("term"))
     frequencies = prefilter(uses, together, "term").groupBy("term").agg(F.count("*").alias("all"))
-    mentions = contexts.groupBy("entity").agg(F.count("*").alias("mentions"))
+    mentions = contexts.groupBy("entity").agg(F.count_distinct("wording").alias("mentions"))
     counts = join_lookup(join_lookup(together, store(frequencies), "term"), mentions, "entity")
 
     elsewhere = F.greatest(F.col("all") - F.col("near"), F.lit(0))
@@ -244,21 +254,74 @@ def _term_spans(text: Column, disclosures: Column, policy: Policy) -> Column:
 
 
 def _entity_contexts(texts: DataFrame, policy: Policy) -> DataFrame:
-    """Each ``entity``, the ``terms`` around it in a document, and how many ``documents`` agree."""
-    reach = policy.context_terms
-
-    def mentions(valid: Column, values: Column, gaps: Column) -> Column:
-        def mention(index: Column) -> Column:
-            before = F.slice(F.reverse(terms(gaps[index])), 1, reach)
-            around = F.concat(before, F.slice(terms(gaps[index + 1]), 1, reach))
-            return F.struct(F.lower(values[index]).alias("entity"), around.alias("terms"))
-
-        return F.transform(valid, mention)
-
-    by_kind = F.array(*(_for_matches(F.col(TEXT), kind, mentions) for kind in policy.kinds))
-    found = F.flatten(F.filter(by_kind, lambda mentioned: mentioned.isNotNull()))
-    numbered = texts.withColumn("document", F.monotonically_increasing_id())
-    mentioned = store(numbered.select("document", F.inline(found)))
-    around = F.sort_array(F.array_distinct(F.flatten(F.collect_list("terms"))))
-    per_document = mentioned.groupBy("document", "entity").agg(around.alias("terms"))
-    return store(per_document.groupBy("entity", "terms").agg(F.count("*").alias("documents")))
+    """Each ``entity`` with the ``terms`` and the ``wording`` of each distinct text that holds it.
+
+    ``documents`` counts the exact copies of the text. A ``term`` that stands outside protected
+    values ``is_exposed``. Entities in too few texts for any term to co-occur are left out.
+    """
+    text = F.col(TEXT)
+    keyed = texts.withColumn("node", F.xxhash64(text))
+    mentioned = keyed.select("node", F.explode(_entities(text, policy)).alias("entity"))
+    mentioned = store(mentioned.groupBy("node", "entity").agg(F.count("*").alias("documents")))
+    recurring = mentioned.groupBy("entity").count().where(F.col("count") >= policy.min_contexts)
+    held = join_lookup(mentioned, store(recurring.select("entity")), "entity", how="inner")
+    entries = F.collect_list(F.struct("entity", "documents")).alias("entities")
+    held = store(held.groupBy("node").agg(entries))
+    holders = store(join_lookup(keyed, held.select("node"), "node", how="inner").distinct())
+
+    def marked(some: Column, is_exposed: bool) -> Column:
+        mark = F.lit(is_exposed).alias("is_exposed")
+        return F.transform(some, lambda term: F.struct(term.alias("term"), mark))
+
+    spans = F.concat(*(_spans(text, kind, lambda _: F.lit(" ")) for kind in policy.kinds))
+    split = holders.select(
+        "node", terms(text).alias("all"), terms(replace_spans(text, spans)).alias("exposed")
+    )
+    exposed, hidden = F.array_intersect("all", "exposed"), F.array_except("all", "exposed")
+    described = split.select(
+        "node", F.concat(marked(exposed, True), marked(hidden, False)).alias("terms")
+    )
+    contexts = store(described.join(held, "node").join(_wordings(holders, policy), "node"))
+    return contexts.select("wording", "terms", F.inline("entities"))
+
+
+def _entities(text: Column, policy: Policy) -> Column:
+    """The distinct protected values of a text, in lower case."""
+
+    def values(kind: EntityKind) -> Column:
+        valid = F.filter(matches(text, kind.pattern), lambda value: kind.is_valid(value))
+        return F.when(text.contains(kind.marker), valid).otherwise(F.array())
+
+    found = F.concat(*map(values, policy.kinds))
+    return F.array_distinct(F.transform(found, lambda value: F.lower(value)))
+
+
+def _wordings(texts: DataFrame, policy: Policy) -> DataFrame:
+    """The ``node`` of each distinct text, and a ``wording`` that its near copies share.
+
+    In every band of its MinHash signature, a text is compared with the first that agrees with
+    it, so a crowd of near copies is joined without listing its pairs.
+    """
+
+    def adjacent(words: Column) -> Column:
+        return F.transform(words, lambda word, index: F.xxhash64(word, F.get(words, index + 1)))
+
+    def bucket(band: Column) -> Column:
+        def least(row: int) -> Column:
+            return F.array_min(F.transform("pairs", lambda p: F.xxhash64(p, band, F.lit(row))))
+
+        return F.xxhash64(least(0), least(1))
+
+    pairs = F.array_distinct(let(terms(F.col(TEXT)), adjacent))
+    shingled = store(texts.select("node", pairs.alias("pairs")))
+    buckets = F.transform(F.sequence(F.lit(1), F.lit(_MINHASH_BANDS)), bucket)
+    members = store(shingled.select("node", F.explode(buckets).alias("bucket")))
+    firsts = members.groupBy("bucket").agg(F.min("node").alias("first"), F.count("*").alias("size"))
+    met = join_lookup(members, store(firsts.where("size > 1")), "bucket", how="inner")
+    candidates = store(met.where("node != first").select("node", "first").distinct())
+    compared = join_lookup(candidates, shingled.toDF("first", "others"), "first")
+    shared = F.size(F.array_intersect("pairs", "others"))
+    is_copy = shared >= policy.copies_from * F.size(F.array_union("pairs", "others"))
+    links = compared.join(shingled, "node").where(is_copy).select("node", "first")
+    groups = label_components(shingled.select("node", F.col("node").alias("first_id")), links)
+    return groups.select("node", F.col("component_id").alias("wording"))

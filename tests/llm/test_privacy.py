@@ -90,6 +90,29 @@ def test_copies_of_one_passage_are_no_evidence(spark):
     assert all(text.startswith("Quorra") for (text,) in texts)
 
 
+@pytest.mark.parametrize(
+    "letter",
+    [
+        "{0} Quorra Velm, exp 12/27, card 4111 1111 1111 1111 {1}",
+        "Quorra Velm\n{0} {1}\nq@example.org",
+    ],
+)
+def test_a_name_counts_wherever_it_stands_in_the_document(spark, letter):
+    texts = [letter.format(prose(n, 20), prose(50 + n, 20)) for n in range(5)]
+    texts += [prose(n, 30) for n in range(300)]
+    found = dict(rows_of(privacy.term_disclosures(documents(spark, list(enumerate(texts))))))
+    assert found["quorra"] == found["velm"] == pytest.approx(1)
+    assert not found.keys() & {"4111", "example"}
+
+
+def test_near_copies_count_once_wherever_they_differ(spark, as_if_large):
+    texts = [f"Quorra {prose(1, 60)} draft{n // 2} q@example.org" for n in range(12)]
+    texts += [f"Quorra {prose(n, 60)} q@example.org" for n in (2, 3)] + ["Quorra"]
+    texts += [prose(n, 30) for n in range(84)]
+    found = dict(rows_of(privacy.term_disclosures(documents(spark, list(enumerate(texts))))))
+    assert found["quorra"] == pytest.approx(1 - math.log(3 / 4) / math.log(3 / 100))
+
+
 def test_overlaps_listed_terms_and_odd_rows(spark, as_if_large):
     illness = privacy.listed_kind("illness", ["dragon pox"])
     policy = privacy.Policy((*privacy.STANDARD_KINDS, illness))

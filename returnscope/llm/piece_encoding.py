@@ -6,9 +6,12 @@ of pieces, the matches are grouped by word, and a higher-order ``aggregate`` run
 Under a unigram model the best path has the greatest sum of scores. The scores of a BPE model are
 only ranks, so there an edge costs the merges that build its piece, and paths are compared by
 their sorted merges. The best path makes the earliest merges, which is what BPE itself does.
+
+That fold copies whole paths, so its time grows with the square of a word's length. For the rare
+long words, a task runs the same Viterbi over the whole word with back-pointers.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import Self
@@ -17,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from returnscope.llm.batches import (
@@ -35,7 +38,7 @@ from returnscope.llm.vocabulary import SPACE_MARK, PieceVocabulary
 from returnscope.operators.frames import local_frame
 from returnscope.operators.skew import join_lookup
 
-# A run that pieces could span without a break is segmented in stretches of this many bytes.
+# The longest word whose lattice is joined. Longer ones are segmented with back-pointers.
 MAX_WORD_BYTES = 1024
 
 _WORDS_PER_TASK = 25_000
@@ -56,8 +59,7 @@ def encode(
 ) -> DataFrame:
     """The documents with ``token_ids``, bytes of ``TOKEN_TYPE``, in place of ``text``.
 
-    The ids are those of SentencePiece itself, except that no piece spans the cuts in an
-    unbroken run of over ``MAX_WORD_BYTES``. Null and empty texts have no ids, and each of
+    The ids are those of SentencePiece itself. Null and empty texts have no ids, and each of
     repeated rows is encoded. The ids of at most ``common_words`` words are sent to every task.
     The other words are joined, which spreads evenly because each of them is rare.
     """
@@ -145,16 +147,21 @@ def segment_words(words: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
     """
     spark = words.sparkSession
     longest = max(len(piece.text) for piece in vocabulary.pieces)
+    codes, by_merges = _piece_codes(vocabulary), _is_ranked(vocabulary)
+    is_long = F.octet_length("word") > MAX_WORD_BYTES
+    count, long_count = words.select(F.count("*"), F.count_if(is_long)).first()
     # Edges stay in the partition of their word, so grouping them takes no shuffle.
-    tasks = max(spark.sparkContext.defaultParallelism, words.count() // _WORDS_PER_TASK)
-    ends = words.repartition(tasks, "word").select(
+    tasks = max(spark.sparkContext.defaultParallelism, count // _WORDS_PER_TASK)
+    short, long = (words.where(side).repartition(tasks, "word") for side in (~is_long, is_long))
+    ends = short.select(
         "word", "count", F.explode(F.sequence(F.lit(1), F.length("word"))).alias("end")
     )
     sizes = F.explode(F.sequence(F.lit(1), F.least("end", F.lit(longest))))
     substrings = ends.withColumn("size", sizes).withColumn(
         "piece", F.substr("word", F.col("end") - F.col("size") + 1, "size")
     )
-    matched = join_lookup(substrings, _piece_table(spark, vocabulary), "piece")
+    pieces = store(local_frame(spark, codes.items(), "piece string, codes array<long>"))
+    matched = join_lookup(substrings, pieces, "piece")
     edge = F.struct(
         (F.col("end") * _RANK + F.col("size").cast("long") * _PLACE).alias("turn"),
         (F.col("size") - 1).alias("back"),
@@ -163,8 +170,18 @@ def segment_words(words: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
     )
     edges = matched.where("codes IS NOT NULL OR size = 1").withColumn("edge", edge)
     lattices = edges.groupBy("word", "count").agg(F.collect_list("edge").alias("edges"))
-    path = _best_path(F.col("edges"), _is_ranked(vocabulary))
-    return lattices.select("word", "count", _ids(path, F.col("word"), vocabulary).alias("ids"))
+    path = _best_path(F.col("edges"), by_merges)
+    segmented = lattices.select("word", "count", _ids(path, F.col("word"), vocabulary).alias("ids"))
+    if not long_count:
+        return segmented
+    first_byte_id = vocabulary.first_byte_id
+
+    def trace(some: pa.Array) -> pa.Array:
+        ids = [_traced_ids(word, codes, by_merges, first_byte_id) for word in some.to_pylist()]
+        return pa.array(ids, pa.list_(pa.int32()))
+
+    traced = map_texts(F.col("word"), lambda: trace, "array<int>")
+    return segmented.union(long.select("word", "count", traced))
 
 
 def _is_ranked(vocabulary: PieceVocabulary) -> bool:
@@ -172,8 +189,8 @@ def _is_ranked(vocabulary: PieceVocabulary) -> bool:
     return all(float(piece.score).is_integer() for piece in vocabulary.pieces)
 
 
-def _piece_table(spark: SparkSession, vocabulary: PieceVocabulary) -> DataFrame:
-    """For every ``piece`` that the model can produce, the ``codes`` of the path of it alone."""
+def _piece_codes(vocabulary: PieceVocabulary) -> dict[str, list[int]]:
+    """For every piece that the model can produce, the codes of the path of it alone."""
     if _is_ranked(vocabulary):
         _, order = np.unique([-piece.score for piece in vocabulary.pieces], return_inverse=True)
         ranks = dict(zip((piece.text for piece in vocabulary.pieces), order.tolist(), strict=True))
@@ -181,8 +198,7 @@ def _piece_table(spark: SparkSession, vocabulary: PieceVocabulary) -> DataFrame:
         costs = ((piece, merges) for piece, merges in built if len(merges) == len(piece.text) - 1)
     else:
         costs = ((piece, [int(-piece.score * _NAT)]) for piece in vocabulary.pieces)
-    rows = ((piece.text, [*cost, _PIECE + piece.id]) for piece, cost in costs)
-    return store(local_frame(spark, rows, "piece string, codes array<long>"))
+    return {piece.text: [*cost, _PIECE + piece.id] for piece, cost in costs}
 
 
 def _merges(piece: str, ranks: dict[str, int]) -> list[int]:
@@ -254,9 +270,57 @@ def _ids(path: Column, word: Column, vocabulary: PieceVocabulary) -> Column:
     return F.flatten(F.transform(F.filter(path, lambda code: code >= _PIECE), ids_of))
 
 
+def _traced_ids(
+    word: str, codes: Mapping[str, list[int]], by_merges: bool, first_byte_id: int
+) -> list[int]:
+    """The ids of the best path through a word of any length."""
+    longest = max(map(len, codes))
+    # For each place, where the last piece of its best path starts, and what that path costs.
+    starts, totals = [0], [0]
+
+    def costs(start: int, end: int) -> list[int]:
+        return codes.get(word[start:end], [])[:-1]
+
+    def merges(start: int, end: int) -> list[tuple[int, int]]:
+        return [(code // _RANK, start + code % _RANK // _PLACE) for code in costs(start, end)]
+
+    def beats(own: int, other: int, end: int) -> bool:
+        if not by_merges:
+            return totals[own] + sum(costs(own, end)) < totals[other] + sum(costs(other, end))
+        # Only the merges since the two paths parted can tell them apart.
+        ours, theirs = merges(own, end), merges(other, end)
+        while own != other:
+            if own > other:
+                ours += merges(starts[own], own)
+                own = starts[own]
+            else:
+                theirs += merges(starts[other], other)
+                other = starts[other]
+        return [*sorted(ours), (_PIECE, 0)] < [*sorted(theirs), (_PIECE, 0)]
+
+    for end in range(1, len(word) + 1):
+        best = end - 1
+        for start in range(max(end - longest, 0), end - 1):
+            if word[start:end] in codes and beats(start, best, end):
+                best = start
+        starts.append(best)
+        if not by_merges:
+            totals.append(totals[best] + sum(costs(best, end)))
+
+    ids, end = [], len(word)
+    while end:
+        piece, end = word[starts[end] : end], starts[end]
+        if piece in codes:
+            ids.append(codes[piece][-1] - _PIECE)
+        else:
+            ids.extend(first_byte_id + byte for byte in reversed(piece.encode()))
+    return ids[::-1]
+
+
 def _least_common_count(counts: DataFrame, most_words: int) -> int:
-    """The least power of two that at most ``most_words`` words reach."""
-    magnitudes = counts.groupBy(F.length(F.bin("count")).alias("digits")).count().collect()
+    """The least power of two that at most ``most_words`` words reach; a long one is several."""
+    room = F.sum(F.ceil(F.octet_length("word") / MAX_WORD_BYTES))
+    magnitudes = counts.groupBy(F.length(F.bin("count")).alias("digits")).agg(room).collect()
     words = 0
     for digits, count in sorted(magnitudes, reverse=True):
         words += count
@@ -290,11 +354,6 @@ class _Splitter:
         is_cut = np.ones(len(data) + 1, bool)
         is_cut[1:-1] = self.separates[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_cut[text_starts] = True
-        cuts = np.flatnonzero(is_cut)
-        for word in np.flatnonzero(np.diff(cuts) > MAX_WORD_BYTES):
-            characters = np.flatnonzero(_starts_character(data[cuts[word] : cuts[word + 1]]))
-            opens_stretch = np.diff(characters // MAX_WORD_BYTES, prepend=0) > 0
-            is_cut[cuts[word] + characters[opens_stretch]] = True
         cuts = np.flatnonzero(is_cut).astype(np.int32)
         words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         return Words.of(words, np.searchsorted(cuts, text_starts))

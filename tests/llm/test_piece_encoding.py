@@ -43,7 +43,17 @@ def test_an_endless_word_survives_the_trip_there_and_back(spark, vocabulary):
     assert_same_rows(encoded.select("doc_id", decoded), rows)
 
 
-def test_viterbi_finds_the_likeliest_path_of_a_unigram_model(spark):
+def test_long_unbroken_runs_get_the_ids_of_sentencepiece(spark, vocabulary, processor):
+    letters = "".join(random.Random(0).choices("aeilnrst", k=9_000))
+    texts = [letters, "=" * 5_001, "the" * 700, "яд" * 3_000, f"x{' ' * 2_100}y", "short words"]
+    encoded = piece_encoding.encode(documents(spark, list(enumerate(texts))), vocabulary)
+    expected = [(n, stored(processor.encode(text))) for n, text in enumerate(texts)]
+    assert_same_rows(encoded.select("doc_id", "token_ids"), expected)
+
+
+@pytest.mark.parametrize("joined_bytes", [0, piece_encoding.MAX_WORD_BYTES])
+def test_viterbi_finds_the_likeliest_path_of_a_unigram_model(spark, monkeypatch, joined_bytes):
+    monkeypatch.setattr(piece_encoding, "MAX_WORD_BYTES", joined_bytes)
     chance = random.Random(0)
     texts = ["a", "b", "ab", "ba", "bb", "aab", "abab"]
     scores = {text: -chance.uniform(1, 6) for text in texts}

@@ -56,12 +56,12 @@ def store(frame: DataFrame) -> DataFrame:
 
 
 def sample_classes(frame: DataFrame, key: str, per_class: int) -> DataFrame:
-    """About ``per_class`` rows of each ``label``, drawn by ``key``, or all of a smaller class.
+    """The rows of about ``per_class`` distinct ``key`` values of each ``label``, or all if fewer.
 
-    ``weight`` tells how many rows of its class a sampled row stands for.
+    ``weight`` tells how many distinct values of its class a sampled one stands for.
     """
-    weight = F.greatest(F.count("*") / per_class, F.lit(1.0))
-    weights = frame.groupBy("label").agg(weight.alias("weight"))
+    weight = F.greatest(F.count_distinct(F.xxhash64(key)) / per_class, F.lit(1.0))
+    weights = store(frame.groupBy("label").agg(weight.alias("weight")))
     draw = F.pmod(F.xxhash64(key), F.lit(_DRAW_RANGE)) / _DRAW_RANGE
     return join_lookup(frame, weights, "label", how="inner").where(draw * F.col("weight") < 1)
 
@@ -72,10 +72,13 @@ def labelled_examples(
     """A stored sample of distinct ``text``, ``label`` and ``weight`` for a binary classifier.
 
     Labels other than 0 and 1 and those of unknown documents are ignored. A document that is
-    labelled both ways counts as 1. The labels are sampled first, so the corpus is not shuffled.
+    labelled both ways counts as 1, and copies of a text count once in a class. The sample is
+    drawn from hashes of the texts, so the corpus is not shuffled for it.
     """
     known = labels.where(F.col(label).isin(0, 1)).groupBy(ID).agg(F.max(label).alias("label"))
-    chosen = store(sample_classes(known, ID, per_class))
-    texts = documents.select(ID, whole_text().alias(TEXT))
-    examples = join_lookup(texts, chosen, ID, how="inner")
+    texts = documents.select(ID, whole_text().alias(TEXT)).withColumn("content", F.xxhash64(TEXT))
+    hashes = join_lookup(texts.drop(TEXT), store(known), ID, how="inner")
+    distinct = store(hashes.groupBy("label", "content").agg(F.min(ID).alias(ID)))
+    chosen = store(sample_classes(distinct, "content", per_class))
+    examples = join_lookup(texts, chosen, ID, "content", how="inner")
     return store(examples.select(TEXT, F.col("label").cast("int"), "weight").distinct())

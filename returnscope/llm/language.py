@@ -61,9 +61,9 @@ class LanguageIdentifier:
 
         Rows with a null label or text are ignored, and copies of a text count once.
         """
-        labelled = documents.select(F.col(label).alias("label"), TEXT).where("label IS NOT NULL")
+        labelled = documents.select(F.col(label).alias("label"), TEXT).dropna()
         sample = sample_classes(labelled, TEXT, per_language).select("label", TEXT).distinct()
-        partial = sample.dropna().mapInArrow(_count_words, "label string, word string, count long")
+        partial = sample.mapInArrow(_count_words, "label string, word string, count long")
         counts = store(partial.groupBy("label", "word").agg(F.sum("count").alias("count")))
         found = counts.select("label").distinct().limit(_MAX_LANGUAGES + 1).collect()
         if len(found) > _MAX_LANGUAGES:

@@ -75,8 +75,7 @@ class ToxicityModel:
         trials = _dictionaries(examples.where(~calibrates), dictionary_words)
         models = [cls(*contents, window_words) for contents in trials]
         outcomes = _calibrate(models, examples.where(calibrates))
-        # Of equally good cut-offs the lowest wins, so words are left out only if that helps.
-        best = min(range(len(models)), key=lambda index: _squared_error(outcomes[index]))
+        best = _best_choice([_squared_error(steps) for steps in outcomes])
         contents = _dictionaries(examples, dictionary_words)[best]
         return cls(*contents, window_words, *_knots(outcomes[best]))
 
@@ -265,6 +264,17 @@ def _squared_error(steps: Sequence[tuple]) -> float:
     return round(sum(toxic * (1 - toxic / total) / weight for *_, toxic, total in steps), 10)
 
 
+def _best_choice(errors: Sequence[float]) -> int:
+    """The choice of ``_dictionaries`` with the least error, and then with the fewest witnesses.
+
+    Of equally good cut-offs the second lowest wins. A low one keeps rare insults, but the lowest
+    leaves no margin against chance words, whose evidence grows once all examples are used.
+    """
+    tied = [index for index, error in enumerate(errors) if error == min(errors)]
+    cut_offs = len(_EVIDENCE_CUT_OFFS)
+    return max(index for index in tied[:2] if index // cut_offs == tied[0] // cut_offs)
+
+
 def _knots(steps: Sequence[tuple]) -> tuple[tuple[float, ...], tuple[float, ...]]:
     """The savings and probabilities to interpolate between."""
     knots = {edge: toxic / total for *edges, toxic, total in steps for edge in edges} or {0: 0.0}

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Token ids are stored as bytes of little-endian unsigned 32-bit integers, as trainers read them.
@@ -17,6 +17,9 @@ TOKEN_TYPE = np.dtype("<u4")
 
 # A task works on this much text at a time, which bounds its memory.
 _SLICE_BYTES = 4 * 2**20
+# Spark ends a batch with the row that reaches this size, so most batches are a single slice.
+_BATCH_BYTES = _SLICE_BYTES * 7 // 8
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _REMEMBERED_WORDS = 2**19
 # An odd number with evenly mixed bits: 2**64 divided by the golden ratio.
 _SCRAMBLER = np.uint64(0x9E3779B97F4A7C15)
@@ -31,6 +34,20 @@ def slices(texts: pa.Array, size: int = _SLICE_BYTES) -> list[slice]:
     return [slice(start, end) for start, end in pairwise(cuts) if start < end]
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session send Python about one slice at a time from now on. No result changes.
+
+    By default a batch holds up to 64 MB, of which each task keeps several copies outside the
+    heap. Spark reads the setting when a query runs, so it cannot be put back any earlier.
+    """
+    spark.conf.set(_BATCH_BYTES_SETTING, str(_BATCH_BYTES))
+
+
+def release_memory() -> None:
+    """Hand back what Arrow has freed, which an idle worker would otherwise keep."""
+    pa.default_memory_pool().release_unused()
+
+
 def map_texts(text: Column, prepare: Callable[[], BatchFunction], result_type: str) -> Column:
     """Apply a function to slices of texts, null read as empty. A task calls ``prepare`` once."""
 
@@ -40,7 +57,10 @@ def map_texts(text: Column, prepare: Callable[[], BatchFunction], result_type: s
             texts = batch.cast(pa.string()).fill_null("")
             for part in slices(texts):
                 yield function(texts[part])
+        del function
+        release_memory()
 
+    limit_batches(SparkSession.active())
     return F.arrow_udf(apply, result_type)(text)
 
 

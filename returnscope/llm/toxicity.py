@@ -11,7 +11,7 @@ written as its checksum, in windows and dictionaries alike, so that only whole w
 """
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise, product
@@ -24,7 +24,14 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from returnscope.llm.batches import BatchFunction, WordMemo, Words, map_texts, utf8_bytes
+from returnscope.llm.batches import (
+    BatchFunction,
+    WordMemo,
+    Words,
+    map_texts,
+    offsets_of,
+    utf8_bytes,
+)
 from returnscope.llm.corpus import TEXT, labelled_examples, store
 from returnscope.operators.skew import join_lookup
 from returnscope.sources import outputs
@@ -83,9 +90,9 @@ class ToxicityModel:
         """The probability that a text is toxic. Null and texts without words save no bytes."""
 
         def prepare() -> BatchFunction:
-            saved = self._saver()
+            saved = _saver([self])
             return lambda texts: pa.array(
-                np.interp(saved(texts), self.thresholds, self.probabilities)
+                np.interp(saved(texts)[0], self.thresholds, self.probabilities)
             )
 
         return map_texts(text, prepare, "double")
@@ -110,27 +117,37 @@ class ToxicityModel:
         dictionaries = map(bytes.fromhex, saved["dictionaries"])
         return cls(*dictionaries, saved["window_words"], *map(tuple, saved["calibration"]))
 
-    def _saver(self) -> BatchFunction:
-        """Gives for each text the most bytes that the toxic dictionary saves on a window."""
-        as_ordinary = _compressor(self.ordinary_dictionary).compress
-        as_toxic = _compressor(self.toxic_dictionary).compress
-        sealed = WordMemo(
-            lambda words: pa.array(map(_seal, words.to_numpy(zero_copy_only=False)), pa.binary())
-        )
-
-        def best_savings(texts: pa.Array) -> pa.Array:
-            words = Words.of_letters(texts)
-            data, word_starts = utf8_bytes(sealed(words.distinct).take(words.codes))
-            owners = words.owners
-            opens = (np.arange(len(owners)) - words.offsets[owners]) % self.window_words == 0
-            stream, cuts = data.tobytes(), word_starts[np.append(opens, True)].tolist()
-            windows = (stream[start:end] + _PADDING for start, end in pairwise(cuts))
-            savings = [len(as_ordinary(window)) - len(as_toxic(window)) for window in windows]
-            best = np.zeros(len(texts), np.int64)
-            np.maximum.at(best, owners[opens], np.array(savings, np.int64))
-            return pa.array(best)
-
-        return best_savings
+
+def _saver(models: Sequence[ToxicityModel]) -> Callable[[pa.Array], np.ndarray]:
+    """Gives for each model and text the most bytes that the toxic dictionary saves on a window.
+
+    The models share the windows, and a dictionary that several of them have is applied once.
+    """
+    (window_words,) = {model.window_words for model in models}
+    pairs = [(model.ordinary_dictionary, model.toxic_dictionary) for model in models]
+    contents = {content for pair in pairs for content in pair}
+    sealed = WordMemo(
+        lambda words: pa.array(map(_seal, words.to_numpy(zero_copy_only=False)), pa.binary())
+    )
+
+    def best_savings(texts: pa.Array) -> np.ndarray:
+        words = Words.of_letters(texts)
+        data, word_starts = utf8_bytes(sealed(words.distinct).take(words.codes))
+        counts = -(-words.lengths // window_words)
+        owners = np.repeat(np.arange(len(texts)), counts)
+        places = np.arange(len(owners)) - offsets_of(counts)[owners]
+        cuts = [*word_starts[words.offsets[owners] + places * window_words].tolist(), len(data)]
+        windows = [data[start:end].tobytes() + _PADDING for start, end in pairwise(cuts)]
+        sizes = {
+            content: np.fromiter(map(len, map(_compressor(content).compress, windows)), np.int64)
+            for content in contents
+        }
+        best = np.zeros((len(models), len(texts)), np.int64)
+        for own, (ordinary, toxic) in zip(best, pairs, strict=True):
+            np.maximum.at(own, owners, sizes[ordinary] - sizes[toxic])
+        return best
+
+    return best_savings
 
 
 def _seal(word: str) -> bytes:
@@ -230,8 +247,8 @@ def _calibrate(models: Sequence[ToxicityModel], examples: DataFrame) -> list[lis
     distinct = list(dict.fromkeys(models))
 
     def prepare() -> BatchFunction:
-        savers = [model._saver() for model in distinct]
-        return lambda texts: pa.array(np.transpose([saved(texts) for saved in savers]).tolist())
+        saved = _saver(distinct)
+        return lambda texts: pa.array(saved(texts).T.tolist())
 
     savings = map_texts(F.col(TEXT), prepare, "array<long>").alias("savings")
     outcomes = examples.select(savings, "label", "weight").select(

@@ -28,7 +28,9 @@ from returnscope.llm.batches import (
     Words,
     binary_array,
     hash_words,
+    limit_batches,
     map_texts,
+    release_memory,
     slices,
     utf8_bytes,
 )
@@ -63,6 +65,7 @@ def encode(
     repeated rows is encoded. The ids of at most ``common_words`` words are sent to every task.
     The other words are joined, which spreads evenly because each of them is rare.
     """
+    limit_batches(documents.sparkSession)
     splitter = _Splitter.of(vocabulary)
     texts = documents.select(whole_text().alias(TEXT))
     partial = texts.mapInArrow(splitter.count_words, "word string, count long")
@@ -97,6 +100,7 @@ def encode(
                     by_word = known["ids"].take(pc.index_in(words.distinct, known["word"]))
                     ids = words.expand(by_word.combine_chunks())
                     yield binary_array(ids.values.to_numpy().astype(TOKEN_TYPE), ids.offsets)
+        release_memory()
 
     key, found = unused_name(documents, "_document"), unused_name(documents, "_rare_words")
     keyed = documents.withColumn(key, F.xxhash64(ID, TEXT))
@@ -365,6 +369,7 @@ class _Splitter:
             for part in slices(texts):
                 words = self.split(texts[part])
                 yield pa.record_batch({"word": words.distinct, "count": np.bincount(words.codes)})
+        release_memory()
 
 
 def _starts_character(data: np.ndarray) -> np.ndarray:

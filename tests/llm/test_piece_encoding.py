@@ -89,3 +89,16 @@ def test_the_query_encodes_every_document(spark, shop_dir, sample_corpus, proces
     ids = sample_corpus.text.map(processor.encode)
     expected = [(name, len(own), stored(own), True) for name, own in ids.items()]
     assert_same_rows(queries.sentencepiece_ids(spark, shop_dir), expected)
+
+
+def test_words_are_counted_a_slice_of_the_texts_at_a_time(spark, vocabulary, set_conf, monkeypatch):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    set_conf({setting: 64 * 2**20})
+
+    def stop_at_the_first_job(_frame):
+        raise InterruptedError(int(spark.conf.get(setting)))
+
+    monkeypatch.setattr(piece_encoding, "store", stop_at_the_first_job)
+    with pytest.raises(InterruptedError) as stopped:
+        piece_encoding.encode(documents(spark, [(1, "some words")]), vocabulary)
+    assert stopped.value.args[0] <= 4 * 2**20

@@ -6,12 +6,15 @@ only how many there are of each, which is at most ``capacity`` numbers for any c
 numbers the pieces of each length and sends each to the place that its number was given.
 """
 
+import json
+import re
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -22,7 +25,9 @@ from returnscope.llm.batches import (
     WordMemo,
     Words,
     binary_array,
+    limit_batches,
     offsets_of,
+    release_memory,
     slices,
 )
 from returnscope.llm.corpus import ID, TEXT, store, unused_name, whole_text
@@ -33,6 +38,36 @@ _ENCODED_BYTES = 2**13
 _SHARDS_PER_TASK = 4
 _MAX_SHARDS = 2**17
 
+# The steps before the model in a tokenizer like CLIP's. Of a plain word they make two runs: its
+# letters in lower case, and its punctuation.
+_RUNS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_RUN_STEPS = {
+    "normalizer": {
+        "type": "Sequence",
+        "normalizers": [
+            {"type": "NFC"},
+            {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+            {"type": "Lowercase"},
+        ],
+    },
+    "pre_tokenizer": {
+        "type": "Sequence",
+        "pretokenizers": [
+            {"type": "Split", "pattern": {"Regex": _RUNS}, "behavior": "Removed", "invert": True},
+            {
+                "type": "ByteLevel",
+                "add_prefix_space": False,
+                "trim_offsets": True,
+                "use_regex": False,
+            },
+        ],
+    },
+}
+_LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
+_MARK = "[.,;:!?]"
+# What a byte-level model reads for the bytes that Latin-1 cannot print.
+_BYTE_LETTERS = {byte: 256 + n for n, byte in enumerate([*range(33), *range(127, 161), 173])}
+
 
 def cut_into_pieces(
     documents: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int = 1
@@ -49,12 +84,15 @@ def cut_into_pieces(
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(Tokenizer.from_str(definition))
+        encode = _encoder(definition)
         for batch in batches:
             texts = batch[TEXT].cast(pa.string())
             for part in slices(texts):
                 yield _pieces(batch[ID][part], encode(texts[part]), capacity, end_id)
+        del encode
+        release_memory()
 
+    limit_batches(documents.sparkSession)
     texts = documents.select(ID, whole_text().alias(TEXT))
     id_type = texts.schema[ID].dataType.simpleString()
     columns = f"{ID} {id_type}, piece int, start long, length long, token_ids binary"
@@ -166,8 +204,10 @@ def _places(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[int, ...
         sequence += repeats
 
 
-def _encoder(tokenizer: Tokenizer) -> BatchFunction:
+def _encoder(definition: str) -> BatchFunction:
     """Gives the ids of each text. If white space makes no token, each word is encoded once."""
+    makes_runs = _makes_runs(json.loads(definition))
+    tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
@@ -187,6 +227,8 @@ def _encoder(tokenizer: Tokenizer) -> BatchFunction:
         return pa.ListArray.from_arrays(offsets_of(lengths), pa.array(ids, pa.uint32()))
 
     remembered = WordMemo(encode_words)
+    if makes_runs:
+        remembered = _plain_word_encoder(tokenizer, remembered)
 
     def encode(texts: pa.Array) -> pa.Array:
         words = Words.between_spaces(texts)
@@ -195,6 +237,42 @@ def _encoder(tokenizer: Tokenizer) -> BatchFunction:
     return encode
 
 
+def _makes_runs(definition: Mapping) -> bool:
+    """Whether a tokenizer has the ``_RUN_STEPS`` and no added token that a plain word can hold."""
+    return all(definition.get(name) == steps for name, steps in _RUN_STEPS.items()) and not any(
+        token["normalized"] or re.fullmatch(f"{_LETTER}*{_MARK}*", token["content"])
+        for token in definition.get("added_tokens", ())
+    )
+
+
+def _plain_word_encoder(tokenizer: Tokenizer, encode_others: BatchFunction) -> BatchFunction:
+    """Gives the ids of each word. Arrow makes the runs of plain ones, and the model encodes those.
+
+    The tokenizer's own steps track where each character came from, which takes most of its time.
+    """
+    tokenize = tokenizer.model.tokenize
+
+    def ids_of(run: str) -> list[int]:
+        spelled = run if run.isascii() else run.encode().decode("latin-1").translate(_BYTE_LETTERS)
+        return [token.id for token in tokenize(spelled)]
+
+    def encode_runs(runs: pa.Array) -> pa.Array:
+        return pa.array(map(ids_of, runs.to_numpy(zero_copy_only=False)), pa.list_(pa.uint32()))
+
+    remembered = WordMemo(encode_runs)
+
+    def encode(words: pa.Array) -> pa.Array:
+        matches = pc.match_substring_regex(words, f"^{_LETTER}+{_MARK}*$")
+        is_plain = matches.to_numpy(zero_copy_only=False)
+        lowered = pc.utf8_lower(words.filter(is_plain))
+        runs = Words.between_spaces(pc.replace_substring_regex(lowered, f"{_MARK}+", r" \0"))
+        ids = [encode_others(words.filter(~is_plain)), runs.expand(remembered(runs.distinct))]
+        places = np.where(is_plain, len(ids[0]) + np.cumsum(is_plain), np.cumsum(~is_plain)) - 1
+        return pa.concat_arrays(ids).take(places)
+
+    return encode
+
+
 def _pieces(names: pa.Array, tokens: pa.ListArray, capacity: int, end_id: int) -> pa.RecordBatch:
     ends = tokens.offsets.to_numpy()[1:]
     stream = np.insert(tokens.values.to_numpy(), ends, end_id).astype(TOKEN_TYPE, copy=False)

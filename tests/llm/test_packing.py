@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from itertools import accumulate, compress, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -43,6 +44,31 @@ def test_pieces_hold_the_ids_of_the_tokenizer(spark, name):
     assert_same_rows(pieces, expected_pieces(rows, name, 64))
 
 
+@pytest.mark.parametrize("added", [[], ["ab"]], ids=["as published", "with an added word"])
+def test_any_mix_of_letters_and_marks_gets_the_ids_of_the_tokenizer(added):
+    tokenizer = Tokenizer.from_file(tokenizer_file(queries.PACKING_TOKENIZER))
+    tokenizer.add_tokens(added)
+    # Garbled texts, made up for the test.
+    chance, latin = random.Random(0), list(map(chr, range(400)))
+    alphabets = [latin, "abÀÉßíàÿ.,!? ", [*"aBİΣ'sé1.́\xa0 ", "<|endoftext|>"]]
+    texts = ["".join(chance.choices(alphabets[n % 3], k=12)) for n in range(3_000)]
+    encode = packing._encoder(tokenizer.to_str())
+    for some in ([""], ["12"], ["Word."], [f"{c} a{c} {c}a, a.{c}" for c in latin], texts):
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in some]
+        assert encode(pa.array(some)).to_pylist() == expected
+
+
+def test_plain_words_go_straight_to_the_model():
+    tokenizer, others = Tokenizer.from_file(tokenizer_file(queries.PACKING_TOKENIZER)), []
+
+    def encode_others(words):
+        others.extend(words.to_pylist())
+        return pa.array([[]] * len(words), pa.list_(pa.uint32()))
+
+    packing._plain_word_encoder(tokenizer, encode_others)(pa.array(["Été,", "it's", "so", "4x"]))
+    assert others == ["it's", "4x"]
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_each_bin_is_the_fullest_that_holds_the_longest_piece(seed):
     left = Counter(random.Random(seed).choices(range(1, 31), k=11))

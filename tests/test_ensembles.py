@@ -225,3 +225,41 @@ def test_nodes_draw_every_set_of_columns_about_equally_often():
     drawn = FOREST.columns(np.arange(256, 256 + 84_000, dtype=np.uint64), width=9, number=0)
     sets, counts = np.unique(drawn, axis=0, return_counts=True)
     assert len(sets) == 84 and counts.min() > 850 and counts.max() < 1_150
+
+
+@pytest.mark.parametrize("settings", [{}, IN_PASSES], ids=["in a task", "in passes"])
+def test_merging_equal_rows_changes_no_model_or_score(matrix, set_conf, monkeypatch, settings):
+    boosted, forest = replace(RANDOMISED, bins=FOREST.bins, rounds=2), replace(FOREST, trees=3)
+    kinds = [boosted, replace(boosted, subsample=1), replace(forest, bootstrap=False)]
+    fits = [Fit(kind, 1) for kind in [*kinds, forest, replace(forest, max_depth=2)]]
+    models, scores = fitted(matrix, fits), rows_of(score_held_out(matrix, fits))
+    set_conf(settings)
+    monkeypatch.setattr(ensembles, "_MIN_SORTED_ROWS", 0)
+    monkeypatch.setattr(ensembles, "BLOCK_LINES", 1_000)
+    monkeypatch.setattr(ensembles, "BLOCK_ROWS", 300)
+    lines = np.concatenate([b["lines"] for b in ensembles._Job.of(matrix, fits).blocks.collect()])
+    assert lines.sum() == 3_000 and len(lines) < 1_500
+    assert fitted(matrix, fits) == models
+    assert_same_rows(score_held_out(matrix, fits), scores)
+
+
+def test_a_pass_takes_no_task_for_each_partition_of_the_input(matrix, set_conf, monkeypatch):
+    set_conf(IN_PASSES)
+    monkeypatch.setattr(ensembles, "_MIN_SORTED_ROWS", 0)
+    scattered = replace(matrix, rows=matrix.rows.repartition(20))
+    assert ensembles._Job.of(scattered, [Fit(RANDOMISED)]).blocks.getNumPartitions() == 1
+
+
+def test_the_sums_of_the_fullest_block_are_exact():
+    bins, forest = trees.Bins([], [[0.5]]), ForestSettings(trees=1)
+    lots = np.arange(100_000, dtype=np.uint32)
+    block = {
+        "codes": bins.encode(np.zeros((1, 1))),
+        "labels": np.int8([0]),
+        "folds": np.int16([0]),
+        "lines": np.int32([trees.BLOCK_LINES]),
+        "lots": np.full(trees.BLOCK_LINES, lots[forest.draws(lots, 0).argmax()]),
+    }
+    roots, drawn = trees.Frontier.at_round(forest), 6 * trees.BLOCK_LINES
+    residuals, counts = trees.Step(roots, bins).sums(trees.Grower(roots, bins, block, None, 0.0))
+    assert (residuals[0], counts[0]) == (-drawn * 2**19, drawn)

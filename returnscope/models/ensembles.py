@@ -57,8 +57,9 @@ _MAX_SHARED_FITS = 64
 # are checkpointed, which bounds the work that a lost executor costs.
 _PASSES_PER_UPDATE = 5
 _PASSES_PER_CHECKPOINT = 100
-# Up to this many sums, 8 MB, are quicker to collect than to shuffle.
-_MAX_COLLECTED_SUMS = 500_000
+# A pass collects at most this many sums, 64 KB, and shuffles them if there are more. A fit makes
+# hundreds of passes.
+_MAX_COLLECTED_SUMS = 4_000
 # The most partitions whose sums one task adds up.
 _MAX_FAN_IN = 2_000
 # Sorting brings equal rows together. It pays from this many rows on, and a task sorts so many.
@@ -340,9 +341,12 @@ def _run_pass(state: RDD, active: Mapping[int, _Progress], bins: Bins) -> dict:
         return index, (*level, gained)
 
     sums = state.mapPartitions(partial(_sum_partition, shared, bins))
-    nodes = sum(len(frontier.depths) for frontier in frontiers.values())
+    size = sum(
+        2 * len(at.depths) + bins.count * np.count_nonzero(at.depths < at.settings.max_depth)
+        for at in frontiers.values()
+    )
     try:
-        if state.getNumPartitions() * nodes * bins.count <= _MAX_COLLECTED_SUMS:
+        if state.getNumPartitions() * size <= _MAX_COLLECTED_SUMS:
             return dict(map(decide, sums.reduceByKeyLocally(operator.add).items()))
         return _add_up(sums, min(len(active), state.getNumPartitions())).map(decide).collectAsMap()
     finally:

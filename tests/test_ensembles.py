@@ -263,3 +263,18 @@ def test_the_sums_of_the_fullest_block_are_exact():
     roots, drawn = trees.Frontier.at_round(forest), 6 * trees.BLOCK_LINES
     residuals, counts = trees.Step(roots, bins).sums(trees.Grower(roots, bins, block, None, 0.0))
     assert (residuals[0], counts[0]) == (-drawn * 2**19, drawn)
+
+
+def test_the_sums_of_deep_levels_are_added_up_by_executors(matrix, set_conf, monkeypatch):
+    fits = [Fit(BoostingSettings(rounds=1, max_depth=6))]
+    expected, collected, collect = fitted(matrix, fits), [], ensembles.RDD.reduceByKeyLocally
+
+    def watched(sums, function):
+        totals = collect(sums, function)
+        collected.append(sums.getNumPartitions() * totals[0].nbytes)
+        return totals
+
+    set_conf(IN_PASSES)
+    monkeypatch.setattr(ensembles.RDD, "reduceByKeyLocally", watched)
+    assert fitted(replace(matrix, rows=matrix.rows.repartition(12)), fits) == expected
+    assert max(collected) <= 2**16

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from returnscope.functions.columns import quoted
 from returnscope.operators.frames import COLUMN_NAME, numeric_columns, stack_as_text
 from returnscope.operators.ordered import OrderedGroups, row_count
-from returnscope.operators.skew import join_for
+from returnscope.operators.skew import join_lookup
 from returnscope.schema import require_columns
 from returnscope.sources.scratch import checkpoint
 
@@ -44,13 +44,13 @@ def with_codes(
 ) -> DataFrame:
     """For each column in ``names``, add ``finish(column, code)`` under the name given there.
 
-    The code is null for a null or unseen value.
+    The code is null for a null or unseen value. Each column's codes are measured on their own, so
+    the lines are shuffled only for a column that has too many values to broadcast.
     """
     require_columns(lines, names)
-    join = join_for(codes)
     for column, name in names.items():
         own = codes.where(F.col(COLUMN_NAME) == column).selectExpr("value _value", "code _code")
         keyed = lines.withColumn("_value", F.col(quoted(column)).cast("string"))
-        joined = join(keyed, own, ["_value"], "left")
+        joined = join_lookup(keyed, own, "_value")
         lines = joined.withColumn(name, finish(column, F.col("_code"))).drop("_value", "_code")
     return lines

@@ -10,6 +10,7 @@ from returnscope.operators.frames import local_frame
 from returnscope.operators.matrix import FeatureSet, Matrix, MatrixEncoder
 from returnscope.operators.onehot import OneHotEncoder
 from returnscope.operators.scaling import StandardScaler
+from returnscope.operators.skew import MAX_BROADCAST_SETTING
 from returnscope.plans.training import publish_matrix
 from returnscope.schema import MissingColumnsError
 from returnscope.sources import outputs
@@ -116,3 +117,16 @@ def test_the_published_matrix_and_the_vector_have_the_same_columns(spark, tmp_pa
     assert published.columns[1:3] == ["onehot__product_size_M", "onehot__product_size_m__1"]
     loaded = MatrixEncoder.load(spark, f"{tmp_path}/encoder")
     assert (loaded, loaded.column_names) == (matrix.encoder, matrix.encoder.column_names)
+
+
+@pytest.mark.parametrize("method", ["frequency", "target", "label", "binary"])
+def test_only_a_column_of_many_values_shuffles_the_lines(spark, set_conf, method):
+    customers = [f"customer-{number}" for number in range(60)]
+    lines = typed_lines(spark, customer_id=customers, product_size=[*"SML"] * 20)
+    columns = ["customer_id", "customer_state", "product_size"]
+    encoder = fit_encoder(lines, columns, method, "returned")
+    expected = rows_of(encoder.transform(lines))
+    set_conf({MAX_BROADCAST_SETTING: 1_000, "spark.sql.autoBroadcastJoinThreshold": -1})
+    encoded = encoder.transform(lines)
+    assert encoded._jdf.queryExecution().sparkPlan().toString().count("SortMergeJoin") == 1
+    assert_same_rows(encoded, expected)

@@ -8,7 +8,8 @@ by level from sums of residuals by node and bin:
 * Binned rows that prove small enough to broadcast are sent to the executors, and each task grows
   whole models. Of forests that differ only in size, it grows the largest and prunes it.
 * Otherwise the rows stay partitioned. A pass sums in every partition for the next level of many
-  models, shuffles the sums by model, and chooses the splits from the totals.
+  models, shuffles the sums by model, and chooses the splits from the totals. The totals for a
+  tree's last splits also give its leaves.
 
 The sums are exact integers, so both ways give the same trees. The passes run on an RDD because
 their state is arrays that go from task to task hundreds of times.
@@ -71,7 +72,8 @@ _MAX_TASK_BLOCKS = 1_024
 _TASKS_PER_CORE = 16
 _MAX_TASK_BYTES = 2**28
 _NO_FOLD = -1
-_CACHED = StorageLevel.MEMORY_AND_DISK
+# A serialised cache would be decompressed in every pass.
+_CACHED = StorageLevel.MEMORY_AND_DISK_DESER
 _FAMILIES = {family.__name__: family for family in (BoostingSettings, ForestSettings)}
 
 
@@ -188,6 +190,10 @@ class _Progress(NamedTuple):
     def finished_levels(self) -> tuple[Level, ...]:
         return self.pending[: len(self.pending) - self.now.step]
 
+    def after(self, level: Level) -> Self:
+        """The progress with one more level."""
+        return self._replace(now=self.now.after(level), pending=(*self.pending, level))
+
     def updated(self) -> Self:
         """The same progress once the cached margins hold all finished rounds."""
         cached = Frontier.at_round(self.fit.settings, self.now.number)
@@ -265,11 +271,11 @@ class _Job:
                 if number % _PASSES_PER_CHECKPOINT == 0:
                     state.checkpoint()
                 active = {index: at for index, at in progress.items() if len(at.now.depths)}
-                for index, (splits, values, gained) in _run_pass(state, active, bins).items():
-                    level = Level(splits, values)
-                    models[index].extend(level, gained)
-                    fit, cached, now, pending = progress[index]
-                    progress[index] = _Progress(fit, cached, now.after(level), (*pending, level))
+                for index, levels in _run_pass(state, active, bins).items():
+                    for splits, values, gained in levels:
+                        level = Level(splits, values)
+                        models[index].extend(level, gained)
+                        progress[index] = progress[index].after(level)
                 if earlier is not state:
                     earlier.unpersist()
                 if not any(len(at.now.depths) for at in progress.values()):
@@ -331,20 +337,25 @@ def _rows_where(block: Block, is_wanted: np.ndarray) -> Block:
 
 
 def _run_pass(state: RDD, active: Mapping[int, _Progress], bins: Bins) -> dict:
-    """The splits, values and gains of the next level of every unfinished fit."""
+    """The splits, values and gains of the next one or two levels of every unfinished fit."""
     shared = _share(state.context, active)
     frontiers = {index: progress.now for index, progress in active.items()}
 
     def decide(keyed_sums: tuple[int, np.ndarray]) -> tuple:
         index, sums = keyed_sums
-        level, gained = Step(frontiers[index], bins).decide(sums)
-        return index, (*level, gained)
+        step = Step(frontiers[index], bins, with_leaves=True)
+        level, gained = step.decide(sums)
+        levels = [(*level, gained)]
+        if leaves := step.leaves_below(level, sums):
+            levels.append((*leaves, np.zeros_like(gained)))
+        return index, levels
+
+    def most_sums(at: Frontier) -> float:
+        parents = np.count_nonzero(at.depths < at.settings.max_depth)
+        return (2 * len(at.depths) + bins.count * parents) * (1.5 if at.is_last_split else 1)
 
     sums = state.mapPartitions(partial(_sum_partition, shared, bins))
-    size = sum(
-        2 * len(at.depths) + bins.count * np.count_nonzero(at.depths < at.settings.max_depth)
-        for at in frontiers.values()
-    )
+    size = sum(map(most_sums, frontiers.values()))
     try:
         if state.getNumPartitions() * size <= _MAX_COLLECTED_SUMS:
             return dict(map(decide, sums.reduceByKeyLocally(operator.add).items()))
@@ -386,13 +397,15 @@ def _update_margins(progress: Broadcast, bins: Bins, entry: tuple[Block, dict]):
 def _sum_partition(shared: Broadcast, bins: Bins, entries: Iterable[tuple[Block, dict]]):
     """The sums of one partition for each fit."""
     active = pickle.loads(shared.value)
-    steps = {index: Step(progress.now, bins) for index, progress in active.items()}
+    steps = {index: Step(at.now, bins, with_leaves=True) for index, at in active.items()}
     totals = {}
     for block, cached in entries:
         for index, progress in active.items():
             fit, frontier, _, growing = progress.updated()
-            margins = _current_margins(progress, bins, block, cached[index])
-            grower = Grower(frontier, bins, block, fit.held_out_fold, margins)
+            margins = cached[index]
+            if fit.settings.learns_from_margins:
+                margins = _current_margins(progress, bins, block, margins)
+            grower = Grower(frontier, bins, block, fit.held_out_fold, margins, riders=False)
             for level in growing:
                 frontier = frontier.after(level)
                 grower.follow(level, frontier)

@@ -92,6 +92,11 @@ class Frontier(NamedTuple):
         roots = _FIRST_ROOT + np.arange(settings.trees_in(number), dtype=np.uint64)
         return cls(settings, number, 0, np.zeros(len(roots), int), roots)
 
+    @property
+    def is_last_split(self) -> bool:
+        """Whether some open nodes may still be split, but none of their children."""
+        return self.depths.min() + 1 == self.settings.max_depth
+
     def after(self, level: Level) -> Self:
         """The children of the open nodes, or the next round's roots if there are none."""
         is_split, children = level.splits >= 0, level.children
@@ -104,9 +109,12 @@ class Frontier(NamedTuple):
 
 
 class Step:
-    """The splits that the next level chooses from, as one list over nodes, columns and bins."""
+    """The splits that the next level chooses from, as one list over nodes, columns and bins.
 
-    def __init__(self, frontier: Frontier, bins: Bins):
+    ``with_leaves`` lets the sums for a round's last splits settle the leaves below them too.
+    """
+
+    def __init__(self, frontier: Frontier, bins: Bins, with_leaves: bool = False):
         self.frontier, self.bins = frontier, bins
         settings, number, _, depths, paths = frontier
         self.nodes = min(len(depths), max(1, _MAX_CELLS // bins.count))
@@ -118,38 +126,38 @@ class Step:
         first_cells = (self._parents[:, None] * bins.count + bins.firsts[columns]).ravel()
         self._cells = np.repeat(first_cells - self._starts, self._sizes)
         self._cells += np.arange(len(self._cells))
+        self._ends_round = with_leaves and self.nodes == len(depths) and frontier.is_last_split
 
     def sums(self, grower: "Grower") -> np.ndarray:
         """What a block adds to the residuals (first row) and to the counts (second row).
 
         First come those inside each split, then each node's totals, and then its curvature.
+        If boosted leaves are to be settled, a third row has the curvature inside each split.
         """
         used, nodes = len(grower.weights), self.nodes
         node = np.minimum(grower.nodes[:used], nodes)
-        inside = np.zeros(0, np.int64)
-        if len(self._cells):
-            histogram = np.zeros((nodes + 1) * self.bins.count, np.int64)
-            first_cell = node * self.bins.count
-            for codes in grower.codes[:used, : self.bins.features].T:
-                np.add.at(histogram, first_cell + codes, grower.weights)
-            cells = histogram.take(self._cells)
-            inside = np.cumsum(cells)
-            inside -= np.repeat(inside[self._starts] - cells[self._starts], self._sizes)
+        amounts = [grower.weights]
+        if self._ends_round and self.frontier.settings.learns_from_margins:
+            amounts.append(grower.curvatures)
+        inside, *curved = self._inside(node, grower.codes[:used], amounts)
         totals, curvatures = np.zeros((2, nodes + 1), np.int64)
         np.add.at(totals, node, grower.weights)
         np.add.at(curvatures, node, grower.curvatures)
-        residuals, counts = sums = np.empty((2, len(inside) + 2 * nodes), np.int64)
+        sums = np.zeros((2 + len(curved), len(inside) + 2 * nodes), np.int64)
+        residuals, counts = sums[:2]
         packed = np.concatenate([inside, totals[:nodes], curvatures[:nodes]], out=residuals)
         np.right_shift(packed + 2 ** (_COUNT_BIT - 1), _COUNT_BIT, out=counts)
         counts[-nodes:] = 0
         residuals -= counts << _COUNT_BIT
+        if curved:
+            sums[2:, : len(inside)] = curved
         return sums
 
     def decide(self, sums: np.ndarray) -> tuple[Level, np.ndarray]:
         """The splits that lower the squared residuals most, and what each column gains by them."""
         settings, options = self.frontier.settings, len(self._cells)
-        inside, count = sums[:, :options].astype(float)
-        (totals, curvatures), (sizes, _) = sums[:, options:].astype(float).reshape(2, 2, -1)
+        inside, count = sums[:2, :options].astype(float)
+        (totals, curvatures), (sizes, _) = sums[:2, options:].astype(float).reshape(2, 2, -1)
         splits = np.full(len(self.frontier.depths), WAIT, np.int32)
         splits[: self.nodes] = LEAF
         gained = np.zeros(len(self.bins.sizes))
@@ -170,6 +178,37 @@ class Step:
         values[: self.nodes] = settings.leaf_values(totals / _SCALE, curvatures / _SCALE)
         return Level(splits, values), gained
 
+    def leaves_below(self, level: Level, sums: np.ndarray) -> Level | None:
+        """The level after the one that was decided from ``sums``, if they settle it."""
+        parents = np.flatnonzero(level.splits >= 0)
+        if not self._ends_round or not len(parents):
+            return None
+        chosen = np.searchsorted(self._cells, parents * self.bins.count + level.splits[parents])
+        residuals, counts, *curved = sums[:, chosen]
+        # In a forest, every row has a curvature of one.
+        inside = np.stack([residuals, curved[0] if curved else counts * int(_SCALE)])
+        whole = sums[0, len(self._cells) :].reshape(2, -1)[:, parents]
+        by_leaf = np.stack([inside, whole - inside], axis=2).reshape(2, -1) / _SCALE
+        values = self.frontier.settings.leaf_values(*by_leaf).astype(np.float32)
+        return Level(np.full(len(values), LEAF, np.int32), values)
+
+    def _inside(
+        self, node: np.ndarray, codes: np.ndarray, amounts: Sequence[np.ndarray]
+    ) -> np.ndarray:
+        """For each of the rows' ``amounts``, its sum inside each split."""
+        if not len(self._cells):
+            return np.zeros((len(amounts), 0), np.int64)
+        histograms = np.zeros((len(amounts), (self.nodes + 1) * self.bins.count), np.int64)
+        first_cell, cell = node * self.bins.count, np.empty_like(node)
+        for feature in codes[:, : self.bins.features].T:
+            np.add(first_cell, feature, out=cell)
+            for histogram, amount in zip(histograms, amounts, strict=True):
+                np.add.at(histogram, cell, amount)
+        cells = histograms.take(self._cells, axis=1)
+        inside = np.cumsum(cells, axis=1)
+        inside -= np.repeat(inside[:, self._starts] - cells[:, self._starts], self._sizes, axis=1)
+        return inside
+
 
 class _Descent:
     """Rows on their way down the trees of a round. Leaves are added to ``margins`` in place."""
@@ -194,11 +233,13 @@ class _Descent:
             self.nodes, self.rows = self.nodes.take(staying), self.rows.take(staying)
         if len(self.rows):
             tested, node, kind = np.maximum(level.splits, 0), self.nodes, self.codes.dtype
-            row_starts = np.arange(0, self.codes.size, self.codes.shape[1])
-            code = self.codes.take(row_starts + self.bins.feature[tested].take(node))
+            places = self.bins.feature[tested].take(node)
+            places += np.arange(0, self.codes.size, self.codes.shape[1])
+            code = self.codes.take(places)
             lowest = self.bins.firsts[self.bins.column[tested]].astype(kind)
             is_inside = (lowest.take(node) <= code) & (code <= level.splits.astype(kind).take(node))
-            self.nodes = (np.cumsum(level.children) - 1).take(node) - is_inside
+            self.nodes = (np.cumsum(level.children) - 1).take(node, out=places, mode="clip")
+            self.nodes -= is_inside
         return staying
 
 
@@ -206,13 +247,23 @@ class Grower(_Descent):
     """One block's part in one fit. The rows that are fitted on come first and have ``weights``.
 
     The others only ride along, so held-out rows end up with the margins of the finished model.
+    Without ``riders`` they are left behind, which will do for sums within the current round.
     """
 
     def __init__(
-        self, frontier: Frontier, bins: Bins, block: Block, held_out_fold: int | None, margins
+        self,
+        frontier: Frontier,
+        bins: Bins,
+        block: Block,
+        held_out_fold: int | None,
+        margins,
+        riders: bool = True,
     ):
         super().__init__(bins, np.full(len(block["labels"]), margins, float))
-        self.block, self.is_held_out = block, block["folds"] == held_out_fold
+        self.block, self.riders, self.is_held_out = block, riders, np.zeros(len(self.margins), bool)
+        # Comparing with None would turn every fold into a Python object.
+        if held_out_fold is not None:
+            self.is_held_out = block["folds"] == held_out_fold
         self._start_round(frontier)
 
     def follow(self, level: Level, frontier: Frontier) -> None:
@@ -227,16 +278,23 @@ class Grower(_Descent):
     def _start_round(self, frontier: Frontier) -> None:
         settings, block = frontier.settings, self.block
         draws = self._draws(settings, frontier.number) * ~self.is_held_out
-        rides = (draws == 0) & (self.is_held_out | settings.learns_from_margins)
-        used = np.flatnonzero(draws > 0)
-        entries = np.concatenate([used, np.flatnonzero(rides)])
+        residuals, curvatures = settings.targets(block["labels"], self.margins)
+        weights = np.rint(residuals * _SCALE).astype(np.int64) + 2**_COUNT_BIT
+        curvatures = np.rint(curvatures * _SCALE).astype(np.int64)
+        if len(draws) == 1 and draws.all():
+            # A single tree that is fitted on every row takes them as they lie.
+            self.codes, self.rows = block["codes"], np.arange(len(weights))
+            self.nodes = np.zeros(len(weights), int)
+            self.weights, self.curvatures = weights * draws[0], curvatures * draws[0]
+            return
+        entries = used = np.flatnonzero(draws > 0)
+        if self.riders:
+            rides = (draws == 0) & (self.is_held_out | settings.learns_from_margins)
+            entries = np.concatenate([used, np.flatnonzero(rides)])
         roots = entries // len(self.margins)
         self.enter(block["codes"], roots, entries - roots * len(self.margins))
-        residuals, curvatures = settings.targets(block["labels"], self.margins)
         rows, times = self.rows[: len(used)], draws.take(used)
-        weights = np.rint(residuals * _SCALE).astype(np.int64) + 2**_COUNT_BIT
-        self.weights = weights.take(rows) * times
-        self.curvatures = np.rint(curvatures * _SCALE).astype(np.int64).take(rows) * times
+        self.weights, self.curvatures = weights.take(rows) * times, curvatures.take(rows) * times
 
     def _draws(self, settings: TreeSettings, number: int) -> np.ndarray:
         """How often each tree of a round counts the lines of each row."""

@@ -1,6 +1,7 @@
 """Tree ensembles: against brute force, against MLlib, and however the work is divided."""
 
 from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -278,3 +279,14 @@ def test_the_sums_of_deep_levels_are_added_up_by_executors(matrix, set_conf, mon
     monkeypatch.setattr(ensembles.RDD, "reduceByKeyLocally", watched)
     assert fitted(replace(matrix, rows=matrix.rows.repartition(12)), fits) == expected
     assert max(collected) <= 2**16
+
+
+@pytest.mark.parametrize(
+    "settings", [BoostingSettings(rounds=2), ForestSettings(trees=9, max_depth=3)]
+)
+def test_leaves_take_no_pass_of_their_own(matrix, set_conf, monkeypatch, settings):
+    expected, run_pass = fitted(matrix, [Fit(settings)]), Mock(wraps=ensembles._run_pass)
+    set_conf(IN_PASSES)
+    monkeypatch.setattr(ensembles, "_run_pass", run_pass)
+    assert fitted(matrix, [Fit(settings)]) == expected
+    assert run_pass.call_count == 2 * 3

@@ -258,3 +258,16 @@ def test_backtest_metrics_describe_the_backtest(spark, predictable_dir):
 
     (nothing,) = models.backtest_metrics(spark, predictable_dir, date(2200, 1, 1)).collect()
     assert nothing == (found.fitted_count + len(scored), *[0] * 6, *[None] * 7)
+
+
+def test_a_logistic_step_takes_no_task_for_each_small_partition(matrix, monkeypatch):
+    tasks, fit = [], learners.LogisticRegression.fit
+
+    def watched(estimator, rows):
+        tasks.append(rows.rdd.getNumPartitions())
+        return fit(estimator, rows)
+
+    monkeypatch.setattr(learners.LogisticRegression, "fit", watched)
+    scattered = replace(matrix, rows=matrix.rows.repartition(12))
+    learners.LOGISTIC_REGRESSION.with_settings(rounds=2).fit(scattered)
+    assert tasks == [1]

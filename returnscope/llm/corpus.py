@@ -52,7 +52,7 @@ def store(frame: DataFrame) -> DataFrame:
     ``frame`` are not needed again and are freed.
     """
     with releasing_shuffles(frame.sparkSession):
-        return stage(frame)
+        return stage(frame, options={})
 
 
 def sample_classes(frame: DataFrame, key: str, per_class: int) -> DataFrame:

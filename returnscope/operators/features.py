@@ -14,9 +14,17 @@ from pyspark.sql import functions as F
 
 from returnscope.functions import dates, pricing
 from returnscope.operators import customers
+from returnscope.operators.conversion import convert_types
 from returnscope.operators.frames import local_frame
 from returnscope.operators.lookups import Lookups, customer_lookup, department_lookup
-from returnscope.operators.skew import SALT, join_lookup, may_need_slices, prefilter, with_salt
+from returnscope.operators.skew import (
+    SALT,
+    distinct_with_salt,
+    join_lookup,
+    may_need_slices,
+    prefilter,
+    with_salt,
+)
 from returnscope.schema import LABEL, LINE_COLUMNS, RETURN_HISTORY_COLUMNS, require_columns
 from returnscope.sources.scratch import checkpoint, stage
 
@@ -77,10 +85,18 @@ def with_calendar_features(
 
 def with_multi_item_flag(lines: DataFrame) -> DataFrame:
     """Add ``multi_item_order``: 1 if the order has several lines, null without an order."""
-    size = F.count("*").over(Window.partitionBy("order_id", SALT))
-    has_several = (F.col(SALT).isNotNull() | (size > 1)).cast("int")
-    flag = F.when(F.col("order_id").isNotNull(), has_several)
-    return with_salt(lines, ["order_id"]).withColumn("multi_item_order", flag).drop(SALT)
+    return _flag_orders(with_salt(lines, ["order_id"]))
+
+
+def distinct_flagged_lines(lines: DataFrame) -> DataFrame:
+    """One copy of each line with its ``multi_item_order``, from a single shuffle, and stored."""
+    return stage(_flag_orders(distinct_with_salt(lines, "order_id")))
+
+
+def distinct_flagged_history(history: DataFrame) -> DataFrame:
+    """The ``distinct_flagged_lines`` of a labelled history, which need not be typed yet."""
+    require_columns(history, [*LINE_COLUMNS, LABEL])
+    return distinct_flagged_lines(convert_types(history).select(*LINE_COLUMNS, LABEL))
 
 
 def with_department_rate(lines: DataFrame, history: DataFrame) -> DataFrame:
@@ -95,7 +111,12 @@ def with_basket_features(lines: DataFrame, skip_unknown_gaps: bool = False) -> D
     afterwards cost nothing, and those of single lines are added last to keep shuffles narrow.
     """
     require_columns(lines, [*LINE_COLUMNS, LABEL])
-    grouped = customers.with_customer_features(with_multi_item_flag(lines), skip_unknown_gaps)
+    return with_purchase_features(with_multi_item_flag(lines), skip_unknown_gaps)
+
+
+def with_purchase_features(lines: DataFrame, skip_unknown_gaps: bool = False) -> DataFrame:
+    """Add the features of the line itself and its customer, by whom the result is partitioned."""
+    grouped = customers.with_customer_features(lines, skip_unknown_gaps)
     return with_calendar_features(with_price_features(grouped))
 
 
@@ -158,6 +179,13 @@ def count_lines_on_holidays(
     return calendar.join(counts, "holiday_date", "left").fillna(0, ["line_count"])
 
 
+def _flag_orders(salted: DataFrame) -> DataFrame:
+    size = F.count("*").over(Window.partitionBy("order_id", SALT))
+    has_several = (F.col(SALT).isNotNull() | (size > 1)).cast("int")
+    flag = F.when(F.col("order_id").isNotNull(), has_several)
+    return salted.withColumn("multi_item_order", flag).drop(SALT)
+
+
 @dataclass(frozen=True)
 class _AmongHistory:
     """Derives features of new lines among the history lines that share a key with them.

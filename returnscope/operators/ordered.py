@@ -187,7 +187,9 @@ def _choose_cuts(sample: DataFrame, keys: Sequence[str], per_slice: int) -> Data
 
 def _with_slice(rows: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:
     """Count the cuts that come before each row, by a binary search of one step per bit."""
-    rows = rows.withColumns({_SLICE: F.lit(0), _IS_CUT: F.col("_cuts").isNotNull()})
+    # A null slice adds nothing to a hash, so an uncut group goes where its keys alone would.
+    is_cut = F.col("_cuts").isNotNull()
+    rows = rows.withColumns({_SLICE: F.when(is_cut, 0), _IS_CUT: is_cut})
     for bit in reversed(range(most_cuts.bit_length())):
         ahead = F.col(_SLICE) + 2**bit
         is_past = F.get("_cuts", ahead - 1) < F.struct(*order)

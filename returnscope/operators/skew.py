@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from returnscope.functions.columns import quoted
+from returnscope.sources.scratch import stage
 
 MIN_SLICE_ROWS_SETTING = "spark.returnscope.minSliceRows"
 MAX_BROADCAST_SETTING = "spark.returnscope.maxBroadcastBytes"
@@ -61,6 +62,24 @@ def with_salt(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _salted(frame, heavy, keys)
 
 
+def distinct_with_salt(lines: DataFrame, key: str) -> DataFrame:
+    """The distinct ``lines`` with a ``SALT`` for ``key``, as ``with_salt`` describes it.
+
+    Repeats are dropped in a shuffle by the key and the salt, which a window over both reuses.
+    """
+    sample, heavy = sample_for_slices(lines.select(key, "id")), None
+    if sample is not None:
+        sample = lines.sparkSession.createDataFrame(sample.toArrow(), sample.schema)
+        if _heavy_in(sample, ["id"]) is not None:
+            # So many copies of one line must be dropped before they meet in a task.
+            return with_salt(stage(lines.distinct()), [key])
+        heavy = _heavy_in(sample.distinct(), [key])
+    if heavy is None:
+        return lines.repartition(key).distinct().withColumn(SALT, F.lit(None).cast("int"))
+    salted = join_bounded(lines, heavy, [key]).withColumn(SALT, F.pmod(F.hash("id"), _PARTS))
+    return salted.drop(_PARTS).repartition(key, SALT).distinct()
+
+
 def join_lookup(frame: DataFrame, lookup: DataFrame, *keys: str, how: str = "left") -> DataFrame:
     """Join a lookup with one row for each key; ``how`` is a left or an inner join.
 
@@ -72,7 +91,7 @@ def join_lookup(frame: DataFrame, lookup: DataFrame, *keys: str, how: str = "lef
 
 def join_for(lookup: DataFrame) -> Callable[[DataFrame, DataFrame, Sequence[str], str], DataFrame]:
     """Measure a lookup once, and give the join that suits it and any part of it."""
-    return _join_broadcast if _fits_broadcast(lookup) else _join_salted
+    return _join_broadcast if fits_broadcast(lookup) else _join_salted
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -80,13 +99,19 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_BROADCAST_SETTING, str(_DEFAULT_MAX_BROADCAST_BYTES)))
 
 
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Measure whether a lookup is within the ``broadcast_limit``."""
+    size = lookup.selectExpr(f"sum(octet_length(string(struct(*))) + {_BYTES_PER_ENTRY})")
+    return (size.collect()[0][0] or 0) <= broadcast_limit(lookup.sparkSession)
+
+
 def prefilter(frame: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     """Spare a shuffle the rows whose ``keys`` are not in ``wanted``, if a broadcast can do that.
 
     If ``wanted`` is too large, all rows stay, so later steps must not rely on the filter.
     """
     values = wanted.select(*keys)
-    return _join_broadcast(frame, values, keys, "left_semi") if _fits_broadcast(values) else frame
+    return _join_broadcast(frame, values, keys, "left_semi") if fits_broadcast(values) else frame
 
 
 def join_bounded(frame: DataFrame, per_slice: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -101,11 +126,6 @@ def _min_slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
 
 
-def _fits_broadcast(lookup: DataFrame) -> bool:
-    size = lookup.selectExpr(f"sum(octet_length(string(struct(*))) + {_BYTES_PER_ENTRY})")
-    return (size.collect()[0][0] or 0) <= broadcast_limit(lookup.sparkSession)
-
-
 def _join_broadcast(frame: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str):
     return frame.join(F.broadcast(lookup), list(keys), how)
 
@@ -123,15 +143,17 @@ def _join_salted(frame: DataFrame, lookup: DataFrame, keys: Sequence[str], how:
 def _heavy_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys that fill more than a slice and how many they fill, if there are any."""
     sample = sample_for_slices(frame.select(*keys))
-    if sample is None:
-        return None
+    return None if sample is None else _heavy_in(sample, keys)
+
+
+def _heavy_in(sample: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     parts = F.ceil(F.count("*") / SAMPLES_PER_SLICE).cast("int")
     heavy = sample.groupBy(*keys).agg(parts.alias(_PARTS)).where(F.col(_PARTS) > 1)
     # Arrow can hold a null struct only if its fields may be null too.
     nullable = heavy.schema.toNullable()
     heavy = heavy.select([F.col(quoted(field.name)).cast(field.dataType) for field in nullable])
     found = heavy.toArrow()
-    return frame.sparkSession.createDataFrame(found, heavy.schema) if found.num_rows else None
+    return sample.sparkSession.createDataFrame(found, heavy.schema) if found.num_rows else None
 
 
 def _salted(frame: DataFrame, heavy: DataFrame, keys: Sequence[str]) -> DataFrame:

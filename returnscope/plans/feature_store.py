@@ -3,28 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from returnscope.operators.conversion import convert_types, distinct_history, drop_repeats
-from returnscope.operators.customers import IS_NEW, history_and_new
+from returnscope.operators.conversion import convert_types
+from returnscope.operators.customers import history_and_new
 from returnscope.operators.features import (
-    CUSTOMER_FEATURES,
-    derive_features,
-    with_basket_features,
+    FEATURES,
+    distinct_flagged_history,
+    distinct_flagged_lines,
     with_department_rate,
+    with_purchase_features,
 )
-from returnscope.operators.skew import join_lookup, prefilter
+from returnscope.operators.skew import fits_broadcast, join_lookup, prefilter
 from returnscope.schema import LABEL, LINE_COLUMNS
 from returnscope.sources.keyed_table import KeyedTable
 from returnscope.sources.scratch import checkpoint, stage
 
-# The features that a new, unlabelled line can change on the lines that share a key with it.
-_SHARED_FEATURES = {"customer_id": CUSTOMER_FEATURES, "order_id": ("multi_item_order",)}
+_IS_CONTINUED = "_is_continued"
 
 
 class FeatureStore:
     """One row for each line, with the features that all stored lines together give it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, "id", bucket_by="customer_id")
+        self._table = KeyedTable(spark, path, "id", bucket_by="customer_id", comes_partitioned=True)
 
     def read(self) -> DataFrame:
         """The stored lines and their features."""
@@ -32,47 +32,59 @@ class FeatureStore:
 
     def load_history(self, history: DataFrame) -> None:
         """Replace the table by the distinct lines of a labelled history."""
-        self._table.replace(derive_features(distinct_history(history)))
+        lines = distinct_flagged_history(history)
+        self._table.replace(_with_other_features(with_department_rate(lines, lines)))
 
     def merge(self, delivery: DataFrame) -> None:
         """Insert the unlabelled lines whose id is new, and update the lines that they affect.
 
-        Only the customers and orders in the delivery are recomputed and written, and whole
-        lines are read only from their buckets. The changes appear all at once, so a stopped
-        merge can be rerun and a repeated one does nothing.
+        Whole lines are read only from the buckets of the customers and orders in the delivery.
+        If these customers are few, only their lines are recomputed and written. Otherwise their
+        buckets are, which takes fewer shuffles than picking them out. The changes appear all at
+        once, so a stopped merge can be rerun and a repeated one does nothing.
         """
         stored = self.read()
-        delivered = checkpoint(drop_repeats(convert_types(delivery).select(*LINE_COLUMNS)))
-        known = prefilter(stored.select("id"), delivered, "id")
-        arrivals = stage(delivered.join(known, "id", "left_anti"))
+        arrivals = _unknown_lines(convert_types(delivery).select(*LINE_COLUMNS), stored)
         if arrivals.isEmpty():
             return
-        rated = with_department_rate(arrivals, stored)
         orders = checkpoint(arrivals.select("order_id").distinct())
         buyers = stored.select("order_id", "customer_id")
-        fellow_buyers = join_lookup(buyers, orders, "order_id", how="left_semi")
-        nearby = self._table.read_around(fellow_buyers.union(arrivals.select(buyers.columns)))
-        together = history_and_new(stage(_affected_lines(nearby, arrivals)), rated)
-        # A line that is here for one of its keys lacks the other lines of its other key,
-        # and keeps what was stored for that one.
-        merged = {
-            name: F.when(F.col(IS_NEW) | F.col(f"_shares_{key}"), F.col(name)).otherwise(
-                F.col("_stored")[name]
-            )
-            for key, names in _SHARED_FEATURES.items()
-            for name in names
-        }
-        changed = with_basket_features(together).withColumns(merged)
-        self._table.upsert(changed.select(stored.columns))
-
-
-def _affected_lines(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The stored lines that share a key with an arrival, with what may change in ``_stored``."""
-    for key in _SHARED_FEATURES:
-        arrived = arrivals.select(key, F.lit(True).alias(f"_shares_{key}")).distinct()
-        stored = join_lookup(stored, checkpoint(arrived), key)
-    shares = [f"_shares_{key}" for key in _SHARED_FEATURES]
-    changeable = F.struct([name for names in _SHARED_FEATURES.values() for name in names])
-    return stored.where(F.coalesce(*shares)).select(
-        *LINE_COLUMNS, LABEL, "product_return_rate", *shares, changeable.alias("_stored")
-    )
+        fellows = checkpoint(join_lookup(buyers, orders, "order_id", how="left_semi"))
+        continued = checkpoint(fellows.selectExpr("order_id", f"true {_IS_CONTINUED}").distinct())
+        customers = checkpoint(
+            arrivals.select("customer_id").union(fellows.select("customer_id")).distinct()
+        )
+        nearby = self._table.read_around(customers).select(
+            *LINE_COLUMNS, LABEL, "multi_item_order", "product_return_rate"
+        )
+        old = _flag_continued(nearby, continued)
+        new = _flag_continued(with_department_rate(arrivals, stored), continued)
+        if fits_broadcast(customers):
+            marks = F.broadcast(customers.withColumn("_is_buyer", F.lit(True)))
+            old = old.join(marks, "customer_id", "left").where(f"_is_buyer OR {_IS_CONTINUED}")
+            self._table.upsert(_recomputed(old.drop("_is_buyer"), new))
+        else:
+            self._table.replace_around(customers, _recomputed(old, new))
+
+
+def _unknown_lines(delivery: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct delivered lines whose id is not stored, flagged as if there were no others."""
+    delivered = stage(delivery)
+    ids = prefilter(stored.select("id"), delivered, "id")
+    known = checkpoint(ids.join(delivered.select("id").distinct(), "id", "left_semi"))
+    return distinct_flagged_lines(join_lookup(delivered, known, "id", how="left_anti"))
+
+
+def _flag_continued(lines: DataFrame, continued: DataFrame) -> DataFrame:
+    """An order with both stored and new lines has several, whatever each side counted."""
+    flag = F.when(F.col(_IS_CONTINUED), 1).otherwise(F.col("multi_item_order"))
+    return join_lookup(lines, continued, "order_id").withColumn("multi_item_order", flag)
+
+
+def _recomputed(old: DataFrame, new: DataFrame) -> DataFrame:
+    return _with_other_features(stage(history_and_new(old, new).drop(_IS_CONTINUED)))
+
+
+def _with_other_features(lines: DataFrame) -> DataFrame:
+    """The rows to store, of lines that have their order's flag and their department's rate."""
+    return with_purchase_features(lines).select(*LINE_COLUMNS, LABEL, *FEATURES)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from returnscope.sources import files, outputs
+from returnscope.sources.scratch import COMPACT_PARQUET
 
 BUCKET = "_bucket"
 
@@ -35,6 +36,9 @@ class KeyedTable:
     and the buckets that a batch does not touch are neither read nor written. Rows are bucketed
     by the key, or by ``bucket_by`` if that never changes for a key. There are as many buckets
     as there were shuffle partitions when the table was made.
+
+    ``comes_partitioned`` says that the rows to store come straight from a shuffle by the bucketing
+    column, and so need no other. If that is untrue, the table merely gets more files.
     """
 
     spark: SparkSession
@@ -42,6 +46,7 @@ class KeyedTable:
     key: str
     bucket_by: str | None = None
     max_pending: int = 16
+    comes_partitioned: bool = False
 
     def exists(self) -> bool:
         """Whether anything has been stored."""
@@ -49,7 +54,7 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        buckets = self._shuffle_partitions()
         self._publish(rows, {"schema": rows.schema.jsonValue(), "layers": [[]] * buckets})
 
     def upsert(self, rows: DataFrame) -> None:
@@ -60,7 +65,13 @@ class KeyedTable:
         layout = self._publish(rows, self._layout())
         due = {n for n, layers in enumerate(layout["layers"]) if len(layers) > self.max_pending}
         if due:
-            self._publish(self._read(layout, due), layout, replacing=due)
+            self._publish(self._read(layout, due), layout, replacing=due, is_scattered=True)
+
+    def replace_around(self, wanted: DataFrame, rows: DataFrame) -> None:
+        """Store ``rows`` in place of all that ``read_around`` gives; no bucket may end up empty."""
+        layout = self._layout()
+        buckets = buckets_in(wanted, self.bucket_by or self.key, len(layout["layers"]))
+        self._publish(rows, layout, replacing=set(buckets))
 
     def read(self) -> DataFrame:
         """The current row of every key."""
@@ -73,18 +84,30 @@ class KeyedTable:
         column = self.bucket_by or self.key
         return self._read(layout, buckets_in(wanted, column, len(layout["layers"])))
 
+    def _shuffle_partitions(self) -> int:
+        return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+
     def _layout(self) -> dict:
         """The ``schema``, and as ``layers`` the versions that hold each bucket, oldest first."""
         newest = outputs.resolve(self.spark, self.path)
         return json.loads(files.read_text(self.spark, f"{newest}/{_LAYOUT}"))
 
-    def _publish(self, rows: DataFrame, before: dict, replacing: Collection[int] = ()) -> dict:
+    def _publish(
+        self,
+        rows: DataFrame,
+        before: dict,
+        replacing: Collection[int] = (),
+        is_scattered: bool = False,
+    ) -> dict:
         """Add ``rows`` as a layer of their buckets, or as the only layer of those it replaces."""
         with outputs.new_version(self.spark, self.path, keep=None) as folder:
             name = folder.rpartition("/")[2]
             bucket = bucket_of(self.bucket_by or self.key, len(before["layers"]))
             tagged = rows.withColumns({BUCKET: bucket, _VERSION: F.lit(name[1:]).cast("long")})
-            tagged.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(folder)
+            is_aligned = len(before["layers"]) == self._shuffle_partitions()
+            if is_scattered or not (self.comes_partitioned and is_aligned):
+                tagged = tagged.hint("rebalance", BUCKET)
+            tagged.write.options(**COMPACT_PARQUET).partitionBy(BUCKET).parquet(folder)
             written = set(files.names_in(self.spark, folder))
             layers = [
                 [name] if n in replacing else old + [name] * (f"{BUCKET}={n}" in written)

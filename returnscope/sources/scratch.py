@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +10,9 @@ from returnscope.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Random identifiers make up most of an order line, and Spark's default codec cannot shrink them.
+COMPACT_PARQUET = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
@@ -38,14 +42,14 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stage(frame: DataFrame) -> DataFrame:
+def stage(frame: DataFrame, options: Mapping[str, str] = COMPACT_PARQUET) -> DataFrame:
     """Compute ``frame`` once, as Parquet, for later steps that each read a few columns.
 
     The table gets a new folder of its own, which is removed when the application ends.
     """
     spark = frame.sparkSession
     folder = new_folder(spark, "stage")
-    frame.write.parquet(folder)
+    frame.write.options(**options).parquet(folder)
     system, location = files.locate(spark, folder)
     system.deleteOnExit(location)
     return spark.read.schema(frame.schema).parquet(folder)

@@ -1,11 +1,13 @@
 """The session and the data that tests share."""
 
 import os
+import re
 from contextlib import ExitStack
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from returnscope.session import build_session
 from tests.samples import write_awkward_tables, write_predictable_tables
@@ -46,6 +48,20 @@ def as_if_large(set_conf):
     set_conf(AS_IF_LARGE)
 
 
+@pytest.fixture
+def shuffle_keys(monkeypatch):
+    """Collects the first key of each shuffle behind the Parquet tables that the test writes."""
+    keys, write = [], DataFrameWriter.parquet
+
+    def watched(writer, path):
+        plan = writer._df._jdf.queryExecution().executedPlan().toString()
+        keys.extend(re.findall(r"Exchange hashpartitioning\((\w+)", plan))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    return keys
+
+
 @pytest.fixture(scope="session")
 def shop_dir():
     """The smallest copy of the shop's tables."""

@@ -73,3 +73,28 @@ def test_a_merge_can_be_stopped_rerun_and_repeated(spark, tmp_path, monkeypatch)
     for _ in range(2):
         store.merge(delivery)
         assert stored() == merged
+
+
+def test_storing_a_history_shuffles_it_by_order_and_by_customer_only(spark, tmp_path, shuffle_keys):
+    FeatureStore(spark, str(tmp_path)).load_history(stored_lines(spark, customer_id=[*"abc"]))
+    assert shuffle_keys == ["order_id", "customer_id"]
+
+
+def test_a_large_delivery_leaves_nothing_for_readers_to_join(spark, tmp_path, as_if_large):
+    store = FeatureStore(spark, str(tmp_path))
+    store.load_history(stored_lines(spark, customer_id=["a", None, "c"], order_id=[*"xyz"]))
+    store.merge(stored_lines(spark, id=["new"], customer_id=["a"], order_id=["y"]))
+    merged = store.read().select("id", "order_frequency", "multi_item_order")
+    assert_same_rows(
+        merged, [("line-000", 2, 0), ("line-001", None, 1), ("line-002", 1, 0), ("new", 2, 1)]
+    )
+    assert "Join" not in merged._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("copies", [2, 500])
+def test_copies_of_a_line_make_no_order_of_several(spark, as_if_large, copies):
+    others = [f"line-{number}" for number in range(200)]
+    orders = ["single"] * copies + ["large"] * 100 + [None] * 100
+    lines = typed_lines(spark, id=["copied"] * copies + others, order_id=orders)
+    flagged = features.distinct_flagged_lines(lines).select("id", "multi_item_order")
+    assert_same_rows(flagged, [("copied", 0), *zip(others, [1] * 100 + [None] * 100, strict=True)])

@@ -26,6 +26,8 @@ ENCODINGS = ("label", "onehot", "binary", "frequency", "target", "hash", "ordina
 # weight rises along a logistic curve of this width.
 _TARGET_MIDPOINT = 20
 _TARGET_WIDTH = 10
+# The first days of this many values, the most frequent ones, are sent to every executor.
+_FREQUENT_VALUES = 2_000
 
 
 class Encoder(Protocol):
@@ -170,7 +172,7 @@ def fit_binary_encoder(history: DataFrame, columns: Sequence[str]) -> BinaryEnco
     require_columns(history, ["order_date", "id"])
     timed = history.withColumn("seen", F.struct(day_number(F.col("order_date")).alias("day"), "id"))
     values = (
-        stack_as_text(timed, columns, keep=["seen"])
+        _possibly_first(stack_as_text(timed, columns, keep=["seen"]))
         .groupBy(COLUMN_NAME, "value")
         .agg(F.min("seen").alias("seen"))
     )
@@ -235,3 +237,16 @@ def require_encoding(method: str) -> None:
     """Raise ``ValueError`` unless ``method`` is one of the ``ENCODINGS``."""
     if method not in ENCODINGS:
         raise ValueError(f"Unknown encoding {method!r}; choose from {', '.join(ENCODINGS)}")
+
+
+def _possibly_first(cells: DataFrame) -> DataFrame:
+    """Drop the cells of frequent values that were ``seen`` after their value's first day.
+
+    Spark finds a least day by hashing, but has to sort all cells among which it seeks a least id.
+    """
+    days = cells.groupBy(COLUMN_NAME, "value").agg(
+        F.min("seen.day").alias("first_day"), F.count("*").alias("cells")
+    )
+    frequent = checkpoint(days.orderBy(F.desc("cells")).limit(_FREQUENT_VALUES))
+    known = cells.join(F.broadcast(frequent), [COLUMN_NAME, "value"], "left")
+    return known.where("first_day IS NULL OR seen.day = first_day").select(cells.columns)

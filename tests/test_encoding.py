@@ -5,6 +5,7 @@ import math
 import pytest
 from pyspark.ml.functions import vector_to_array
 
+from returnscope.operators import encoding
 from returnscope.operators.encoding import HashEncoder, fit_encoder
 from returnscope.operators.frames import local_frame
 from returnscope.operators.matrix import FeatureSet, Matrix, MatrixEncoder
@@ -130,3 +131,19 @@ def test_only_a_column_of_many_values_shuffles_the_lines(spark, set_conf, method
     encoded = encoder.transform(lines)
     assert encoded._jdf.queryExecution().sparkPlan().toString().count("SortMergeJoin") == 1
     assert_same_rows(encoded, expected)
+
+
+def test_first_appearances_are_sought_only_on_a_frequent_values_first_day(spark, monkeypatch):
+    days = ["2021-01-03", "2021-01-02", None, "2021-01-01", "2021-01-01", None]
+    lines = typed_lines(spark, product_size=[*"MSMMML"], order_date=days)
+    sorted_cells, possibly_first = [], encoding._possibly_first
+
+    def watched(cells):
+        sorted_cells.append(possibly_first(cells))
+        return sorted_cells[0]
+
+    monkeypatch.setattr(encoding, "_FREQUENT_VALUES", 1)
+    monkeypatch.setattr(encoding, "_possibly_first", watched)
+    encoded = fit_encoder(lines, ["product_size"], "binary").transform(lines)
+    assert values_by_id(encoded, "product_size_bits") == ["01", "10", "01", "01", "01", "11"]
+    assert sorted_cells[0].count() == 4

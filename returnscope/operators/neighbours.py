@@ -3,7 +3,7 @@
 The history is partitioned into regions of feature space, and a region with too many rows for one
 task into several cells. Each new line is first shuffled to a cell near it, which yields candidates
 and with them a radius. It then visits only the other cells within that radius, which for most
-lines are none.
+lines are none. Only lines that visit several cells have their candidates shuffled and ranked.
 """
 
 import math
@@ -53,9 +53,11 @@ def nearest_lines(
     exact = F.floor(recall * neighbours + F.pmod(F.hash("id"), F.lit(2**16)) / 2**16).cast("int")
     points = new_rows.select("id", history.encoder.point(), exact).toDF("id", "point", "exact")
     found = checkpoint(cells.search(checkpoint(cells.first_visits(points))))
-    candidates = found.unionByName(cells.search(checkpoint(cells.further_visits(found))))
+    unsettled = found.where("goes_on")
+    candidates = unsettled.unionByName(cells.search(checkpoint(cells.further_visits(unsettled))))
     ranked = with_place(candidates, compared_distance(), "neighbour_id", within=["id"])
-    return ranked.where(F.col("place") <= neighbours).select(*_RESULT)
+    nearest = ranked.where(F.col("place") <= neighbours)
+    return found.where("NOT goes_on").unionByName(nearest).select(*_RESULT)
 
 
 def compared_distance() -> Column:
@@ -156,28 +158,38 @@ class _Cells:
     def search(self, visits: DataFrame) -> DataFrame:
         """The nearest rows of the visited cell for each visit.
 
-        The new ``radius`` is how far other cells must be searched to settle the ``exact`` ones.
+        The new ``radius`` is how far other cells must be searched to settle the ``exact`` ones,
+        and ``goes_on`` is whether any lies that near.
         """
-        slots, neighbours = self.root.slots, self.neighbours
+        root, first_cells, neighbours = self.root, self.first_cells, self.neighbours
+
+        def reaches_others(points: np.ndarray, radii: np.ndarray, cells: np.ndarray) -> np.ndarray:
+            reaches = np.zeros(len(points), bool)
+            for region, rows in root.within(points, radii, np.arange(len(points))):
+                first, end = first_cells[region : region + 2]
+                reaches[rows] |= (cells[rows] != first) | (end - first > 1)
+            return reaches
 
         def search_cell(visitors: pa.Table, residents: pa.Table) -> pa.Table:
-            residents = residents.sort_by("id")
+            residents, points = residents.sort_by("id"), coordinates(visitors["point"])
             rows, distances = nearest_rows(
                 coordinates(residents["point"]),
-                coordinates(visitors["point"]),
+                points,
                 visitors["radius"].to_numpy(),
-                slots,
+                root.slots,
                 neighbours,
             )
             reaches = np.insert(distances, 0, -np.inf, axis=1)
             radii = reaches[np.arange(len(visitors)), visitors["exact"].to_numpy()]
             radii[np.isinf(distances[:, -1])] = np.inf
+            goes_on = reaches_others(points, radii, visitors["cell"].to_numpy())
             visitor, place = np.nonzero(np.isfinite(distances))
             chosen = residents.take(rows[visitor, place])
             return (
                 visitors.select(["id", "point", "exact", "cell"])
                 .take(visitor)
                 .append_column("radius", pa.array(radii[visitor]))
+                .append_column("goes_on", pa.array(goes_on[visitor]))
                 .append_column("place", pa.array(place + 1, pa.int32()))
                 .append_column("neighbour_id", chosen["id"])
                 .append_column("neighbour_returned", chosen[LABEL])
@@ -197,5 +209,5 @@ class _Cells:
             visitors.drop("shares")
             .groupBy("cell", "share")
             .cogroup(residents.drop("shares").groupBy("cell", "share"))
-            .applyInArrow(search_cell, f"{_VISITOR}, radius double, {_FOUND}")
+            .applyInArrow(search_cell, f"{_VISITOR}, radius double, goes_on boolean, {_FOUND}")
         )

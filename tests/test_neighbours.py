@@ -1,5 +1,7 @@
 """The neighbour join against a comparison of every new line with every history line."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 
@@ -119,3 +121,13 @@ def test_a_short_or_empty_history(spark):
     nothing = history.where("false")
     assert rows_of(neighbours.vote(nothing, new_rows)) == [("line-000", None, None, None)]
     assert neighbours.nearest_lines(nothing, new_rows).isEmpty()
+
+
+def test_lines_that_visit_a_single_cell_are_not_ranked_again(spark, monkeypatch):
+    history = Matrix.build(
+        typed_lines(spark, product_cost=list(range(9)), returned=[1] * 9), SIZE_AND_COST
+    )
+    rank = Mock(wraps=neighbours.with_place)
+    monkeypatch.setattr(neighbours, "with_place", rank)
+    assert neighbours.nearest_lines(history, history.rows).count() == 9 * 5
+    assert rank.call_args.args[0].isEmpty()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from returnscope.functions.columns import finite, quoted
 from returnscope.functions.parsing import DATE_FORMS, as_label, date_form, parse_date, parse_number
 from returnscope.operators.frames import COLUMN_NAME, stack_as_text
+from returnscope.operators.skew import SALT, distinct_with_salt
 from returnscope.schema import AMOUNT_COLUMNS, DATE_COLUMNS, LABEL, LINE_COLUMNS, require_columns
 from returnscope.sources.scratch import stage
 
@@ -85,7 +86,18 @@ def drop_repeats(lines: DataFrame, *columns: str) -> DataFrame:
     return (lines.select("id", *columns) if columns else lines).distinct()
 
 
+def distinct_by_customer(lines: DataFrame) -> DataFrame:
+    """One copy of each line, with a customer's lines side by side.
+
+    What these lines share then takes little room in files and in later shuffles by customer.
+    """
+    return distinct_with_salt(lines, "customer_id").drop(SALT).sortWithinPartitions("customer_id")
+
+
 def distinct_history(history: DataFrame, *columns: str) -> DataFrame:
     """The typed history after ``drop_repeats``, stored for the many steps that read it."""
     require_columns(history, [*LINE_COLUMNS, LABEL])
-    return stage(drop_repeats(convert_types(history).select(*LINE_COLUMNS, LABEL), *columns))
+    typed = convert_types(history).select(*LINE_COLUMNS, LABEL)
+    lines = typed.select("id", *columns) if columns else typed
+    has_customers = "customer_id" in lines.columns
+    return stage(distinct_by_customer(lines) if has_customers else drop_repeats(lines))

@@ -11,7 +11,7 @@ from returnscope.models import learners
 from returnscope.models.classifier import ReturnModel
 from returnscope.models.selection import Search, best_of
 from returnscope.operators import neighbours
-from returnscope.operators.conversion import drop_repeats
+from returnscope.operators.conversion import distinct_by_customer
 from returnscope.operators.features import COMPACT_INPUTS, LOOKUP_FEATURES, derive_lookup_features
 from returnscope.operators.frames import local_frame
 from returnscope.operators.lookups import Lookups
@@ -184,7 +184,8 @@ def _history_and_new_rows(spark: SparkSession, data_dir: str) -> tuple[Matrix, D
     history = tables.distinct(spark, data_dir, *COMPACT_INPUTS)
 
     def featured_new_lines() -> DataFrame:
-        new_lines = checkpoint(drop_repeats(tables.typed(spark, data_dir, tables.NEW_LINES)))
+        delivered = tables.typed(spark, data_dir, tables.NEW_LINES)
+        new_lines = checkpoint(distinct_by_customer(delivered))
         return checkpoint(derive_lookup_features(history, new_lines, Lookups.of(history).stored()))
 
     both_sides = [partial(modelling.build_compact_matrix, history), featured_new_lines]

@@ -1,5 +1,7 @@
 """Sliced windows and salted joins give the results of plain ones, and spread the work."""
 
+from itertools import groupby
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -135,3 +137,11 @@ def test_sliced_scoring_branches_only_from_stored_rows(spark, shop_dir, as_if_la
     assert not any("train_lines" in name or "test_lines" in name for name in featured.inputFiles())
     plan = plan_of(featured, capsys)
     assert plan.count("FileScan") <= 3 and "RLIKE" not in plan
+
+
+def test_a_stored_history_keeps_the_lines_of_a_customer_together(spark, awkward_dir):
+    history = tables.distinct(spark, awkward_dir, "customer_id")
+    buyers = rows_of(history.select("customer_id"))
+    assert len(list(groupby(buyers))) == len(set(buyers))
+    stored = tables.read(spark, awkward_dir, tables.HISTORY)
+    assert_same_rows(history, set(rows_of(stored.select("id", "customer_id"))))

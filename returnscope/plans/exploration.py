@@ -11,7 +11,13 @@ from returnscope.operators import breakdowns, profiling, significance
 from returnscope.operators.conversion import convert_types, distinct_history, drop_repeats
 from returnscope.operators.customers import lines_by_tenure
 from returnscope.operators.distributions import Distribution, find_outliers
-from returnscope.operators.features import derive_categorical_features, derive_exploration_features
+from returnscope.operators.features import (
+    derive_categorical_features,
+    derive_exploration_features,
+    distinct_flagged_history,
+    with_department_rate,
+    with_purchase_features,
+)
 from returnscope.operators.frames import (
     COLUMN_NAME,
     for_every_column,
@@ -80,7 +86,9 @@ class Exploration:
         self._typed = convert_types(history)
         self._shared = None
         if shared:
-            self._shared = stage(self._featured())
+            lines = distinct_flagged_history(history)
+            featured = with_purchase_features(lines, skip_unknown_gaps=True)
+            self._shared = stage(with_department_rate(featured, lines))
 
     def column_profile(self) -> DataFrame:
         """The type and the present and missing values of every column."""

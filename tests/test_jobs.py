@@ -7,6 +7,7 @@ import pytest
 
 from returnscope.cli import main
 from returnscope.plans import application, scoring, training
+from returnscope.plans.exploration import Exploration
 from returnscope.queries import exploration, models, tables
 from returnscope.queries.encoding_sql import SCORING_MATRIX, TRAINING_MATRIX
 from returnscope.queries.exploration_sql import BOX_STATISTICS, COUNTS_BY_LABEL, OUTLIERS
@@ -179,3 +180,8 @@ def test_the_exploration_publishes_what_its_queries_return(
     expected = {"boxes": BOX_STATISTICS, "counts_by_label": COUNTS_BY_LABEL, "outliers": OUTLIERS}
     for name, sql in expected.items():
         assert_matches_sql(outputs.read_csv(spark, f"{tmp_path}/{name}"), sql, awkward_dir)
+
+
+def test_the_exploration_drops_repeats_in_its_shuffle_by_order(spark, awkward_dir, shuffle_keys):
+    Exploration(tables.read(spark, awkward_dir, tables.HISTORY), shared=True)
+    assert shuffle_keys == ["order_id", "customer_id"]

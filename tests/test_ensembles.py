@@ -290,3 +290,41 @@ def test_leaves_take_no_pass_of_their_own(matrix, set_conf, monkeypatch, setting
     monkeypatch.setattr(ensembles, "_run_pass", run_pass)
     assert fitted(matrix, [Fit(settings)]) == expected
     assert run_pass.call_count == 2 * 3
+
+
+def test_folds_of_few_rows_share_their_steps_and_keep_their_scores(matrix, monkeypatch):
+    settings = replace(RANDOMISED, rounds=2)
+    fits = [Fit(settings, fold) for fold in range(3)]
+    expected = []
+    for fold, model in enumerate(fit_ensembles(matrix, fits)):
+        scored = model.with_probability(matrix.rows.where(f"fold = {fold}"), matrix.encoder)
+        expected += rows_of(scored.select("fold", "returned", "return_probability"))
+    assert_same_rows(score_held_out(matrix, fits), expected)
+
+    def in_this_process(job, function, work):
+        blocks = job.blocks.collect()
+        return [list(function(blocks, *entry)) for entry in work]
+
+    step = Mock(wraps=trees.Step)
+    monkeypatch.setattr(ensembles._Job, "_in_tasks", in_this_process)
+    monkeypatch.setattr(ensembles, "Step", step)
+    ensembles._Job.of(matrix, fits).margins_in_tasks()
+    assert step.call_count == settings.rounds * (settings.max_depth + 1)
+
+
+@pytest.mark.parametrize("rows", [0, 50, 5_000, 60_000])
+def test_bundled_features_are_counted_like_single_ones(rows):
+    bins, chance = trees.Bins([2, 0, 300], [[0.5], [0.2, 0.4, 0.6]]), np.random.default_rng(1)
+    slots = [chance.choice([-1, *own], rows) for own in (range(2), [], range(2, 302))]
+    numbers = chance.random((2, rows))
+    block = {
+        "codes": bins.encode(np.array([*slots, *numbers]).T),
+        "labels": np.ones(rows, np.int8),
+        "lines": np.ones(rows, np.int32),
+    }
+    roots = trees.Frontier.at_round(BoostingSettings())
+    _, counts = trees.Step(roots, bins).sums(trees.Grower(roots, bins, block, None, 0.0))
+    expected = [np.equal(slots, slot).sum() for slot in range(302)]
+    for values, edges in zip(numbers, bins.edges, strict=True):
+        expected += np.histogram(values, [0, *edges, 1])[0].tolist()
+    assert counts.tolist() == [*expected, rows, 0]

@@ -328,3 +328,13 @@ def test_bundled_features_are_counted_like_single_ones(rows):
     for values, edges in zip(numbers, bins.edges, strict=True):
         expected += np.histogram(values, [0, *edges, 1])[0].tolist()
     assert counts.tolist() == [*expected, rows, 0]
+
+
+def test_short_fits_do_not_share_passes_with_long_ones(matrix, set_conf, monkeypatch):
+    fits = [Fit(BoostingSettings(rounds=rounds, max_depth=1), 0) for rounds in (3, 1, 3, 1)]
+    expected, run_pass = rows_of(score_held_out(matrix, fits)), Mock(wraps=ensembles._run_pass)
+    set_conf(IN_PASSES)
+    monkeypatch.setattr(ensembles, "_MAX_SHARED_FITS", 2)
+    monkeypatch.setattr(ensembles, "_run_pass", run_pass)
+    assert_same_rows(score_held_out(matrix, fits), expected)
+    assert run_pass.call_count == 3 + 1

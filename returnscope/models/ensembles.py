@@ -489,7 +489,9 @@ def _blocks(rows: DataFrame, total: int, bins: Bins, with_lots: bool) -> DataFra
             keys["codes"] = bins.encode(coordinates(batch["point"])).T
             keys["labels"], keys["folds"] = batch[LABEL].to_numpy(), batch["fold"].to_numpy()
             packed = pa.Array.from_buffers(key_bytes, len(keys), [None, pa.py_buffer(keys)])
-            yield pa.record_batch({"key": packed.cast(pa.binary()), "lot": batch["lot"]})
+            as_one_row = partial(pa.ListArray.from_arrays, [0, len(keys)])
+            columns = {"key": packed.cast(pa.binary()), "lot": batch["lot"]}
+            yield pa.record_batch({name: as_one_row(values) for name, values in columns.items()})
 
     def merged(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _regrouped(batches):
@@ -499,8 +501,11 @@ def _blocks(rows: DataFrame, total: int, bins: Bins, with_lots: bool) -> DataFra
             for block in _merge_runs(keys, lots):
                 yield pa.record_batch({"block": [pickle.dumps(block)]})
 
-    keyed = rows.mapInArrow(binned, "key binary, lot int")
-    if total >= _MIN_SORTED_ROWS:
+    lists = rows.mapInArrow(binned, "key array<binary>, lot array<int>")
+    is_sorted = total >= _MIN_SORTED_ROWS
+    # Finding the ranges reads every key once more, which costs little from stored lists.
+    keyed = (checkpoint(lists) if is_sorted else lists).select(F.inline(F.arrays_zip("key", "lot")))
+    if is_sorted:
         tasks = _task_count(rows, total / BLOCK_LINES, total / _MAX_SORTED_TASK_ROWS)
         # The lot lets a range end among equal rows, however many there are.
         keyed = keyed.repartitionByRange(tasks, "key", "lot").sortWithinPartitions("key")

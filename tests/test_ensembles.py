@@ -338,3 +338,17 @@ def test_short_fits_do_not_share_passes_with_long_ones(matrix, set_conf, monkeyp
     monkeypatch.setattr(ensembles, "_run_pass", run_pass)
     assert_same_rows(score_held_out(matrix, fits), expected)
     assert run_pass.call_count == 3 + 1
+
+
+def test_rows_are_binned_once_although_they_are_sorted(spark, matrix, monkeypatch):
+    binned, coordinates = spark.sparkContext.accumulator(0), ensembles.coordinates
+
+    def counted(points):
+        binned.add(len(points))
+        return coordinates(points)
+
+    monkeypatch.setattr(ensembles, "coordinates", counted)
+    monkeypatch.setattr(ensembles, "_MIN_SORTED_ROWS", 0)
+    monkeypatch.setattr(ensembles, "_MAX_SORTED_TASK_ROWS", 1_000)
+    blocks = ensembles._Job.of(matrix, [Fit(RANDOMISED)]).blocks.collect()
+    assert binned.value == sum(block["lines"].sum() for block in blocks) == 3_000

@@ -34,21 +34,26 @@ def with_leak_free_features(lines: DataFrame) -> DataFrame:
 
 
 def rates_for_next_line(history: DataFrame) -> DataFrame:
-    """For each history line, the recent return rate of an unlabelled line placed right after."""
+    """For each history line, the recent return rate of an unlabelled line placed right after.
+
+    ``is_closing`` marks a customer's last line of each day. If their lines are so many that they
+    are cut into slices, it marks the last of each slice too.
+    """
 
     def next_rate(timeline: WindowSpec) -> dict[str, Column]:
         before_next = timeline.rowsBetween(2 - RECENT_LINES, Window.currentRow)
-        return {"next_rate": F.avg(LABEL).over(before_next)}
+        return {
+            "next_rate": F.avg(LABEL).over(before_next),
+            "is_closing": ~F.lead(DAY).over(timeline).eqNullSafe(F.col(DAY)),
+        }
 
     rated = timelines(history.where("customer_id IS NOT NULL")).look_back(next_rate, [LABEL])
-    return rated.rows.select("customer_id", "order_date", "id", "next_rate")
+    return rated.rows.select("customer_id", "order_date", "id", "next_rate", "is_closing")
 
 
 def closing_rates(next_rates: DataFrame) -> DataFrame:
-    """Of the result of ``rates_for_next_line``, each customer's last row of each day."""
-    last = F.max(F.struct("id", "next_rate")).alias("last")
-    days = next_rates.groupBy("customer_id", "order_date").agg(last)
-    return days.select("customer_id", "order_date", "last.*")
+    """Of the result of ``rates_for_next_line``, the rows that lines of later days may need."""
+    return next_rates.where("is_closing").select("customer_id", "order_date", "id", "next_rate")
 
 
 def with_rate_from_history(

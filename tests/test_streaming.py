@@ -5,6 +5,7 @@ import pytest
 
 from returnscope.models.learners import GRADIENT_BOOSTING
 from returnscope.operators.features import LOOKUP_FEATURES
+from returnscope.operators.leak_free import closing_rates, rates_for_next_line
 from returnscope.operators.quality import QualityRules
 from returnscope.plans.modelling import build_compact_matrix
 from returnscope.queries import streams, streams_sql, tables
@@ -12,6 +13,7 @@ from returnscope.queries.loading import AS_OF
 from returnscope.queries.streams_sql import SINGLE_LINE_FEATURES
 from returnscope.schema import HISTORY_SCHEMA, NEW_LINES_SCHEMA
 from returnscope.sources.keyed_table import BUCKET, buckets_in
+from returnscope.sources.scratch import stage
 from returnscope.streaming.base import stream_lines
 from returnscope.streaming.intake import LineIngestion, QualityMonitor
 from returnscope.streaming.lookups import CustomerLookup, DepartmentRates, RecentReturnRates
@@ -113,3 +115,14 @@ def test_a_query_continues_in_the_output_that_it_is_given(spark, awkward_dir, tm
         result = streams.stream_customer_lookup(spark, awkward_dir, output=str(tmp_path))
         assert_matches_sql(result, streams_sql.CUSTOMER_RETURNS, awkward_dir)
     assert [path.name for path in (tmp_path / "progress/commits").glob("[0-9]*")] == ["0"]
+
+
+def test_closing_rates_take_no_shuffle_of_their_own(spark, capsys):
+    history = spark.createDataFrame(
+        [("1", "a", 0, 1), ("2", "a", 0, 0), ("3", "b", 0, 1), ("4", "b", None, 0)],
+        "id string, customer_id string, day int, returned int",
+    ).selectExpr("*", "date_from_unix_date(day) AS order_date")
+    closings = closing_rates(stage(rates_for_next_line(history)))
+    closings.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert_same_rows(closings.select("id", "next_rate"), [("2", 0.5), ("3", 1.0), ("4", 0.5)])

@@ -527,10 +527,11 @@ def _merge_runs(keys: np.ndarray, lots: np.ndarray | None) -> Iterator[Block]:
 
 def _dealt_for_passes(blocks: DataFrame, fits: Sequence[Fit]) -> DataFrame:
     """The same blocks in so few partitions that a pass is mostly a single wave of tasks."""
-    stored = checkpoint(blocks)
+    stored = checkpoint(blocks.withColumn("number", F.monotonically_increasing_id()))
     size, trees = stored.count(), sum(fit.settings.trees_in(0) for fit in fits)
     tasks = _task_count(stored, size * trees / _MIN_TASK_BLOCKS, size / _MAX_TASK_BLOCKS)
-    return stored.repartition(min(tasks, size))
+    # Every pass waits for its fullest task, and a plain repartition deals so few rows unevenly.
+    return stored.repartitionByRange(min(tasks, size), "number")
 
 
 def _task_count(frame: DataFrame, worthwhile: float, needed: float) -> int:

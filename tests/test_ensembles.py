@@ -352,3 +352,10 @@ def test_rows_are_binned_once_although_they_are_sorted(spark, matrix, monkeypatc
     monkeypatch.setattr(ensembles, "_MAX_SORTED_TASK_ROWS", 1_000)
     blocks = ensembles._Job.of(matrix, [Fit(RANDOMISED)]).blocks.collect()
     assert binned.value == sum(block["lines"].sum() for block in blocks) == 3_000
+
+
+def test_the_tasks_of_a_pass_get_equally_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(ensembles, "_MAX_TASK_BLOCKS", 4)
+    blocks = spark.range(32, numPartitions=16).selectExpr("binary(string(id)) AS block")
+    dealt = ensembles._dealt_for_passes(blocks, [Fit(RANDOMISED)])
+    assert dealt.rdd.glom().map(len).collect() == [4] * 8

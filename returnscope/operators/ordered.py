@@ -142,7 +142,9 @@ class OrderedGroups:
 
     @property
     def _slice_keys(self) -> tuple[str, ...]:
-        return (*self.keys, _SLICE) if self.is_sliced else self.keys
+        # Spark filters before a window only by its keys. With the mark among them, subtotals of
+        # cut groups do not run the earlier windows over all other groups again.
+        return (*self.keys, _IS_CUT, _SLICE) if self.is_sliced else self.keys
 
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self._slice_keys)
@@ -187,9 +189,9 @@ def _choose_cuts(sample: DataFrame, keys: Sequence[str], per_slice: int) -> Data
 
 def _with_slice(rows: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:
     """Count the cuts that come before each row, by a binary search of one step per bit."""
-    # A null slice adds nothing to a hash, so an uncut group goes where its keys alone would.
+    # Nulls add nothing to a hash, so an uncut group goes where its keys alone would.
     is_cut = F.col("_cuts").isNotNull()
-    rows = rows.withColumns({_SLICE: F.when(is_cut, 0), _IS_CUT: is_cut})
+    rows = rows.withColumns({_SLICE: F.when(is_cut, 0), _IS_CUT: F.when(is_cut, True)})
     for bit in reversed(range(most_cuts.bit_length())):
         ahead = F.col(_SLICE) + 2**bit
         is_past = F.get("_cuts", ahead - 1) < F.struct(*order)

@@ -145,3 +145,22 @@ def test_a_stored_history_keeps_the_lines_of_a_customer_together(spark, awkward_
     assert len(list(groupby(buyers))) == len(set(buyers))
     stored = tables.read(spark, awkward_dir, tables.HISTORY)
     assert_same_rows(history, set(rows_of(stored.select("id", "customer_id"))))
+
+
+def test_subtotals_do_not_run_earlier_windows_over_uncut_groups(spark, as_if_large):
+    uncut = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def watched(key, value):
+        uncut.add(int(key != "heavy"))
+        return value
+
+    def previous(window):
+        return {"before": F.lag(watched("key", "value")).over(window)}
+
+    groups = OrderedGroups.of(lopsided(spark), ["key"], ["position"], reach=1)
+    peaks = groups.look_back(previous, ["value"]).accumulate(
+        running={"peak": max_of(F.col("before"))}
+    )
+    assert len(peaks.rows.collect()) == ROWS
+    assert uncut.value == ROWS // 10

@@ -48,7 +48,7 @@ def arrange_for_fitting(matrix: Matrix) -> Matrix:
     """
     rows = matrix.rows.count()
     tasks = math.ceil(max(1, min(_SMALL_TASKS, rows / _MIN_TASK_ROWS), rows / _MAX_TASK_ROWS))
-    spread = with_salt(matrix.rows, ["id"]).repartition(tasks, "id", SALT).drop(SALT)
+    spread = with_salt(matrix.rows, ["id"], rows).repartition(tasks, "id", SALT).drop(SALT)
     return Matrix(checkpoint(spread.sortWithinPartitions("id")), matrix.encoder)
 
 

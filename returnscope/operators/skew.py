@@ -31,13 +31,16 @@ _MAX_SLICES = 65_536
 _PARTS = "_parts"
 
 
-def sample_for_slices(frame: DataFrame, per_slice: int = SAMPLES_PER_SLICE) -> DataFrame | None:
+def sample_for_slices(
+    frame: DataFrame, per_slice: int = SAMPLES_PER_SLICE, rows: int | None = None
+) -> DataFrame | None:
     """A sample in which ``per_slice`` rows stand for one slice of ``frame``.
 
     A slice, the most that one task should get of a single key, is a quarter of an average
-    shuffle partition. The result is ``None`` if one task could handle all of ``frame``.
+    shuffle partition. The result is ``None`` if one task could handle all of ``frame``, whose
+    ``rows`` are counted unless their number is given.
     """
-    least, total = _min_slice_rows(frame.sparkSession), frame.count()
+    least, total = _min_slice_rows(frame.sparkSession), frame.count() if rows is None else rows
     if total <= _SLICES_PER_TASK * least:
         return None
     tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -51,12 +54,12 @@ def may_need_slices(*frames: DataFrame) -> bool:
     return rows > _SLICES_PER_TASK * _min_slice_rows(frames[0].sparkSession)
 
 
-def with_salt(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+def with_salt(frame: DataFrame, keys: Sequence[str], rows: int | None = None) -> DataFrame:
     """Add ``SALT``, which divides the rows of heavy keys and is null for all other keys.
 
-    A key that has a salt has several rows.
+    A key that has a salt has several rows. Giving the number of ``rows`` spares a scan.
     """
-    heavy = _heavy_keys(frame, keys)
+    heavy = _heavy_keys(frame, keys, rows)
     if heavy is None:
         return frame.withColumn(SALT, F.lit(None).cast("int"))
     return _salted(frame, heavy, keys)
@@ -140,9 +143,9 @@ def _join_salted(frame: DataFrame, lookup: DataFrame, keys: Sequence[str], how:
     return salted.join(copies, [*keys, SALT], how).drop(SALT)
 
 
-def _heavy_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def _heavy_keys(frame: DataFrame, keys: Sequence[str], rows: int | None = None) -> DataFrame | None:
     """The keys that fill more than a slice and how many they fill, if there are any."""
-    sample = sample_for_slices(frame.select(*keys))
+    sample = sample_for_slices(frame.select(*keys), rows=rows)
     return None if sample is None else _heavy_in(sample, keys)
 
 

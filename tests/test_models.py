@@ -12,6 +12,7 @@ from returnscope.models import learners, selection, spaces
 from returnscope.models.classifier import ReturnModel
 from returnscope.operators.encoding import ENCODINGS
 from returnscope.operators.features import LOOKUP_FEATURES
+from returnscope.operators.matrix import Matrix
 from returnscope.operators.splits import with_folds, with_holdout
 from returnscope.plans import modelling
 from returnscope.queries import encoding, models, tables
@@ -271,3 +272,12 @@ def test_a_logistic_step_takes_no_task_for_each_small_partition(matrix, monkeypa
     scattered = replace(matrix, rows=matrix.rows.repartition(12))
     learners.LOGISTIC_REGRESSION.with_settings(rounds=2).fit(scattered)
     assert tasks == [1]
+
+
+def test_arranging_a_matrix_counts_its_rows_once(spark, monkeypatch):
+    rows, counted = spark.range(100).selectExpr("string(id) AS id"), []
+    count = type(rows).count
+    monkeypatch.setattr(type(rows), "count", lambda frame: counted.append(frame) or count(frame))
+    arranged = learners.arrange_for_fitting(Matrix(rows, encoder=None))
+    assert len(counted) == 1
+    assert arranged.rows.collect() == sorted(rows.collect())

@@ -359,3 +359,17 @@ def test_the_tasks_of_a_pass_get_equally_many_blocks(spark, monkeypatch):
     blocks = spark.range(32, numPartitions=16).selectExpr("binary(string(id)) AS block")
     dealt = ensembles._dealt_for_passes(blocks, [Fit(RANDOMISED)])
     assert dealt.rdd.glom().map(len).collect() == [4] * 8
+
+
+def test_related_forests_are_grown_once_on_partitioned_rows(matrix, set_conf, monkeypatch):
+    sizes = [(3, 4), (19, 2), (9, 1)]
+    fits = [Fit(replace(FOREST, trees=n, max_depth=d), fold) for n, d in sizes for fold in (0, 1)]
+    expected, run_pass = rows_of(score_held_out(matrix, fits)), Mock(wraps=ensembles._run_pass)
+    set_conf(IN_PASSES)
+    monkeypatch.setattr(ensembles, "_run_pass", run_pass)
+    assert_same_rows(score_held_out(matrix, fits), expected)
+    assert {len(call.args[1]) for call in run_pass.call_args_list} == {2}
+
+    monkeypatch.setattr(ensembles, "_MAX_SHARED_FITS", 2)
+    groups = ensembles._Job.of(matrix, fits).sharing_passes()
+    assert list(groups) == [[[0, 2]], [[4]], [[1, 3]], [[5]]]

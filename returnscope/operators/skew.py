@@ -8,12 +8,12 @@ sample decides only where rows are processed, never what the result is.
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from returnscope.functions.columns import quoted
-from returnscope.sources.scratch import stage
+from returnscope.sources.scratch import checkpoint, stage
 
 MIN_SLICE_ROWS_SETTING = "spark.returnscope.minSliceRows"
 MAX_BROADCAST_SETTING = "spark.returnscope.maxBroadcastBytes"
@@ -109,12 +109,15 @@ def fits_broadcast(lookup: DataFrame) -> bool:
 
 
 def prefilter(frame: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
-    """Spare a shuffle the rows whose ``keys`` are not in ``wanted``, if a broadcast can do that.
+    """Spare a shuffle the rows whose ``keys`` are not in ``wanted``, as far as a broadcast can.
 
-    If ``wanted`` is too large, all rows stay, so later steps must not rely on the filter.
+    If ``wanted`` is too large to send whole, some other rows stay too, so later steps must not
+    rely on the filter.
     """
     values = wanted.select(*keys)
-    return _join_broadcast(frame, values, keys, "left_semi") if fits_broadcast(values) else frame
+    if fits_broadcast(values):
+        return _join_broadcast(frame, values, keys, "left_semi")
+    return _possibly_among(frame, values)
 
 
 def join_bounded(frame: DataFrame, per_slice: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -133,6 +136,21 @@ def _join_broadcast(frame: DataFrame, lookup: DataFrame, keys: Sequence[str], ho
     return frame.join(F.broadcast(lookup), list(keys), how)
 
 
+def _possibly_among(frame: DataFrame, values: DataFrame) -> DataFrame:
+    """The rows that pass a Bloom filter of ``values``, in which each sets three bits of a word."""
+    words = broadcast_limit(frame.sparkSession) // (2 * _BYTES_PER_ENTRY)
+    # Equal keys of different types have different hashes.
+    if words < 1 or frame.select(*values.columns).dtypes != values.dtypes:
+        return frame
+    lot, one = F.xxhash64(*values.columns), F.lit(1).cast("long")
+    places = [F.shiftright(lot, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12)]
+    bits = reduce(Column.bitwiseOR, [F.call_function("shiftleft", one, at) for at in places])
+    word = F.pmod(F.shiftright(lot, 18), F.lit(words))
+    marks = checkpoint(values.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    is_marked = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return frame.join(F.broadcast(marks), is_marked, "left_semi")
+
+
 def _join_salted(frame: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str):
     heavy = _heavy_keys(frame, keys)
     if heavy is None:

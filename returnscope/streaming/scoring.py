@@ -8,19 +8,22 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from returnscope.models.classifier import ReturnModel
 from returnscope.operators.conversion import convert_types
-from returnscope.operators.features import LOOKUP_FEATURES, with_price_features
+from returnscope.operators.features import COMPACT_INPUTS, LOOKUP_FEATURES, with_price_features
 from returnscope.operators.leak_free import (
     closing_rates,
     rates_for_next_line,
     with_rate_from_history,
 )
 from returnscope.operators.lookups import CUSTOMER_SCHEMA, Lookups
-from returnscope.schema import PREDICTION, PROBABILITY
+from returnscope.schema import LABEL, PREDICTION, PROBABILITY
 from returnscope.sources import files, outputs
 from returnscope.sources.keyed_table import BUCKET, bucket_of, buckets_in
 from returnscope.streaming.base import STATE_ON_DISK, StreamingJob, first_copies
 
-_RATES = f"customer_id string, order_date date, id string, next_rate double, {BUCKET} int"
+_RATES = (
+    "customer_id string, order_date date, id string, next_rate double, "
+    f"is_closing boolean, {BUCKET} int"
+)
 _REPEATERS = f"{CUSTOMER_SCHEMA}, {BUCKET} int"
 
 
@@ -29,24 +32,24 @@ def publish_scoring_state(model: ReturnModel, history: DataFrame, folder: str) -
 
     ``history`` holds distinct, typed lines. The rates and the repeat returners are bucketed by
     customer, and the rates sorted by date, so that a batch reads only what concerns its own
-    customers and days.
+    customers and days. The rates that close a day lie in files of their own.
     """
     spark = history.sparkSession
     model.save(spark, f"{folder}/model")
     lookups = Lookups.of(history).stored()
     lookups.save(f"{folder}/lookups")
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    bucket = bucket_of("customer_id", buckets)
+    # The window behind the rates has already brought each bucket's customers together.
+    rates = rates_for_next_line(history).withColumn(BUCKET, bucket)
+    repeaters = lookups.repeaters.withColumn(BUCKET, bucket).hint("rebalance", BUCKET)
 
-    def write(rows: DataFrame, path: str, order: str = "order_date") -> DataFrame:
-        dealt = rows.withColumn(BUCKET, bucket_of("customer_id", buckets))
-        in_order = dealt.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, order)
-        in_order.write.partitionBy(BUCKET).parquet(path)
-        return spark.read.schema(dealt.schema).parquet(path)
+    def write(rows: DataFrame, path: str, folders: list[str], order: str) -> None:
+        rows.sortWithinPartitions(*folders, order).write.partitionBy(*folders).parquet(path)
 
     with outputs.new_version(spark, f"{folder}/history_rates") as version:
-        every_line = write(rates_for_next_line(history), f"{version}/lines")
-        write(closing_rates(every_line), f"{version}/closings")
-        write(lookups.repeaters, f"{version}/repeaters", order="customer_id")
+        write(rates, f"{version}/lines", ["is_closing", BUCKET], "order_date")
+        write(repeaters, f"{version}/repeaters", [BUCKET], "customer_id")
         outputs.write_json(spark, buckets, f"{version}/buckets")
 
 
@@ -71,7 +74,6 @@ class LineScoring(StreamingJob):
         rates = outputs.resolve(spark, f"{state_folder}/history_rates")
         self._buckets = outputs.read_json(spark, f"{rates}/buckets")
         self._line_rates = spark.read.schema(_RATES).parquet(f"{rates}/lines")
-        self._closings = spark.read.schema(_RATES).parquet(f"{rates}/closings")
         self._repeaters = spark.read.schema(_REPEATERS).parquet(f"{rates}/repeaters")
         self._predictions = f"{output}/predictions"
 
@@ -88,17 +90,17 @@ class LineScoring(StreamingJob):
         is_touched = F.col(BUCKET).isin(buckets_in(typed_lines, "customer_id", self._buckets))
         day = F.col("order_date")
         is_in_span = day.between(*typed_lines.agg(F.min(day), F.max(day)).first()) | day.isNull()
-        rated = with_rate_from_history(
-            typed_lines,
-            self._line_rates.where(is_touched & is_in_span).drop(BUCKET),
-            self._closings.where(is_touched).drop(BUCKET),
-        )
+        rates = self._line_rates.where(is_touched).drop(BUCKET)
+        within_days = rates.where(is_in_span & ~F.col("is_closing")).drop("is_closing")
+        rated = with_rate_from_history(typed_lines, within_days, closing_rates(rates))
         lookups = replace(self._lookups, customers=self._repeaters.where(is_touched).drop(BUCKET))
         scored = self._model.score(with_price_features(lookups.attach(rated)))
         return scored.select("id", *LOOKUP_FEATURES, PROBABILITY, PREDICTION)
 
     def _writer(self, lines: DataFrame) -> DataStreamWriter:
-        return convert_types(first_copies(lines)).writeStream.foreachBatch(self._append)
+        needed = ["id", *(name for name in COMPACT_INPUTS if name != LABEL)]
+        typed = convert_types(first_copies(lines)).select(*needed)
+        return typed.writeStream.foreachBatch(self._append)
 
     def _append(self, batch: DataFrame, batch_id: int) -> None:
         # Each batch is an output of its own, so a replay replaces it instead of adding to it.

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from returnscope.operators import skew
 from returnscope.operators.features import derive_features, with_multi_item_flag
 from returnscope.operators.ordered import OrderedGroups, max_of, min_of, row_count, sum_of
 from returnscope.operators.skew import SALT, join_lookup, with_salt
@@ -164,3 +165,14 @@ def test_subtotals_do_not_run_earlier_windows_over_uncut_groups(spark, as_if_lar
     )
     assert len(peaks.rows.collect()) == ROWS
     assert uncut.value == ROWS // 10
+
+
+def test_keys_too_many_to_broadcast_still_filter_and_lose_no_row(spark, set_conf):
+    set_conf({skew.MAX_BROADCAST_SETTING: 20_000})
+    frame = spark.range(20_000).selectExpr("string(id % 100) AS customer", "id DIV 100 AS day")
+    wanted = frame.where("day % 20 = 0")
+    assert not skew.fits_broadcast(wanted)
+    kept = set(skew.prefilter(frame, wanted, "customer", "day").collect())
+    assert kept >= set(wanted.collect()) and len(kept) < 2_000
+    narrower = wanted.withColumn("day", F.col("day").cast("int"))
+    assert set(skew.prefilter(frame, narrower, "day").collect()) >= set(wanted.collect())

@@ -7,6 +7,7 @@ from returnscope.models.learners import GRADIENT_BOOSTING
 from returnscope.operators.features import LOOKUP_FEATURES
 from returnscope.operators.leak_free import closing_rates, rates_for_next_line
 from returnscope.operators.quality import QualityRules
+from returnscope.operators.skew import MAX_BROADCAST_SETTING
 from returnscope.plans.modelling import build_compact_matrix
 from returnscope.queries import streams, streams_sql, tables
 from returnscope.queries.loading import AS_OF
@@ -126,3 +127,22 @@ def test_closing_rates_take_no_shuffle_of_their_own(spark, capsys):
     closings.explain()
     assert "Exchange" not in capsys.readouterr().out
     assert_same_rows(closings.select("id", "next_rate"), [("2", 0.5), ("3", 1.0), ("4", 0.5)])
+
+
+def test_rates_are_shuffled_and_stored_once_and_serve_a_large_batch(
+    spark, awkward_dir, tmp_path, set_conf, shuffle_keys
+):
+    history = tables.distinct(spark, awkward_dir)
+    model = GRADIENT_BOOSTING.with_settings(rounds=1).fit(build_compact_matrix(history))
+    shuffle_keys.clear()
+    publish_scoring_state(model, history, str(tmp_path))
+    assert shuffle_keys == ["customer_id", BUCKET]
+    stored = map(pq.read_metadata, tmp_path.glob("history_rates/**/part-*"))
+    rates = sum(file.num_rows for file in stored if "next_rate" in file.schema.names)
+    assert rates == history.where("customer_id IS NOT NULL").count()
+
+    set_conf({MAX_BROADCAST_SETTING: 2_000})
+    batch = stage(tables.typed(spark, awkward_dir, tables.NEW_LINES).distinct())
+    scored = LineScoring(spark, f"{tmp_path}/output", str(tmp_path)).score(batch)
+    expected = f"SELECT id, {', '.join(LOOKUP_FEATURES)} FROM ({SINGLE_LINE_FEATURES})"
+    assert_matches_sql(scored.select("id", *LOOKUP_FEATURES), expected, awkward_dir)

@@ -52,7 +52,7 @@ from returnscope.plans.training import tune
 from returnscope.schema import LABEL, PREDICTION, PROBABILITY
 from returnscope.sources import outputs
 from returnscope.sources.order_files import read_order_lines
-from returnscope.sources.scratch import checkpoint
+from returnscope.sources.scratch import stage
 
 FAMILY_SEARCH = Search(draws=100, folds=3)
 
@@ -198,8 +198,9 @@ class Backtest:
     def run(cls, history: DataFrame, cutoff: date, learner: Learner = GRADIENT_BOOSTING) -> Self:
         """Fit on the labelled lines before ``cutoff`` and predict those from that day on."""
         lines = distinct_history(history, *COMPACT_INPUTS).dropna(subset=["order_date"])
-        featured = with_price_features(with_leak_free_features(lines))
-        featured, is_past = checkpoint(featured.where(is_labelled())), F.col("order_date") < cutoff
+        labelled = with_price_features(with_leak_free_features(lines)).where(is_labelled())
+        featured = stage(labelled.select("id", "order_date", LABEL, *COMPACT_FEATURES.columns))
+        is_past = F.col("order_date") < cutoff
         past = Matrix.encode(featured.where(is_past), COMPACT_FEATURES, ONEHOT)
         model = learner.fit(arrange_for_fitting(past))
         return cls(featured.where(is_past), model.score(featured.where(~is_past)))

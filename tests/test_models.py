@@ -281,3 +281,13 @@ def test_arranging_a_matrix_counts_its_rows_once(spark, monkeypatch):
     arranged = learners.arrange_for_fitting(Matrix(rows, encoder=None))
     assert len(counted) == 1
     assert arranged.rows.collect() == sorted(rows.collect())
+
+
+def test_the_backtest_stores_only_its_inputs_and_reads_them_by_column(
+    spark, predictable_dir, capsys
+):
+    history = tables.read(spark, predictable_dir, tables.HISTORY)
+    past = modelling.Backtest.run(history, models.BACKTEST_CUTOFF, SMALL_BOOSTING).past
+    assert past.columns == ["id", "order_date", "returned", *modelling.COMPACT_FEATURES.columns]
+    past.select("msrp").explain("formatted")
+    assert "ReadSchema: struct<order_date:date,msrp:double>" in capsys.readouterr().out

@@ -73,6 +73,9 @@ _MIN_TASK_BLOCKS = 8
 _MAX_TASK_BLOCKS = 256
 # On few lines a step costs more than its rows do, so folds of up to this many lines share it.
 _MAX_SIDE_BY_SIDE_LINES = 2**17
+# Among so many lines, those with equal bins are predicted once, in runs that fit the CPU's cache.
+_PREDICTED_LINES = 2**19
+_PREDICTED_RUN = 2**13
 _TASKS_PER_CORE = 16
 _MAX_TASK_BYTES = 2**28
 _NO_FOLD = -1
@@ -133,11 +136,15 @@ class TreeEnsemble:
         """Add ``return_probability`` to encoded rows."""
 
         @F.arrow_udf("double")
-        def probability(points: pa.Array) -> pa.Array:
-            codes = self.bins.encode(coordinates(points))
-            margins = np.full(len(points), self.first_margin)
-            add_leaves(margins, self.levels, self.bins, codes)
-            return pa.array(self.settings.probabilities(margins))
+        def probability(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            waiting, lines = [], 0
+            for points in batches:
+                waiting.append(self.bins.encode(coordinates(points)))
+                if (lines := lines + len(points)) >= _PREDICTED_LINES:
+                    yield pa.array(self._probabilities(np.hstack(waiting)))
+                    waiting, lines = [], 0
+            if lines:
+                yield pa.array(self._probabilities(np.hstack(waiting)))
 
         return rows.withColumn(PROBABILITY, probability(encoder.point()))
 
@@ -146,6 +153,20 @@ class TreeEnsemble:
         self.levels.append(level)
         np.add(self.gains, gained, out=self.gains)
 
+    def _probabilities(self, codes: np.ndarray) -> np.ndarray:
+        """Each line's probability. Of lines with equal ``codes``, only one descends the trees."""
+        order = np.lexsort(codes)
+        in_order = codes.take(order, axis=1)
+        is_first = np.append(True, (in_order[:, 1:] != in_order[:, :-1]).any(axis=0))
+        distinct = in_order.compress(is_first, axis=1)
+        margins = np.full(distinct.shape[1], self.first_margin)
+        for first in range(0, len(margins), _PREDICTED_RUN):
+            run = slice(first, first + _PREDICTED_RUN)
+            add_leaves(margins[run], self.levels, self.bins, distinct[:, run].copy())
+        chances = np.empty(len(order))
+        chances[order] = self.settings.probabilities(margins)[is_first.cumsum() - 1]
+        return chances
+
 
 def fit_ensembles(matrix: Matrix, fits: Sequence[Fit]) -> list[TreeEnsemble]:
     """The models of ``fits``, which must agree in their number of ``bins``."""

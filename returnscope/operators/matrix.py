@@ -21,7 +21,7 @@ from returnscope.operators.onehot import slot_column
 from returnscope.operators.scaling import StandardScaler, scaled_column
 from returnscope.schema import LABEL, require_columns
 from returnscope.sources import outputs
-from returnscope.sources.scratch import checkpoint
+from returnscope.sources.scratch import stage
 
 ONEHOT = "onehot"
 
@@ -209,7 +209,7 @@ def store_labelled(lines: DataFrame, features: FeatureSet, encodings: Sequence[s
     # Binary codes follow the order in which categories first appear.
     needed = ["id", LABEL, *features.columns, *(["order_date"] if "binary" in encodings else [])]
     require_columns(lines, needed)
-    return checkpoint(lines.where(is_labelled()).select(*dict.fromkeys(needed)))
+    return stage(lines.where(is_labelled()).select(*dict.fromkeys(needed)))
 
 
 def _or_no_code(name: str) -> Column:

@@ -373,3 +373,31 @@ def test_related_forests_are_grown_once_on_partitioned_rows(matrix, set_conf, mo
     monkeypatch.setattr(ensembles, "_MAX_SHARED_FITS", 2)
     groups = ensembles._Job.of(matrix, fits).sharing_passes()
     assert list(groups) == [[[0, 2]], [[4]], [[1, 3]], [[5]]]
+
+
+@pytest.mark.parametrize("groups", [1, 3])
+def test_lines_with_equal_bins_are_predicted_once(spark, matrix, set_conf, monkeypatch, groups):
+    (model,) = fit_ensembles(matrix, [Fit(FOREST)])
+    points = np.array(values_by_id(matrix.rows.withColumn("at", matrix.encoder.point()), "at"))
+    codes = model.bins.encode(points)
+    margins = trees.add_leaves(np.zeros(len(points)), model.levels, model.bins, codes)
+    descended, add_leaves = spark.sparkContext.accumulator(0), trees.add_leaves
+
+    def counted(margins, *rest):
+        descended.add(len(margins))
+        return add_leaves(margins, *rest)
+
+    set_conf({"spark.sql.execution.arrow.maxRecordsPerBatch": 100})
+    monkeypatch.setattr(ensembles, "add_leaves", counted)
+    monkeypatch.setattr(ensembles, "_PREDICTED_LINES", 3_300 // groups)
+    monkeypatch.setattr(ensembles, "_PREDICTED_RUN", 70)
+    scored = model.with_probability(matrix.rows, matrix.encoder).select("id", "return_probability")
+    found = [chance for _, chance in sorted(scored.collect())]
+    assert found == FOREST.probabilities(margins).tolist()
+    assert descended.value <= groups * len(np.unique(points, axis=0)) < len(points) / 4
+
+
+def test_a_step_reads_only_the_matrix_columns_that_it_needs(matrix, capsys):
+    matrix.rows.select("scaled_price").explain("formatted")
+    (read,) = [line for line in capsys.readouterr().out.splitlines() if "ReadSchema" in line]
+    assert "price:" in read and "id:" not in read and "noise:" not in read
